@@ -1,0 +1,51 @@
+"""Ranks and running counts within keys that may be too large for one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from polargrid.functions.sql import exprs
+from polargrid.session import materialize
+
+
+def running_count(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], counted: str = "true", section: str | None = None
+) -> DataFrame:
+    """Add ``position``, the key's ``counted`` rows up to and including this one, and ``group_size``, all of them.
+
+    A window over the keys alone would sort a hot key in one task. Instead each key is cut into sections that
+    are numbered in parallel, and only the sections' sizes meet. ``section`` is an expression that never
+    decreases along ``order``. Without it, the sections are range partitions, which are even whatever the data;
+    they are written out first so that a retried task can't cut them differently. Keys must not be null.
+    """
+    if section is None:
+        sectioned = materialize(
+            rows.repartitionByRange(*keys, *order).selectExpr("*", "spark_partition_id() AS section")
+        )
+    else:
+        sectioned = rows.selectExpr("*", f"{section} AS section")
+    by_key = f"PARTITION BY {', '.join(keys)}"
+    offsets = (
+        sectioned.groupBy(*keys, "section")
+        .agg(*exprs(f"count_if({counted}) AS section_size"))
+        .selectExpr(
+            *keys,
+            "section",
+            f"sum(section_size) OVER ({by_key} ORDER BY section) - section_size AS earlier",
+            f"sum(section_size) OVER ({by_key}) AS group_size",
+        )
+    )
+    in_section = f"{by_key}, section ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
+    return (
+        sectioned.selectExpr("*", f"count_if({counted}) OVER ({in_section}) AS in_section")
+        .join(offsets, [*keys, "section"])
+        .selectExpr(*rows.columns, "earlier + in_section AS position", "group_size")
+    )
+
+
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
+    """The first ``count`` rows of each key. Spark applies the limit before the shuffle too, which tames hot keys."""
+    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+    return rows.selectExpr("*", f"{rank} AS row_rank").where(f"row_rank <= {count}").drop("row_rank")
