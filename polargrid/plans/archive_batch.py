@@ -38,13 +38,15 @@ _OUTPUT_DETAILS = ["output_id", "object_key", "group_name", "site_lat", "site_lo
 _FILE_DETAILS = ["station", "file_ts", "object_key", "size_bytes"]
 
 
-def run_structured_jobs(jobs: DataFrame, tables: RadarTables, output: str) -> DataFrame:
-    """Run structured jobs, and return a row per job and saved scan.
+def run_structured_jobs(jobs: DataFrame, tables: RadarTables, output: str, dry_run: bool = False) -> DataFrame:
+    """Run structured jobs, and return a row per job and saved scan. A dry run only returns their validation.
 
     Writes ``grids``, and as JSON ``quality``, ``summaries``, ``errors`` and ``rejected``, each by groups of jobs.
     """
     output = checked_location(output)
     jobs = validate_jobs(jobs).selectExpr("*", _JOB_GROUP)
+    if dry_run:
+        return jobs.selectExpr("*", _OPTIONS).select("job_id", "options.*", "errors", "warning")
 
     def save_json(name: str, rows: DataFrame) -> None:
         table = OutputTable(f"{output}/{name}", ["job_group"], format="json")

@@ -12,6 +12,7 @@ from polargrid.functions.sql import exprs, literal
 from polargrid.functions.times import day_of
 from polargrid.operators.regrid.nearest import regrid_nearest
 from polargrid.operators.sweeps import scans
+from polargrid.session import materialize
 from polargrid.sinks.locations import checked_location
 from polargrid.sinks.output_table import OutputTable
 from polargrid.sources.tables import RadarTables
@@ -27,11 +28,9 @@ class DailyRegrid:
     def __init__(self, tables: RadarTables, output: str, grid: Grid = MODEL_GRID):
         self.tables, self.output, self.grid = tables, checked_location(output), grid
         self._volumes = tables.volumes.selectExpr("volume_id", "station", f"{day_of('volume_ts')} AS volume_day")
-        ids_per_day = (
-            self._volumes.join(scans(tables.sweeps), "volume_id", "left")
-            .groupBy("volume_day")
-            .agg(*exprs("min(sweep_id)", "max(sweep_id)"))
-        )
+        chosen = scans(tables.sweeps).select("volume_id", "sweep_id", "range_m")
+        self._scans = materialize(self._volumes.join(chosen, "volume_id", "left"))
+        ids_per_day = self._scans.groupBy("volume_day").agg(*exprs("min(sweep_id)", "max(sweep_id)"))
         self._sweep_ids = {day: (first, last) for day, first, last in ids_per_day.collect()}
 
     def run(self, max_days: int | None = None) -> list[date]:
@@ -65,12 +64,12 @@ class DailyRegrid:
             last = first + int((last - first) * share)
         # The range reaches the Parquet scan, which then skips the parts of the table that hold other days.
         rays = self.tables.rays.where(f"sweep_id >= {literal(first)} AND sweep_id <= {literal(last)}")
-        cells = self._cells(rays, self._volumes.where(f"volume_day = {literal(day)}")).drop("volume_day")
+        cells = self._cells(rays, self._scans.where(f"volume_day = {literal(day)}")).drop("volume_day")
         OutputTable(f"{self.output}/cells/volume_day={day}", ["station"]).replace(cells)
 
     def saved_cells(self) -> DataFrame:
         """The cells of all committed days."""
-        template = self._cells(self.tables.rays, self._volumes)
+        template = self._cells(self.tables.rays, self._scans)
         days = list(self.committed_days())
         if not days:
             return template.limit(0)
@@ -88,6 +87,5 @@ class DailyRegrid:
             "dbzh_max",
         )
 
-    def _cells(self, rays: DataFrame, volumes: DataFrame) -> DataFrame:
-        chosen = scans(self.tables.sweeps).join(volumes, "volume_id")
-        return regrid_nearest(rays, chosen, self.tables.sites, self.grid, carried=volumes.columns)
+    def _cells(self, rays: DataFrame, chosen: DataFrame) -> DataFrame:
+        return regrid_nearest(rays, chosen, self.tables.sites, self.grid, carried=self._volumes.columns)

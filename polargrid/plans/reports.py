@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import DataFrame
 
-from polargrid.functions.geometry import SITE_GRID, SPHERE, Grid
+from polargrid.functions.geometry import LAT_STEP, SITE_GRID, SPHERE, Grid
 from polargrid.functions.readings import is_valid, per_moment, reading
 from polargrid.functions.sql import exprs, literal
 from polargrid.operators.gates import aim_rays, decimate, source_counts, thinned_ranges
@@ -99,7 +99,7 @@ def report_preservation(tables: RadarTables, output: str, grid: Grid = SITE_GRID
             "mean_value",
             "min_value",
             "max_value",
-            "(lat_max - lat_min) / (ny - 1) AS resolution_deg",
+            f"{LAT_STEP} AS resolution_deg",
             f"{KM_PER_DEGREE} * resolution_deg AS resolution_km",
             "site_lat",
             "site_lon",

@@ -40,18 +40,21 @@ def grid_requested_files(
     max_stations: int = 10,
     chunk_spec: str | None = "auto",
     grid: Grid = MODEL_GRID,
+    requests: DataFrame | None = None,
     dry_run: bool = False,
 ) -> DataFrame:
     """Run the job and return its manifest. A dry run returns the parsed requests instead and writes nothing.
 
-    ``max_files`` applies per request and station, and ``max_stations`` to requests that name none. A file's status
-    is 'cartesian', 'polar', 'minimal' (not decoded), 'skipped' (no scan) or 'error' (couldn't be saved).
+    ``requests`` are parsed ones, by default from the recorded replies. ``max_files`` applies per request and
+    station, and ``max_stations`` to requests that name none.
+    A file's status is 'cartesian', 'polar', 'minimal' (not decoded), 'skipped' (no scan) or 'error' (couldn't be saved).
     """
     output = checked_location(output)
     if min(max_files, max_stations) < 1:
         raise ValueError("the file and station limits must be at least 1")
     spec = ChunkSpec.parse(tables.spark, chunk_spec)
-    requests = read_replies(tables.text_requests)
+    if requests is None:
+        requests = read_replies(tables.text_requests)
     if dry_run:
         return requests
 
