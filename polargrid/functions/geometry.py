@@ -18,9 +18,11 @@ DEFAULT_LONGITUDE = -96.0
 BOUNDS = ("lat_min", "lat_max", "lon_min", "lon_max")
 GRID_COLUMNS = ("ny", "nx", *BOUNDS)
 
-# The coordinates of cell (iy, ix), for a row that has the grid columns.
-CELL_LAT = "(lat_min + iy * (lat_max - lat_min) / (ny - 1))"
-CELL_LON = "(lon_min + ix * (lon_max - lon_min) / (nx - 1))"
+# The spacing of a grid and the coordinates of its cell (iy, ix), for a row that has the grid columns.
+LAT_STEP = "((lat_max - lat_min) / (ny - 1))"
+LON_STEP = "((lon_max - lon_min) / (nx - 1))"
+CELL_LAT = f"(lat_min + iy * {LAT_STEP})"
+CELL_LON = f"(lon_min + ix * {LON_STEP})"
 
 
 @dataclass(frozen=True)
@@ -71,12 +73,12 @@ SITE_GRID = Grid.around_site()
 
 def row_position(lat: str) -> str:
     """A latitude in units of grid rows: whole on a grid line, fractional between two, null on a flat grid."""
-    return f"try_divide({lat} - lat_min, (lat_max - lat_min) / (ny - 1))"
+    return f"try_divide({lat} - lat_min, {LAT_STEP})"
 
 
 def column_position(lon: str) -> str:
     """A longitude in units of grid columns."""
-    return f"try_divide({lon} - lon_min, (lon_max - lon_min) / (nx - 1))"
+    return f"try_divide({lon} - lon_min, {LON_STEP})"
 
 
 def within_bounds(lat: str, lon: str) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -38,6 +38,15 @@ def exprs(*texts: str) -> list[Column]:
     return [F.expr(text) for text in texts]
 
 
+def keep_computed(rows: DataFrame, condition: str) -> DataFrame:
+    """``where`` for a condition on costly derived columns.
+
+    Spark pushes a plain filter below them and computes them again for every mention, which can also make the
+    generated code too long to be compiled. A generator stays where it is put.
+    """
+    return rows.selectExpr("*", f"explode(if({condition}, array(true), NULL)) AS kept").drop("kept")
+
+
 def indexes(first: str, last: str) -> str:
     """The whole numbers from ``first`` to ``last``; null rather than descending if there are none."""
     return f"CASE WHEN {first} <= {last} THEN sequence({first}, {last}) END"

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,23 +24,27 @@ BLOCK_SIDE = 192
 MARGIN = 32
 
 _GRID = ("store_id", "ny", "nx")
-_FILLS = "store_id bigint, ny int, nx int, iy int, ix int, fill_round int, dbzh double, may_go_on boolean"
+_RUNS = "store_id bigint, ny int, nx int, iy int, ix int, run array<double>, passes array<int>, may_go_on boolean"
 
 
 def fill_gaps(stores: DataFrame, tiles: DataFrame, block_side: int = BLOCK_SIDE, margin: int = MARGIN) -> DataFrame:
     """The empty reflectivity cells that get the mean of at least five filled neighbours, and the pass that fills them."""
-    runs = tile_runs(stores, tiles.where("moment = 'DBZH'")).select(*_GRID, "iy", "ix", "run")
-    filled = None
+    runs = tile_runs(stores, tiles.where("moment = 'DBZH'"))
+    stages = []
     for passes_done in itertools.count(0, margin):
         blocks = cut_blocks(runs, _GRID, str(block_side), str(block_side), halo=margin)
         step = partial(_fill_blocks, block_side=block_side, margin=margin, passes_done=passes_done)
-        fills = materialize(blocks.mapInArrow(step, _FILLS))
-        filled = fills if filled is None else filled.unionByName(fills)
-        unfinished = fills.where("may_go_on").select("store_id")
+        stages.append(materialize(blocks.mapInArrow(step, _RUNS)))
+        unfinished = stages[-1].where("may_go_on").select("store_id")
         if unfinished.isEmpty():
-            return filled.select("store_id", "iy", "ix", "fill_round", "dbzh")
-        grown = runs.unionByName(fills.selectExpr(*_GRID, "iy", "ix", "array(dbzh) AS run"))
-        runs = materialize(grown.join(unfinished.distinct(), "store_id", "left_semi"))
+            break
+        runs = stages[-1].join(unfinished.distinct(), "store_id", "left_semi")
+    return (
+        reduce(DataFrame.union, stages)
+        .selectExpr("*", "posexplode(passes) AS (place, fill_round)")
+        .where("fill_round > 0")
+        .selectExpr("store_id", "iy", "ix + place AS ix", "fill_round", "run[place] AS dbzh")
+    )
 
 
 def _neighbourhood_sum(values: np.ndarray) -> np.ndarray:
@@ -62,27 +66,34 @@ def _fill(values: np.ndarray, max_passes: int) -> tuple[np.ndarray, np.ndarray]:
         values[holes] = _neighbourhood_sum(values)[holes] / neighbours[holes]
         filled_in[holes] = number
         known |= holes
-    return values, filled_in
+    return np.where(known, values, np.nan), filled_in
 
 
 def _fill_blocks(
     batches: Iterator[pa.RecordBatch], block_side: int, margin: int, passes_done: int
 ) -> Iterator[pa.RecordBatch]:
+    """Each block's own rows after its passes. Of a grid that is finished at once, only the rows that changed."""
     for batch in batches:
         for number, block in enumerate(batch.drop_columns("cells").to_pylist()):
             cells = batch["cells"][number].values.to_numpy(zero_copy_only=False)
             alone = max(block["ny"], block["nx"]) <= block_side
-            values, filled_in = _fill(cells.reshape(block["n_rows"], -1), len(cells) if alone else margin)
-            row, column = np.nonzero(filled_in)
-            iy, ix = row + block["y0"], column + block["x0"]
-            own = (iy // block_side == block["chunk_y"]) & (ix // block_side == block["chunk_x"])
-            fills = batch.select(_GRID).take(np.full(len(row), number))
-            for name, found in {
-                "iy": iy.astype(np.int32),
-                "ix": ix.astype(np.int32),
-                "fill_round": filled_in[row, column] + passes_done,
-                "dbzh": values[row, column],
-                "may_go_on": (filled_in[row, column] == margin) & (not alone),
+            values, filled_in = _fill(cells.reshape(block["n_rows"], block["n_cols"]), len(cells) if alone else margin)
+            top, left = block["chunk_y"] * block_side - block["y0"], block["chunk_x"] * block_side - block["x0"]
+            values, filled_in = (part[top : top + block_side, left : left + block_side] for part in (values, filled_in))
+            rows = np.flatnonzero(filled_in.any(axis=1) | (not alone))
+            runs = batch.select(_GRID).take(np.full(len(rows), number))
+            for name, column in {
+                "iy": pa.array(rows + top + block["y0"], pa.int32()),
+                "ix": pa.array([left + block["x0"]] * len(rows), pa.int32()),
+                "run": _as_lists(values[rows]),
+                "passes": _as_lists(np.where(filled_in, filled_in + passes_done, 0)[rows]),
+                "may_go_on": pa.array((filled_in[rows] == margin).any(axis=1) & (not alone)),
             }.items():
-                fills = fills.append_column(name, pa.array(found))
-            yield fills.filter(own)
+                runs = runs.append_column(name, column)
+            yield runs
+
+
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """A list per row, with null for NaN."""
+    starts = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(starts, pa.array(matrix.ravel(), from_pandas=True))

@@ -30,7 +30,7 @@ def station_frames(
         "sweep_id", "range_m", f"{floor_minutes('volume_ts', FRAME_MINUTES)} AS frame_ts"
     )
     return (
-        regrid_nearest(rays, framed, sites, grid, moments=["dbzh"], carried=["frame_ts", "station"])
+        regrid_nearest(rays, materialize(framed), sites, grid, moments=["dbzh"], carried=["frame_ts", "station"])
         .where(is_valid("dbzh"))
         .groupBy("frame_ts", *CELL, "station")
         .agg(*exprs("max(dbzh) AS peak", "avg(dbzh) AS mean"))

@@ -20,28 +20,24 @@ def running_count(
     decreases along ``order``. Without it, the sections are range partitions, which are even whatever the data;
     they are written out first so that a retried task can't cut them differently. Keys must not be null.
     """
-    if section is None:
-        sectioned = materialize(
-            rows.repartitionByRange(*keys, *order).selectExpr("*", "spark_partition_id() AS section")
-        )
-    else:
-        sectioned = rows.selectExpr("*", f"{section} AS section")
+    cut = rows if section else rows.repartitionByRange(*keys, *order)
     by_key = f"PARTITION BY {', '.join(keys)}"
-    offsets = (
-        sectioned.groupBy(*keys, "section")
-        .agg(*exprs(f"count_if({counted}) AS section_size"))
-        .selectExpr(
-            *keys,
-            "section",
-            f"sum(section_size) OVER ({by_key} ORDER BY section) - section_size AS earlier",
-            f"sum(section_size) OVER ({by_key}) AS group_size",
-        )
+    by_section = f"{by_key}, section ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING"
+    numbered = cut.selectExpr("*", f"{section or 'spark_partition_id()'} AS section").selectExpr(
+        "*",
+        f"count_if({counted}) OVER ({by_section} AND CURRENT ROW) AS in_section",
+        f"count(*) OVER ({by_section} AND CURRENT ROW) = count(*) OVER ({by_section} AND UNBOUNDED FOLLOWING) AS is_last",
     )
-    in_section = f"{by_key}, section ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
-    return (
-        sectioned.selectExpr("*", f"count_if({counted}) OVER ({in_section}) AS in_section")
-        .join(offsets, [*keys, "section"])
-        .selectExpr(*rows.columns, "earlier + in_section AS position", "group_size")
+    if not section:
+        numbered = materialize(numbered)
+    offsets = numbered.where("is_last").selectExpr(
+        *keys,
+        "section",
+        f"sum(in_section) OVER ({by_key} ORDER BY section) - in_section AS earlier",
+        f"sum(in_section) OVER ({by_key}) AS group_size",
+    )
+    return numbered.join(offsets, [*keys, "section"]).selectExpr(
+        *rows.columns, "earlier + in_section AS position", "group_size"
     )
 
 

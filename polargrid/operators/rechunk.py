@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from polargrid.functions.geometry import GRID_COLUMNS, Grid
 from polargrid.functions.readings import MOMENTS, per_moment
-from polargrid.functions.sql import exprs
+from polargrid.functions.sql import exprs, keep_computed
 from polargrid.operators.chunk_specs import OPTIMAL, ChunkSpec, chunk_lengths
 from polargrid.operators.gates import RAY_KEY
 from polargrid.operators.ordering import first_rows, running_count
@@ -22,16 +22,15 @@ from polargrid.operators.tiles import gridded, tile_runs
 BLOCK = ("chunk_y", "chunk_x", "y0", "x0", "n_rows", "n_cols")
 SERIES = ("station", *GRID_COLUMNS)
 
+_PIECES = "sort_array(collect_list(struct(start, start + array_size(part) AS stop, part))) AS pieces"
 
-def _nulls(count: str) -> str:
-    return f"array_repeat(double(NULL), int({count}))"
 
-
-def _laid_out(values: str, size: str) -> str:
-    """One list of ``size`` elements from the sorted ``pieces`` (start, stop, ...), with nulls between them."""
-    gap = _nulls("piece.start - coalesce(get(pieces, i - 1).stop, 0)")
-    tail = _nulls(f"{size} - element_at(pieces, -1).stop")
-    return f"concat(flatten(transform(pieces, (piece, i) -> concat({gap}, {values}))), {tail})"
+def _laid_out(size: str) -> str:
+    """One list of ``size`` elements from the sorted ``pieces`` (start, stop, part), with nulls between them."""
+    blank = "get(pieces[0].part, -1)"
+    gap = f"array_repeat({blank}, int(piece.start - coalesce(get(pieces, i - 1).stop, 0)))"
+    tail = f"array_repeat({blank}, int({size} - element_at(pieces, -1).stop))"
+    return f"concat(flatten(transform(pieces, (piece, i) -> concat({gap}, piece.part))), {tail})"
 
 
 def _block_extent(halo: int = 0) -> list[str]:
@@ -57,7 +56,7 @@ def cut_blocks(
         low, high = f"greatest({first} - {halo}, 0)", f"least({last} + {halo}, {points} - 1)"
         return f"explode(sequence(int({low} DIV {size}), int({high} DIV {size})))"
 
-    return (
+    parts = (
         runs.selectExpr("*", f"{height} AS height", f"{width} AS width")
         .selectExpr("*", f"{chunks('iy', 'iy', 'height', 'ny')} AS chunk_y")
         .selectExpr("*", f"{chunks('ix', 'ix + array_size(run) - 1', 'width', 'nx')} AS chunk_x")
@@ -68,10 +67,12 @@ def cut_blocks(
             f"(bigint({plane}) * n_rows + iy - y0) * n_cols + first_column - x0 AS start",
             "slice(run, int(first_column - ix + 1), int(x0 + n_cols - first_column)) AS part",
         )
-        .where("array_max(part) IS NOT NULL")
+    )
+    return (
+        keep_computed(parts, "array_max(part) IS NOT NULL")
         .groupBy(*keys, *BLOCK)
-        .agg(*exprs("sort_array(collect_list(struct(start, start + array_size(part) AS stop, part))) AS pieces"))
-        .selectExpr(*keys, *BLOCK, f"{_laid_out('piece.part', f'bigint({n_planes}) * n_rows * n_cols')} AS cells")
+        .agg(*exprs(_PIECES))
+        .selectExpr(*keys, *BLOCK, f"{_laid_out(f'bigint({n_planes}) * n_rows * n_cols')} AS cells")
     )
 
 
@@ -97,19 +98,13 @@ def pack_cells(cells: DataFrame, keys: Sequence[str], moments: Sequence[str], gr
     return (
         cells.selectExpr("*", *grid.columns(), f"{spec.size('y', 'ny')} AS height", f"{spec.size('x', 'nx')} AS width")
         .selectExpr("*", "int(iy DIV height) AS chunk_y", "int(ix DIV width) AS chunk_x", *_block_extent())
-        .selectExpr("*", "bigint(iy - y0) * n_cols + ix - x0 AS start", f"array({', '.join(moments)}) AS readings")
+        .selectExpr("*", "bigint(iy - y0) * n_cols + ix - x0 AS start", f"array(struct({', '.join(moments)})) AS part")
         .groupBy(*keys, *BLOCK)
-        .agg(
-            *exprs(
-                "sort_array(collect_list(struct(start, start + 1 AS stop, readings))) AS pieces",
-                *(f"count({moment}) AS {moment}" for moment in moments),
-            )
-        )
-        .selectExpr("*", per_moment(moments, slot=lambda m: str(moments.index(m)), n_filled=lambda m: m))
+        .agg(*exprs(_PIECES, *(f"count({moment}) AS {moment}_count" for moment in moments)))
+        .selectExpr("*", f"{_laid_out('bigint(n_rows) * n_cols')} AS block")
+        .selectExpr(*keys, *BLOCK, per_moment(moments, cells="block.{}".format, n_filled="{}_count".format))
         .where("n_filled > 0")
-        .selectExpr(
-            *keys, "moment", *BLOCK, f"{_laid_out('array(piece.readings[slot])', 'bigint(n_rows) * n_cols')} AS cells"
-        )
+        .select(*keys, "moment", *BLOCK, "cells")
     )
 
 
@@ -169,8 +164,9 @@ def repack_sweeps(rays: DataFrame, order: DataFrame, layout: DataFrame) -> DataF
     places = order.join(layout, "sweep_id").selectExpr(
         *RAY_KEY, "int(matrix_row DIV azimuth_size) AS azimuth_chunk", *shape
     )
-    part = "slice(coalesce(line, array()), range_chunk * range_size + 1, n_gates)"
-    padded = f"slice(concat({part}, {_nulls('n_gates')}), 1, n_gates)"
+    part = "slice(line, first_gate + 1, n_gates)"
+    padded = f"slice(concat(coalesce({part}, array()), array_repeat(double(NULL), n_gates)), 1, n_gates)"
+    block_row = f"if(array_size(line) >= first_gate + n_gates, {part}, {padded})"
     return (
         rays.dropDuplicates(list(RAY_KEY))
         .join(places.where("max_gates > 0"), list(RAY_KEY))
@@ -179,7 +175,7 @@ def repack_sweeps(rays: DataFrame, order: DataFrame, layout: DataFrame) -> DataF
         .selectExpr("*", per_moment(MOMENTS, present=lambda m: f"has_{m}", lines=lambda m: f"band.{m}"))
         .where("present")
         .selectExpr("*", "explode(sequence(0, int((max_gates - 1) DIV range_size))) AS range_chunk")
-        .selectExpr("*", "least(range_size, max_gates - range_chunk * range_size) AS n_gates")
+        .selectExpr("*", "range_chunk * range_size AS first_gate", "least(range_size, max_gates - first_gate) AS n_gates")
         .selectExpr(
             "sweep_id",
             "moment",
@@ -187,6 +183,6 @@ def repack_sweeps(rays: DataFrame, order: DataFrame, layout: DataFrame) -> DataF
             "range_chunk",
             "array_size(lines) AS n_rays",
             "n_gates",
-            f"flatten(transform(lines, line -> {padded})) AS readings",
+            f"flatten(transform(lines, line -> {block_row})) AS readings",
         )
     )

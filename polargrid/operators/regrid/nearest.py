@@ -11,7 +11,16 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from polargrid.functions.geometry import CELL_LAT, CELL_LON, MODEL_GRID, Grid, column_position, row_position
+from polargrid.functions.geometry import (
+    CELL_LAT,
+    CELL_LON,
+    LAT_STEP,
+    LON_STEP,
+    MODEL_GRID,
+    Grid,
+    column_position,
+    row_position,
+)
 from polargrid.functions.readings import (
     GATE_COUNT,
     NEAREST_MOMENTS,
@@ -23,7 +32,7 @@ from polargrid.functions.readings import (
     reading,
     valid_or_null,
 )
-from polargrid.functions.sql import exprs, indexes, literal
+from polargrid.functions.sql import exprs, indexes, keep_computed, literal
 from polargrid.functions.times import EPOCH, RAY_TIME
 from polargrid.operators.gates import aim_rays, place_gates
 from polargrid.operators.sweeps import scans
@@ -32,25 +41,22 @@ MAX_DISTANCE = 0.01
 METHOD_NAME = "nearest_gate"
 CELL = ("iy", "ix")
 NEAREST_FIRST = ("distance", "ray_idx", "gate_idx")
-# Keeps rounding from hiding a cell that lies exactly at the limit.
+# These keep rounding from hiding a cell that lies exactly at the limit, or a gate that ties with its neighbour.
 _SLACK = 1e-9
+_TIE_METRES = 1e-3
 
 GateTest = Callable[[str], str]
 
 
-def _spread(gates: DataFrame, index: str, points: str, low: str, high: str) -> DataFrame:
+def _spread(gates: DataFrame, index: str, points: str, position: str, reach: str) -> DataFrame:
+    """One row per grid line within ``reach`` of a gate's ``position``, both in steps; all lines if they are null."""
     return gates.selectExpr(
         "*",
-        f"int(least(greatest(ceil({low}), 0), {points})) AS first_{index}",
-        f"int(greatest(least(floor({high}), {points} - 1), -1)) AS last_{index}",
+        f"int(least(greatest(ceil({position} - {reach}), 0), {points})) AS first_{index}",
+        f"int(greatest(least(floor({position} + {reach}), {points} - 1), -1)) AS last_{index}",
     ).selectExpr("*", f"explode({indexes(f'first_{index}', f'last_{index}')}) AS {index}")
 
 
-def _distance_from_cell(metres: str) -> str:
-    north, east = f"(site_lat + {metres} * north - {CELL_LAT})", f"(site_lon + {metres} * east - {CELL_LON})"
-    return f"sqrt({north} * {north} + {east} * {east})"
-
-
 def offers(gridded_rays: DataFrame, radius: float, is_source: GateTest, is_rival: GateTest | None = None) -> DataFrame:
     """One row per source gate and cell within ``radius`` of it, with ``iy``, ``ix`` and ``distance``.
 
@@ -58,16 +64,23 @@ def offers(gridded_rays: DataFrame, radius: float, is_source: GateTest, is_rival
     A gate makes no offer that its neighbour on the ray beats, if that is a rival (by default, any source).
     """
     reach = literal(radius + _SLACK)
+    rivals = (
+        f"if({(is_rival or is_source)(gate)}, {reading('range_m', gate)}, NULL) AS {name}"
+        for name, gate in (("rival_before", "gate_idx - 1"), ("rival_after", "gate_idx + 1"))
+    )
     gates = place_gates(gridded_rays, is_source("gate_idx"))
-    rows = _spread(gates, "iy", "ny", row_position(f"lat - {reach}"), row_position(f"lat + {reach}"))
-    cells = _spread(rows, "ix", "nx", column_position(f"lon - {reach}"), column_position(f"lon + {reach}"))
-    beaten = " OR ".join(
-        f"({_distance_from_cell(reading('range_m', neighbour))} < distance AND {(is_rival or is_source)(neighbour)})"
-        for neighbour in ("gate_idx - 1", "gate_idx + 1")
+    rows = _spread(gates, "iy", "ny", row_position("lat"), f"try_divide({reach}, {LAT_STEP})").selectExpr(
+        "*", f"{CELL_LAT} - lat AS to_north", "1 / (north * north + east * east) AS stretch", *rivals
     )
-    return cells.selectExpr("*", f"{_distance_from_cell('gate_range')} AS distance").where(
-        f"distance <= {literal(radius)} AND ({beaten}) IS NOT TRUE"
+    cells = _spread(rows, "ix", "nx", column_position("lon"), f"try_divide({reach}, {LON_STEP})").selectExpr(
+        "*",
+        f"{CELL_LON} - lon AS to_east",
+        "sqrt(to_north * to_north + to_east * to_east) AS distance",
+        # The range at which the ray passes closest to the cell.
+        "gate_range + (to_north * north + to_east * east) * stretch AS foot",
     )
+    beaten = f"least(abs(rival_before - foot), abs(rival_after - foot)) < abs(gate_range - foot) - {literal(_TIE_METRES)}"
+    return keep_computed(cells, f"distance <= {literal(radius)} AND ({beaten}) IS NOT TRUE")
 
 
 def least_row(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from polargrid.functions.geometry import (
     within_bounds,
 )
 from polargrid.functions.readings import finite_or, is_valid, reading
-from polargrid.functions.sql import exprs, literal
+from polargrid.functions.sql import exprs, keep_computed, literal
 from polargrid.operators.gates import aim_rays, distinct_rays, place_gates
 from polargrid.operators.rechunk import cut_blocks
 from polargrid.operators.regrid.nearest import regrid_nearest
@@ -57,13 +57,12 @@ def polar_view(stores: DataFrame, tiles: DataFrame, sites: DataFrame, block_side
         f"{finite_or('longitude', '(lon_min + lon_max) / 2')} AS centre_lon",
     )
     corners = (f"get(cells, (iy + {up} - y0) * n_cols + ix + {right} - x0)" for up, right in CORNERS.values())
-    return (
-        polar_mesh(centred)
-        .where(within_bounds("lat", "lon"))
-        .selectExpr("*", *_SQUARE)
-        .where(f"iy DIV {block_side} = chunk_y AND ix DIV {block_side} = chunk_x")
-        .selectExpr("store_id", "angle_idx", "radius_idx", "lat", "lon", f"{bilinear(*corners, 'upward', 'rightward')} AS dbzh")
-        .where("dbzh IS NOT NULL")
+    points = keep_computed(polar_mesh(centred), within_bounds("lat", "lon")).selectExpr(
+        "*", *_SQUARE, f"{bilinear(*corners, 'upward', 'rightward')} AS dbzh"
+    )
+    own = f"iy DIV {block_side} = chunk_y AND ix DIV {block_side} = chunk_x"
+    return keep_computed(points, f"{own} AND dbzh IS NOT NULL").select(
+        "store_id", "angle_idx", "radius_idx", "lat", "lon", "dbzh"
     )
 
 

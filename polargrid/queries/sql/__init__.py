@@ -19,7 +19,8 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """A query's SQL over the input tables alone."""
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in _steps(name).items())
+    # DuckDB 2.0 now and then fails internally when it streams a materialized step into several readers.
+    steps = ",\n".join(f"{step} AS NOT MATERIALIZED (\n{text})" for step, text in _steps(name).items())
     return f"WITH {steps}\nSELECT * FROM {name}"
 
 

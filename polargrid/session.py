@@ -18,6 +18,8 @@ PERFORMANCE_DEFAULTS = {
     # A packed ray or tile expands into thousands of rows, so few bytes are still worth many tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
     "spark.sql.files.openCostInBytes": "256k",
+    # Lists of readings are this much larger in memory than on disk, which the check before a broadcast must know.
+    "spark.sql.sources.fileCompressionFactor": "16",
 }
 
 
