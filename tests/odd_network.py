@@ -108,7 +108,7 @@ def _volumes() -> list[dict]:
 
 def _listing(volumes: list[dict]) -> list[dict]:
     keys = [volume["object_key"] for volume in volumes[:-1]]
-    keys += [key("KAAA", at(1), suffix) for suffix in ("", "_", "_MDM", "_V06_MDM", "_V6", "_V07.gz", "_line\nbreak")]
+    keys += [key("KAAA", at(1), suffix) for suffix in ("", "_", "_mdm", "_V06_MDM", "_V6", "_V07.gz", "_line\nbreak")]
     keys += [key("KAAA", at(minutes)) for minutes in (16.5, 31.5 + 1 / 60, 360, 360 + 1 / 60, -3000, -43200, -46000)]
     keys += [key("KAAA", datetime(2024, 3, 10, 2, 30)), key("KAAA", datetime(1969, 12, 31, 23, 59, 59))]
     keys += [key(f"K{letter}XX", at(20 + n)) for n, letter in enumerate("ABCDEFGHIJ")]
@@ -284,6 +284,7 @@ def _replies() -> list[str | None]:
         *(reply(confidence=confidence) for confidence in (None, True, NAN, [1], 10**30)),
         *(reply(start_time=f"2024-11-01{rest}") for rest in ("T00:00", " 00:00:59", "T00:00Z", "-24:00", "-06:00", "-07:00", "")),
         reply(start_time=20241101),
+        reply(start_time="2024-11-01-12:00", end_time="2024-11-01-13:00", stations=["KAAA", "KBBB", "KCCC"]),
         reply(start_time="2024-10-31-23:00", end_time="2024-11-30-00:00", stations=None),
         reply(start_time="0001-01-01-00:00", end_time="9999-12-31-23:59:59"),
         reply(start_time="2024-03-10-02:30", end_time="2024-03-10-02:30:59"),
