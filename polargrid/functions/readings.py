@@ -22,8 +22,14 @@ NO_ECHO = -33.0
 PHYSICAL_BOUNDS = {"dbzh": (-40.0, 70.0), "rhohv": (0.0, 1.0), "zdr": (-5.0, 8.0)}
 HIGH_CORRELATION = 0.9
 
+
+def longest_list(moments: Sequence[str]) -> str:
+    """The number of elements in the longest of these moments' lists, 0 if all are null."""
+    return f"greatest(0, {', '.join(f'array_size({moment})' for moment in moments)})"
+
+
 # A ray has as many gates as its longest moment list has elements.
-GATE_COUNT = f"greatest(0, {', '.join(f'array_size({moment})' for moment in MOMENTS)})"
+GATE_COUNT = longest_list(MOMENTS)
 
 
 def is_finite(value: str) -> str:
@@ -70,11 +76,6 @@ def length(values: str) -> str:
     return f"coalesce(array_size({values}), 0)"
 
 
-def count_where(values: str, test: Callable[[str], str]) -> str:
-    """Number of elements that pass the test, null for a null list."""
-    return f"array_size(filter({values}, element -> {test('element')}))"
-
-
 def total(values: str) -> str:
     """Sum of a list of doubles."""
     return f"aggregate({values}, 0D, (so_far, element) -> so_far + element)"

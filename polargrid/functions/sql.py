@@ -47,6 +47,11 @@ def keep_computed(rows: DataFrame, condition: str) -> DataFrame:
     return rows.selectExpr("*", f"explode(if({condition}, array(true), NULL)) AS kept").drop("kept")
 
 
+def one_if(condition: str) -> str:
+    """1 where the condition holds, 0 where it is false or null."""
+    return f"if({condition}, 1, 0)"
+
+
 def indexes(first: str, last: str) -> str:
     """The whole numbers from ``first`` to ``last``; null rather than descending if there are none."""
     return f"CASE WHEN {first} <= {last} THEN sequence({first}, {last}) END"

@@ -13,11 +13,11 @@ from polargrid.functions.readings import (
     MOMENTS,
     is_finite,
     is_valid,
-    length,
+    longest_list,
     per_moment,
     reading,
 )
-from polargrid.functions.sql import exprs, indexes, literal
+from polargrid.functions.sql import exprs, indexes, literal, one_if
 from polargrid.functions.times import RAY_TIME
 from polargrid.operators.sweeps import with_site
 
@@ -67,20 +67,9 @@ def place_gates(aimed_rays: DataFrame, condition: str = f"gate_idx < {GATE_COUNT
 
 def flatten_rays(rays: DataFrame, sweeps: DataFrame) -> DataFrame:
     """One row per gate of every ray, with its raw readings."""
-    return (
-        with_ranges(distinct_rays(rays), sweeps, "left")
-        .selectExpr("*", f"{RAY_TIME} AS ray_ts", f"{GATE_COUNT} - 1 AS last_gate")
-        .selectExpr("*", f"explode({indexes('0', 'last_gate')}) AS gate_idx")
-        .selectExpr(
-            *RAY_KEY,
-            "gate_idx",
-            "station",
-            "azimuth",
-            "elevation",
-            "ray_ts",
-            *(f"{reading(values)} AS {values}" for values in ("range_m", *MOMENTS)),
-        )
-    )
+    timed = with_ranges(distinct_rays(rays), sweeps, "left").selectExpr("*", f"{RAY_TIME} AS ray_ts")
+    elements = (f"{reading(values)} AS {values}" for values in ("range_m", *MOMENTS))
+    return each_gate(timed).selectExpr(*RAY_KEY, "gate_idx", "station", "azimuth", "elevation", "ray_ts", *elements)
 
 
 def both_positions(rays: DataFrame, sweeps: DataFrame, sites: DataFrame) -> DataFrame:
@@ -98,16 +87,43 @@ def both_positions(rays: DataFrame, sweeps: DataFrame, sites: DataFrame) -> Data
     )
 
 
-def source_count(moment: str) -> str:
-    """The number of a ray's gates that can be placed and have a valid reading; needs ``range_m``."""
-    sources = f"filter({moment}, (value, i) -> {is_valid('value')} AND {is_finite('get(range_m, i)')})"
-    return f"if({is_finite('azimuth')}, {length(sources)}, 0)"
+def each_gate(rays: DataFrame, moments: Sequence[str] = MOMENTS, keep_empty: bool = False) -> DataFrame:
+    """One row per ``gate_idx`` of the longest of these moments' lists; optionally a null one for a ray with none."""
+    generator = "explode_outer" if keep_empty else "explode"
+    return rays.selectExpr("*", f"{longest_list(moments)} - 1 AS last_gate").selectExpr(
+        "*", f"{generator}({indexes('0', 'last_gate')}) AS gate_idx"
+    )
+
+
+def sum_per_ray(
+    rays: DataFrame, moments: Sequence[str], terms: dict[str, str], keys: Sequence[str] = (), further: Sequence[str] = ()
+) -> DataFrame:
+    """Each ray once, with ``keys``, the sum of each of the ``terms`` over its gates, and ``further`` aggregates.
+
+    Copies are summed along and divided out again. One aggregation, most of it on the map side, thus both counts
+    and removes copies, and no reading is shuffled.
+    """
+    gates = each_gate(rays, moments, keep_empty=True)
+    gates = gates.selectExpr("*", *(f"{term} AS {name}" for name, term in terms.items()))
+    copies = "count_if(coalesce(gate_idx, 0) = 0)"
+    sums = (
+        f"sum({name}) {'/' if kind == 'double' else 'DIV'} {copies} AS {name}"
+        for name, kind in gates.dtypes
+        if name in terms
+    )
+    return gates.groupBy(*RAY_KEY, *keys).agg(*exprs(*sums, *further))
 
 
 def source_counts(rays: DataFrame, sweeps: DataFrame, moments: Sequence[str] = ADAPTIVE_MOMENTS) -> DataFrame:
-    """Per sweep, ``<moment>_sources``: its placed gates with a valid reading."""
-    per_ray = with_ranges(rays, sweeps).selectExpr(*RAY_KEY, *(f"{source_count(m)} AS {m}" for m in moments))
-    return distinct_rays(per_ray).groupBy("sweep_id").agg(*exprs(*(f"sum({m}) AS {m}_sources" for m in moments)))
+    """Per sweep and moment: ``<moment>_points`` in its lists, the ``_valid`` ones, and of these the placed ``_sources``."""
+    is_placed = f"{is_finite('azimuth')} AND {is_finite(reading('range_m'))}"
+    terms = {}
+    for moment in moments:
+        terms[f"{moment}_points"] = one_if(f"gate_idx < array_size({moment})")
+        terms[f"{moment}_valid"] = one_if(is_valid(reading(moment)))
+        terms[f"{moment}_sources"] = f"{moment}_valid * {one_if(is_placed)}"
+    per_ray = sum_per_ray(with_ranges(rays, sweeps), moments, terms)
+    return per_ray.groupBy("sweep_id").agg(*exprs(*(f"sum({name}) AS {name}" for name in terms)))
 
 
 def valid_readings(

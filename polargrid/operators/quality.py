@@ -1,13 +1,12 @@
 """Quality control of polar data: physical bounds, coverage, signal quality and completeness.
 
-Every ray is first reduced to a few counts where it is read. Copies are removed and sums are taken on these
-counts, so the readings are never shuffled. Figures that a caller doesn't select are pruned from the plan.
+Every ray is first reduced to a few counts where it is read, so the readings are never shuffled. Counts add up
+over sweeps, days or sectors, and the figures are taken from the sums.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -15,31 +14,31 @@ from polargrid.functions.readings import (
     ADAPTIVE_MOMENTS,
     CORE_MOMENTS,
     GATE_COUNT,
-    RADAR_MOMENTS,
-    count_where,
-    has_any,
     is_finite,
     is_highly_correlated,
     is_out_of_bounds,
     is_valid,
-    length,
-    total,
+    reading,
+    valid_or_null,
 )
-from polargrid.functions.sql import exprs
+from polargrid.functions.sql import exprs, one_if
 from polargrid.functions.times import day_of
-from polargrid.operators.gates import RAY_KEY
+from polargrid.operators.gates import RAY_KEY, sum_per_ray
 from polargrid.operators.sweeps import scans
 
-# Additive counts of one ray. Those of a moment are null if the ray has no list for it.
-RAY_COUNTS = {
-    "n_rays": "1",
-    "n_measured": f"int({has_any(RADAR_MOMENTS)})",
-    **{f"{moment}_points": length(moment) for moment in ADAPTIVE_MOMENTS},
-    **{f"{moment}_valid": f"array_size({moment}_echoes)" for moment in ADAPTIVE_MOMENTS},
-    **{f"{moment}_outside": count_where(moment, partial(is_out_of_bounds, moment)) for moment in CORE_MOMENTS},
-    "dbzh_dropped": count_where("dbzh", lambda value: f"{value} IS NULL OR isnan({value})"),
-    "rhohv_sum": total("rhohv_echoes"),
-    "rhohv_high": count_where("rhohv_echoes", is_highly_correlated),
+
+def _counted(moment: str, condition: str) -> str:
+    return f"if({moment} IS NULL, NULL, {one_if(condition)})"
+
+
+# What a gate adds to each count. A name starts with its moment; most counts are null without a list of that moment.
+COUNTS = {
+    "dbzh_points": one_if("gate_idx < array_size(dbzh)"),
+    **{f"{moment}_valid": _counted(moment, is_valid(reading(moment))) for moment in ADAPTIVE_MOMENTS},
+    **{f"{moment}_outside": _counted(moment, is_out_of_bounds(moment, reading(moment))) for moment in CORE_MOMENTS},
+    "dbzh_dropped": one_if(f"gate_idx < array_size(dbzh) AND nanvl({reading('dbzh')}, NULL) IS NULL"),
+    "rhohv_sum": valid_or_null(reading("rhohv")),
+    "rhohv_high": _counted("rhohv", is_highly_correlated(reading("rhohv"))),
 }
 
 # Figures over summed counts. Every coverage is relative to the number of reflectivity points.
@@ -52,36 +51,37 @@ SIGNAL_FIGURES = {
 FIGURES = BOUNDS_CHECKS | COVERAGES | SIGNAL_FIGURES
 
 
-def ray_counts(rays: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
-    """Each row's ray key and ``RAY_COUNTS``, and the ``carried`` expressions. Copies are still there.
+def counts_behind(figures: Sequence[str]) -> list[str]:
+    """The names of the ``COUNTS`` that these ``FIGURES`` are taken from."""
+    return [count for count in COUNTS if any(count in FIGURES[figure] for figure in figures)]
 
-    These expressions may use ``<moment>_echoes``, the list of the ray's valid readings.
-    """
-    echoes = (f"filter({moment}, value -> {is_valid('value')}) AS {moment}_echoes" for moment in ADAPTIVE_MOMENTS)
-    return rays.selectExpr("*", *echoes).selectExpr(
-        *RAY_KEY, *carried, *(f"{count} AS {name}" for name, count in RAY_COUNTS.items())
-    )
+
+def ray_counts(rays: DataFrame, counts: Sequence[str], keys: Sequence[str] = (), further: Sequence[str] = ()) -> DataFrame:
+    """Each ray once, with ``keys``, ``n_rays`` and the named ``COUNTS``. Only their moments are read."""
+    moments = sorted({count.split("_")[0] for count in counts})
+    return sum_per_ray(rays, moments, {count: COUNTS[count] for count in counts}, keys, ["1L AS n_rays", *further])
 
 
 def sum_counts(counts: DataFrame, keys: Sequence[str], *further: str) -> DataFrame:
-    """Add up those ``RAY_COUNTS`` that are present per key, along with ``further`` aggregates."""
-    sums = (f"sum({name}) AS {name}" for name in counts.columns if name in RAY_COUNTS)
+    """Add up ``n_rays`` and those ``COUNTS`` that are present per key, along with ``further`` aggregates."""
+    sums = (f"sum({name}) AS {name}" for name in counts.columns if name in ("n_rays", *COUNTS))
     return counts.groupBy(*keys).agg(*exprs(*sums, *further))
 
 
-def with_figures(sums: DataFrame, names: Sequence[str] = tuple(FIGURES)) -> DataFrame:
+def with_figures(sums: DataFrame, figures: Sequence[str]) -> DataFrame:
     """Add the named ``FIGURES`` to summed counts."""
-    return sums.selectExpr("*", *(f"{FIGURES[name]} AS {name}" for name in names))
+    return sums.selectExpr("*", *(f"{FIGURES[name]} AS {name}" for name in figures))
 
 
-def sweep_quality(rays: DataFrame) -> DataFrame:
-    """Per sweep, all ``RAY_COUNTS`` and ``FIGURES``. A check of a moment that the sweep lacks is null."""
-    return with_figures(sum_counts(ray_counts(rays).dropDuplicates(list(RAY_KEY)), ["sweep_id"]))
+def sweep_quality(rays: DataFrame, figures: Sequence[str] = tuple(FIGURES)) -> DataFrame:
+    """Per sweep, the named ``FIGURES`` and the counts behind them. A check of a moment that it lacks is null."""
+    return with_figures(sum_counts(ray_counts(rays, counts_behind(figures)), ["sweep_id"]), figures)
 
 
 def station_days(volumes: DataFrame, sweeps: DataFrame, rays: DataFrame) -> DataFrame:
     """Per station and day, the number of scans out of bounds and figures that pool all readings."""
-    checked = scans(sweeps).select("sweep_id", "volume_id").join(sweep_quality(rays), "sweep_id")
+    pooled = ["dbzh_coverage", *SIGNAL_FIGURES]
+    checked = scans(sweeps).join(sweep_quality(rays, [*BOUNDS_CHECKS, *pooled]), "sweep_id")
     failed = " OR ".join(f"NOT {check}" for check in BOUNDS_CHECKS)
     per_volume = sum_counts(checked, ["volume_id"], "count(*) AS n_scans", f"count_if({failed}) AS n_failed")
     dated = volumes.selectExpr("volume_id", "station", f"{day_of('volume_ts')} AS volume_day")
@@ -92,18 +92,19 @@ def station_days(volumes: DataFrame, sweeps: DataFrame, rays: DataFrame) -> Data
         "coalesce(sum(n_scans), 0) AS n_scans",
         "coalesce(sum(n_failed), 0) AS n_out_of_bounds",
     )
-    return with_figures(per_day).select(
-        "station", "volume_day", "n_volumes", "n_scans", "n_out_of_bounds", "dbzh_coverage", *SIGNAL_FIGURES
+    return with_figures(per_day, pooled).select(
+        "station", "volume_day", "n_volumes", "n_scans", "n_out_of_bounds", *pooled
     )
 
 
 def station_sectors(rays: DataFrame, sector_degrees: int = 10) -> DataFrame:
     """Coverage, dropouts and correlation per station and direction, which reveal blocked or noisy sectors."""
+    keys, figures = ["station", "sector"], ["dbzh_coverage", "mean_correlation"]
     sector = f"int(floor(pmod(azimuth, 360) / {sector_degrees})) AS sector"
-    counts = ray_counts(rays.where(is_finite("azimuth")), ["station", sector]).dropDuplicates([*RAY_KEY, "station"])
-    return with_figures(sum_counts(counts, ["station", "sector"])).selectExpr(
-        "station",
-        "sector",
+    aimed = rays.where(is_finite("azimuth")).selectExpr("*", sector)
+    counts = ray_counts(aimed, [*counts_behind(figures), "dbzh_dropped"], keys)
+    return with_figures(sum_counts(counts, keys), figures).selectExpr(
+        *keys,
         "n_rays",
         "dbzh_points AS n_points",
         "dbzh_coverage AS coverage",

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from polargrid.functions.readings import GATE_COUNT, MOMENTS, is_valid, per_moment, reading, valid_or_null
-from polargrid.functions.sql import exprs, indexes, literal
+from polargrid.functions.readings import MOMENTS, is_valid, per_moment, reading, valid_or_null
+from polargrid.functions.sql import exprs, literal
 from polargrid.functions.times import RAY_TIME, day_of
-from polargrid.operators.gates import aim_rays, distinct_rays, place_gates
+from polargrid.operators.gates import aim_rays, distinct_rays, each_gate, place_gates
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 # A quantile's rank is off by at most one part in this many.
@@ -21,9 +21,7 @@ def moment_quantiles(rays: DataFrame) -> DataFrame:
     """Per station and moment, the exact number of valid readings and estimates of their ``QUANTILES``."""
     wanted = f"{literal(list(QUANTILES.values()))}, {QUANTILE_ACCURACY}"
     return (
-        distinct_rays(rays)
-        .selectExpr("*", f"{GATE_COUNT} - 1 AS last_gate")
-        .selectExpr("*", f"explode({indexes('0', 'last_gate')}) AS gate_idx")
+        each_gate(distinct_rays(rays))
         .selectExpr("station", *(f"{valid_or_null(reading(moment))} AS {moment}" for moment in MOMENTS))
         .where(f"coalesce({', '.join(MOMENTS)}) IS NOT NULL")
         .groupBy("station")

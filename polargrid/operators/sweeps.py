@@ -50,9 +50,12 @@ def with_volume(sweeps: DataFrame, volumes: DataFrame) -> DataFrame:
     return sweeps.join(volumes.select("volume_id", "object_key", "station", "volume_ts"), "volume_id")
 
 
-def rays_of(rays: DataFrame, sweeps: DataFrame) -> DataFrame:
-    """The rays that belong to the given sweeps."""
-    return rays.join(sweeps.select("sweep_id"), "sweep_id", "left_semi")
+def of_sweeps(rows: DataFrame, sweeps: DataFrame) -> DataFrame:
+    """The rows that belong to the given sweeps.
+
+    If these are few enough to broadcast, Spark moves the test below any aggregation by sweep that made the rows.
+    """
+    return rows.join(sweeps.select("sweep_id"), "sweep_id", "left_semi")
 
 
 def ids_with_moments(rays: DataFrame, moments: Sequence[str] = RADAR_MOMENTS) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from polargrid.functions.geometry import BOUNDS, CELL_LAT, CELL_LON, GRID_COLUMNS
-from polargrid.functions.readings import MOMENTS, finite_or, is_finite, reading
+from polargrid.functions.readings import MOMENTS, finite_or, is_finite, longest_list, reading
 from polargrid.functions.sql import exprs, indexes
 
 TILE_KEY = ("store_id", "moment", "tile_y", "tile_x")
@@ -68,10 +68,9 @@ def unpack(stores: DataFrame, tiles: DataFrame) -> DataFrame:
     side_by_side = tiles.groupBy("store_id", "tile_y", "tile_x").agg(
         *exprs(*(f"first(cells) FILTER (WHERE moment = '{moment.upper()}') AS {moment}" for moment in MOMENTS))
     )
-    longest = f"greatest({', '.join(f'array_size({moment})' for moment in MOMENTS)})"
     return (
         side_by_side.join(gridded(stores), "store_id")
-        .selectExpr("*", f"explode({indexes('0', f'{longest} - 1')}) AS element")
+        .selectExpr("*", f"explode({indexes('0', longest_list(MOMENTS) + ' - 1')}) AS element")
         .where(_IS_CELL)
         .selectExpr(
             "store_id",

@@ -17,7 +17,7 @@ from polargrid.operators.matching import files_for_jobs
 from polargrid.operators.quality import FIGURES, sweep_quality
 from polargrid.operators.regrid.fields import regrid_fields
 from polargrid.operators.regrid.methods import ADAPTIVE
-from polargrid.operators.sweeps import decoded_keys, listed_scans, rays_of, with_site
+from polargrid.operators.sweeps import decoded_keys, ids_with_moments, listed_scans, of_sweeps, with_site
 from polargrid.operators.text_requests import parse_by_rule
 from polargrid.plans.quality_records import as_records
 from polargrid.session import materialize
@@ -135,14 +135,14 @@ def _work_items(jobs: DataFrame, tables: RadarTables) -> DataFrame:
         .join(decoded_keys(tables.volumes), "object_key", "left")
     )
     files = materialize(with_site(files, tables.sites))
-    chosen = listed_scans(files.select("job_id", "volume_id", "sweep_numbers"), tables.sweeps, ["job_id"])
-    in_files = tables.sweeps.join(files, "volume_id", "left_semi")
-    quality = sweep_quality(rays_of(tables.rays, in_files)).select("sweep_id", "n_measured", *FIGURES)
-    checked = chosen.drop("sweep_numbers").join(quality, "sweep_id", "left")
+    wishes = files.select("job_id", "volume_id", "sweep_numbers")
+    chosen = materialize(listed_scans(wishes, tables.sweeps, ["job_id"]).drop("sweep_numbers"))
+    quality = of_sweeps(sweep_quality(tables.rays), chosen).join(ids_with_moments(tables.rays), "sweep_id")
+    checked = chosen.join(quality.selectExpr("sweep_id", "true AS measured", *FIGURES), "sweep_id", "left")
     error = """
         CASE WHEN volume_id IS NULL THEN 'file is not decoded'
              WHEN sweep_id IS NULL THEN 'file has none of the wanted scans'
-             WHEN coalesce(n_measured, 0) = 0 THEN 'scan has no radar moments' END"""
+             WHEN measured IS NULL THEN 'scan has no radar moments' END"""
     return materialize(
         files.join(checked, ["job_id", "volume_id"], "left").selectExpr(
             "*", f"concat(station, '_', {compact_time('file_ts')}, '_', group_name) AS output_id", f"{error} AS error_text"

@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame
 from polargrid.functions.geometry import LAT_STEP, SITE_GRID, SPHERE, Grid
 from polargrid.functions.readings import is_valid, per_moment, reading
 from polargrid.functions.sql import exprs, literal
-from polargrid.operators.gates import aim_rays, decimate, source_counts, thinned_ranges
-from polargrid.operators.quality import sweep_quality
+from polargrid.operators.gates import aim_rays, decimate, thinned_ranges
 from polargrid.operators.regrid.fields import regrid_fields
 from polargrid.operators.regrid.methods import ADAPTIVE
 from polargrid.operators.regrid.nearest import MAX_DISTANCE, offers
-from polargrid.operators.sweeps import first_scans, rays_of, with_site, with_volume
-from polargrid.plans.scan_grids import FITTED_GRID, cell_statistics, fitted_first_scans
+from polargrid.operators.sweeps import first_scans, with_site, with_volume
+from polargrid.plans.scan_grids import FITTED_GRID, cell_statistics, fitted_first_scans, polar_statistics
 from polargrid.session import materialize
 from polargrid.sinks.locations import checked_location
 from polargrid.sinks.output_table import OutputTable, write_report
@@ -25,15 +24,9 @@ KM_PER_DEGREE = 111
 _LAYER = ["sweep_id", "moment"]
 
 
-def _polar_counts(rays: DataFrame, scans: DataFrame) -> DataFrame:
-    """Per scan and moment with list elements, their number and that of the valid ones."""
-    long = per_moment(ADAPTIVE.moments, input_points="{}_points".format, valid_points="{}_valid".format)
-    return sweep_quality(rays_of(rays, scans)).selectExpr("sweep_id", long).where("input_points > 0")
-
-
 def _thinned_coverage(rays: DataFrame, scans: DataFrame, sites: DataFrame) -> DataFrame:
     """Per scan and moment, the share of the site grid that every tenth ray and gate reach."""
-    layers = aim_rays(decimate(rays_of(rays, scans)), thinned_ranges(scans), sites, SPHERE).selectExpr(
+    layers = aim_rays(decimate(rays), thinned_ranges(scans), sites, SPHERE).selectExpr(
         "*", *SITE_GRID.columns(), per_moment(ADAPTIVE.moments, readings=lambda moment: moment)
     )
     return (
@@ -52,12 +45,12 @@ def report_coverage_loss(tables: RadarTables, output: str) -> DataFrame:
     scans = materialize(fitted_first_scans(tables))
     fitted = cell_statistics(regrid_fields(tables.rays, scans, tables.sites, ADAPTIVE, FITTED_GRID))
     figures = (
-        _polar_counts(tables.rays, scans)
+        polar_statistics(tables.rays, scans)
         .join(_thinned_coverage(tables.rays, scans, tables.sites), _LAYER, "left")
         .join(fitted, _LAYER, "left")
         .selectExpr(
             *_LAYER,
-            "valid_points / input_points AS polar_coverage",
+            "n_valid / n_points AS polar_coverage",
             "coalesce(thinned_coverage, 0) AS old_coverage",
             f"coalesce(n_filled, 0) / {FITTED_GRID.ny * FITTED_GRID.nx} AS new_coverage",
             f"coalesce(try_divide(polar_coverage, old_coverage), {literal(math.inf)}) AS loss_factor",
@@ -83,17 +76,15 @@ def report_preservation(tables: RadarTables, output: str, grid: Grid = SITE_GRID
     scans = materialize(with_volume(first_scans(tables.sweeps), tables.volumes))
     gridded = cell_statistics(regrid_fields(tables.rays, scans, tables.sites, ADAPTIVE, grid))
     figures = (
-        source_counts(tables.rays, scans)
-        .selectExpr("sweep_id", per_moment(ADAPTIVE.moments, n_sources="{}_sources".format))
+        polar_statistics(tables.rays, scans)
         .where(f"n_sources >= {ADAPTIVE.min_sources}")
-        .join(_polar_counts(tables.rays, scans), _LAYER)
         .join(gridded, _LAYER, "left")
         .join(with_site(scans, tables.sites).selectExpr("*", *grid.columns()), "sweep_id")
         .selectExpr(
             *_LAYER,
             "station",
-            "input_points",
-            "100 * valid_points / input_points AS polar_pct",
+            "n_points AS input_points",
+            "100 * n_valid / n_points AS polar_pct",
             "bigint(ny) * nx AS output_points",
             "100 * coalesce(n_filled, 0) / output_points AS grid_pct",
             "mean_value",

@@ -24,7 +24,7 @@ from polargrid.operators.rechunk import pack_cells
 from polargrid.operators.regrid.fields import regrid_fields
 from polargrid.operators.regrid.methods import LINEAR
 from polargrid.operators.replies import read_replies
-from polargrid.operators.sweeps import rays_of, with_decode_status, with_route, with_site
+from polargrid.operators.sweeps import with_decode_status, with_route, with_site
 from polargrid.session import materialize
 from polargrid.sinks.locations import checked_location
 from polargrid.sinks.output_table import OutputTable
@@ -83,7 +83,7 @@ def _describe_files(selected: DataFrame, tables: RadarTables) -> DataFrame:
     wanted = selected.groupBy("object_key", "station", "file_ts", "size_bytes").agg(*exprs("count(*) AS n_requests"))
     files = materialize(with_decode_status(wanted, tables.volumes, tables.sweeps))
     first_scans = tables.sweeps.select("sweep_id", "group_name", "range_m").join(files, "sweep_id")
-    routed = with_route(first_scans, rays_of(tables.rays, files))
+    routed = with_route(first_scans, tables.rays)
     described = routed.unionByName(files.where("sweep_id IS NULL"), allowMissingColumns=True)
     status = "CASE status WHEN 'minimal' THEN 'minimal' WHEN 'no_scans' THEN 'skipped' ELSE route END"
     return materialize(

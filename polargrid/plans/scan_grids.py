@@ -21,7 +21,7 @@ from polargrid.operators.quality import BOUNDS_CHECKS, FIGURES, sweep_quality
 from polargrid.operators.regrid import nearest
 from polargrid.operators.regrid.fields import regrid_fields
 from polargrid.operators.regrid.methods import ADAPTIVE, MAX_CUTOFF
-from polargrid.operators.sweeps import first_scans, ids_with_moments, rays_of, with_site, with_volume
+from polargrid.operators.sweeps import first_scans, ids_with_moments, of_sweeps, with_site, with_volume
 from polargrid.plans.quality_records import as_records
 from polargrid.session import materialize
 from polargrid.sinks.locations import checked_location
@@ -50,10 +50,16 @@ def cell_statistics(cells: DataFrame, moments: Sequence[str] = ADAPTIVE.moments)
     return cells.groupBy("sweep_id").agg(*exprs(*aggregates)).selectExpr("sweep_id", long)
 
 
+def polar_statistics(rays: DataFrame, scans: DataFrame) -> DataFrame:
+    """Per scan and moment with list elements: their number, that of the valid ones, and that of the placed sources."""
+    counts = {"n_points": "{}_points".format, "n_valid": "{}_valid".format, "n_sources": "{}_sources".format}
+    return source_counts(rays, scans).selectExpr("sweep_id", per_moment(ADAPTIVE.moments, **counts)).where("n_points > 0")
+
+
 def fitted_first_scans(tables: RadarTables) -> DataFrame:
     """Each volume's first scan, with the bounds of its echoes as ``echoes``."""
-    first = with_volume(first_scans(tables.sweeps), tables.volumes)
-    bounds = echo_bounds(rays_of(tables.rays, first), first, tables.sites)
+    first = materialize(with_volume(first_scans(tables.sweeps), tables.volumes))
+    bounds = echo_bounds(of_sweeps(tables.rays, first), first, tables.sites)
     return first.join(bounds.selectExpr("sweep_id", f"struct({', '.join(BOUNDS)}) AS echoes"), "sweep_id")
 
 
@@ -82,7 +88,7 @@ def regrid_network(tables: RadarTables, output: str, grid: Grid | None = None) -
     output = checked_location(output)
     grid = grid or network_grid(tables.sites, tables.volumes)
     candidates = with_volume(first_scans(tables.sweeps, 3), tables.volumes)
-    quality = sweep_quality(rays_of(tables.rays, candidates)).select("sweep_id", *FIGURES)
+    quality = sweep_quality(tables.rays).select("sweep_id", *FIGURES)
     scans = materialize(candidates.join(quality.dropna("all", subset=list(BOUNDS_CHECKS)), "sweep_id"))
 
     _save_grids(scans, tables.sites, grid, nearest.METHOD_NAME, output)
@@ -151,8 +157,7 @@ def regrid_fitted(tables: RadarTables, output: str) -> DataFrame:
     cells = regrid_fields(tables.rays, scans, tables.sites, ADAPTIVE, FITTED_GRID)
     saved = OutputTable(f"{output}/cells").replace(cells)
     return (
-        source_counts(tables.rays, scans)
-        .selectExpr("sweep_id", per_moment(ADAPTIVE.moments, n_sources="{}_sources".format))
+        polar_statistics(tables.rays, scans)
         .where(f"n_sources >= {ADAPTIVE.min_sources}")
         .join(cell_statistics(saved), ["sweep_id", "moment"], "left")
         .selectExpr(

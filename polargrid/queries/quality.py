@@ -16,19 +16,19 @@ from polargrid.sources.tables import RadarTables
 
 def qc_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each sweep's core moments stay within their physical bounds."""
-    checked = quality.sweep_quality(RadarTables(spark, folder).rays)
+    checked = quality.sweep_quality(RadarTables(spark, folder).rays, list(quality.BOUNDS_CHECKS))
     return checked.select("sweep_id", *quality.BOUNDS_CHECKS, *(f"{moment}_outside" for moment in CORE_MOMENTS))
 
 
 def qc_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each sweep's gates that hold a real reading, per moment."""
-    checked = quality.sweep_quality(RadarTables(spark, folder).rays)
+    checked = quality.sweep_quality(RadarTables(spark, folder).rays, list(quality.COVERAGES))
     return checked.selectExpr("sweep_id", "dbzh_points AS total_points", *quality.COVERAGES)
 
 
 def qc_signal(spark: SparkSession, folder: str) -> DataFrame:
     """Each sweep's mean correlation and share of highly correlated gates."""
-    checked = quality.sweep_quality(RadarTables(spark, folder).rays)
+    checked = quality.sweep_quality(RadarTables(spark, folder).rays, list(quality.SIGNAL_FIGURES))
     return checked.selectExpr("sweep_id", "coalesce(rhohv_valid, 0) AS n_valid", *quality.SIGNAL_FIGURES)
 
 

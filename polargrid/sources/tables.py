@@ -37,10 +37,14 @@ class RadarTables:
         self.folder = folder
         self._frames = frames
 
+    def location(self, name: str) -> str:
+        """Where the table of that name is stored."""
+        if self.folder is None:
+            raise ValueError(f"there is no folder to read the table {name} from")
+        return f"{self.folder}/{name}.parquet"
+
     def read(self, name: str) -> DataFrame:
         """The table of that name; its folder is listed only once."""
         if name not in self._frames:
-            if self.folder is None:
-                raise ValueError(f"table {name} was not given, and there is no folder to read it from")
-            self._frames[name] = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+            self._frames[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
         return self._frames[name]

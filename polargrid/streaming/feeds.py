@@ -10,6 +10,8 @@ from polargrid.session import fresh_folder
 from polargrid.sources.schemas import SCHEMAS
 from polargrid.sources.tables import RadarTables
 
+MAX_ROWS_PER_REPLAYED_FILE = 20_000
+
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A feed as a stream with the declared schema of ``table``."""
@@ -22,9 +24,13 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
 def replay(tables: RadarTables, table: str, batches: int = 3) -> DataFrame:
     """A whole stored table as a stream of about that many batches, for catching a new job up on history.
 
-    The rows are unchanged; they are only laid out in enough files to be taken a part at a time.
+    A stream takes whole files. A table with too few is first copied, its rows unchanged, into enough of them.
     """
-    rows, folder = tables.read(table), fresh_folder(tables.spark, "replay")
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-    n_files = len(tables.spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return read_feed(tables.spark, folder, table, math.ceil(n_files / batches))
+    spark, folder = tables.spark, tables.location(table)
+    rows = spark.read.schema(SCHEMAS[table]).parquet(folder)
+    if len(rows.inputFiles()) < batches:
+        per_batch = math.ceil(rows.count() / batches)
+        folder = fresh_folder(spark, "replay")
+        rows.write.option("maxRecordsPerFile", min(per_batch, MAX_ROWS_PER_REPLAYED_FILE)).parquet(folder)
+        rows = spark.read.schema(SCHEMAS[table]).parquet(folder)
+    return read_feed(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))

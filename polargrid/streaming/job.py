@@ -54,11 +54,14 @@ class Ledger:
     keys: Sequence[str]
     shard: str
 
-    def admit(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Record the rows whose keys no earlier batch had, and return them as recorded."""
+    def admit(self, rows: DataFrame, batch_id: int, made_from: DataFrame | None = None) -> DataFrame:
+        """Record the rows whose keys no earlier batch had, and return them as recorded.
+
+        If the rows are costly to compute, their shards are looked up in what they were ``made_from``.
+        """
         spark = rows.sparkSession
         reader = spark.read.schema(rows.selectExpr("*", "0L AS batch").schema).option("basePath", self.path)
-        shards = [f"{self.path}/shard={shard}" for shard in shards_of(rows, self.shard)]
+        shards = [f"{self.path}/shard={shard}" for shard in shards_of(made_from or rows, self.shard)]
 
         new = rows.dropDuplicates(list(self.keys))
         if known := [folder for folder in shards if filesystem.exists(spark, folder)]:

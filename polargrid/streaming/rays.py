@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from polargrid.functions.geometry import MODEL_GRID, Grid
+from polargrid.functions.readings import reading, valid_or_null
 from polargrid.functions.times import RAY_TIME, floor_minutes
 from polargrid.operators.gates import RAY_KEY
-from polargrid.operators.quality import SIGNAL_FIGURES, ray_counts, sum_counts, with_figures
+from polargrid.operators.quality import SIGNAL_FIGURES, counts_behind, ray_counts, sum_counts, with_figures
 from polargrid.operators.regrid.nearest import CELL, least_row, observations, regrid_nearest
 from polargrid.sinks.merge_table import MergeTable, id_shard, shards_of, time_shard
 from polargrid.sinks.output_table import OutputTable
@@ -23,22 +24,26 @@ _SWEEP_SHARD = id_shard("sweep_id")
 class LiveSweepQuality(StreamJob):
     """Each sweep's quality figures over the rays so far."""
 
-    _COUNTS = ("n_rays", "dbzh_points", "dbzh_valid", "dbzh_outside", "rhohv_valid", "rhohv_high")
+    _FIGURES = ("dbzh_coverage", *SIGNAL_FIGURES)
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.rays = Ledger(f"{self.output}/rays", RAY_KEY, _SWEEP_SHARD)
-        schema = ", ".join(["sweep_id bigint", "rhohv_sum double", *(f"{name} bigint" for name in self._COUNTS)])
         self.sums = MergeTable(
-            spark, f"{self.output}/sweep_quality", schema, _SWEEP_SHARD, lambda counts: sum_counts(counts, ["sweep_id"])
+            spark,
+            f"{self.output}/sweep_quality",
+            """sweep_id bigint, n_rays bigint, dbzh_points bigint, dbzh_valid bigint, dbzh_outside bigint,
+               rhohv_valid bigint, rhohv_high bigint, rhohv_sum double""",
+            _SWEEP_SHARD,
+            lambda counts: sum_counts(counts, ["sweep_id"]),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.rays.admit(ray_counts(batch).select(*RAY_KEY, "rhohv_sum", *self._COUNTS), batch_id)
-        self.sums.merge(new.drop("ray_idx"), batch_id)
+        counts = ray_counts(batch, [*counts_behind(self._FIGURES), "dbzh_outside"])
+        self.sums.merge(self.rays.admit(counts, batch_id, made_from=batch).drop("ray_idx"), batch_id)
 
     def result(self) -> DataFrame:
-        return with_figures(self.sums.read(), ["dbzh_coverage", *SIGNAL_FIGURES]).selectExpr(
+        return with_figures(self.sums.read(), self._FIGURES).selectExpr(
             "sweep_id", "n_rays", "dbzh_coverage", "coalesce(dbzh_outside, 0) AS dbzh_outside", *SIGNAL_FIGURES
         )
 
@@ -64,16 +69,15 @@ class LiveStationWindows(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        timing = [
-            "station",
+        timed = batch.selectExpr(
+            "*",
+            f"{RAY_TIME} AS ray_ts",
             f"{floor_minutes('ray_ts', WINDOW_MINUTES)} AS window_start",
             f"int(received_at > ray_ts + INTERVAL '{LATE_AFTER_SECONDS}' SECOND) AS n_late",
-            "array_max(dbzh_echoes) AS dbzh_max",
-        ]
-        counts = ray_counts(batch.selectExpr("*", f"{RAY_TIME} AS ray_ts"), timing).select(
-            *RAY_KEY, "station", "window_start", "n_rays", "n_late", "dbzh_points", "dbzh_valid", "dbzh_max"
         )
-        new = self.rays.admit(counts, batch_id)
+        peak = f"max({valid_or_null(reading('dbzh'))}) AS dbzh_max"
+        counts = ray_counts(timed, counts_behind(["dbzh_coverage"]), ["station", "window_start", "n_late"], [peak])
+        new = self.rays.admit(counts, batch_id, made_from=batch)
         untimed = new.where("window_start IS NULL").select(*RAY_KEY, "station")
         OutputTable(f"{self.output}/untimed_rays/batch={batch_id}").replace(untimed)
         self.windows.merge(new.where("window_start IS NOT NULL").drop(*RAY_KEY), batch_id)

@@ -14,12 +14,14 @@ from hypothesis import strategies as st
 
 from polargrid.functions.geometry import FLAT, MODEL_GRID, SPHERE, Grid
 from polargrid.functions.readings import ADAPTIVE_MOMENTS, MOMENTS
+from polargrid.operators.regrid import fields, split
 from polargrid.operators.regrid.fields import regrid_fields
 from polargrid.operators.regrid.methods import ADAPTIVE, COMBINED, LINEAR
 from polargrid.operators.regrid.nearest import regrid_nearest
 from polargrid.operators.regrid.search import SourceIndex
 from polargrid.operators.regrid.triangles import interpolate
 from polargrid.queries import regrid, sql
+from polargrid.session import materialize
 from tests import brute_force
 from tests.compare import assert_same_rows, run_sql
 
@@ -63,6 +65,29 @@ def test_sweeps_regridded_in_pieces_give_the_same_cells(odd, method, grid):
     assert_same_rows(in_pieces, whole, tolerance=1e-7)
 
 
+def test_a_huge_dense_sweep_with_a_hole_is_settled_in_a_few_passes(spark, frame, monkeypatch):
+    rays = spark.range(6000).selectExpr(
+        "1L AS sweep_id",
+        "int(id) AS ray_idx",
+        "'KAAA' AS station",
+        "pmod(xxhash64(id), 3600000) / 1e4 AS azimuth",
+        "transform(sequence(1, 4), gate -> 30 * sin(id * gate)) AS dbzh",
+    )
+    sweeps = frame("radar_sweeps", [{"sweep_id": 1, "range_m": [9000.0, 11000.0, 14000.0, 15000.0]}])
+    arguments = rays, sweeps, frame("radar_sites", []), dataclasses.replace(LINEAR, moments=("dbzh",)), MODEL_GRID
+    written = []
+    monkeypatch.setattr(split, "materialize", lambda rows: written.append(rows) or materialize(rows))
+    assert_same_rows(regrid_fields(*arguments, max_rays=60), regrid_fields(*arguments, max_rays=6000), tolerance=1e-6)
+    assert len(written) <= 15
+
+
+def test_a_sweep_that_is_large_only_by_its_copies_is_not_split(odd, monkeypatch):
+    monkeypatch.delattr(fields, "regrid_in_pieces")
+    copies = odd.rays.where("sweep_id = 2 AND ray_idx = 1").selectExpr("*", "explode(sequence(1, 2000)) AS copy")
+    rest = odd.sweeps, odd.sites, ADAPTIVE, Grid.around_site(0.2, 9)
+    assert_same_rows(regrid_fields(odd.rays.union(copies.drop("copy")), *rest), regrid_fields(odd.rays, *rest))
+
+
 def test_nearest_gate_ties_go_to_the_lower_ray_and_gate(frame):
     rays = [{"sweep_id": 1, "ray_idx": n, "station": "KAAA", "azimuth": 0.0, "dbzh": [n, n + 0.5]} for n in (7, 3)]
     sweeps = frame("radar_sweeps", [{"sweep_id": 1, "range_m": [500.0, 500.0]}])
