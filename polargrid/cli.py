@@ -94,6 +94,10 @@ def _batch(tables: RadarTables, options: argparse.Namespace) -> DataFrame:
     return archive_batch.run_structured_jobs(job, tables, options.output, options.dry_run)
 
 
+def _network(tables: RadarTables, options: argparse.Namespace) -> DataFrame:
+    return scan_grids.regrid_network(tables, options.output, _grid(options))
+
+
 def _daily(tables: RadarTables, options: argparse.Namespace) -> DataFrame:
     job = DailyRegrid(tables, options.output, _grid(options) or MODEL_GRID)
     job.run(options.max_days)
@@ -130,7 +134,9 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    requested = add("grid", "grid the files that requests select", _grid_requests, *one_request, "--model", "--chunks", "--grid")
+    requested = add(
+        "grid", "grid the files that requests select", _grid_requests, *one_request, "--model", "--chunks", "--grid"
+    )
     requested.add_argument("--max-files", type=int, default=3, help="files per request and station")
     requested.add_argument("--max-stations", type=int, default=10, help="stations for a request that names none")
 
@@ -154,13 +160,17 @@ def _parser() -> argparse.ArgumentParser:
     add("catalog", "build the file catalogue", lambda t, o: catalog.ingest_listing(t.listing, o.output))
     add("local", "save each volume's metadata", lambda t, o: catalog.save_volume_records(t.volumes, t.sites, o.output))
     add("sample", "build a store with one volume per site", lambda t, o: build_site_store(t, o.output))
-    add("network", "regrid onto one shared grid", lambda t, o: scan_grids.regrid_network(t, o.output, _grid(o)), "--grid")
+    add("network", "regrid onto one shared grid", _network, "--grid")
     add("quick-look", "regrid around each site", lambda t, o: scan_grids.quick_look(t, o.output))
     add("fitted", "regrid over each scan's echoes", lambda t, o: scan_grids.regrid_fitted(t, o.output))
     add("mosaic", "save network-wide frames", lambda t, o: scan_grids.save_mosaic(t, o.output))
     add("quality", "write quality records", lambda t, o: save_quality_report(t, o.output))
     add("coverage-loss", "compare regridding methods", lambda t, o: reports.report_coverage_loss(t, o.output))
     add("preservation", "report what regridding keeps", lambda t, o: reports.report_preservation(t, o.output))
-    add("rechunk", "repack saved grids", lambda t, o: repack.save_grid_chunks(t.stores, t.tiles, o.output, o.chunks), "--chunks")
+    add(
+        "rechunk", "repack saved grids", lambda t, o: repack.save_grid_chunks(
+            t.stores, t.tiles, o.output, o.chunks
+        ), "--chunks"
+    )
     add("export", "export saved grids as chunk files", lambda t, o: export_arrays(t.stores, t.tiles, o.output))
     return parser

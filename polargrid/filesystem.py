@@ -1,7 +1,8 @@
-"""Folder lookups and small commit files on any file system that Spark can write to."""
+"""Plain files on any file system that Spark can write to: through Hadoop when planning, through Arrow in tasks."""
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyarrow import fs
@@ -9,6 +10,11 @@ from pyspark.sql import SparkSession
 
 DRAFT_SUFFIX = ".draft"
 
+_LOCATION = re.compile(r"([\w+.-]+):(?://([^/]*))?(/.*)?", re.DOTALL)
+# These have no folders, and an object only ever appears whole.
+_OBJECT_STORES = ("s3", "gcs")
+_connections: dict[str, tuple[fs.FileSystem, str]] = {}
+
 
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
@@ -16,6 +22,7 @@ def _resolve(spark: SparkSession, location: str):
 
 
 def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at the location."""
     system, path = _resolve(spark, location)
     return system.exists(path)
 
@@ -33,11 +40,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
     system, path = _resolve(spark, folder)
     return system.getContentSummary(path).getLength()
 
 
 def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
     system, path = _resolve(spark, location)
     stream = system.open(path)
     try:
@@ -59,26 +68,46 @@ def publish_text(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(f"{location} was written by someone else")
 
 
-def new_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """A new location below ``parent`` whose content is removed when this Spark application ends."""
-    location = f"{parent}/intermediate-{uuid.uuid4().hex}"
-    system, path = _resolve(spark, location)
-    system.mkdirs(path)
-    system.deleteOnExit(path)
-    return location
+class TemporaryFolder:
+    """A new folder below ``parent``, which is removed when this Spark application ends if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.location = f"{parent}/intermediate-{uuid.uuid4().hex}"
+        self._system, self._path = _resolve(spark, self.location)
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._system.cancelDeleteOnExit(self._path)
+        self._system.delete(self._path, True)
 
 
 def open_in_task(location: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a qualified location, for use inside tasks."""
-    if location.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + location.removeprefix("file:").lstrip("/")
-    scheme, rest = location.split(":", 1)
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else location)
+    """The Arrow file system and path for a qualified location, for use inside tasks. Connections are reused."""
+    scheme, authority, path = _LOCATION.fullmatch(location).groups("")
+    root = f"{'s3' if scheme == 's3a' else scheme}://{authority}/"
+    if root not in _connections:
+        _connections[root] = fs.FileSystem.from_uri(root)
+    system, base = _connections[root]
+    return system, base.rstrip("/") + path
+
+
+def read_in_task(location: str) -> bytes:
+    """The whole file at a qualified location."""
+    system, path = open_in_task(location)
+    with system.open_input_stream(path, compression=None) as stream:
+        return stream.read()
 
 
 def write_in_task(location: str, content: bytes) -> None:
-    """Write a whole file at a qualified location, making its folder if need be."""
+    """Write a whole file at a qualified location. A task that is lost or run twice never leaves half of one."""
     system, path = open_in_task(location)
-    system.create_dir(path.rsplit("/", 1)[0])
-    with system.open_output_stream(path, compression=None) as stream:
+    draft = path
+    if system.type_name not in _OBJECT_STORES:
+        folder = path.rsplit("/", 1)[0]
+        system.create_dir(folder)
+        draft = f"{folder}/.{uuid.uuid4().hex}{DRAFT_SUFFIX}"
+    with system.open_output_stream(draft, compression=None) as stream:
         stream.write(content)
+    if draft != path:
+        system.move(draft, path)

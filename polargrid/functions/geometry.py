@@ -82,6 +82,7 @@ def column_position(lon: str) -> str:
 
 
 def within_bounds(lat: str, lon: str) -> str:
+    """Whether a point lies on the grid, its edges included."""
     return f"({lat} >= lat_min AND {lat} <= lat_max AND {lon} >= lon_min AND {lon} <= lon_max)"
 
 

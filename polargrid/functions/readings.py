@@ -59,10 +59,12 @@ def is_out_of_bounds(moment: str, value: str) -> str:
 
 
 def finite_or(value: str, otherwise: str = "NULL") -> str:
+    """The value if it is finite."""
     return f"if({is_finite(value)}, {value}, {otherwise})"
 
 
 def valid_or_null(value: str) -> str:
+    """The reading if it is a real echo."""
     return f"if({is_valid(value)}, {value}, NULL)"
 
 

@@ -27,4 +27,5 @@ def matches(text: str, pattern: str) -> str:
 
 
 def contains_any(text: str, *parts: str) -> str:
+    """Whether at least one of the parts occurs in the text."""
     return "(" + " OR ".join(f"contains({text}, {literal(part)})" for part in parts) + ")"

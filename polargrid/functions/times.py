@@ -38,10 +38,12 @@ def parse_time(text: str, form: str) -> str:
 
 
 def day_of(time: str) -> str:
+    """The date of a time."""
     return f"CAST({time} AS date)"
 
 
 def midnight(time: str) -> str:
+    """The start of a time's day."""
     return f"CAST({day_of(time)} AS timestamp_ntz)"
 
 

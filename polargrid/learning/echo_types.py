@@ -31,18 +31,18 @@ SMOOTHING = 0.5
 
 def _binned(gates: DataFrame) -> DataFrame:
     """Add ``<feature>_bin``, null where the feature is missing. The outer bins are open-ended."""
-    values = (f"{value} AS {name}_value" for name, (value, *_) in FEATURES.items())
-    bins = (
-        f"if({name}_value IS NULL, NULL, "
-        f"int(least(greatest(floor(({name}_value - {literal(low)}) / {literal(width)}), 0), {count - 1}))) AS {name}_bin"
-        for name, (_, low, width, count) in FEATURES.items()
-    )
-    return gates.where(is_valid(reading("dbzh"))).selectExpr("*", *values, *bins)
+    columns = []
+    for name, (value, low, width, count) in FEATURES.items():
+        number = f"least(greatest(floor(({name}_value - {literal(low)}) / {literal(width)}), 0), {count - 1})"
+        columns += [f"{value} AS {name}_value", f"if({name}_value IS NULL, NULL, int({number})) AS {name}_bin"]
+    return gates.where(is_valid(reading("dbzh"))).selectExpr("*", *columns)
 
 
 def train(rays: DataFrame, sweeps: DataFrame, labels: DataFrame) -> DataFrame:
     """The model: how many usable labels of each ``echo_type`` fall into each ``feature`` and ``bin``."""
-    verdicts = labels.where(f"array_contains({literal(ECHO_TYPES)}, echo_type)").groupBy(*RAY_KEY, "gate_idx", "echo_type")
+    verdicts = labels.where(f"array_contains({literal(ECHO_TYPES)}, echo_type)").groupBy(
+        *RAY_KEY, "gate_idx", "echo_type"
+    )
     labelled = distinct_rays(rays.join(labels, list(RAY_KEY), "left_semi")).join(verdicts.count(), list(RAY_KEY))
     features = ", ".join(f"'{name}', {name}_bin" for name in FEATURES)
     return (
@@ -72,7 +72,9 @@ def _scores(model: DataFrame) -> dict[str, str]:
 
 def classify(rays: DataFrame, sweeps: DataFrame, model: DataFrame) -> DataFrame:
     """Every gate with a valid reflectivity, with its ``predicted_type`` and that type's probability."""
-    gates = _binned(with_ranges(distinct_rays(rays), sweeps, "left").selectExpr("*", "posexplode(dbzh) AS (gate_idx, echo)"))
+    gates = _binned(
+        with_ranges(distinct_rays(rays), sweeps, "left").selectExpr("*", "posexplode(dbzh) AS (gate_idx, echo)")
+    )
     key = [*RAY_KEY, "gate_idx"]
     scores = _scores(model)
     if not scores:

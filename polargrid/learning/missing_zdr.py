@@ -48,7 +48,9 @@ def rain_gates(rays: DataFrame) -> DataFrame:
     return (
         distinct_rays(rays.where("rhohv IS NOT NULL"))
         .selectExpr(*RAY_KEY, "rhohv", "zdr", "posexplode(dbzh) AS (gate_idx, dbzh)")
-        .selectExpr(*RAY_KEY, "gate_idx", "dbzh", f"{reading('rhohv')} AS rhohv", f"{valid_or_null(reading('zdr'))} AS zdr")
+        .selectExpr(
+            *RAY_KEY, "gate_idx", "dbzh", f"{reading('rhohv')} AS rhohv", f"{valid_or_null(reading('zdr'))} AS zdr"
+        )
         .where(f"{is_valid('dbzh')} AND {is_highly_correlated('rhohv')}")
     )
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -15,6 +13,7 @@ FIGURES = ("dbzh_coverage", "mean_correlation", "high_correlation_fraction")
 N_REGIMES = 4
 MAX_ITERATIONS = 500
 SEED = 7
+MIN_PARTITIONS = 8
 SWEEPS_PER_PARTITION = 1_000_000
 
 
@@ -28,7 +27,7 @@ def _standardized(means: list[float], factors: list[float]) -> list[str]:
 
 
 def train(figures: DataFrame, n_regimes: int = N_REGIMES) -> DataFrame:
-    """The model: a row per ``regime`` with its ``centre``, and the ``means`` and ``factors`` that standardise figures."""
+    """The model: a row per ``regime`` with its ``centre``, and the ``means`` and ``factors`` that standardise."""
     factors = (f"if(min({name}) < max({name}), 1 / stddev_pop({name}), 0)" for name in FIGURES)
     scaling = figures.selectExpr(
         "count(*) AS n_sweeps",
@@ -38,7 +37,7 @@ def train(figures: DataFrame, n_regimes: int = N_REGIMES) -> DataFrame:
     centres = []
     if scaling.n_sweeps:
         # The seeded start depends on how the rows are laid out, so they are laid out by their ids alone.
-        partitions = math.ceil(scaling.n_sweeps / SWEEPS_PER_PARTITION)
+        partitions = max(MIN_PARTITIONS, scaling.n_sweeps // SWEEPS_PER_PARTITION)
         arranged = figures.repartition(partitions, "sweep_id").sortWithinPartitions("sweep_id")
         points = arranged.selectExpr(*_standardized(scaling.means, scaling.factors)).toDF(*FIGURES)
         assembled = VectorAssembler(inputCols=list(FIGURES), outputCol="features").transform(points)
@@ -58,4 +57,6 @@ def assign(figures: DataFrame, model: DataFrame) -> DataFrame:
         squares = (f"pow({value} - {literal(middle)}, 2)" for value, middle in zip(values, regime.centre))
         choices.append(f"struct(sqrt({' + '.join(squares)}) AS distance, {regime.regime} AS regime)")
     nearest = f"array_min(CAST(array({', '.join(choices)}) AS array<struct<distance: double, regime: int>>))"
-    return figures.selectExpr("*", f"{nearest} AS nearest").select(*figures.columns, "nearest.regime", "nearest.distance")
+    return figures.selectExpr("*", f"{nearest} AS nearest").select(
+        *figures.columns, "nearest.regime", "nearest.distance"
+    )

@@ -78,7 +78,6 @@ class ChunkSpec:
         return f"int(greatest(least({wanted}, {extent}), 1))"
 
 
-AUTO = ChunkSpec("auto")
 OPTIMAL = ChunkSpec("optimal")
 
 

@@ -28,7 +28,7 @@ _RUNS = "store_id bigint, ny int, nx int, iy int, ix int, run array<double>, pas
 
 
 def fill_gaps(stores: DataFrame, tiles: DataFrame, block_side: int = BLOCK_SIDE, margin: int = MARGIN) -> DataFrame:
-    """The empty reflectivity cells that get the mean of at least five filled neighbours, and the pass that fills them."""
+    """The empty reflectivity cells that get the mean of at least five filled neighbours, and in which pass."""
     runs = tile_runs(stores, tiles.where("moment = 'DBZH'"))
     stages = []
     for passes_done in itertools.count(0, margin):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from polargrid.functions.geometry import FLAT, SPHERE
 from polargrid.functions.readings import (
@@ -96,7 +97,11 @@ def each_gate(rays: DataFrame, moments: Sequence[str] = MOMENTS, keep_empty: boo
 
 
 def sum_per_ray(
-    rays: DataFrame, moments: Sequence[str], terms: dict[str, str], keys: Sequence[str] = (), further: Sequence[str] = ()
+    rays: DataFrame,
+    moments: Sequence[str],
+    terms: dict[str, str],
+    keys: Sequence[str] = (),
+    further: Sequence[str] = (),
 ) -> DataFrame:
     """Each ray once, with ``keys``, the sum of each of the ``terms`` over its gates, and ``further`` aggregates.
 
@@ -115,7 +120,7 @@ def sum_per_ray(
 
 
 def source_counts(rays: DataFrame, sweeps: DataFrame, moments: Sequence[str] = ADAPTIVE_MOMENTS) -> DataFrame:
-    """Per sweep and moment: ``<moment>_points`` in its lists, the ``_valid`` ones, and of these the placed ``_sources``."""
+    """Per sweep: each ``<moment>_points`` count, the ``_valid`` ones, and of these the placed ``_sources``."""
     is_placed = f"{is_finite('azimuth')} AND {is_finite(reading('range_m'))}"
     terms = {}
     for moment in moments:
@@ -141,9 +146,8 @@ def valid_readings(
         .selectExpr(*RAY_KEY, "azimuth", "range_m", lists)
         .where(f"n_valid >= {min_sources}")
         .selectExpr("*", "posexplode(readings) AS (gate_idx, reading)")
-        .selectExpr(
-            "sweep_id", "moment", "ray_idx", "gate_idx", "azimuth", f"{reading('range_m')} AS range_m", "reading", "n_valid"
-        )
+        .withColumn("range_m", F.expr(reading("range_m")))
+        .select("sweep_id", "moment", "ray_idx", "gate_idx", "azimuth", "range_m", "reading", "n_valid")
         .where(f"{is_valid('reading')} AND {is_finite('range_m')}")
     )
 

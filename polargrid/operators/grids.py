@@ -39,7 +39,10 @@ def network_bounds(sites: DataFrame, volumes: DataFrame) -> DataFrame:
         margin = f"greatest({literal(NETWORK_MIN_MARGIN)}, {literal(NETWORK_MARGIN_SHARE)} * {span})"
         fields |= {f"{axis}_min": f"min({column}) - {margin}", f"{axis}_max": f"max({column}) + {margin}"}
     return located.selectExpr(
-        *(f"if(count(*) > 0, {value}, {literal(getattr(MODEL_GRID, name))}) AS {name}" for name, value in fields.items())
+        *(
+            f"if(count(*) > 0, {value}, {literal(getattr(MODEL_GRID, name))}) AS {name}"
+            for name, value in fields.items()
+        )
     )
 
 

@@ -60,7 +60,9 @@ def with_missing_replies(requests: DataFrame, model: HostedModel) -> DataFrame:
     Equal questions are asked once, and the answers are written out so that no later step asks again.
     """
     question = f"concat('Now: ', {floor_minutes('submitted_at')}, '. Request: ', query_text)"
-    prompted = requests.selectExpr("*", f"if(reply_text IS NULL AND {trim('query_text')} != '', {question}, NULL) AS prompt")
+    prompted = requests.selectExpr(
+        "*", f"if(reply_text IS NULL AND {trim('query_text')} != '', {question}, NULL) AS prompt"
+    )
     open_questions = prompted.where("prompt IS NOT NULL")
     prompts = open_questions.select("prompt").distinct().repartition(model.parallel_calls, "prompt")
     answers = materialize(prompts.mapInArrow(model.answer_all, "prompt string, answer string, call_error string"))

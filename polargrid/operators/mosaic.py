@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from polargrid.functions.geometry import MODEL_GRID, Grid
 from polargrid.functions.readings import is_valid
@@ -90,7 +91,9 @@ def strong_regions(
     if max(grid.ny, grid.nx) > patch_side:
         cells = _join_across_seams(materialize(cells), patch_side)
     extremes = (f"{end}({index}) AS {index}_{end}" for index in CELL for end in ("min", "max"))
-    return cells.groupBy("frame_ts", "region_id").agg(*exprs("count(*) AS n_cells", *extremes, "max(dbzh_max) AS dbzh_max"))
+    return cells.groupBy("frame_ts", "region_id").agg(
+        *exprs("count(*) AS n_cells", *extremes, "max(dbzh_max) AS dbzh_max")
+    )
 
 
 def _label_patch(cells: pa.Table) -> pa.Table:
@@ -116,4 +119,4 @@ def _join_across_seams(cells: DataFrame, patch_side: int) -> DataFrame:
         .distinct()
     )
     joined = cells.join(label_components(materialize(seams)), "node", "left")
-    return joined.withColumn("region_id", *exprs("coalesce(label.region_id, region_id)"))
+    return joined.withColumn("region_id", F.expr("coalesce(label.region_id, region_id)"))

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from polargrid.functions.sql import exprs
 from polargrid.session import materialize
 
 
@@ -22,11 +21,10 @@ def running_count(
     """
     cut = rows if section else rows.repartitionByRange(*keys, *order)
     by_key = f"PARTITION BY {', '.join(keys)}"
-    by_section = f"{by_key}, section ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING"
+    from_start = f"{by_key}, section ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING"
+    so_far, to_end = f"OVER ({from_start} AND CURRENT ROW)", f"OVER ({from_start} AND UNBOUNDED FOLLOWING)"
     numbered = cut.selectExpr("*", f"{section or 'spark_partition_id()'} AS section").selectExpr(
-        "*",
-        f"count_if({counted}) OVER ({by_section} AND CURRENT ROW) AS in_section",
-        f"count(*) OVER ({by_section} AND CURRENT ROW) = count(*) OVER ({by_section} AND UNBOUNDED FOLLOWING) AS is_last",
+        "*", f"count_if({counted}) {so_far} AS in_section", f"count(*) {so_far} = count(*) {to_end} AS is_last"
     )
     if not section:
         numbered = materialize(numbered)

@@ -56,7 +56,9 @@ def counts_behind(figures: Sequence[str]) -> list[str]:
     return [count for count in COUNTS if any(count in FIGURES[figure] for figure in figures)]
 
 
-def ray_counts(rays: DataFrame, counts: Sequence[str], keys: Sequence[str] = (), further: Sequence[str] = ()) -> DataFrame:
+def ray_counts(
+    rays: DataFrame, counts: Sequence[str], keys: Sequence[str] = (), further: Sequence[str] = ()
+) -> DataFrame:
     """Each ray once, with ``keys``, ``n_rays`` and the named ``COUNTS``. Only their moments are read."""
     moments = sorted({count.split("_")[0] for count in counts})
     return sum_per_ray(rays, moments, {count: COUNTS[count] for count in counts}, keys, ["1L AS n_rays", *further])
@@ -158,5 +160,7 @@ def scan_completeness(sweeps: DataFrame, rays: DataFrame) -> DataFrame:
         )
     )
     return (
-        expected.select("sweep_id").join(found, "sweep_id", "left").fillna(0, ["n_rays", "n_copies", "n_lost", "n_short"])
+        expected.select("sweep_id").join(found, "sweep_id", "left").fillna(
+            0, ["n_rays", "n_copies", "n_lost", "n_short"]
+        )
     )

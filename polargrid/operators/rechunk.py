@@ -154,12 +154,14 @@ def layout_by_dimension(layout: DataFrame) -> DataFrame:
 
 def ray_order(rays: DataFrame) -> DataFrame:
     """Each ray's ``matrix_row``: its place in the sweep from 0, with lost rays leaving no gap."""
-    numbered = running_count(rays.select(*RAY_KEY).distinct(), ["sweep_id"], ["ray_idx"], section="shiftright(ray_idx, 16)")
+    numbered = running_count(
+        rays.select(*RAY_KEY).distinct(), ["sweep_id"], ["ray_idx"], section="shiftright(ray_idx, 16)"
+    )
     return numbered.selectExpr(*RAY_KEY, "position - 1 AS matrix_row")
 
 
 def repack_sweeps(rays: DataFrame, order: DataFrame, layout: DataFrame) -> DataFrame:
-    """Each moment of each sweep as azimuth-by-range blocks of raw readings, given ``ray_order`` and ``sweep_layout``."""
+    """Each sweep's moments as azimuth-by-range blocks of raw readings, given ``ray_order`` and ``sweep_layout``."""
     shape = ["max_gates", "range_size", *(f"has_{moment}" for moment in MOMENTS)]
     places = order.join(layout, "sweep_id").selectExpr(
         *RAY_KEY, "int(matrix_row DIV azimuth_size) AS azimuth_chunk", *shape
@@ -175,7 +177,9 @@ def repack_sweeps(rays: DataFrame, order: DataFrame, layout: DataFrame) -> DataF
         .selectExpr("*", per_moment(MOMENTS, present=lambda m: f"has_{m}", lines=lambda m: f"band.{m}"))
         .where("present")
         .selectExpr("*", "explode(sequence(0, int((max_gates - 1) DIV range_size))) AS range_chunk")
-        .selectExpr("*", "range_chunk * range_size AS first_gate", "least(range_size, max_gates - first_gate) AS n_gates")
+        .selectExpr(
+            "*", "range_chunk * range_size AS first_gate", "least(range_size, max_gates - first_gate) AS n_gates"
+        )
         .selectExpr(
             "sweep_id",
             "moment",

@@ -79,7 +79,8 @@ def offers(gridded_rays: DataFrame, radius: float, is_source: GateTest, is_rival
         # The range at which the ray passes closest to the cell.
         "gate_range + (to_north * north + to_east * east) * stretch AS foot",
     )
-    beaten = f"least(abs(rival_before - foot), abs(rival_after - foot)) < abs(gate_range - foot) - {literal(_TIE_METRES)}"
+    best_rival = "least(abs(rival_before - foot), abs(rival_after - foot))"
+    beaten = f"{best_rival} < abs(gate_range - foot) - {literal(_TIE_METRES)}"
     return keep_computed(cells, f"distance <= {literal(radius)} AND ({beaten}) IS NOT TRUE")
 
 
@@ -175,6 +176,6 @@ def observations(
     """Timed reflectivity offers, clear air included, laid out so that a cell's ``least_row`` is its newest."""
     timed = rays.selectExpr("*", f"{RAY_TIME} AS observed_at").where("observed_at IS NOT NULL")
     gridded = aim_rays(timed, sweeps, sites).selectExpr("*", f"{EPOCH} - observed_at AS age", *grid.columns())
-    return offers(gridded, radius, lambda gate: is_finite(reading("dbzh", gate))).selectExpr(
-        *CELL, "age", "distance", "sweep_id", "ray_idx", "gate_idx", "observed_at", "station", f"{reading('dbzh')} AS dbzh"
-    )
+    newest_first = ("age", "distance", "sweep_id", "ray_idx", "gate_idx")
+    offered = offers(gridded, radius, lambda gate: is_finite(reading("dbzh", gate)))
+    return offered.selectExpr(*CELL, *newest_first, "observed_at", "station", f"{reading('dbzh')} AS dbzh")

@@ -38,7 +38,9 @@ def polar_mesh(centres: DataFrame, n_angles: int = 180, n_radii: int = 100, max_
     radius = f"({literal(float(max_radius))} * radius_idx / {n_radii - 1})"
     return (
         centres.selectExpr("*", f"explode(sequence(0, {n_angles - 1})) AS angle_idx")
-        .selectExpr("*", f"radians(360D * angle_idx / {n_angles - 1}) AS angle", "cos(angle) AS north", "sin(angle) AS east")
+        .selectExpr(
+            "*", f"radians(360D * angle_idx / {n_angles - 1}) AS angle", "cos(angle) AS north", "sin(angle) AS east"
+        )
         .selectExpr("*", f"explode(sequence(0, {n_radii - 1})) AS radius_idx")
         .selectExpr("*", f"centre_lat + {radius} * north AS lat", f"centre_lon + {radius} * east AS lon")
     )

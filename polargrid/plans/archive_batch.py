@@ -7,6 +7,7 @@ jobs have in common is done once. In every table, a rerun replaces the rows of i
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from polargrid.functions.geometry import Grid
 from polargrid.functions.sql import exprs, literal
@@ -58,7 +59,9 @@ def run_structured_jobs(jobs: DataFrame, tables: RadarTables, output: str, dry_r
     outputs = items.where("error_text IS NULL")
 
     grids = OutputTable(f"{output}/grids", ["job_group"], ["job_id", "output_id"])
-    cells = _grid(outputs, tables).join(outputs.selectExpr("job_id", _JOB_GROUP, *_GRID_KEY, *_OUTPUT_DETAILS), _GRID_KEY)
+    cells = _grid(outputs, tables).join(
+        outputs.selectExpr("job_id", _JOB_GROUP, *_GRID_KEY, *_OUTPUT_DETAILS), _GRID_KEY
+    )
     items = _with_failures(items, grids.try_replace_owned(cells, jobs, "job_id"), "job_id")
     saved = items.where("error_text IS NULL")
 
@@ -96,7 +99,9 @@ def run_text_requests(requests: DataFrame, tables: RadarTables, output: str, dry
     reason = "CASE WHEN start_ts IS NULL OR end_ts IS NULL THEN 'bad_time' WHEN start_ts >= end_ts THEN 'bad_order' END"
     jobs = jobs.selectExpr("*", f"{reason} AS rejection")
     if dry_run:
-        return jobs.selectExpr("job_id AS request_id", _OPTIONS, "rejection").select("request_id", "options.*", "rejection")
+        return jobs.selectExpr("job_id AS request_id", _OPTIONS, "rejection").select(
+            "request_id", "options.*", "rejection"
+        )
 
     jobs = materialize(jobs.selectExpr("*", _JOB_GROUP))
     rejected = OutputTable(f"{output}/rejected", ["job_group"], format="json")
@@ -108,7 +113,9 @@ def run_text_requests(requests: DataFrame, tables: RadarTables, output: str, dry
     cells = _grid(outputs, tables).join(outputs.select("file_day", *_GRID_KEY, *_OUTPUT_DETAILS), _GRID_KEY)
     items = _with_failures(items, grids.try_replace_owned(cells, outputs, "sweep_id"), "sweep_id")
     quality = OutputTable(f"{output}/quality", ["file_day"], format="json")
-    quality.replace_owned(as_records(outputs, ["output_id", "sweep_id", "file_day"], _FILE_DETAILS), outputs, "sweep_id")
+    quality.replace_owned(
+        as_records(outputs, ["output_id", "sweep_id", "file_day"], _FILE_DETAILS), outputs, "sweep_id"
+    )
 
     counted = _with_reflectivity(items, grids.read(tables.spark, cells.schema), ["file_day", "sweep_id"])
     summaries = _summaries(
@@ -143,11 +150,9 @@ def _work_items(jobs: DataFrame, tables: RadarTables) -> DataFrame:
         CASE WHEN volume_id IS NULL THEN 'file is not decoded'
              WHEN sweep_id IS NULL THEN 'file has none of the wanted scans'
              WHEN measured IS NULL THEN 'scan has no radar moments' END"""
-    return materialize(
-        files.join(checked, ["job_id", "volume_id"], "left").selectExpr(
-            "*", f"concat(station, '_', {compact_time('file_ts')}, '_', group_name) AS output_id", f"{error} AS error_text"
-        )
-    ).drop("file_rank", "sweep_numbers")
+    output_id = f"concat(station, '_', {compact_time('file_ts')}, '_', group_name)"
+    items = files.drop("file_rank", "sweep_numbers").join(checked, ["job_id", "volume_id"], "left")
+    return materialize(items.selectExpr("*", f"{output_id} AS output_id", f"{error} AS error_text"))
 
 
 def _grid(outputs: DataFrame, tables: RadarTables) -> DataFrame:
@@ -159,7 +164,7 @@ def _grid(outputs: DataFrame, tables: RadarTables) -> DataFrame:
 
 def _with_failures(items: DataFrame, failures: DataFrame, key: str) -> DataFrame:
     failed = items.join(failures.withColumnRenamed("error_text", "save_error"), key, "left")
-    return failed.withColumn("error_text", *exprs("coalesce(error_text, save_error)")).drop("save_error")
+    return failed.withColumn("error_text", F.expr("coalesce(error_text, save_error)")).drop("save_error")
 
 
 def _with_reflectivity(items: DataFrame, saved_cells: DataFrame, keys: list[str]) -> DataFrame:
@@ -172,7 +177,7 @@ def _summaries(jobs: DataFrame, items: DataFrame, *further: str) -> DataFrame:
     saved = "FILTER (WHERE error_text IS NULL)"
     totals = items.groupBy("job_id").agg(
         *exprs(
-            "bigint(array_size(collect_set(object_key))) AS n_files",
+            "count(DISTINCT object_key) AS n_files",
             f"count(*) {saved} AS n_outputs",
             "count(error_text) AS n_errors",
             f"sort_array(collect_set(station) {saved}) AS stations_processed",
@@ -182,9 +187,5 @@ def _summaries(jobs: DataFrame, items: DataFrame, *further: str) -> DataFrame:
             *further,
         )
     )
-    lists = ("stations_processed", "outputs")
-    return (
-        jobs.join(totals, "job_id", "left")
-        .fillna(0)
-        .withColumns(dict(zip(lists, exprs(*(f"coalesce({name}, array())" for name in lists)))))
-    )
+    no_outputs = {name: F.expr(f"coalesce({name}, array())") for name in ("stations_processed", "outputs")}
+    return jobs.join(totals, "job_id", "left").fillna(0).withColumns(no_outputs)

@@ -56,7 +56,7 @@ def audit_saved_grids(stores: DataFrame, tiles: DataFrame, output: str) -> DataF
 
 
 class OutputCatalog:
-    """The current output per station and time, kept in storage. Batches may come in any order and any number of times."""
+    """The current output per station and time, kept in storage. Batches may come in any order, and again."""
 
     SCHEMA = """
         station string, volume_ts timestamp_ntz, store_id bigint, run_id bigint, written_at timestamp_ntz,

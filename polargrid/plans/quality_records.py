@@ -17,7 +17,9 @@ from polargrid.sources.tables import RadarTables
 
 def as_records(checked: DataFrame, keys: Sequence[str], file_details: Sequence[str]) -> DataFrame:
     """Shape rows that have the quality figures for JSON: their keys, ``file_info`` nested, and the figures."""
-    return checked.selectExpr(*keys, f"struct({', '.join(file_details)}, {FILE_NAME} AS file_name) AS file_info", *FIGURES)
+    return checked.selectExpr(
+        *keys, f"struct({', '.join(file_details)}, {FILE_NAME} AS file_name) AS file_info", *FIGURES
+    )
 
 
 def save_quality_report(tables: RadarTables, output: str) -> DataFrame:

@@ -10,6 +10,7 @@ Below the output location it keeps three tables, in which a rerun replaces the r
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from polargrid.functions.geometry import GRID_COLUMNS, MODEL_GRID, Grid
 from polargrid.functions.keys import FILE_NAME
@@ -46,8 +47,8 @@ def grid_requested_files(
     """Run the job and return its manifest. A dry run returns the parsed requests instead and writes nothing.
 
     ``requests`` are parsed ones, by default from the recorded replies. ``max_files`` applies per request and
-    station, and ``max_stations`` to requests that name none.
-    A file's status is 'cartesian', 'polar', 'minimal' (not decoded), 'skipped' (no scan) or 'error' (couldn't be saved).
+    station, and ``max_stations`` to requests that name none. A file's status is 'cartesian', 'polar', 'minimal'
+    (not decoded), 'skipped' (no scan) or 'error' (couldn't be saved).
     """
     output = checked_location(output)
     if min(max_files, max_stations) < 1:
@@ -88,7 +89,7 @@ def _describe_files(selected: DataFrame, tables: RadarTables) -> DataFrame:
     status = "CASE status WHEN 'minimal' THEN 'minimal' WHEN 'no_scans' THEN 'skipped' ELSE route END"
     return materialize(
         with_site(described, tables.sites)
-        .withColumn("status", *exprs(status))
+        .withColumn("status", F.expr(status))
         .selectExpr("*", f"{day_of('file_ts')} AS file_day", f"{NOW} AS processed_at")
     )
 
@@ -109,7 +110,7 @@ def _as_records(files: DataFrame, failures: DataFrame, output: str, grid: Grid,
     )
     return (
         files.join(failures.groupBy("object_key").agg(*exprs("min(error_text) AS error_text")), "object_key", "left")
-        .withColumn("status", *exprs("if(error_text IS NULL, status, 'error')"))
+        .withColumn("status", F.expr("if(error_text IS NULL, status, 'error')"))
         .selectExpr(
             "*",
             *grid.columns(),

@@ -44,7 +44,9 @@ _STATISTICS = {
 def cell_statistics(cells: DataFrame, moments: Sequence[str] = ADAPTIVE.moments) -> DataFrame:
     """Per sweep of adaptively gridded cells and moment: its filled cells, their statistics, and the cutoff."""
     aggregates = (
-        f"{aggregate.format(moment)} AS {moment}_{name}" for moment in moments for name, aggregate in _STATISTICS.items()
+        f"{aggregate.format(moment)} AS {moment}_{name}"
+        for moment in moments
+        for name, aggregate in _STATISTICS.items()
     )
     long = per_moment(moments, **{name: f"{{}}_{name}".format for name in _STATISTICS})
     return cells.groupBy("sweep_id").agg(*exprs(*aggregates)).selectExpr("sweep_id", long)
@@ -53,7 +55,9 @@ def cell_statistics(cells: DataFrame, moments: Sequence[str] = ADAPTIVE.moments)
 def polar_statistics(rays: DataFrame, scans: DataFrame) -> DataFrame:
     """Per scan and moment with list elements: their number, that of the valid ones, and that of the placed sources."""
     counts = {"n_points": "{}_points".format, "n_valid": "{}_valid".format, "n_sources": "{}_sources".format}
-    return source_counts(rays, scans).selectExpr("sweep_id", per_moment(ADAPTIVE.moments, **counts)).where("n_points > 0")
+    return source_counts(rays, scans).selectExpr(
+        "sweep_id", per_moment(ADAPTIVE.moments, **counts)
+    ).where("n_points > 0")
 
 
 def fitted_first_scans(tables: RadarTables) -> DataFrame:
@@ -94,7 +98,9 @@ def regrid_network(tables: RadarTables, output: str, grid: Grid | None = None) -
     _save_grids(scans, tables.sites, grid, nearest.METHOD_NAME, output)
     records = as_records(scans, ["sweep_id", "group_name"], ["station", "volume_ts"])
     OutputTable(f"{output}/quality", format="json").replace(records)
-    cells = nearest.regrid_nearest(tables.rays, scans, tables.sites, grid).select("sweep_id", "iy", "ix", *NEAREST_MOMENTS)
+    cells = nearest.regrid_nearest(tables.rays, scans, tables.sites, grid).select(
+        "sweep_id", "iy", "ix", *NEAREST_MOMENTS
+    )
     saved = OutputTable(f"{output}/cells").replace(cells)
 
     figures = saved.groupBy("sweep_id").agg(*exprs("count(*) AS n_cells", "avg(dbzh) AS dbzh_mean"))

@@ -50,7 +50,9 @@ def build_site_store(tables: RadarTables, output: str) -> DataFrame:
     OutputTable(f"{output}/attributes", format="json").replace(_verified_attributes(groups, stored_bytes))
 
     sizes = rays.groupBy(*_GROUP).agg(*exprs("count(*) AS n_rays", f"sum({GATE_COUNT}) AS n_gates"))
-    described = groups.select(*_GROUP, "volume_id", "group_name", "original_filename", "original_size_bytes", "num_sweeps")
+    described = groups.select(
+        *_GROUP, "volume_id", "group_name", "original_filename", "original_size_bytes", "num_sweeps"
+    )
     return described.join(sizes, _GROUP, "left").fillna(0, ["n_rays", "n_gates"])
 
 

@@ -28,9 +28,9 @@ def learn_missing_zdr(spark: SparkSession, folder: str) -> DataFrame:
     model = missing_zdr.train(gates.where(f"NOT {held_out}"))
     if model:
         model.save(fresh_folder(spark, "zdr-model"))
-    return missing_zdr.with_estimate(gates.where(f"zdr IS NULL OR {held_out}"), model).selectExpr(
-        *RAY_KEY, "gate_idx", "if(zdr IS NULL, 'missing', 'held_out') AS gate_role", "zdr AS zdr_observed", "zdr_estimate"
-    )
+    role = "if(zdr IS NULL, 'missing', 'held_out') AS gate_role"
+    estimated = missing_zdr.with_estimate(gates.where(f"zdr IS NULL OR {held_out}"), model)
+    return estimated.selectExpr(*RAY_KEY, "gate_idx", role, "zdr AS zdr_observed", "zdr_estimate")
 
 
 def learn_quality_regimes(spark: SparkSession, folder: str) -> DataFrame:

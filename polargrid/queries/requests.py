@@ -44,7 +44,7 @@ def parse_replies_in_prose(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def interpret_requests_by_model(spark: SparkSession, folder: str, model: HostedModel | None = None) -> DataFrame:
-    """Each request as a language model read it, or else by rule. Without a ``model``, recorded replies are all there is."""
+    """Each request as a language model read it, or else by rule. Without a ``model``, no new reply is sought."""
     tables = RadarTables(spark, folder)
     return interpret_requests(tables.text_requests, tables.sites, model)
 
@@ -58,7 +58,9 @@ def request_parser_agreement(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_stations(spark: SparkSession, folder: str) -> DataFrame:
     """Each job's station list, normalised and divided into codes and the rest."""
-    return split_station_codes(RadarTables(spark, folder).batch_requests).select("job_id", "valid_codes", "invalid_codes")
+    return split_station_codes(RadarTables(spark, folder).batch_requests).select(
+        "job_id", "valid_codes", "invalid_codes"
+    )
 
 
 def validate_batch_requests(spark: SparkSession, folder: str) -> DataFrame:

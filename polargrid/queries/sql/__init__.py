@@ -1,6 +1,6 @@
 """What the queries return, stated as plainly as possible in SQL for DuckDB and with no regard for scale.
 
-Each file is one SELECT. A first line ``-- uses: a, b as c`` names the other files that it reads as tables; those in
+Each file is one SELECT. A line ``-- uses: a, b as c`` names the other files that it reads as tables; those in
 ``terms`` define shared notions such as a ray or a placed gate.
 """
 
@@ -29,7 +29,8 @@ def _steps(use: str) -> dict[str, str]:
     (path,) = _FOLDER.rglob(f"{name}.sql")
     text = path.read_text(encoding="utf-8")
     steps = {}
-    if text.startswith(_USES):
-        for used in text.splitlines()[0].removeprefix(_USES).split(","):
-            steps |= _steps(used.strip())
+    for line in text.splitlines():
+        if line.startswith(_USES):
+            for used in line.removeprefix(_USES).split(","):
+                steps |= _steps(used.strip())
     return steps | {alias or name: text}

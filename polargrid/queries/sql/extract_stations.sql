@@ -14,6 +14,7 @@ WITH known AS (
     FROM texts
 )
 SELECT request_id,
-       CASE WHEN codes <> [] THEN codes WHEN mentioned IS NOT NULL THEN [mentioned] ELSE known_codes[:1] END AS stations,
+       CASE WHEN codes <> [] THEN codes
+            WHEN mentioned IS NOT NULL THEN [mentioned] ELSE known_codes[:1] END AS stations,
        CASE WHEN codes <> [] THEN 'code' WHEN mentioned IS NOT NULL THEN 'alias' ELSE 'default' END AS found_by
 FROM found

@@ -17,7 +17,8 @@ WITH worded AS (
         WHEN 'last' THEN CASE WHEN t LIKE '%hour%' THEN CASE WHEN n <= 1000000 THEN (sent, -30 - 60 * n::int, -30) END
                               WHEN t LIKE '%night%' THEN (day0, -360, -1) ELSE (sent, -420, -60) END
         WHEN 'date' THEN (named, if(regexp_matches(t, '6 ?am'), 360, 720),
-                          if(t LIKE '%noon%' OR (regexp_matches(t, '6 ?am') AND NOT regexp_matches(t, '6 ?pm')), 720, 1080))
+                          if(t LIKE '%noon%' OR (regexp_matches(t, '6 ?am') AND NOT regexp_matches(t, '6 ?pm')), 720,
+                             1080))
         ELSE (day0, -600, -360) END::struct(base timestamp, opens bigint, closes bigint) AS w
     FROM worded
 )

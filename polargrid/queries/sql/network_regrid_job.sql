@@ -11,7 +11,8 @@ WITH in_rows AS (
     WHERE distance <= 0.01 AND iy BETWEEN 0 AND n - 1 AND ix BETWEEN 0 AND n - 1
     QUALIFY row_number() OVER (PARTITION BY sweep_id, iy, ix ORDER BY distance, ray_idx, gate_idx) = 1
 )
-SELECT sweep_id, station, volume_ts, group_name, count(distance) AS n_cells, avg(dbzh) FILTER (isfinite(dbzh)) AS dbzh_mean,
+SELECT sweep_id, station, volume_ts, group_name, count(distance) AS n_cells,
+       avg(dbzh) FILTER (isfinite(dbzh)) AS dbzh_mean,
        dbzh_bounds, dbzh_coverage, mean_correlation
 FROM scans JOIN qc_report USING (sweep_id) LEFT JOIN cells USING (sweep_id)
 WHERE scan_rank <= 3 AND sweep_id IN (SELECT sweep_id FROM radar_rays WHERE coalesce(dbzh, rhohv, zdr) IS NOT NULL)

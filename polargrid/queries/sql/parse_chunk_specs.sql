@@ -1,5 +1,6 @@
 WITH kinds AS (
-    SELECT job_id, CASE WHEN coalesce(rechunk_size, 'auto') = 'auto' THEN 'auto' WHEN rechunk_size = 'optimal' THEN 'optimal'
+    SELECT job_id, CASE WHEN coalesce(rechunk_size, 'auto') = 'auto' THEN 'auto'
+           WHEN rechunk_size = 'optimal' THEN 'optimal'
                         WHEN regexp_full_match(rechunk_size, '\d+') THEN 'time'
                         WHEN regexp_matches(rechunk_size, '[,:]') THEN 'listed' ELSE 'fallback' END AS kind,
            string_split(CASE kind WHEN 'time' THEN 'time:' || rechunk_size WHEN 'fallback' THEN 'time:1'

@@ -8,6 +8,7 @@ SELECT request_id,
        CASE WHEN outcome = 'ok' THEN times[2] END AS end_ts,
        CASE WHEN outcome = 'ok' THEN coalesce(o.confidence, 0) END AS confidence,
        CASE WHEN outcome = 'ok' THEN list_sort(list_filter(
-           names, lambda name: name NOT IN ('stations', 'start_time', 'end_time', 'confidence', 'reasoning'))) END AS extra_keys
+           names, lambda name: name NOT IN ('stations', 'start_time', 'end_time', 'confidence',
+                               'reasoning'))) END AS extra_keys
 FROM reply_objects o
 WHERE way = 'prose'

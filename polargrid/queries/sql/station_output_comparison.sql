@@ -1,5 +1,6 @@
 SELECT station, store_id, volume_ts, coordinate_system IS NOT DISTINCT FROM 'cartesian' AS transformed,
-       coalesce(len(variable_names), 0)::int AS n_variables, station IN (SELECT station FROM radar_volumes) AS in_original
+       coalesce(len(variable_names), 0)::int AS n_variables,
+       station IN (SELECT station FROM radar_volumes) AS in_original
 FROM grid_stores
 WHERE error_text IS NULL
 QUALIFY row_number() OVER (

@@ -1,3 +1,4 @@
 -- uses: volume_files
 SELECT * EXCLUDE (version)
-FROM volume_files JOIN (SELECT object_key, min(last_modified) AS first_modified FROM archive_objects GROUP BY ALL) USING (object_key)
+FROM volume_files
+     JOIN (SELECT object_key, min(last_modified) AS first_modified FROM archive_objects GROUP BY ALL) USING (object_key)

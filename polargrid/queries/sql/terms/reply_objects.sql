@@ -23,7 +23,8 @@ SELECT request_id, way, reply_text, doc IS NOT NULL AS is_object, map_keys(m) AS
                  AND list_filter(json_type(m['stations'], '$[*]'), lambda kind: kind <> 'VARCHAR') = []
             THEN m['stations'] ->> '$[*]' END AS stations,
        coalesce(json_type(m['confidence']), 'NULL') = 'NULL' AS no_confidence,
-       CASE WHEN json_type(m['confidence']) IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN m['confidence']::double END AS confidence,
+       CASE WHEN json_type(m['confidence']) IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+            THEN m['confidence']::double END AS confidence,
        list_transform([m['start_time'] ->> '$', m['end_time'] ->> '$'], lambda text:
            CASE WHEN text NOT LIKE '0000%' AND regexp_full_match(
                     text, '\d{4}-\d\d-\d\d' || if(way = 'prose', '-', '[T -]') || '([01]\d|2[0-3]):[0-5]\d(:[0-5]\d)?')

@@ -19,8 +19,10 @@ WITH jobs AS (
     WHERE has_moments
     GROUP BY request_id
 )
-SELECT request_id, CASE WHEN opens IS NULL OR opens >= closes THEN 'rejected' WHEN n_found IS NULL THEN 'no_files' ELSE 'done' END AS status,
-       coalesce(n_found, 0) AS n_files, coalesce(n_saved, 0) AS n_outputs, coalesce(processed, []) AS stations_processed,
+SELECT request_id, CASE WHEN opens IS NULL OR opens >= closes THEN 'rejected'
+       WHEN n_found IS NULL THEN 'no_files' ELSE 'done' END AS status,
+       coalesce(n_found, 0) AS n_files, coalesce(n_saved, 0) AS n_outputs,
+       coalesce(processed, []) AS stations_processed,
        earliest, latest, coalesce(n_cells, 0) AS dbzh_cells
 FROM jobs LEFT JOIN (SELECT request_id, count(*) AS n_found FROM files GROUP BY ALL) USING (request_id)
      LEFT JOIN outputs USING (request_id)

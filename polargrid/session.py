@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +25,8 @@ PERFORMANCE_DEFAULTS = {
     "spark.sql.sources.fileCompressionFactor": "16",
 }
 
+_scoped_folders: ContextVar[list[filesystem.TemporaryFolder]] = ContextVar("scoped_folders")
+
 
 def build_session(app_name: str = "polargrid", master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start a session in UTC with the web page off. Without ``master``, spark-submit decides."""
@@ -70,6 +75,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     The table outlives the loss of any executor, and its true size lets Spark choose how to join it.
     """
     spark = rows.sparkSession
-    folder = filesystem.new_temporary_folder(spark, shared_folder(spark))
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = filesystem.TemporaryFolder(spark, shared_folder(spark))
+    _scoped_folders.get([]).append(folder)
+    rows.write.mode("append").parquet(folder.location)
+    return spark.read.schema(rows.schema).parquet(folder.location)
+
+
+@contextmanager
+def short_lived_intermediates() -> Iterator[None]:
+    """Remove what is materialized inside the block when it ends, rather than when the application does."""
+    folders = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            folder.remove()

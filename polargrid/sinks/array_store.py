@@ -9,6 +9,7 @@ disturbed. Tasks write whole files with content that doesn't depend on the attem
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -16,10 +17,11 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from polargrid import filesystem
 from polargrid.functions.geometry import GRID_COLUMNS
-from polargrid.functions.sql import exprs, literal
+from polargrid.functions.sql import literal
 from polargrid.functions.text import matches
 from polargrid.operators.chunk_specs import OPTIMAL, ChunkSpec
 from polargrid.operators.rechunk import cut_blocks
@@ -33,7 +35,17 @@ VALUE_TYPE = np.dtype("<f8")
 
 # A moment's name is its folder's name, unless it could be taken for a path or a coordinate.
 _ARRAY_NAME = f"if({matches('moment', '[A-Z][A-Z0-9_]{0,63}')}, moment, concat('moment_', md5(moment)))"
-_CHUNKS = "store_id bigint, moment string, chunk_y int, chunk_x int, file_path string, cells array<double>"
+_CHUNK_KEY = re.compile(r"(?P<array>\w+)/c/(?P<y>\d+)/(?P<x>\d+)")
+_CHUNKS = pa.schema(
+    {
+        "store_id": pa.int64(),
+        "moment": pa.string(),
+        "chunk_y": pa.int32(),
+        "chunk_x": pa.int32(),
+        "file_path": pa.string(),
+        "cells": pa.list_(pa.float64()),
+    }
+)
 
 
 def export_arrays(stores: DataFrame, tiles: DataFrame, output: str, spec: ChunkSpec = OPTIMAL) -> DataFrame:
@@ -70,7 +82,8 @@ def read_index(spark: SparkSession, output: str) -> DataFrame:
 
 def read_chunks(index: DataFrame) -> DataFrame:
     """The chunk files in the folders of an index. ``cells`` is a full-size chunk, NaN where empty."""
-    return index.select("store_id", "folder").repartition(*exprs("store_id")).mapInArrow(_read_chunks, _CHUNKS)
+    folders = index.select("store_id", "folder").repartition("store_id")
+    return folders.mapInArrow(_read_chunks, from_arrow_schema(_CHUNKS))
 
 
 def _write_metadata(folder: str, node_type: str, attributes: dict, **layout) -> None:
@@ -122,32 +135,27 @@ def _write_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             chunk = np.full((block["chunk_rows"], block["chunk_columns"]), np.nan, VALUE_TYPE)
             values = cells.values.to_numpy(zero_copy_only=False).reshape(block["n_rows"], block["n_cols"])
             chunk[: block["n_rows"], : block["n_cols"]] = values
-            filesystem.write_in_task(f"{block['array_folder']}/c/{block['chunk_y']}/{block['chunk_x']}", chunk.tobytes())
+            filesystem.write_in_task(
+                f"{block['array_folder']}/c/{block['chunk_y']}/{block['chunk_x']}", chunk.tobytes()
+            )
     return iter(())
 
 
 def _read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for store in batch.to_pylist():
-            system, root = filesystem.open_in_task(store["folder"])
-            names = [entry.path[len(root) + 1 :] for entry in system.get_file_info(FileSelector(root, recursive=True))]
-            moments = {}
-            for name in names:
-                if name.endswith(f"/{METADATA_FILE}"):
-                    with system.open_input_stream(f"{root}/{name}") as stream:
-                        moments[name.split("/")[0]] = json.loads(stream.read())["attributes"].get("moment")
-            for name in names:
-                if name.count("/") == 3:
-                    array, _, chunk_y, chunk_x = name.split("/")
-                    with system.open_input_stream(f"{root}/{name}") as stream:
-                        cells = np.frombuffer(stream.read(), VALUE_TYPE)
-                    yield pa.record_batch(
-                        {
-                            "store_id": [store["store_id"]],
-                            "moment": [moments[array]],
-                            "chunk_y": np.int32([int(chunk_y)]),
-                            "chunk_x": np.int32([int(chunk_x)]),
-                            "file_path": [f"{store['folder']}/{name}"],
-                            "cells": [cells],
-                        }
-                    )
+            yield pa.RecordBatch.from_pylist([store | chunk for chunk in _chunks_in(store["folder"])], _CHUNKS)
+
+
+def _chunks_in(folder: str) -> Iterator[dict]:
+    system, root = filesystem.open_in_task(folder)
+    for entry in system.get_file_info(FileSelector(root, recursive=True)):
+        if key := _CHUNK_KEY.fullmatch(entry.path.removeprefix(f"{root}/")):
+            metadata = json.loads(filesystem.read_in_task(f"{folder}/{key['array']}/{METADATA_FILE}"))
+            yield {
+                "moment": metadata["attributes"]["moment"],
+                "chunk_y": int(key["y"]),
+                "chunk_x": int(key["x"]),
+                "file_path": f"{folder}/{key[0]}",
+                "cells": np.frombuffer(filesystem.read_in_task(f"{folder}/{key[0]}"), VALUE_TYPE),
+            }

@@ -40,7 +40,9 @@ class MergeTable:
     Rows that it combines must have the same value of the ``shard`` expression.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, shard: str, combine: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, shard: str, combine: Callable[[DataFrame], DataFrame]
+    ):
         self.spark, self.path, self.schema, self.shard, self.combine = spark, path, schema, shard, combine
 
     def read(self) -> DataFrame:

@@ -53,8 +53,7 @@ class OutputTable:
         """
         spark = rows.sparkSession
         if not filesystem.exists(spark, self.path):
-            self.replace_partitions(rows)
-            return self.read(spark, rows.schema)
+            return self.replace(rows)
         partitions = self._partitions_of(owners)
 
         def stored() -> DataFrame:

@@ -22,7 +22,7 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
 
 
 def replay(tables: RadarTables, table: str, batches: int = 3) -> DataFrame:
-    """A whole stored table as a stream of about that many batches, for catching a new job up on history.
+    """A whole stored table as a stream of that many batches or a few more, for catching a new job up on history.
 
     A stream takes whole files. A table with too few is first copied, its rows unchanged, into enough of them.
     """
@@ -33,4 +33,4 @@ def replay(tables: RadarTables, table: str, batches: int = 3) -> DataFrame:
         folder = fresh_folder(spark, "replay")
         rows.write.option("maxRecordsPerFile", min(per_batch, MAX_ROWS_PER_REPLAYED_FILE)).parquet(folder)
         rows = spark.read.schema(SCHEMAS[table]).parquet(folder)
-    return read_feed(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
+    return read_feed(spark, folder, table, max(len(rows.inputFiles()) // batches, 1))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from polargrid import filesystem
+from polargrid.session import short_lived_intermediates
 from polargrid.sinks.locations import checked_location
 from polargrid.sinks.merge_table import shards_of
 from polargrid.sinks.output_table import OutputTable
@@ -37,7 +38,12 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Follow a stream, with the arguments of ``DataStreamWriter.trigger`` if any."""
-        writer = stream.writeStream.foreachBatch(self.apply).option("checkpointLocation", f"{self.output}/checkpoint")
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            with short_lived_intermediates():
+                self.apply(batch, batch_id)
+
+        writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{self.output}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -88,7 +88,16 @@ def _sites() -> list[dict]:
 
 
 def _volumes() -> list[dict]:
-    files = [("KAAA", 1), ("KAAA", 1.5), ("KAAA", 725), ("KBBB", 3), ("KCCC", 9.9), ("PDDD", 0), ("KEEE", 8), ("KZZZ", 5)]
+    files = [
+        ("KAAA", 1),
+        ("KAAA", 1.5),
+        ("KAAA", 725),
+        ("KBBB", 3),
+        ("KCCC", 9.9),
+        ("PDDD", 0),
+        ("KEEE", 8),
+        ("KZZZ", 5),
+    ]
     files += [("KBBB", -1), ("KAAA", 1500), ("KBBB", 1503), ("KCCC", 360), ("KBBB", 730), ("KCCC", 731), ("KAAA", 200)]
     texts = ["2024-11-01T00:01:02Z", None, "", "2024-02-30T00:00:00Z", "2024-11-01T24:00:00Z", "2024-11-01T00:00:60Z"]
     texts += ["2024-11-01T00:01:02Z\n", "2024-11-01 00:01:02", "0000-01-01T00:00:00Z", "2024-03-10T02:30:00Z"]
@@ -253,7 +262,9 @@ REQUEST_TEXTS = [
 
 def _replies() -> list[str | None]:
     def reply(**members) -> str:
-        return json.dumps({"stations": ["KAAA"], "start_time": "2024-11-01-00:01:30", "end_time": "2024-11-01-06:00"} | members)
+        return json.dumps(
+            {"stations": ["KAAA"], "start_time": "2024-11-01-00:01:30", "end_time": "2024-11-01-06:00"} | members
+        )
 
     good = reply()
     return [
@@ -280,9 +291,15 @@ def _replies() -> list[str | None]:
         "} {",
         "{" * 3000,
         good.replace("stations", "Stations"),
-        *(reply(stations=stations) for stations in ([], "KAAA", '["KAAA"]', ["KAAA", None], ["KAAA", 1], [["KAAA"]], {})),
+        *(
+            reply(stations=stations)
+            for stations in ([], "KAAA", '["KAAA"]', ["KAAA", None], ["KAAA", 1], [["KAAA"]], {})
+        ),
         *(reply(confidence=confidence) for confidence in (None, True, NAN, [1], 10**30)),
-        *(reply(start_time=f"2024-11-01{rest}") for rest in ("T00:00", " 00:00:59", "T00:00Z", "-24:00", "-06:00", "-07:00", "")),
+        *(
+            reply(start_time=f"2024-11-01{rest}")
+            for rest in ("T00:00", " 00:00:59", "T00:00Z", "-24:00", "-06:00", "-07:00", "")
+        ),
         reply(start_time=20241101),
         reply(start_time="2024-11-01-12:00", end_time="2024-11-01-13:00", stations=["KAAA", "KBBB", "KCCC"]),
         reply(start_time="2024-10-31-23:00", end_time="2024-11-30-00:00", stations=None),
@@ -293,14 +310,24 @@ def _replies() -> list[str | None]:
 
 def _text_requests() -> list[dict]:
     rows = [
-        {"request_id": number, "submitted_at": at(150.5 + 1440 * (number % 3 == 0)), "query_text": text, "reply_text": reply}
+        {
+            "request_id": number,
+            "submitted_at": at(150.5 + 1440 * (number % 3 == 0)),
+            "query_text": text,
+            "reply_text": reply,
+        }
         for number, (text, reply) in enumerate(zip(itertools.cycle(REQUEST_TEXTS), _replies()))
     ]
     return rows + rows[:9:2]
 
 
 def _jobs() -> list[dict]:
-    usual = {"submitted_at": DAY, "stations": "KAAA,KBBB,KCCC", "start_time": "2024-11-01-00:00", "end_time": "2024-11-02-02:00"}
+    usual = {
+        "submitted_at": DAY,
+        "stations": "KAAA,KBBB,KCCC",
+        "start_time": "2024-11-01-00:00",
+        "end_time": "2024-11-02-02:00",
+    }
     changes = [
         {},
         *({"stations": text} for text in (None, "", " kaaa\t,KAAA,,KAA,KÄAA,kzzz\n", "ßßAA")),
@@ -309,7 +336,13 @@ def _jobs() -> list[dict]:
         *({"max_files_per_station": limit} for limit in (0, 1, 2**31 - 1)),
         *({"grid_size": points} for points in (1, 2, 150, 900)),
         *({"include_sweeps": text} for text in ("aLl", " all", "", "3, 10\t,03,0,1", "0,,1", "1234567890", "7")),
-        {"stations": "?", "end_time": "2024-10-01-00:00", "max_files_per_station": -1, "grid_size": 0, "include_sweeps": "x"},
+        {
+            "stations": "?",
+            "end_time": "2024-10-01-00:00",
+            "max_files_per_station": -1,
+            "grid_size": 0,
+            "include_sweeps": "x",
+        },
     ]
     specs = [None, "auto", "Auto", "optimal", "", "0", "007", "1000000000", " 5", "range:500", ",", ":", "x:1:2", "y:"]
     specs += [" time : 5 ,fast,level:3, x:2,x:9", "level:0,x:2", "X:4", "azimuth:999999999,y:3", "time:-1"]
@@ -341,17 +374,34 @@ def _stores_and_tiles(draw: random.Random) -> tuple[list[dict], list[dict]]:
             size = height * width + draw.choice([0] * 12 + [-3, 7, -height * width])
             if draw.random() > 0.05:
                 cells = readings(draw, moment.lower(), size, dirt=0.6)
-                tiles.append({"store_id": store["store_id"], "moment": moment, "tile_y": tile_y, "tile_x": tile_x, "cells": cells})
+                tiles.append(
+                    {
+                        "store_id": store["store_id"],
+                        "moment": moment,
+                        "tile_y": tile_y,
+                        "tile_x": tile_x,
+                        "cells": cells,
+                    }
+                )
 
     for step in range(12):
         add("KAAA", 1 + step / 2, moments=("DBZH",) if step != 4 else ())
     add("KAAA", 1, variable_names=["ZDR", "ZDR", None, "dbzh", "PHIDP", *(f"extra {n}" for n in range(9))])
     add("KAAA", 1, written_at=at(1000), chunk_ny=11, chunk_nx=13)
-    add("KAAA", 30, lat_max=40.5, moments=("DBZH", "CCORH", "dbzh", "../odd", "lat"), variable_names=None, written_at=at(5))
+    add(
+        "KAAA",
+        30,
+        lat_max=40.5,
+        moments=("DBZH", "CCORH", "dbzh", "../odd", "lat"),
+        variable_names=None,
+        written_at=at(5),
+    )
     add("KBBB", 3, ny=103, nx=57, chunk_ny=32, chunk_nx=40, moments=("DBZH",))
     add("KCCC", 9.9, ny=2, nx=2, chunk_ny=1, chunk_nx=1, moments=("DBZH", "RHOHV"))
     add("KZZZ", 5, ny=12, nx=14, chunk_ny=20, chunk_nx=20)
-    for changes in ({"ny": 1}, {"chunk_ny": 0}, {"chunk_ny": None}, {"lat_max": NAN}, {"lon_min": -INF}, {"lat_min": 40.41}):
+    for changes in (
+        {"ny": 1}, {"chunk_ny": 0}, {"chunk_ny": None}, {"lat_max": NAN}, {"lon_min": -INF}, {"lat_min": 40.41}
+    ):
         add("KCCC", 360, **changes)
     add("PDDD", 0, error_text="")
     add("PDDD", 0, error_text="no space left", run_id=77)

@@ -43,7 +43,9 @@ def test_optimal_sizes(spark):
     assert list(sizes) == [100, 50, 500, 500, 4, 10]
 
 
-@pytest.mark.parametrize("text, first_shape", [("auto", (4, 5)), ("x:0", (4, 5)), ("y:3,x:7", (3, 7)), ("10", (11, 13))])
+@pytest.mark.parametrize(
+    "text, first_shape", [("auto", (4, 5)), ("x:0", (4, 5)), ("y:3,x:7", (3, 7)), ("10", (11, 13))]
+)
 def test_repacked_grids_hold_every_filled_cell_once(spark, odd, filled, text, first_shape):
     blocks = sorted(rechunk.repack_grids(odd.stores, odd.tiles, ChunkSpec.parse(spark, text)).collect())
     cells = [
@@ -59,7 +61,9 @@ def test_repacked_grids_hold_every_filled_cell_once(spark, odd, filled, text, fi
 @pytest.mark.parametrize("text", ["auto", "azimuth:7,range:5"])
 def test_sweep_blocks_restore_the_rays(spark, odd, odd_rows, text):
     layout = rechunk.sweep_layout(odd.rays, ChunkSpec.parse(spark, text))
-    blocks = rechunk.repack_sweeps(odd.rays, rechunk.ray_order(odd.rays), layout).where("sweep_id = 8 AND moment = 'DBZH'")
+    blocks = rechunk.repack_sweeps(odd.rays, rechunk.ray_order(odd.rays), layout).where(
+        "sweep_id = 8 AND moment = 'DBZH'"
+    )
     bands = {}
     for block in sorted(blocks.collect()):
         bands.setdefault(block.azimuth_chunk, []).append(np.array(block.readings, object).reshape(block.n_rays, -1))

@@ -40,10 +40,14 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, folder):
         for moment in MOMENTS
     }
     rows = quality.approx_moment_quantiles(spark, folder).collect()
-    assert {row[:2]: row.n_valid for row in rows} == {group: len(values) for group, values in expected.items() if len(values)}
+    assert {row[:2]: row.n_valid for row in rows} == {
+        group: len(values) for group, values in expected.items() if len(values)
+    }
     for row in rows:
         for share, estimate in zip((0.01, 0.25, 0.5, 0.75, 0.99), row[3:]):
-            assert (expected[row[:2]] < estimate).mean() - 0.005 <= share <= (expected[row[:2]] <= estimate).mean() + 0.005
+            assert (expected[row[:2]] < estimate).mean() - 0.005 <= share <= (
+                expected[row[:2]] <= estimate
+            ).mean() + 0.005
 
 
 def test_footprints_are_within_five_percent_at_every_level(spark, folder):
@@ -79,11 +83,15 @@ def test_estimated_zdr_beats_the_training_mean(spark, sample):
     estimated = learning.learn_missing_zdr(spark, sample).toArrow().to_pandas()
     assert len(estimated) == len(rain) - len(training) and estimated.zdr_estimate.between(-5, 8).all()
     held_out = estimated[estimated.gate_role == "held_out"]
-    errors = [np.sqrt(((guess - held_out.zdr_observed) ** 2).mean()) for guess in (held_out.zdr_estimate, training.zdr.mean())]
+    errors = [
+        np.sqrt(((guess - held_out.zdr_observed) ** 2).mean()) for guess in (held_out.zdr_estimate, training.zdr.mean())
+    ]
     assert errors[0] <= 0.9 * errors[1]
 
 
-@pytest.mark.parametrize("rows", [[(20.0, 0.95, 1.5)], [(20.0, 0.95, 1.5), (1e300, 7.0, 1.5)]], ids=["one gate", "constant"])
+@pytest.mark.parametrize(
+    "rows", [[(20.0, 0.95, 1.5)], [(20.0, 0.95, 1.5), (1e300, 7.0, 1.5)]], ids=["one gate", "constant"]
+)
 def test_a_saved_zdr_model_from_very_few_gates_can_be_applied(spark, rows, tmp_path):
     gates = spark.createDataFrame(rows, "dbzh double, rhohv double, zdr double")
     missing_zdr.train(gates).save(str(tmp_path / "model"))
@@ -108,7 +116,10 @@ def test_regimes_explain_three_quarters_of_the_variance_of_realistic_sweeps(spar
 
 def test_regimes_ignore_the_layout_of_the_rows_and_constant_figures(spark):
     figures = spark.range(200).selectExpr(
-        "id AS sweep_id", "sin(id) AS dbzh_coverage", "0.1D AS mean_correlation", "cos(3 * id) AS high_correlation_fraction"
+        "id AS sweep_id",
+        "sin(id) AS dbzh_coverage",
+        "0.1D AS mean_correlation",
+        "cos(3 * id) AS high_correlation_fraction",
     )
     models = [quality_regimes.train(rows) for rows in (figures, figures.orderBy("dbzh_coverage").repartition(5))]
     assert_same_rows(*models)
@@ -124,10 +135,16 @@ def test_stations_are_predicted_for_held_out_requests(spark, data_folder):
 
 def test_place_names_are_learned_whatever_their_case(spark):
     # Request texts made up for the test.
-    examples = [("rain near Alderton", "KAAA")] * 9 + [("rain near Elmwick", "KEEE")] * 4 + [(None, "KAAA"), ("rain", None)]
+    examples = [("rain near Alderton", "KAAA")] * 9 + [("rain near Elmwick", "KEEE")] * 4 + [
+        (None, "KAAA"),
+        ("rain", None),
+    ]
     model = request_station.train(spark.createDataFrame(examples, "query_text string, reply_station string"))
-    texts = spark.createDataFrame(enumerate(["rain, ELMWICK or alderton", "nowhere", None]), "request_id bigint, query_text string")
-    assert [row.predicted_station for row in sorted(request_station.with_prediction(texts, model).collect())] == ["KEEE", "KAAA", "KAAA"]
+    texts = spark.createDataFrame(
+        enumerate(["rain, ELMWICK or alderton", "nowhere", None]), "request_id bigint, query_text string"
+    )
+    predicted = sorted(request_station.with_prediction(texts, model).collect())
+    assert [row.predicted_station for row in predicted] == ["KEEE", "KAAA", "KAAA"]
 
 
 def test_with_nothing_to_learn_from_predictions_are_null(odd):
@@ -136,4 +153,6 @@ def test_with_nothing_to_learn_from_predictions_are_null(odd):
     gates = missing_zdr.rain_gates(odd.rays)
     assert missing_zdr.with_estimate(gates, missing_zdr.train(gates.limit(0))).first().zdr_estimate is None
     requests = request_station.labelled_requests(odd.text_requests)
-    assert request_station.with_prediction(requests, request_station.train(requests.limit(0))).first().predicted_station is None
+    assert request_station.with_prediction(
+        requests, request_station.train(requests.limit(0))
+    ).first().predicted_station is None

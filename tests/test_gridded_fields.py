@@ -27,7 +27,9 @@ def test_gap_filling_equals_filling_cell_by_cell(odd, odd_folder, odd_rows, bloc
     expected = [
         {"store_id": store["store_id"], "iy": iy, "ix": ix, "fill_round": number, "dbzh": value}
         for store in odd_rows["grid_stores"]
-        for (iy, ix), (number, value) in brute_force.fill_holes(grids[store["store_id"]], store["ny"], store["nx"]).items()
+        for (iy, ix), (number, value) in brute_force.fill_holes(
+            grids[store["store_id"]], store["ny"], store["nx"]
+        ).items()
     ]
     assert max(row["fill_round"] for row in expected) > 3
     actual = fill_gaps(odd.stores, odd.tiles, **blocks).toArrow()
@@ -43,7 +45,9 @@ def test_polar_view_does_not_depend_on_the_block_size(odd, odd_folder):
 def test_regions_follow_long_chains_and_stay_in_their_frame(spark, patch_side):
     snake = [(iy, ix) for iy in (0, 2, 4, 6) for ix in range(1, 9)] + [(1, 9), (3, 0), (5, 9)]
     cells = [(DAY, *cell, 30.0) for cell in snake] + [(DAY, 7, 9, 29.9), (DAY, 8, 10, 44.0), (DAY, 2, 99, 31.0)]
-    mosaic = spark.createDataFrame([*cells, (at(10), 7, 9, 50.0)], "frame_ts timestamp_ntz, iy int, ix int, dbzh_max double")
+    mosaic = spark.createDataFrame(
+        [*cells, (at(10), 7, 9, 50.0)], "frame_ts timestamp_ntz, iy int, ix int, dbzh_max double"
+    )
     assert sorted(map(tuple, strong_regions(mosaic, patch_side=patch_side).collect())) == [
         (DAY, 1, 35, 0, 6, 0, 9, 30.0),
         (DAY, 299, 1, 2, 2, 99, 99, 31.0),
@@ -61,10 +65,23 @@ def least_squares_offsets(pairs: list[tuple]) -> dict[str, float]:
 
 @pytest.mark.parametrize("max_links", [1000, 0], ids=["in one task", "by joins"])
 def test_offsets_solve_each_network_by_least_squares(spark, max_links):
-    pairs = [("KA", "KB", 5, 1.0), ("KB", "KC", 900, -2.5), ("KA", "KC", 1, 4.0), ("KC", "KD", 7, 0.0), ("KX", "KY", 3, 6.0)]
+    pairs = [
+        ("KA", "KB", 5, 1.0),
+        ("KB", "KC", 900, -2.5),
+        ("KA", "KC", 1, 4.0),
+        ("KC", "KD", 7, 0.0),
+        ("KX", "KY", 3, 6.0),
+    ]
     biases = spark.createDataFrame(pairs, "station_a string, station_b string, n_samples bigint, mean_diff double")
     rows = sorted(station_offsets(biases, max_links).collect())
-    assert [(row.network, row.n_neighbours) for row in rows] == [("KA", 2), ("KA", 2), ("KA", 3), ("KA", 1), ("KX", 1), ("KX", 1)]
+    assert [(row.network, row.n_neighbours) for row in rows] == [
+        ("KA", 2),
+        ("KA", 2),
+        ("KA", 3),
+        ("KA", 1),
+        ("KX", 1),
+        ("KX", 1),
+    ]
     assert {row.station: row.offset_db for row in rows} == pytest.approx(least_squares_offsets(pairs), abs=1e-8)
 
 

@@ -35,21 +35,27 @@ def files_below(folder: Path) -> dict[Path, int]:
     return {file: file.stat().st_mtime_ns for file in folder.rglob("*")}
 
 
-def test_the_main_job_saves_each_selected_file_once_and_a_rerun_keeps_the_others(spark, odd, odd_folder, odd_rows, tmp_path):
+def test_the_main_job_saves_each_selected_file_once_and_a_rerun_keeps_the_others(
+    spark, odd, odd_folder, odd_rows, tmp_path
+):
     manifest = grid_requested_files(odd, str(tmp_path), chunk_spec="y:30,x:45").collect()
 
     selected = Counter(run_sql(sql.statement("match_reply_requests"), odd_folder)["object_key"].to_pylist())
     decoded = {row["object_key"]: row for row in run_sql(sql.statement("file_decode_status"), odd_folder).to_pylist()}
     scans = run_sql(sql.statement("select_sweeps"), odd_folder).to_pylist()
     first = {scan["volume_id"]: scan["sweep_id"] for scan in scans if scan["is_first"]}
-    gates = {layer[0]: found for layer, found in brute_force.sources(odd_rows, ["dbzh"], FLAT, brute_force.is_finite).items()}
+    gates = {
+        layer[0]: found for layer, found in brute_force.sources(odd_rows, ["dbzh"], FLAT, brute_force.is_finite).items()
+    }
     assert sorted((row.object_key, row.n_requests) for row in manifest) == sorted(selected.items())
     for row in manifest:
         file = decoded[row.object_key]
         assert (row.sweep_id, row.sweep_count) == (first.get(file["volume_id"]), file["sweep_count"])
         placed = "cartesian" if row.sweep_id in gates else "polar"
         assert row.status == {"minimal": "minimal", "no_scans": "skipped", "decoded": placed}[file["status"]]
-        cells = brute_force.interpolate(gates.get(row.sweep_id, []), np.linspace(39, 41, 100), np.linspace(-97, -95, 100))
+        cells = brute_force.interpolate(
+            gates.get(row.sweep_id, []), np.linspace(39, 41, 100), np.linspace(-97, -95, 100)
+        )
         assert row.dbzh_cells == len(cells)
         assert row.dbzh_mean == (pytest.approx(np.mean(list(cells.values()))) if cells else None)
         assert row.output_path is None if row.status == "skipped" else Path(row.output_path.split("#")[0]).is_dir()
@@ -107,7 +113,8 @@ def test_rerunning_a_structured_job_replaces_its_outputs_only(spark, odd, frame,
     ]
 
     archive_batch.run_structured_jobs(frame("batch_requests", [first | {"grid_size": 1}]), odd, str(tmp_path))
-    assert [(record["job_id"], record["errors"]) for record in json_records(tmp_path / "rejected")] == [(1, ["bad_grid"])]
+    (rejected,) = json_records(tmp_path / "rejected")
+    assert (rejected["job_id"], rejected["errors"]) == (1, ["bad_grid"])
     assert json_records(tmp_path / "summaries") == [summaries[2]]
     assert [record["file_info"]["station"] for record in json_records(tmp_path / "quality")] == ["KCCC"]
     assert {row.job_id for row in spark.read.parquet(str(tmp_path / "grids")).collect()} == {2}
@@ -141,7 +148,8 @@ def test_a_new_sample_store_leaves_nothing_of_the_old_one(spark, odd, odd_folder
     build_site_store(odd, str(tmp_path))
     build_site_store(RadarTables(spark, odd_folder, radar_volumes=odd.volumes.where("volume_id = 1")), str(tmp_path))
     (attributes,) = json_records(tmp_path)
-    assert attributes["sites_included"] == ["KAAA"] and attributes["original_bytes"] == 500010 > attributes["stored_bytes"] > 0
+    assert attributes["sites_included"] == ["KAAA"]
+    assert attributes["original_bytes"] == 500010 > attributes["stored_bytes"] > 0
     stored = spark.read.parquet(str(tmp_path / "rays")).select("station", "store_group").distinct().collect()
     assert sorted(map(tuple, stored)) == [("KAAA", f"sweep_0{number}") for number in range(7)]
 
@@ -149,7 +157,9 @@ def test_a_new_sample_store_leaves_nothing_of_the_old_one(spark, odd, odd_folder
 def test_a_mosaic_rerun_replaces_only_its_days(spark, odd, odd_folder, tmp_path):
     scan_grids.save_mosaic(odd, str(tmp_path))
     next_day = files_below(tmp_path / "frames" / "frame_day=2024-11-02")
-    rerun = scan_grids.save_mosaic(RadarTables(spark, odd_folder, radar_volumes=odd.volumes.where("volume_id = 4")), str(tmp_path))
+    rerun = scan_grids.save_mosaic(
+        RadarTables(spark, odd_folder, radar_volumes=odd.volumes.where("volume_id = 4")), str(tmp_path)
+    )
     assert {row.top_station for row in rerun.collect()} == {"KBBB"}
     assert next_day and files_below(tmp_path / "frames" / "frame_day=2024-11-02") == next_day
 
@@ -167,7 +177,9 @@ def test_the_preservation_report_has_a_line_per_scan_and_moment(odd, tmp_path):
     figures = reports.report_preservation(odd, str(tmp_path))
     lines = [line for file in sorted((tmp_path / "report").glob("*.txt")) for line in file.read_text().splitlines()]
     assert len(lines) == figures.count()
-    assert lines[0].startswith("KAAA (40.0710, -96.1130) sweep 2 DBZH") and "1.41 km apart, by adaptive_nearest" in lines[0]
+    assert lines[0].startswith(
+        "KAAA (40.0710, -96.1130) sweep 2 DBZH"
+    ) and "1.41 km apart, by adaptive_nearest" in lines[0]
 
 
 def test_a_restart_skips_committed_days_and_replaces_half_written_ones(odd, odd_folder, tmp_path):

@@ -31,7 +31,14 @@ def shuffled_columns(plan: str) -> list[set[str]]:
 
 
 @pytest.mark.parametrize(
-    "query", ["regrid_nearest", "regrid_volume_levels", "resample_polar_view", "qc_overlap_bias", "extract_stations", "valid_gates"]
+    "query", [
+        "regrid_nearest",
+        "regrid_volume_levels",
+        "resample_polar_view",
+        "qc_overlap_bias",
+        "extract_stations",
+        "valid_gates",
+    ]
 )
 def test_no_cross_join_forced_broadcast_single_task_or_python(plan, query):
     assert not re.search("Cartesian|NestedLoop|Broadcast|SinglePartition|Python|InArrow", plan(query))

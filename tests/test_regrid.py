@@ -43,7 +43,9 @@ def test_linear_regridding_equals_a_full_triangulation(spark, odd_folder, odd_ro
 def test_combined_regridding_is_linear_inside_the_hull_and_nearest_outside(spark, odd_folder, odd_rows):
     expected = defaultdict(dict)
     for row in run_sql(sql.statement("regrid_nearest_adaptive"), odd_folder).to_pylist():
-        expected[row["sweep_id"], row["iy"], row["ix"]] = row | {"dbzh_method": None if row["dbzh"] is None else "nearest"}
+        expected[row["sweep_id"], row["iy"], row["ix"]] = row | {
+            "dbzh_method": None if row["dbzh"] is None else "nearest"
+        }
     layers = brute_force.sources(odd_rows, ADAPTIVE_MOMENTS, SPHERE, brute_force.is_valid)
     for (sweep_id, station, moment), gates in layers.items():
         axes = (np.linspace(centre - 0.5, centre + 0.5, 80) for centre in brute_force.site_location(odd_rows, station))
@@ -92,7 +94,8 @@ def test_nearest_gate_ties_go_to_the_lower_ray_and_gate(frame):
     rays = [{"sweep_id": 1, "ray_idx": n, "station": "KAAA", "azimuth": 0.0, "dbzh": [n, n + 0.5]} for n in (7, 3)]
     sweeps = frame("radar_sweeps", [{"sweep_id": 1, "range_m": [500.0, 500.0]}])
     cells = regrid_nearest(frame("radar_rays", rays), sweeps, frame("radar_sites", []), Grid(3, 3))
-    assert [tuple(row) for row in cells.select("iy", "ix", "ray_idx", "gate_idx", "dbzh").collect()] == [(1, 1, 3, 0, 3.0)]
+    (cell,) = cells.collect()
+    assert (cell.iy, cell.ix, cell.ray_idx, cell.gate_idx, cell.dbzh) == (1, 1, 3, 0, 3.0)
 
 
 @st.composite

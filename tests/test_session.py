@@ -8,15 +8,18 @@ from types import SimpleNamespace
 
 import pytest
 
+from polargrid import filesystem
 from polargrid.cli import main
 from polargrid.functions.geometry import Grid
 from polargrid.functions.sql import literal
-from polargrid.session import PERFORMANCE_DEFAULTS, materialize, shared_folder, tune
+from polargrid.session import PERFORMANCE_DEFAULTS, materialize, shared_folder, short_lived_intermediates, tune
 
 
 def session_on(master: str, settings: dict):
     chosen = []
-    context = SimpleNamespace(master=master, setCheckpointDir=chosen.append, getCheckpointDir=lambda: next(iter(chosen), None))
+    context = SimpleNamespace(
+        master=master, setCheckpointDir=chosen.append, getCheckpointDir=lambda: next(iter(chosen), None)
+    )
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
@@ -33,6 +36,13 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_short_lived_intermediates_are_removed_and_others_stay(spark):
+    lasting = materialize(spark.range(3)).inputFiles()
+    with short_lived_intermediates():
+        brief = materialize(spark.range(3)).inputFiles()
+    assert [filesystem.exists(spark, files[0]) for files in (lasting, brief)] == [True, False]
+
+
 def test_a_setting_of_the_session_is_not_overridden(spark):
     name = "spark.sql.files.openCostInBytes"
     spark.conf.set(name, "1m")
@@ -60,7 +70,10 @@ def test_senseless_grids_are_refused(fields):
     [
         (["grid", "--query", "KBBB today morning", "--now", "2024-11-01T15:00", "--dry-run"], "2024-11-01 06:00:00"),
         (["text-batch", "--query", "KBBB 2024-02-30", "--dry-run"], "bad_time"),
-        (["batch", "--stations", "kbbb", "--start", "2024-11-01-00:00", "--end", "2024-11-01-00:02", "--dry-run"], "too_short"),
+        (
+            ["batch", "--stations", "kbbb", "--start", "2024-11-01-00:00", "--end", "2024-11-01-00:02", "--dry-run"],
+            "too_short",
+        ),
         (["rechunk", "--chunks", "y:2,x:2"], "chunk_y"),
         (["local"], "location_defaulted"),
         (["query", "classify_outputs"], "metadata_only"),

@@ -10,7 +10,9 @@ from polargrid.sinks.merge_table import MergeTable
 from polargrid.sinks.output_table import WRITE_ERRORS, OutputTable
 
 
-@pytest.mark.parametrize("location", ["s3://my-radar-results", "s3a://radar.data.2024/out", "hdfs://name/out", "out", "/data/Out_1"])
+@pytest.mark.parametrize(
+    "location", ["s3://my-radar-results", "s3a://radar.data.2024/out", "hdfs://name/out", "out", "/data/Out_1"]
+)
 def test_usable_locations(location):
     assert checked_location(location + "/") == location
 
@@ -18,7 +20,10 @@ def test_usable_locations(location):
 @pytest.mark.parametrize(
     "location",
     [
-        *(f"s3://{bucket}/out" for bucket in ("Upper-Case", "under_score", "ab", "a" * 64, "two..dots", "-dash", "dash-", "")),
+        *(
+            f"s3://{bucket}/out"
+            for bucket in ("Upper-Case", "under_score", "ab", "a" * 64, "two..dots", "-dash", "dash-", "")
+        ),
         *("", " ", "/", "file:///", "out/*"),
     ],
 )

@@ -9,7 +9,9 @@ import pytest
 from polargrid.queries import all_queries, sql
 from tests.compare import assert_same_rows, run_sql
 
-ON_SAMPLE_DATA = ("match_reply_requests", "parse_text_requests", "qc_report", "regrid_nearest_adaptive", "rechunk_grids")
+ON_SAMPLE_DATA = (
+    "match_reply_requests", "parse_text_requests", "qc_report", "regrid_nearest_adaptive", "rechunk_grids"
+)
 
 
 @pytest.fixture(scope="module")
@@ -17,7 +19,9 @@ def results(request, spark, odd_folder):
     """The selected queries, started ahead of their tests: each is too small to keep the machine busy alone."""
     selected = [item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(lambda query: query(spark, odd_folder).toArrow(), all_queries()[name]) for name in selected}
+    yield {
+        name: pool.submit(lambda query: query(spark, odd_folder).toArrow(), all_queries()[name]) for name in selected
+    }
     pool.shutdown(cancel_futures=True)
 
 
