@@ -1,8 +1,10 @@
 """Putting polar sweeps on latitude-longitude grids. Distances are Euclidean in unscaled degrees.
 
 ``nearest``   the nearest gate within a fixed distance, in Spark SQL alone
-``fields``    linear, adaptive-nearest and combined interpolation, with one shuffle of packed rays
-``split``     the same three methods for sweeps that are too large for one task
-``methods``   what tells these three apart
-``search`` and ``triangles`` are the array helpers that the tasks of ``fields`` and ``split`` use.
+``fields``    linear, adaptive-nearest and combined interpolation; it sizes up the sweeps and hands them to
+``whole``     which takes those that fit in one task, and to
+``split``     which takes the others in pieces
+``methods``   what tells these three kinds of interpolation apart
+
+``search`` and ``triangles`` are the array helpers that the tasks of ``whole`` and ``split`` use.
 """

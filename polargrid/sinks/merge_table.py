@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +17,7 @@ from polargrid import filesystem
 from polargrid.functions.times import day_of
 
 MAX_SHARDS = 4096
+FEW_SHARDS = 2
 
 
 def id_shard(column: str, ids_per_shard: int = 4096) -> str:
@@ -34,6 +35,12 @@ def shards_of(rows: DataFrame, shard: str) -> list[int]:
     return [row[0] for row in rows.selectExpr(shard).distinct().collect()]
 
 
+def in_shards(rows: DataFrame, shard: str, touched: Sequence[int]) -> DataFrame:
+    """Add ``shard`` to rows about to be written, gathering them first if that saves many small files."""
+    rows = rows.selectExpr("*", f"{shard} AS shard")
+    return rows if len(touched) <= FEW_SHARDS else rows.hint("rebalance", "shard")
+
+
 class MergeTable:
     """``combine`` reduces stored and new rows, both of ``schema``, to what is stored next.
 
@@ -50,7 +57,7 @@ class MergeTable:
         folders = self._latest()["folders"]
         return self._read(folders, folders)
 
-    def merge(self, changes: DataFrame, batch_id: int | None = None, shards: Iterable[int] | None = None) -> None:
+    def merge(self, changes: DataFrame, batch_id: int | None = None, shards: Sequence[int] | None = None) -> None:
         """Merge rows in. A ``batch_id`` that isn't above the last one merged is a replay, and is skipped.
 
         ``shards`` may name all shards that the changes can touch, if that is cheaper than looking.
@@ -59,13 +66,11 @@ class MergeTable:
         if batch_id is not None and batch_id <= state["batch_id"]:
             return
         folders = state["folders"]
-        if folders:
-            touched = shards_of(changes, self.shard) if shards is None else shards
-            changes = changes.unionByName(self._read(folders, map(str, touched)))
+        touched = shards_of(changes, self.shard) if shards is None else shards
+        merged = self.combine(changes.unionByName(self._read(folders, map(str, touched))))
         version = state["version"] + 1
         folder = f"data/{version:012d}-{uuid.uuid4().hex}"
-        merged = self.combine(changes).selectExpr("*", f"{self.shard} AS shard")
-        merged.hint("rebalance", "shard").write.parquet(f"{self.path}/{folder}", partitionBy="shard")
+        in_shards(merged, self.shard, touched).write.parquet(f"{self.path}/{folder}", partitionBy="shard")
         for name in filesystem.child_names(self.spark, f"{self.path}/{folder}"):
             if name.startswith("shard="):
                 folders[name.removeprefix("shard=")] = f"{folder}/{name}"

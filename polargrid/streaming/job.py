@@ -18,8 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from polargrid import filesystem
 from polargrid.session import short_lived_intermediates
 from polargrid.sinks.locations import checked_location
-from polargrid.sinks.merge_table import shards_of
-from polargrid.sinks.output_table import OutputTable
+from polargrid.sinks.merge_table import in_shards, shards_of
 
 
 class StreamJob(ABC):
@@ -61,20 +60,20 @@ class Ledger:
     shard: str
 
     def admit(self, rows: DataFrame, batch_id: int, made_from: DataFrame | None = None) -> DataFrame:
-        """Record the rows whose keys no earlier batch had, and return them as recorded.
+        """Of rows with distinct keys, record those that no earlier batch had, and return them as recorded.
 
         If the rows are costly to compute, their shards are looked up in what they were ``made_from``.
         """
         spark = rows.sparkSession
         reader = spark.read.schema(rows.selectExpr("*", "0L AS batch").schema).option("basePath", self.path)
-        shards = [f"{self.path}/shard={shard}" for shard in shards_of(made_from or rows, self.shard)]
+        touched = shards_of(rows if made_from is None else made_from, self.shard)
+        folders = [f"{self.path}/shard={shard}" for shard in touched]
 
-        new = rows.dropDuplicates(list(self.keys))
-        if known := [folder for folder in shards if filesystem.exists(spark, folder)]:
-            new = new.join(reader.parquet(*known).where(f"batch < {batch_id}"), list(self.keys), "left_anti")
-        entries = new.selectExpr("*", f"{self.shard} AS shard", f"{batch_id} AS batch")
-        OutputTable(self.path, ["shard", "batch"]).replace_partitions(entries)
+        new = rows
+        if known := [folder for folder in folders if filesystem.exists(spark, folder)]:
+            new = rows.join(reader.parquet(*known).where(f"batch < {batch_id}"), list(self.keys), "left_anti")
+        entries = in_shards(new.selectExpr("*", f"{batch_id} AS batch"), self.shard, touched)
+        entries.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", ["shard", "batch"])
 
-        added = [f"{folder}/batch={batch_id}" for folder in shards]
-        added = [folder for folder in added if filesystem.exists(spark, folder)]
-        return spark.read.schema(rows.schema).parquet(*added)
+        added = [f"{folder}/batch={batch_id}" for folder in folders]
+        return spark.read.schema(rows.schema).parquet(*(folder for folder in added if filesystem.exists(spark, folder)))

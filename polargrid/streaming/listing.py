@@ -66,7 +66,8 @@ class LiveSessions(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.files.admit(volume_entries(batch.select("object_key"), versioned_only=True), batch_id)
+        entries = volume_entries(batch.select("object_key"), versioned_only=True)
+        new = self.files.admit(entries.distinct(), batch_id, made_from=entries)
         self.sessions.merge(delivery_spans(new), batch_id)
 
     def result(self) -> DataFrame:

@@ -38,7 +38,7 @@ class RequestIntake(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.requests.admit(read_replies(batch), batch_id)
+        new = self.requests.admit(read_replies(batch), batch_id, made_from=batch)
         earliest, latest = new.selectExpr(floor_minutes("min(start_ts)"), "max(end_ts)").first()
         in_reach = self.files.where(f"file_ts >= {literal(earliest)} AND file_ts <= {literal(latest)}")
         selected = files_for_requests(new, in_reach, self.defaults, self.max_files)

@@ -18,7 +18,7 @@ from polargrid.operators.regrid import fields, split
 from polargrid.operators.regrid.fields import regrid_fields
 from polargrid.operators.regrid.methods import ADAPTIVE, COMBINED, LINEAR
 from polargrid.operators.regrid.nearest import regrid_nearest
-from polargrid.operators.regrid.search import SourceIndex
+from polargrid.operators.regrid.search import Layer, SourceIndex
 from polargrid.operators.regrid.triangles import interpolate
 from polargrid.queries import regrid, sql
 from polargrid.session import materialize
@@ -114,7 +114,7 @@ def positions(azimuths, ranges, ray, gate, stretch) -> tuple[np.ndarray, np.ndar
 
 
 AXIS = np.arange(-14, 15) * 0.005
-CELLS = np.array([axis.ravel() for axis in np.meshgrid(AXIS, AXIS)])
+CELLS = (AXIS + 1j * AXIS[:, None]).ravel()
 
 
 @settings(max_examples=150, deadline=None, derandomize=True, database=None)
@@ -124,7 +124,7 @@ def test_degenerate_sweeps_get_delaunay_triangles_and_reproduce_planes(sweep):
     x, y = positions(*sweep)
     # A bowl interpolates the same over every Delaunay triangulation, and higher over any other.
     bowl, plane = 100 * (x**2 + y**2), 3 + 40 * x - 70 * y
-    index = SourceIndex(azimuths, ranges, [(ray, gate, bowl), (ray, gate, plane)], 1e-5, 1e-5 * stretch)
+    index = SourceIndex(azimuths, ranges, [Layer(ray, gate, bowl), Layer(ray, gate, plane)], 1e-5, 1e-5 * stretch)
     with np.errstate(all="ignore"):
         on_bowl, on_plane = interpolate(index, CELLS)
 
@@ -132,7 +132,7 @@ def test_degenerate_sweeps_get_delaunay_triangles_and_reproduce_planes(sweep):
     for cell, value in brute_force.interpolate(list(zip(x, y, bowl)), AXIS, AXIS).items():
         expected[cell] = value
     np.testing.assert_allclose(on_bowl, expected.ravel(), atol=1e-9)
-    np.testing.assert_allclose(on_plane, 3 + 40 * CELLS[0] - 70 * CELLS[1] + 0 * expected.ravel(), atol=1e-9)
+    np.testing.assert_allclose(on_plane, 3 + 40 * CELLS.real - 70 * CELLS.imag + 0 * expected.ravel(), atol=1e-9)
 
 
 @settings(max_examples=100, deadline=None, derandomize=True, database=None)
@@ -140,6 +140,6 @@ def test_degenerate_sweeps_get_delaunay_triangles_and_reproduce_planes(sweep):
 def test_search_finds_the_nearest_source_within_reach(sweep):
     azimuths, ranges, ray, gate, stretch = sweep
     x, y = positions(*sweep)
-    _, squared = SourceIndex(azimuths, ranges, [(ray, gate, x)], 1e-5, 1e-5 * stretch).nearest(*CELLS, 0.02)
-    nearest = np.hypot(CELLS[0][:, None] - x, CELLS[1][:, None] - y).min(axis=1)
-    np.testing.assert_allclose(np.minimum(np.sqrt(squared[0]), 0.02), np.minimum(nearest, 0.02), atol=1e-12)
+    _, (found,) = SourceIndex(azimuths, ranges, [Layer(ray, gate, x)], 1e-5, 1e-5 * stretch).nearest(CELLS, 0.02)
+    nearest = np.abs(CELLS[:, None] - (x + 1j * y)).min(axis=1)
+    np.testing.assert_allclose(np.minimum(found, 0.02), np.minimum(nearest, 0.02), atol=1e-12)
