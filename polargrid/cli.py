@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from polargrid.functions.geometry import MODEL_GRID, Grid
 from polargrid.functions.sql import literal
+from polargrid.operators.chunk_specs import ChunkSpec
 from polargrid.operators.hosted_parser import HostedModel, interpret_requests
 from polargrid.plans import archive_batch, catalog, repack, reports, scan_grids
 from polargrid.plans.daily_regrid import DailyRegrid
 from polargrid.plans.decode import decode_archive
 from polargrid.plans.quality_records import save_quality_report
-from polargrid.plans.request_to_grid import grid_requested_files
+from polargrid.plans.request_to_grid import grid_requested_files, saved_outputs
 from polargrid.plans.site_store import build_site_store
 from polargrid.queries import all_queries
 from polargrid.session import build_session
@@ -24,13 +25,33 @@ from polargrid.sinks.array_store import export_arrays
 from polargrid.sinks.locations import checked_location
 from polargrid.sinks.output_table import OutputTable
 from polargrid.sources.tables import RadarTables
+from polargrid.streaming.feeds import read_feed
+from polargrid.streaming.listing import LiveCatalog, LiveSessions
+from polargrid.streaming.rays import LiveGrids, LiveMosaic, LiveStationWindows, LiveSweepQuality
+from polargrid.streaming.requests import RequestIntake
 
 Command = Callable[[RadarTables, argparse.Namespace], DataFrame]
 
+# Per streaming job: the table whose rows it follows, and how it is made from the static tables and a location.
+STREAM_JOBS = {
+    "catalog": ("archive_objects", lambda tables, output: LiveCatalog(tables.spark, output)),
+    "sessions": ("archive_objects", lambda tables, output: LiveSessions(tables.spark, output)),
+    "requests": ("text_requests", lambda tables, output: RequestIntake(tables.listing, output)),
+    "quality": ("radar_rays", lambda tables, output: LiveSweepQuality(tables.spark, output)),
+    "windows": ("radar_rays", lambda tables, output: LiveStationWindows(tables.spark, output)),
+    "grids": ("radar_rays", lambda tables, output: LiveGrids(tables.sweeps, tables.sites, output)),
+    "mosaic": ("radar_rays", lambda tables, output: LiveMosaic(tables.sweeps, tables.sites, output)),
+}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run a command and show the first rows of its result."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    try:
+        options.output = checked_location(options.output)
+    except ValueError as error:
+        parser.error(str(error))
     options.run(RadarTables(spark or build_session(), options.input), options).show(options.show, truncate=False)
 
 
@@ -60,7 +81,7 @@ def _grid_requests(tables: RadarTables, options: argparse.Namespace) -> DataFram
     if options.query is not None or options.model:
         model = HostedModel(pkgutil.resolve_name(options.model)) if options.model else None
         requests = interpret_requests(_text_requests(tables, options), tables.sites, model)
-    return grid_requested_files(
+    manifest = grid_requested_files(
         tables,
         options.output,
         options.max_files,
@@ -70,6 +91,12 @@ def _grid_requests(tables: RadarTables, options: argparse.Namespace) -> DataFram
         requests,
         options.dry_run,
     )
+    if options.arrays and not options.dry_run:
+        saved = saved_outputs(tables.spark, options.output)
+        this_run = manifest.selectExpr("station", "file_ts AS volume_ts")
+        stores = saved.stores.join(this_run, this_run.columns, "left_semi")
+        export_arrays(stores, saved.tiles, options.output, ChunkSpec("auto"))
+    return manifest
 
 
 def _text_batch(tables: RadarTables, options: argparse.Namespace) -> DataFrame:
@@ -104,6 +131,15 @@ def _daily(tables: RadarTables, options: argparse.Namespace) -> DataFrame:
     return job.progress()
 
 
+def _follow(tables: RadarTables, options: argparse.Namespace) -> DataFrame:
+    table, make_job = STREAM_JOBS[options.job]
+    job = make_job(tables, options.output)
+    stream = read_feed(tables.spark, options.feed, table, options.files_per_batch)
+    if options.every:
+        job.start(stream, processingTime=options.every).awaitTermination()
+    return job.catch_up(stream)
+
+
 def _query(tables: RadarTables, options: argparse.Namespace) -> DataFrame:
     result = all_queries()[options.name](tables.spark, options.input)
     return OutputTable(f"{options.output}/{options.name}").replace(result)
@@ -127,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     def add(name: str, purpose: str, run: Command, *shared: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose, description=purpose)
         command.add_argument("--input", required=True, help="the folder that holds the input")
-        command.add_argument("--output", required=True, type=checked_location, help="the location to write below")
+        command.add_argument("--output", required=True, help="the location to write below")
         command.add_argument("--show", type=int, default=20, help="how many rows of the result to print")
         for flag in shared:
             command.add_argument(flag, **arguments[flag])
@@ -137,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     requested = add(
         "grid", "grid the files that requests select", _grid_requests, *one_request, "--model", "--chunks", "--grid"
     )
+    requested.add_argument("--arrays", action="store_true", help="also export the grids as chunk files")
     requested.add_argument("--max-files", type=int, default=3, help="files per request and station")
     requested.add_argument("--max-stations", type=int, default=10, help="stations for a request that names none")
 
@@ -156,6 +193,12 @@ def _parser() -> argparse.ArgumentParser:
         "name", choices=sorted(all_queries()), metavar="name"
     )
 
+    follow = add("follow", "run a streaming job on a folder into which files arrive", _follow)
+    follow.add_argument("job", choices=STREAM_JOBS)
+    follow.add_argument("--feed", required=True, help="the folder to watch")
+    follow.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
+    follow.add_argument("--files-per-batch", type=int, help="at most this many")
+
     add("decode", "decode a folder of raw files into tables", lambda t, o: decode_archive(t.spark, o.input, o.output))
     add("catalog", "build the file catalogue", lambda t, o: catalog.ingest_listing(t.listing, o.output))
     add("local", "save each volume's metadata", lambda t, o: catalog.save_volume_records(t.volumes, t.sites, o.output))

@@ -1,7 +1,6 @@
 """Repacking sweeps, grids and time series into blocks.
 
-Data moves as whole runs of neighbouring values, not value by value, and a group is never more than one block
-(or, for sweeps, one row of blocks).
+Data moves as whole runs of neighbouring values, not value by value, and a group is never more than one block.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from polargrid.functions.geometry import GRID_COLUMNS, Grid
 from polargrid.functions.readings import MOMENTS, per_moment
 from polargrid.functions.sql import exprs, keep_computed
 from polargrid.operators.chunk_specs import OPTIMAL, ChunkSpec, chunk_lengths
-from polargrid.operators.gates import RAY_KEY
+from polargrid.operators.gates import RAY_KEY, distinct_rays
 from polargrid.operators.ordering import first_rows, running_count
 from polargrid.operators.sweeps import sweep_shapes
 from polargrid.operators.tiles import gridded, tile_runs
@@ -162,31 +161,24 @@ def ray_order(rays: DataFrame) -> DataFrame:
 
 def repack_sweeps(rays: DataFrame, order: DataFrame, layout: DataFrame) -> DataFrame:
     """Each sweep's moments as azimuth-by-range blocks of raw readings, given ``ray_order`` and ``sweep_layout``."""
-    shape = ["max_gates", "range_size", *(f"has_{moment}" for moment in MOMENTS)]
-    places = order.join(layout, "sweep_id").selectExpr(
-        *RAY_KEY, "int(matrix_row DIV azimuth_size) AS azimuth_chunk", *shape
-    )
-    part = "slice(line, first_gate + 1, n_gates)"
-    padded = f"slice(concat(coalesce({part}, array()), array_repeat(double(NULL), n_gates)), 1, n_gates)"
-    block_row = f"if(array_size(line) >= first_gate + n_gates, {part}, {padded})"
+    places = order.join(layout.where("max_gates > 0"), "sweep_id")
+
+    def block_row(moment: str) -> str:
+        part = f"slice({moment}, first_gate + 1, width)"
+        padded = f"slice(concat(coalesce({part}, array()), array_repeat(double(NULL), width)), 1, width)"
+        is_whole = f"array_size({moment}) >= first_gate + width"
+        return f"CASE WHEN {is_whole} THEN {part} WHEN has_{moment} THEN {padded} END AS {moment}"
+
+    block = ["sweep_id", "azimuth_chunk", "range_chunk"]
     return (
-        rays.dropDuplicates(list(RAY_KEY))
-        .join(places.where("max_gates > 0"), list(RAY_KEY))
-        .groupBy("sweep_id", "azimuth_chunk", *shape)
-        .agg(*exprs(f"sort_array(collect_list(struct(ray_idx, {', '.join(MOMENTS)}))) AS band"))
-        .selectExpr("*", per_moment(MOMENTS, present=lambda m: f"has_{m}", lines=lambda m: f"band.{m}"))
-        .where("present")
+        distinct_rays(rays)
+        .join(places.selectExpr("*", "int(matrix_row DIV azimuth_size) AS azimuth_chunk"), list(RAY_KEY))
         .selectExpr("*", "explode(sequence(0, int((max_gates - 1) DIV range_size))) AS range_chunk")
-        .selectExpr(
-            "*", "range_chunk * range_size AS first_gate", "least(range_size, max_gates - first_gate) AS n_gates"
-        )
-        .selectExpr(
-            "sweep_id",
-            "moment",
-            "azimuth_chunk",
-            "range_chunk",
-            "array_size(lines) AS n_rays",
-            "n_gates",
-            f"flatten(transform(lines, line -> {block_row})) AS readings",
-        )
+        .selectExpr("*", "range_chunk * range_size AS first_gate", "least(range_size, max_gates - first_gate) AS width")
+        .selectExpr(*block, "width", f"struct(ray_idx, {', '.join(map(block_row, MOMENTS))}) AS line")
+        .groupBy(*block, "width")
+        .agg(*exprs("sort_array(collect_list(line)) AS lines", "int(count(*)) AS n_rays"))
+        .selectExpr("*", per_moment(MOMENTS, readings="flatten(lines.{})".format))
+        .where("readings IS NOT NULL")
+        .selectExpr("sweep_id", "moment", "azimuth_chunk", "range_chunk", "n_rays", "width AS n_gates", "readings")
     )

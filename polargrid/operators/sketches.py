@@ -10,8 +10,8 @@ from polargrid.functions.times import RAY_TIME, day_of
 from polargrid.operators.gates import aim_rays, distinct_rays, each_gate, place_gates
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size takes about 100 KB and misses a quantile's rank by less than a tenth of a percent.
+QUANTILE_SKETCH_SIZE = 4096
 BOXES_PER_DEGREE = 100
 # 2^15 registers count distinct boxes with a standard error of about 0.6 percent.
 SKETCH_BITS = 15
@@ -19,7 +19,7 @@ SKETCH_BITS = 15
 
 def moment_quantiles(rays: DataFrame) -> DataFrame:
     """Per station and moment, the exact number of valid readings and estimates of their ``QUANTILES``."""
-    wanted = f"{literal(list(QUANTILES.values()))}, {QUANTILE_ACCURACY}"
+    estimates = (f"kll_sketch_get_quantile_double(sketch, {literal(q)}) AS {name}" for name, q in QUANTILES.items())
     return (
         each_gate(distinct_rays(rays))
         .selectExpr("station", *(f"{valid_or_null(reading(moment))} AS {moment}" for moment in MOMENTS))
@@ -27,11 +27,11 @@ def moment_quantiles(rays: DataFrame) -> DataFrame:
         .groupBy("station")
         .agg(
             *exprs(*(f"count({moment}) AS {moment}_count" for moment in MOMENTS)),
-            *exprs(*(f"percentile_approx({moment}, {wanted}) AS {moment}_quantiles" for moment in MOMENTS)),
+            *exprs(*(f"kll_sketch_agg_double({moment}, {QUANTILE_SKETCH_SIZE}) AS {moment}" for moment in MOMENTS)),
         )
-        .selectExpr("station", per_moment(MOMENTS, n_valid="{}_count".format, quantiles="{}_quantiles".format))
+        .selectExpr("station", per_moment(MOMENTS, n_valid="{}_count".format, sketch=lambda moment: moment))
         .where("n_valid > 0")
-        .selectExpr("station", "moment", "n_valid", *(f"quantiles[{i}] AS {name}" for i, name in enumerate(QUANTILES)))
+        .selectExpr("station", "moment", "n_valid", *estimates)
     )
 
 

@@ -58,6 +58,15 @@ def of_sweeps(rows: DataFrame, sweeps: DataFrame) -> DataFrame:
     return rows.join(sweeps.select("sweep_id"), "sweep_id", "left_semi")
 
 
+def narrow_to(rays: DataFrame, sweeps: DataFrame) -> DataFrame:
+    """The rays within the range of the given sweeps' ids, which includes all of theirs.
+
+    Unlike a join, a range reaches the Parquet scan. Where ids follow time, a run on a few days skips the rest.
+    """
+    first, last = sweeps.selectExpr("min(sweep_id)", "max(sweep_id)").first()
+    return rays.where(f"sweep_id >= {literal(first)} AND sweep_id <= {literal(last)}")
+
+
 def ids_with_moments(rays: DataFrame, moments: Sequence[str] = RADAR_MOMENTS) -> DataFrame:
     """The ``sweep_id`` of every sweep that has at least one of the moments."""
     return rays.where(has_any(moments)).select("sweep_id").distinct()

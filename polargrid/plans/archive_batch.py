@@ -18,7 +18,7 @@ from polargrid.operators.matching import files_for_jobs
 from polargrid.operators.quality import FIGURES, sweep_quality
 from polargrid.operators.regrid.fields import regrid_fields
 from polargrid.operators.regrid.methods import ADAPTIVE
-from polargrid.operators.sweeps import decoded_keys, ids_with_moments, listed_scans, of_sweeps, with_site
+from polargrid.operators.sweeps import decoded_keys, ids_with_moments, listed_scans, narrow_to, of_sweeps, with_site
 from polargrid.operators.text_requests import parse_by_rule
 from polargrid.plans.quality_records import as_records
 from polargrid.session import materialize
@@ -59,9 +59,7 @@ def run_structured_jobs(jobs: DataFrame, tables: RadarTables, output: str, dry_r
     outputs = items.where("error_text IS NULL")
 
     grids = OutputTable(f"{output}/grids", ["job_group"], ["job_id", "output_id"])
-    cells = _grid(outputs, tables).join(
-        outputs.selectExpr("job_id", _JOB_GROUP, *_GRID_KEY, *_OUTPUT_DETAILS), _GRID_KEY
-    )
+    cells = _grid(outputs, tables, "job_id", _JOB_GROUP)
     items = _with_failures(items, grids.try_replace_owned(cells, jobs, "job_id"), "job_id")
     saved = items.where("error_text IS NULL")
 
@@ -99,9 +97,8 @@ def run_text_requests(requests: DataFrame, tables: RadarTables, output: str, dry
     reason = "CASE WHEN start_ts IS NULL OR end_ts IS NULL THEN 'bad_time' WHEN start_ts >= end_ts THEN 'bad_order' END"
     jobs = jobs.selectExpr("*", f"{reason} AS rejection")
     if dry_run:
-        return jobs.selectExpr("job_id AS request_id", _OPTIONS, "rejection").select(
-            "request_id", "options.*", "rejection"
-        )
+        settings = jobs.selectExpr("job_id AS request_id", _OPTIONS, "rejection")
+        return settings.select("request_id", "options.*", "rejection")
 
     jobs = materialize(jobs.selectExpr("*", _JOB_GROUP))
     rejected = OutputTable(f"{output}/rejected", ["job_group"], format="json")
@@ -110,12 +107,10 @@ def run_text_requests(requests: DataFrame, tables: RadarTables, output: str, dry
     outputs = items.where("error_text IS NULL").drop("job_id").distinct()
 
     grids = OutputTable(f"{output}/grids", ["file_day"], ["output_id"])
-    cells = _grid(outputs, tables).join(outputs.select("file_day", *_GRID_KEY, *_OUTPUT_DETAILS), _GRID_KEY)
+    cells = _grid(outputs, tables, "file_day")
     items = _with_failures(items, grids.try_replace_owned(cells, outputs, "sweep_id"), "sweep_id")
-    quality = OutputTable(f"{output}/quality", ["file_day"], format="json")
-    quality.replace_owned(
-        as_records(outputs, ["output_id", "sweep_id", "file_day"], _FILE_DETAILS), outputs, "sweep_id"
-    )
+    records = as_records(outputs, ["output_id", "sweep_id", "file_day"], _FILE_DETAILS)
+    OutputTable(f"{output}/quality", ["file_day"], format="json").replace_owned(records, outputs, "sweep_id")
 
     counted = _with_reflectivity(items, grids.read(tables.spark, cells.schema), ["file_day", "sweep_id"])
     summaries = _summaries(
@@ -144,7 +139,8 @@ def _work_items(jobs: DataFrame, tables: RadarTables) -> DataFrame:
     files = materialize(with_site(files, tables.sites))
     wishes = files.select("job_id", "volume_id", "sweep_numbers")
     chosen = materialize(listed_scans(wishes, tables.sweeps, ["job_id"]).drop("sweep_numbers"))
-    quality = of_sweeps(sweep_quality(tables.rays), chosen).join(ids_with_moments(tables.rays), "sweep_id")
+    rays = narrow_to(tables.rays, chosen)
+    quality = of_sweeps(sweep_quality(rays), chosen).join(ids_with_moments(rays), "sweep_id")
     checked = chosen.join(quality.selectExpr("sweep_id", "true AS measured", *FIGURES), "sweep_id", "left")
     error = """
         CASE WHEN volume_id IS NULL THEN 'file is not decoded'
@@ -155,11 +151,13 @@ def _work_items(jobs: DataFrame, tables: RadarTables) -> DataFrame:
     return materialize(items.selectExpr("*", f"{output_id} AS output_id", f"{error} AS error_text"))
 
 
-def _grid(outputs: DataFrame, tables: RadarTables) -> DataFrame:
-    """Each distinct scan and grid size among the outputs, gridded once."""
+def _grid(outputs: DataFrame, tables: RadarTables, *carried: str) -> DataFrame:
+    """The cells of each output, with its details and ``carried`` expressions. Equal grids are computed once."""
     targets = outputs.select(*_GRID_KEY).distinct().join(tables.sweeps, "sweep_id")
-    cells = regrid_fields(tables.rays, targets, tables.sites, ADAPTIVE, Grid.continental("grid_points"), _GRID_KEY)
-    return cells.select(*_GRID_KEY, "iy", "ix", *ADAPTIVE.moments)
+    rays, grid = narrow_to(tables.rays, outputs), Grid.continental("grid_points")
+    cells = regrid_fields(rays, targets, tables.sites, ADAPTIVE, grid, _GRID_KEY)
+    details = outputs.selectExpr(*_GRID_KEY, *_OUTPUT_DETAILS, *carried)
+    return cells.select(*_GRID_KEY, "iy", "ix", *ADAPTIVE.moments).join(details, _GRID_KEY)
 
 
 def _with_failures(items: DataFrame, failures: DataFrame, key: str) -> DataFrame:

@@ -9,14 +9,14 @@ Below the output location it keeps three tables, in which a rerun replaces the r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polargrid.functions.geometry import GRID_COLUMNS, MODEL_GRID, Grid
+from polargrid.functions.geometry import BOUNDS, GRID_COLUMNS, MODEL_GRID, Grid
 from polargrid.functions.keys import FILE_NAME
 from polargrid.functions.readings import total
 from polargrid.functions.sql import exprs, literal
-from polargrid.functions.times import NOW, day_of
+from polargrid.functions.times import EPOCH, NOW, day_of, seconds_between
 from polargrid.operators.catalog import default_stations, volume_files
 from polargrid.operators.chunk_specs import ChunkSpec, chunk_lengths
 from polargrid.operators.gates import distinct_rays
@@ -25,13 +25,21 @@ from polargrid.operators.rechunk import pack_cells
 from polargrid.operators.regrid.fields import regrid_fields
 from polargrid.operators.regrid.methods import LINEAR
 from polargrid.operators.replies import read_replies
-from polargrid.operators.sweeps import with_decode_status, with_route, with_site
+from polargrid.operators.sweeps import narrow_to, with_decode_status, with_route, with_site
 from polargrid.session import materialize
 from polargrid.sinks.locations import checked_location
 from polargrid.sinks.output_table import OutputTable
 from polargrid.sources.tables import RadarTables
 
 _FILE = ("object_key", "station", "file_day", "file_ts")
+_STORE_ID = "shiftrightunsigned(xxhash64(object_key), 1) AS store_id"
+_SAVED_CHUNKS = """
+    object_key string, moment string, chunk_y int, chunk_x int, n_rows int, n_cols int, cells array<double>"""
+_SAVED_RECORDS = """
+    object_key string, station string, file_ts timestamp_ntz, status string, data_variables array<string>,
+    processed_at timestamp_ntz, error_text string,
+    grid struct<ny int, nx int, lat_min double, lat_max double, lon_min double, lon_max double,
+                y_chunks array<int>, x_chunks array<int>>"""
 
 
 def grid_requested_files(
@@ -61,30 +69,66 @@ def grid_requested_files(
 
     listing = tables.listing
     selected = files_for_requests(requests, volume_files(listing), default_stations(listing, max_stations), max_files)
-    files = _describe_files(selected, tables)
+    wanted = selected.groupBy("object_key", "station", "file_ts", "size_bytes").agg(*exprs("count(*) AS n_requests"))
+    files = materialize(with_decode_status(wanted, tables.volumes, tables.sweeps))
+    rays = narrow_to(tables.rays, files)
+    files = _describe_files(files, rays, tables)
 
     grids = OutputTable(f"{output}/grids", ["station", "file_day"], ["file_ts"])
     gridded = files.where("status = 'cartesian'").select("sweep_id", "range_m", *_FILE)
-    cells = regrid_fields(tables.rays, gridded, tables.sites, LINEAR, grid)
+    cells = regrid_fields(rays, gridded, tables.sites, LINEAR, grid)
     chunks = pack_cells(cells, ["sweep_id"], LINEAR.moments, grid, spec).join(gridded.drop("range_m"), "sweep_id")
     failures = grids.try_replace_owned(chunks, files, "object_key")
 
     polar = OutputTable(f"{output}/polar", ["station", "file_day"], ["file_ts", "ray_idx"])
     ungridded = files.where("status = 'polar'").select("sweep_id", "range_m", *_FILE)
-    rays = distinct_rays(tables.rays.drop("station").join(ungridded, "sweep_id"))
-    failures = failures.union(polar.try_replace_owned(rays, files, "object_key"))
+    kept_rays = distinct_rays(rays.drop("station").join(ungridded, "sweep_id"))
+    failures = failures.union(polar.try_replace_owned(kept_rays, files, "object_key"))
 
     records = _as_records(files, failures, output, grid, spec)
     OutputTable(f"{output}/records", ["file_day"], ["station", "file_ts"]).replace_owned(records, files, "object_key")
     return _manifest(records, grids.read(tables.spark, chunks.schema))
 
 
-def _describe_files(selected: DataFrame, tables: RadarTables) -> DataFrame:
-    """Each selected file once, with its first scan, that scan's contents, its site and its status."""
-    wanted = selected.groupBy("object_key", "station", "file_ts", "size_bytes").agg(*exprs("count(*) AS n_requests"))
-    files = materialize(with_decode_status(wanted, tables.volumes, tables.sweeps))
+def saved_outputs(spark: SparkSession, output: str) -> RadarTables:
+    """What this job has saved at a location so far, as the ``stores`` and ``tiles`` that the other tools take.
+
+    That is how its outputs are checked, rechunked, exported as arrays, or set against the archive for a backfill.
+    """
+    output = checked_location(output)
+    records = spark.read.schema(_SAVED_RECORDS).parquet(f"{output}/records").where("status != 'skipped'")
+    stores = records.selectExpr(
+        _STORE_ID,
+        f"{seconds_between(EPOCH, 'processed_at')} AS run_id",
+        "station",
+        "file_ts AS volume_ts",
+        "processed_at AS written_at",
+        "error_text",
+        "if(status IN ('cartesian', 'polar'), status, NULL) AS coordinate_system",
+        "data_variables AS variable_names",
+        "grid.ny",
+        "grid.nx",
+        "grid.y_chunks[0] AS chunk_ny",
+        "grid.x_chunks[0] AS chunk_nx",
+        *(f"grid.{bound}" for bound in BOUNDS),
+    )
+    # Unlike a chunk, a tile has full-width rows at the grid's edge too.
+    padded_row = "concat(slice(cells, line * n_cols + 1, n_cols), array_repeat(double(NULL), chunk_nx - n_cols))"
+    chunks = spark.read.schema(_SAVED_CHUNKS).parquet(f"{output}/grids").selectExpr("*", _STORE_ID)
+    tiles = chunks.join(stores, "store_id").selectExpr(
+        "store_id",
+        "moment",
+        "chunk_y AS tile_y",
+        "chunk_x AS tile_x",
+        f"flatten(transform(sequence(0, n_rows - 1), line -> {padded_row})) AS cells",
+    )
+    return RadarTables(spark, grid_stores=stores, grid_tiles=tiles)
+
+
+def _describe_files(files: DataFrame, rays: DataFrame, tables: RadarTables) -> DataFrame:
+    """Add to each file the contents of its first scan, its site, and the status that follows from them."""
     first_scans = tables.sweeps.select("sweep_id", "group_name", "range_m").join(files, "sweep_id")
-    routed = with_route(first_scans, tables.rays)
+    routed = with_route(first_scans, rays)
     described = routed.unionByName(files.where("sweep_id IS NULL"), allowMissingColumns=True)
     status = "CASE status WHEN 'minimal' THEN 'minimal' WHEN 'no_scans' THEN 'skipped' ELSE route END"
     return materialize(

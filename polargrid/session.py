@@ -14,7 +14,7 @@ from polargrid import filesystem
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# These change speed only, never a result.
+# These change speed and memory use only, never a result.
 PERFORMANCE_DEFAULTS = {
     # Split a hot join key even when the next aggregation could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -23,6 +23,8 @@ PERFORMANCE_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Lists of readings are this much larger in memory than on disk, which the check before a broadcast must know.
     "spark.sql.sources.fileCompressionFactor": "16",
+    # A full-size ray takes 90 KB, so the usual batch of 4096 rows would fill a task's memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
 
 _scoped_folders: ContextVar[list[filesystem.TemporaryFolder]] = ContextVar("scoped_folders")

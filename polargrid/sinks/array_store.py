@@ -23,11 +23,11 @@ from polargrid import filesystem
 from polargrid.functions.geometry import GRID_COLUMNS
 from polargrid.functions.sql import literal
 from polargrid.functions.text import matches
+from polargrid.functions.times import day_of
 from polargrid.operators.chunk_specs import OPTIMAL, ChunkSpec
 from polargrid.operators.rechunk import cut_blocks
 from polargrid.operators.tiles import gridded, tile_runs
 from polargrid.sinks.locations import checked_location
-from polargrid.sinks.merge_table import id_shard
 from polargrid.sinks.output_table import OutputTable
 
 METADATA_FILE = "zarr.json"
@@ -58,9 +58,8 @@ def export_arrays(stores: DataFrame, tiles: DataFrame, output: str, spec: ChunkS
         f"{spec.size('x', 'nx', 'chunk_nx')} AS chunk_columns",
     )
     shape = ["folder", "chunk_rows", "chunk_columns"]
-    described = entries.selectExpr(
-        "store_id", "station", "volume_ts", *GRID_COLUMNS, *shape, f"{id_shard('store_id', 1 << 20)} AS store_group"
-    )
+    month = f"trunc({day_of('volume_ts')}, 'month') AS volume_month"
+    described = entries.selectExpr("store_id", "station", "volume_ts", *GRID_COLUMNS, *shape, month)
     arrays = tiles.select("store_id", "moment").distinct().join(described, "store_id")
     chunks = cut_blocks(tile_runs(entries, tiles), ["moment", *shape], "chunk_rows", "chunk_columns")
 
@@ -71,8 +70,8 @@ def export_arrays(stores: DataFrame, tiles: DataFrame, output: str, spec: ChunkS
         .union(chunks.selectExpr("*", in_array).mapInArrow(_write_chunks, "done int"))
     )
     written.write.format("noop").mode("append").save()
-    index = OutputTable(f"{output}/index", ["store_group"]).replace_owned(described, described, "store_id")
-    return index.join(described, ["store_group", "store_id"], "left_semi")
+    index = OutputTable(f"{output}/index", ["volume_month"]).replace_owned(described, described, "store_id")
+    return index.join(described, ["volume_month", "store_id"], "left_semi")
 
 
 def read_index(spark: SparkSession, output: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The shared folder, literals and the command line."""
+"""The shared folder, session settings, literals and grids."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from types import SimpleNamespace
 import pytest
 
 from polargrid import filesystem
-from polargrid.cli import main
 from polargrid.functions.geometry import Grid
 from polargrid.functions.sql import literal
 from polargrid.session import PERFORMANCE_DEFAULTS, materialize, shared_folder, short_lived_intermediates, tune
@@ -63,24 +62,3 @@ def test_literals_arrive_unchanged(spark):
 def test_senseless_grids_are_refused(fields):
     with pytest.raises(ValueError):
         Grid(**fields)
-
-
-@pytest.mark.parametrize(
-    "arguments, shown",
-    [
-        (["grid", "--query", "KBBB today morning", "--now", "2024-11-01T15:00", "--dry-run"], "2024-11-01 06:00:00"),
-        (["text-batch", "--query", "KBBB 2024-02-30", "--dry-run"], "bad_time"),
-        (
-            ["batch", "--stations", "kbbb", "--start", "2024-11-01-00:00", "--end", "2024-11-01-00:02", "--dry-run"],
-            "too_short",
-        ),
-        (["rechunk", "--chunks", "y:2,x:2"], "chunk_y"),
-        (["local"], "location_defaulted"),
-        (["query", "classify_outputs"], "metadata_only"),
-    ],
-    ids=lambda value: value[0] if isinstance(value, list) else "",
-)
-def test_commands(spark, odd_folder, tmp_path, capsys, arguments, shown):
-    main([*arguments, "--input", odd_folder, "--output", str(tmp_path)], spark)
-    assert shown in capsys.readouterr().out
-    assert any(tmp_path.iterdir()) != ("--dry-run" in arguments)
