@@ -16,6 +16,7 @@ from polargrid.operators.hosted_parser import HostedModel, interpret_requests
 from polargrid.plans import archive_batch, catalog, repack, reports, scan_grids
 from polargrid.plans.daily_regrid import DailyRegrid
 from polargrid.plans.decode import decode_archive
+from polargrid.plans.import_arrays import import_site_arrays
 from polargrid.plans.quality_records import save_quality_report
 from polargrid.plans.request_to_grid import grid_requested_files, saved_outputs
 from polargrid.plans.site_store import build_site_store
@@ -200,6 +201,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--files-per-batch", type=int, help="at most this many")
 
     add("decode", "decode a folder of raw files into tables", lambda t, o: decode_archive(t.spark, o.input, o.output))
+    add("import", "read per-site arrays into tables", lambda t, o: import_site_arrays(t.spark, o.input, o.output))
     add("catalog", "build the file catalogue", lambda t, o: catalog.ingest_listing(t.listing, o.output))
     add("local", "save each volume's metadata", lambda t, o: catalog.save_volume_records(t.volumes, t.sites, o.output))
     add("sample", "build a store with one volume per site", lambda t, o: build_site_store(t, o.output))

@@ -21,6 +21,7 @@ from polargrid.functions.readings import (
 from polargrid.functions.sql import exprs, indexes, literal, one_if
 from polargrid.functions.times import RAY_TIME
 from polargrid.operators.sweeps import with_site
+from polargrid.session import materialize
 
 RAY_KEY = ("sweep_id", "ray_idx")
 # A moment with fewer valid gates than this in a sweep isn't regridded.
@@ -136,9 +137,10 @@ def valid_readings(
 ) -> DataFrame:
     """One row per placed gate and moment with a valid reading, unless the sweep has too few of that moment.
 
-    The counts are joined to the packed rays, so the long form itself is never shuffled.
+    The counts are joined to the packed rays, so the long form itself is never shuffled. They are written out
+    first because Spark splits a hot join key only if it shuffles both sides afresh.
     """
-    per_sweep = with_ranges(source_counts(rays, sweeps, moments), sweeps)
+    per_sweep = materialize(with_ranges(source_counts(rays, sweeps, moments), sweeps))
     lists = per_moment(moments, readings=lambda moment: moment, n_valid=lambda moment: f"{moment}_sources")
     return (
         distinct_rays(rays.where(is_finite("azimuth")))

@@ -14,14 +14,16 @@ from polargrid.functions.readings import (
     ADAPTIVE_MOMENTS,
     CORE_MOMENTS,
     GATE_COUNT,
+    NO_ECHO,
     is_finite,
     is_highly_correlated,
     is_out_of_bounds,
+    is_physical,
     is_valid,
     reading,
     valid_or_null,
 )
-from polargrid.functions.sql import exprs, one_if
+from polargrid.functions.sql import exprs, literal, one_if
 from polargrid.functions.times import day_of
 from polargrid.operators.gates import RAY_KEY, sum_per_ray
 from polargrid.operators.sweeps import scans
@@ -31,11 +33,18 @@ def _counted(moment: str, condition: str) -> str:
     return f"if({moment} IS NULL, NULL, {one_if(condition)})"
 
 
+def _is_flawed(moment: str) -> str:
+    is_sound = f"{is_valid(reading(moment))} AND {is_physical(moment, reading(moment))}"
+    return f"gate_idx < array_size({moment}) AND ({is_sound}) IS NOT TRUE"
+
+
 # What a gate adds to each count. A name starts with its moment; most counts are null without a list of that moment.
 COUNTS = {
     "dbzh_points": one_if("gate_idx < array_size(dbzh)"),
     **{f"{moment}_valid": _counted(moment, is_valid(reading(moment))) for moment in ADAPTIVE_MOMENTS},
     **{f"{moment}_outside": _counted(moment, is_out_of_bounds(moment, reading(moment))) for moment in CORE_MOMENTS},
+    **{f"{moment}_flawed": _counted(moment, _is_flawed(moment)) for moment in CORE_MOMENTS},
+    **{f"{moment}_marked": _counted(moment, f"{reading(moment)} != {literal(NO_ECHO)}") for moment in ADAPTIVE_MOMENTS},
     "dbzh_dropped": one_if(f"gate_idx < array_size(dbzh) AND nanvl({reading('dbzh')}, NULL) IS NULL"),
     "rhohv_sum": valid_or_null(reading("rhohv")),
     "rhohv_high": _counted("rhohv", is_highly_correlated(reading("rhohv"))),
@@ -49,11 +58,17 @@ SIGNAL_FIGURES = {
     "high_correlation_fraction": "try_divide(rhohv_high, rhohv_valid)",
 }
 FIGURES = BOUNDS_CHECKS | COVERAGES | SIGNAL_FIGURES
+# Blunter figures, on request only: a missing reading fails a check, and anything but "no echo" counts as covered.
+STRICT_FIGURES = {
+    **{f"{moment}_flawless": f"{moment}_flawed = 0" for moment in CORE_MOMENTS},
+    **{f"{moment}_raw_coverage": f"try_divide({moment}_marked, dbzh_points)" for moment in ADAPTIVE_MOMENTS},
+}
+_FORMULAS = FIGURES | STRICT_FIGURES
 
 
 def counts_behind(figures: Sequence[str]) -> list[str]:
-    """The names of the ``COUNTS`` that these ``FIGURES`` are taken from."""
-    return [count for count in COUNTS if any(count in FIGURES[figure] for figure in figures)]
+    """The names of the ``COUNTS`` that these figures are taken from."""
+    return [count for count in COUNTS if any(count in _FORMULAS[figure] for figure in figures)]
 
 
 def ray_counts(
@@ -71,12 +86,12 @@ def sum_counts(counts: DataFrame, keys: Sequence[str], *further: str) -> DataFra
 
 
 def with_figures(sums: DataFrame, figures: Sequence[str]) -> DataFrame:
-    """Add the named ``FIGURES`` to summed counts."""
-    return sums.selectExpr("*", *(f"{FIGURES[name]} AS {name}" for name in figures))
+    """Add the named figures to summed counts."""
+    return sums.selectExpr("*", *(f"{_FORMULAS[name]} AS {name}" for name in figures))
 
 
 def sweep_quality(rays: DataFrame, figures: Sequence[str] = tuple(FIGURES)) -> DataFrame:
-    """Per sweep, the named ``FIGURES`` and the counts behind them. A check of a moment that it lacks is null."""
+    """Per sweep, the named figures and the counts behind them. A check of a moment that it lacks is null."""
     return with_figures(sum_counts(ray_counts(rays, counts_behind(figures)), ["sweep_id"]), figures)
 
 

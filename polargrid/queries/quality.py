@@ -32,6 +32,12 @@ def qc_signal(spark: SparkSession, folder: str) -> DataFrame:
     return checked.selectExpr("sweep_id", "coalesce(rhohv_valid, 0) AS n_valid", *quality.SIGNAL_FIGURES)
 
 
+def qc_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every single reading of a sweep is present and in bounds, and the share that isn't "no echo"."""
+    figures = list(quality.STRICT_FIGURES)
+    return quality.sweep_quality(RadarTables(spark, folder).rays, figures).select("sweep_id", *figures)
+
+
 def qc_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every scan's full quality record, saved as JSON and read back."""
     records = save_quality_report(RadarTables(spark, folder), fresh_folder(spark, "quality"))

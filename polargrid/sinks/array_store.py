@@ -29,8 +29,8 @@ from polargrid.operators.rechunk import cut_blocks
 from polargrid.operators.tiles import gridded, tile_runs
 from polargrid.sinks.locations import checked_location
 from polargrid.sinks.output_table import OutputTable
+from polargrid.sources.site_arrays import METADATA_FILE
 
-METADATA_FILE = "zarr.json"
 VALUE_TYPE = np.dtype("<f8")
 
 # A moment's name is its folder's name, unless it could be taken for a path or a coordinate.

@@ -1 +1 @@
-"""Readers: the radar tables, archive folders, raw volume files and exported arrays."""
+"""Readers: the radar tables, archive folders, raw volume files and stores of per-site arrays."""

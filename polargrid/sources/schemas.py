@@ -28,3 +28,8 @@ SCHEMAS = {
         lat_min double, lat_max double, lon_min double, lon_max double""",
     "grid_tiles": "store_id bigint, moment string, tile_y int, tile_x int, cells array<double>",
 }
+
+
+def column_names(table: str) -> list[str]:
+    """The columns of an input table, in order."""
+    return [column.split()[0] for column in SCHEMAS[table].split(",")]
