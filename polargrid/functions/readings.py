@@ -94,7 +94,12 @@ def moment_names(present: Callable[[str], str]) -> str:
     return f"array_compact(array({names}))"
 
 
-def per_moment(moments: Sequence[str], **columns: Callable[[str], str]) -> str:
-    """A generator of one row per moment: its upper-case name as ``moment``, and the given columns."""
-    rows = (", ".join([f"'{moment.upper()}'", *(column(moment) for column in columns.values())]) for moment in moments)
-    return f"stack({len(moments)}, {', '.join(rows)}) AS (moment, {', '.join(columns)})"
+def per_moment(moments: Sequence[str], **columns: str) -> str:
+    """A generator of one row per moment: its upper-case name as ``moment``, and the given columns.
+
+    In a column's expression, ``{}`` stands for the moment.
+    """
+    values = []
+    for moment in moments:
+        values += [literal(moment.upper()), *(column.format(moment) for column in columns.values())]
+    return f"stack({len(moments)}, {', '.join(values)}) AS (moment, {', '.join(columns)})"

@@ -20,6 +20,11 @@ def ascii_upper(text: str) -> str:
     return f"translate({text}, '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
 
 
+def ascii_lower(text: str) -> str:
+    """Lower-case the letters A-Z and leave every other character alone."""
+    return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+
 def matches(text: str, pattern: str) -> str:
     """Whether the whole text fits a regular expression; a trailing line break isn't forgiven."""
     anchored = literal(rf"(?s)\A(?:{pattern})\z")

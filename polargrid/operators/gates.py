@@ -141,7 +141,7 @@ def valid_readings(
     first because Spark splits a hot join key only if it shuffles both sides afresh.
     """
     per_sweep = materialize(with_ranges(source_counts(rays, sweeps, moments), sweeps))
-    lists = per_moment(moments, readings=lambda moment: moment, n_valid=lambda moment: f"{moment}_sources")
+    lists = per_moment(moments, readings="{}", n_valid="{}_sources")
     return (
         distinct_rays(rays.where(is_finite("azimuth")))
         .join(per_sweep, "sweep_id")
@@ -156,7 +156,7 @@ def valid_readings(
 
 def moments_long(wide: DataFrame, keys: Sequence[str], moments: Sequence[str] = MOMENTS) -> DataFrame:
     """Turn one column per moment into rows of ``moment`` and ``reading``, leaving out null readings."""
-    return wide.selectExpr(*keys, per_moment(moments, reading=lambda moment: moment)).where("reading IS NOT NULL")
+    return wide.selectExpr(*keys, per_moment(moments, reading="{}")).where("reading IS NOT NULL")
 
 
 def moments_wide(long: DataFrame, keys: Sequence[str], moments: Sequence[str] = MOMENTS) -> DataFrame:

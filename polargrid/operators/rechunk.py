@@ -101,7 +101,7 @@ def pack_cells(cells: DataFrame, keys: Sequence[str], moments: Sequence[str], gr
         .groupBy(*keys, *BLOCK)
         .agg(*exprs(_PIECES, *(f"count({moment}) AS {moment}_count" for moment in moments)))
         .selectExpr("*", f"{_laid_out('bigint(n_rows) * n_cols')} AS block")
-        .selectExpr(*keys, *BLOCK, per_moment(moments, cells="block.{}".format, n_filled="{}_count".format))
+        .selectExpr(*keys, *BLOCK, per_moment(moments, cells="block.{}", n_filled="{}_count"))
         .where("n_filled > 0")
         .select(*keys, "moment", *BLOCK, "cells")
     )
@@ -178,7 +178,7 @@ def repack_sweeps(rays: DataFrame, order: DataFrame, layout: DataFrame) -> DataF
         .selectExpr(*block, "width", f"struct(ray_idx, {', '.join(map(block_row, MOMENTS))}) AS line")
         .groupBy(*block, "width")
         .agg(*exprs("sort_array(collect_list(line)) AS lines", "int(count(*)) AS n_rays"))
-        .selectExpr("*", per_moment(MOMENTS, readings="flatten(lines.{})".format))
+        .selectExpr("*", per_moment(MOMENTS, readings="flatten(lines.{})"))
         .where("readings IS NOT NULL")
         .selectExpr("sweep_id", "moment", "azimuth_chunk", "range_chunk", "n_rays", "width AS n_gates", "readings")
     )

@@ -29,7 +29,7 @@ def moment_quantiles(rays: DataFrame) -> DataFrame:
             *exprs(*(f"count({moment}) AS {moment}_count" for moment in MOMENTS)),
             *exprs(*(f"kll_sketch_agg_double({moment}, {QUANTILE_SKETCH_SIZE}) AS {moment}" for moment in MOMENTS)),
         )
-        .selectExpr("station", per_moment(MOMENTS, n_valid="{}_count".format, sketch=lambda moment: moment))
+        .selectExpr("station", per_moment(MOMENTS, n_valid="{}_count", sketch="{}"))
         .where("n_valid > 0")
         .selectExpr("station", "moment", "n_valid", *estimates)
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from polargrid.functions.sql import exprs, literal
-from polargrid.functions.text import ascii_upper, contains_any, matches
+from polargrid.functions.text import ascii_lower, ascii_upper, contains_any, matches
 from polargrid.functions.times import existing_time, floor_minutes, midnight
 from polargrid.operators.batch_requests import WINDOW_WARNING
 
@@ -150,7 +150,7 @@ def with_time_window(requests: DataFrame) -> DataFrame:
     by_word = " ".join(f"WHEN {_says(word)} THEN '{word}'" for word in ("yesterday", "today", "last"))
     return requests.selectExpr(
         "*",
-        "lower(coalesce(query_text, '')) AS wording",
+        f"coalesce({ascii_lower('query_text')}, '') AS wording",
         f"{midnight('submitted_at')} AS today",
         "today - INTERVAL '1' DAY AS yesterday",
         f"regexp_extract(wording, '{SPELLED_DATE}', 0) AS spelled_date",

@@ -27,7 +27,7 @@ _LAYER = ["sweep_id", "moment"]
 def _thinned_coverage(rays: DataFrame, scans: DataFrame, sites: DataFrame) -> DataFrame:
     """Per scan and moment, the share of the site grid that every tenth ray and gate reach."""
     layers = aim_rays(decimate(rays), thinned_ranges(scans), sites, SPHERE).selectExpr(
-        "*", *SITE_GRID.columns(), per_moment(ADAPTIVE.moments, readings=lambda moment: moment)
+        "*", *SITE_GRID.columns(), per_moment(ADAPTIVE.moments, readings="{}")
     )
     return (
         offers(layers, MAX_DISTANCE, lambda gate: is_valid(reading("readings", gate)))

@@ -48,16 +48,14 @@ def cell_statistics(cells: DataFrame, moments: Sequence[str] = ADAPTIVE.moments)
         for moment in moments
         for name, aggregate in _STATISTICS.items()
     )
-    long = per_moment(moments, **{name: f"{{}}_{name}".format for name in _STATISTICS})
+    long = per_moment(moments, **{name: f"{{}}_{name}" for name in _STATISTICS})
     return cells.groupBy("sweep_id").agg(*exprs(*aggregates)).selectExpr("sweep_id", long)
 
 
 def polar_statistics(rays: DataFrame, scans: DataFrame) -> DataFrame:
     """Per scan and moment with list elements: their number, that of the valid ones, and that of the placed sources."""
-    counts = {"n_points": "{}_points".format, "n_valid": "{}_valid".format, "n_sources": "{}_sources".format}
-    return source_counts(rays, scans).selectExpr(
-        "sweep_id", per_moment(ADAPTIVE.moments, **counts)
-    ).where("n_points > 0")
+    long = per_moment(ADAPTIVE.moments, n_points="{}_points", n_valid="{}_valid", n_sources="{}_sources")
+    return source_counts(rays, scans).selectExpr("sweep_id", long).where("n_points > 0")
 
 
 def fitted_first_scans(tables: RadarTables) -> DataFrame:

@@ -60,6 +60,25 @@ def test_nearest_gate_regridding_shuffles_the_rays_once_when_only_the_sites_are_
     assert sum("azimuth" in columns for columns in shuffled_columns(plan(cells))) == 1
 
 
+def test_the_rays_of_a_hot_sweep_are_split_over_tasks(spark, plan, odd):
+    scaled_down = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    hot = spark.range(40000, numPartitions=8).selectExpr(
+        "2L AS sweep_id", "int(id + 100) AS ray_idx", "'KAAA' AS station", "id / 111 AS azimuth", "array(1D) AS dbzh"
+    )
+    try:
+        for name, value in scaled_down.items():
+            spark.conf.set(name, value)
+        cells = regrid_nearest(odd.rays.unionByName(hot, True), odd.sweeps, odd.sites.hint("broadcast"))
+        cells.collect()
+    finally:
+        for name in scaled_down:
+            spark.conf.unset(name)
+    assert "skew=true" in plan(cells)
+
+
 def test_unpacking_never_shuffles_cells(plan):
     assert not any("element" in columns or "iy" in columns for columns in shuffled_columns(plan("unpack_tiles")))
 
