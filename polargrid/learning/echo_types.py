@@ -40,10 +40,9 @@ def _binned(gates: DataFrame) -> DataFrame:
 
 def train(rays: DataFrame, sweeps: DataFrame, labels: DataFrame) -> DataFrame:
     """The model: how many usable labels of each ``echo_type`` fall into each ``feature`` and ``bin``."""
-    verdicts = labels.where(f"array_contains({literal(ECHO_TYPES)}, echo_type)").groupBy(
-        *RAY_KEY, "gate_idx", "echo_type"
-    )
-    labelled = distinct_rays(rays.join(labels, list(RAY_KEY), "left_semi")).join(verdicts.count(), list(RAY_KEY))
+    usable = labels.where(labels.echo_type.isin(*ECHO_TYPES))
+    verdicts = usable.groupBy(*RAY_KEY, "gate_idx", "echo_type").count()
+    labelled = distinct_rays(rays).join(usable, list(RAY_KEY), "left_semi").join(verdicts, list(RAY_KEY))
     features = ", ".join(f"'{name}', {name}_bin" for name in FEATURES)
     return (
         _binned(with_ranges(labelled, sweeps, "left"))
@@ -79,9 +78,8 @@ def classify(rays: DataFrame, sweeps: DataFrame, model: DataFrame) -> DataFrame:
     scores = _scores(model)
     if not scores:
         return gates.selectExpr(*key, "string(NULL) AS predicted_type", "double(NULL) AS confidence")
-    return gates.selectExpr(
-        *key, *(f"{score} AS {name}" for name, score in scores.items()), f"greatest(NULL, {', '.join(scores)}) AS best"
-    ).selectExpr(
+    scored = gates.selectExpr(*key, *(f"{score} AS {name}" for name, score in scores.items()))
+    return scored.selectExpr("*", f"greatest(NULL, {', '.join(scores)}) AS best").selectExpr(
         *key,
         f"CASE best {' '.join(f'WHEN {name} THEN {literal(name)}' for name in scores)} END AS predicted_type",
         f"1 / ({' + '.join(f'exp({name} - best)' for name in scores)}) AS confidence",

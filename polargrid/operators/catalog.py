@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from polargrid.functions import keys
 from polargrid.functions.sql import as_utc, exprs, literal
 from polargrid.functions.times import EPOCH, day_of, seconds_between
-from polargrid.operators.ordering import first_rows, running_count
+from polargrid.operators.hot_keys import first_rows, running_count
 
 # A station that stays silent for longer than this has a gap.
 MAX_PAUSE_SECONDS = 900

@@ -20,8 +20,8 @@ from polargrid.functions.readings import (
 )
 from polargrid.functions.sql import exprs, indexes, literal, one_if
 from polargrid.functions.times import RAY_TIME
+from polargrid.operators.hot_keys import for_skewed_join
 from polargrid.operators.sweeps import with_site
-from polargrid.session import materialize
 
 RAY_KEY = ("sweep_id", "ray_idx")
 # A moment with fewer valid gates than this in a sweep isn't regridded.
@@ -92,9 +92,8 @@ def both_positions(rays: DataFrame, sweeps: DataFrame, sites: DataFrame) -> Data
 def each_gate(rays: DataFrame, moments: Sequence[str] = MOMENTS, keep_empty: bool = False) -> DataFrame:
     """One row per ``gate_idx`` of the longest of these moments' lists; optionally a null one for a ray with none."""
     generator = "explode_outer" if keep_empty else "explode"
-    return rays.selectExpr("*", f"{longest_list(moments)} - 1 AS last_gate").selectExpr(
-        "*", f"{generator}({indexes('0', 'last_gate')}) AS gate_idx"
-    )
+    sized = rays.selectExpr("*", f"{longest_list(moments)} - 1 AS last_gate")
+    return sized.selectExpr("*", f"{generator}({indexes('0', 'last_gate')}) AS gate_idx")
 
 
 def sum_per_ray(
@@ -137,10 +136,9 @@ def valid_readings(
 ) -> DataFrame:
     """One row per placed gate and moment with a valid reading, unless the sweep has too few of that moment.
 
-    The counts are joined to the packed rays, so the long form itself is never shuffled. They are written out
-    first because Spark splits a hot join key only if it shuffles both sides afresh.
+    The counts are joined to the packed rays, so the long form itself is never shuffled.
     """
-    per_sweep = materialize(with_ranges(source_counts(rays, sweeps, moments), sweeps))
+    per_sweep = for_skewed_join(with_ranges(source_counts(rays, sweeps, moments), sweeps))
     lists = per_moment(moments, readings="{}", n_valid="{}_sources")
     return (
         distinct_rays(rays.where(is_finite("azimuth")))

@@ -1,4 +1,4 @@
-"""Ranks and running counts within keys that may be too large for one task."""
+"""Ranks, running counts and joins for keys that may be too large for one task."""
 
 from __future__ import annotations
 
@@ -43,3 +43,11 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count
     """The first ``count`` rows of each key. Spark applies the limit before the shuffle too, which tames hot keys."""
     rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
     return rows.selectExpr("*", f"{rank} AS row_rank").where(f"row_rank <= {count}").drop("row_rank")
+
+
+def for_skewed_join(side: DataFrame) -> DataFrame:
+    """Prepare the light side of a join, if it was just grouped by the key that is hot on the other side.
+
+    Spark would reuse its partitioning, and it splits a hot key only when it shuffles both sides for the join.
+    """
+    return side.hint("rebalance")

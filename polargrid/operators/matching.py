@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from polargrid.functions.sql import exprs
 from polargrid.functions.times import day_of, floor_minutes
-from polargrid.operators.ordering import running_count
+from polargrid.operators.hot_keys import running_count
 
 # Files are fetched by pages of consecutive numbers.
 PAGE_SIZE = 16

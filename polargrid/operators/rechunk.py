@@ -14,7 +14,7 @@ from polargrid.functions.readings import MOMENTS, per_moment
 from polargrid.functions.sql import exprs, keep_computed
 from polargrid.operators.chunk_specs import OPTIMAL, ChunkSpec, chunk_lengths
 from polargrid.operators.gates import RAY_KEY, distinct_rays
-from polargrid.operators.ordering import first_rows, running_count
+from polargrid.operators.hot_keys import first_rows, running_count
 from polargrid.operators.sweeps import sweep_shapes
 from polargrid.operators.tiles import gridded, tile_runs
 

@@ -15,7 +15,8 @@ from polargrid.functions.geometry import (
 )
 from polargrid.functions.readings import finite_or, is_valid, reading
 from polargrid.functions.sql import exprs, keep_computed, literal
-from polargrid.operators.gates import aim_rays, distinct_rays, place_gates
+from polargrid.operators.gates import aim_rays, distinct_rays, place_gates, source_counts
+from polargrid.operators.hot_keys import for_skewed_join
 from polargrid.operators.rechunk import cut_blocks
 from polargrid.operators.regrid.nearest import regrid_nearest
 from polargrid.operators.tiles import tile_runs
@@ -24,10 +25,10 @@ BLOCK_SIDE = 256
 # The four cells around a point, as offsets in rows and columns from the south-western one.
 CORNERS = {"south_west": (0, 0), "south_east": (0, 1), "north_west": (1, 0), "north_east": (1, 1)}
 
-# The square (iy, ix) around a point's lat and lon, null outside the grid, and how far up and right in it the point is.
+# The square (iy, ix) around the lat and lon of a point on the grid, and how far up and right in it the point is.
 _SQUARE = (
-    f"if({within_bounds('lat', 'lon')}, int(least(floor({row_position('lat')}), ny - 2)), NULL) AS iy",
-    f"if({within_bounds('lat', 'lon')}, int(least(floor({column_position('lon')}), nx - 2)), NULL) AS ix",
+    f"int(least(floor({row_position('lat')}), ny - 2)) AS iy",
+    f"int(least(floor({column_position('lon')}), nx - 2)) AS ix",
     f"{row_position('lat')} - iy AS upward",
     f"{column_position('lon')} - ix AS rightward",
 )
@@ -80,18 +81,13 @@ def roundtrip_error(rays: DataFrame, sweeps: DataFrame, sites: DataFrame, grid:
         .dropna()
     )
     gates = place_gates(aim_rays(distinct_rays(rays), sweeps, sites), is_valid(reading("dbzh")))
-    return (
-        gates.selectExpr("*", *grid.columns())
+    errors = (
+        keep_computed(gates.selectExpr("*", *grid.columns()), within_bounds("lat", "lon"))
         .selectExpr("sweep_id", f"{reading('dbzh')} AS measured", *_SQUARE)
-        .join(squares, ["sweep_id", "iy", "ix"], "left")
+        .join(for_skewed_join(squares), ["sweep_id", "iy", "ix"])
         .selectExpr("sweep_id", f"{bilinear(*CORNERS, 'upward', 'rightward')} - measured AS error")
         .groupBy("sweep_id")
-        .agg(
-            *exprs(
-                "count(*) AS n_gates",
-                "count(error) AS n_compared",
-                "avg(error) AS mean_error",
-                "sqrt(avg(error * error)) AS rms_error",
-            )
-        )
+        .agg(*exprs("count(*) AS n_compared", "avg(error) AS mean_error", "sqrt(avg(error * error)) AS rms_error"))
     )
+    counts = source_counts(rays, sweeps, ["dbzh"]).selectExpr("sweep_id", "dbzh_sources AS n_gates")
+    return counts.where("n_gates > 0").join(errors, "sweep_id", "left").fillna(0, ["n_compared"])

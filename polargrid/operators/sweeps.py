@@ -11,7 +11,7 @@ from polargrid.functions.readings import GATE_COUNT, MOMENTS, RADAR_MOMENTS, fin
 from polargrid.functions.sql import exprs, literal
 from polargrid.functions.times import HEADER_TIME, parse_time
 from polargrid.operators.catalog import current_entries
-from polargrid.operators.ordering import first_rows, running_count
+from polargrid.operators.hot_keys import first_rows, for_skewed_join, running_count
 
 # A volume also holds calibration and other side groups; its scans are told apart by name.
 IS_SCAN = "startswith(group_name, 'sweep_')"
@@ -79,7 +79,7 @@ def listed_scans(wishes: DataFrame, sweeps: DataFrame, keys: Sequence[str], coun
     """
     candidates = scans(sweeps).select("volume_id", "sweep_id", "group_idx", "group_name", "sweep_number")
     numbered = candidates.selectExpr("*", "explode(array('all', CAST(sweep_number AS string))) AS wanted")
-    shortlist = first_rows(numbered, ["volume_id", "wanted"], FILE_ORDER, count)
+    shortlist = for_skewed_join(first_rows(numbered, ["volume_id", "wanted"], FILE_ORDER, count))
     wanted = "explode(coalesce(CAST(array_distinct(sweep_numbers) AS array<string>), array('all'))) AS wanted"
     matched = wishes.selectExpr("*", wanted).join(shortlist, ["volume_id", "wanted"]).drop("wanted")
     return first_rows(matched, [*keys, "volume_id"], FILE_ORDER, count)

@@ -14,6 +14,7 @@ from polargrid.functions.sql import exprs, literal
 from polargrid.functions.times import compact_time, day_of, floor_minutes
 from polargrid.operators.batch_requests import validate_jobs
 from polargrid.operators.catalog import volume_files
+from polargrid.operators.hot_keys import for_skewed_join
 from polargrid.operators.matching import files_for_jobs
 from polargrid.operators.quality import FIGURES, sweep_quality
 from polargrid.operators.regrid.fields import regrid_fields
@@ -134,14 +135,15 @@ def _work_items(jobs: DataFrame, tables: RadarTables) -> DataFrame:
     files = (
         files_for_jobs(jobs, volume_files(tables.listing, versioned_only=True))
         .join(jobs.select("job_id", "grid_points", "sweep_numbers"), "job_id")
-        .join(decoded_keys(tables.volumes), "object_key", "left")
+        .join(for_skewed_join(decoded_keys(tables.volumes)), "object_key", "left")
     )
     files = materialize(with_site(files, tables.sites))
     wishes = files.select("job_id", "volume_id", "sweep_numbers")
     chosen = materialize(listed_scans(wishes, tables.sweeps, ["job_id"]).drop("sweep_numbers"))
     rays = narrow_to(tables.rays, chosen)
     quality = of_sweeps(sweep_quality(rays), chosen).join(ids_with_moments(rays), "sweep_id")
-    checked = chosen.join(quality.selectExpr("sweep_id", "true AS measured", *FIGURES), "sweep_id", "left")
+    figures = quality.selectExpr("sweep_id", "true AS measured", *FIGURES)
+    checked = chosen.join(for_skewed_join(figures), "sweep_id", "left")
     error = """
         CASE WHEN volume_id IS NULL THEN 'file is not decoded'
              WHEN sweep_id IS NULL THEN 'file has none of the wanted scans'
@@ -167,7 +169,7 @@ def _with_failures(items: DataFrame, failures: DataFrame, key: str) -> DataFrame
 
 def _with_reflectivity(items: DataFrame, saved_cells: DataFrame, keys: list[str]) -> DataFrame:
     figures = saved_cells.groupBy(*keys).agg(*exprs("count(dbzh) AS dbzh_cells", "avg(dbzh) AS dbzh_mean"))
-    return items.join(figures, keys, "left").fillna(0, ["dbzh_cells"])
+    return items.join(for_skewed_join(figures), keys, "left").fillna(0, ["dbzh_cells"])
 
 
 def _summaries(jobs: DataFrame, items: DataFrame, *further: str) -> DataFrame:

@@ -15,7 +15,7 @@ from polargrid.functions.sql import exprs
 from polargrid.functions.times import NOW
 from polargrid.operators.catalog import current_entries, full_volumes
 from polargrid.operators.gates import distinct_rays
-from polargrid.operators.ordering import first_rows, running_count
+from polargrid.operators.hot_keys import first_rows, running_count
 from polargrid.operators.sweeps import FILE_ORDER, FILE_SECTION, with_site
 from polargrid.sinks.locations import checked_location
 from polargrid.sinks.output_table import OutputTable

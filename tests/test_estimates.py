@@ -45,9 +45,8 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, folder):
     }
     for row in rows:
         for share, estimate in zip((0.01, 0.25, 0.5, 0.75, 0.99), row[3:]):
-            assert (expected[row[:2]] < estimate).mean() - 0.005 <= share <= (
-                expected[row[:2]] <= estimate
-            ).mean() + 0.005
+            readings = expected[row.station, row.moment]
+            assert (readings < estimate).mean() - 0.005 <= share <= (readings <= estimate).mean() + 0.005
 
 
 def test_footprints_are_within_five_percent_at_every_level(spark, folder):
@@ -135,10 +134,8 @@ def test_stations_are_predicted_for_held_out_requests(spark, data_folder):
 
 def test_place_names_are_learned_whatever_their_case(spark):
     # Request texts made up for the test.
-    examples = [("rain near Alderton", "KAAA")] * 9 + [("rain near Elmwick", "KEEE")] * 4 + [
-        (None, "KAAA"),
-        ("rain", None),
-    ]
+    examples = [("rain near Alderton", "KAAA")] * 9 + [("rain near Elmwick", "KEEE")] * 4
+    examples += [(None, "KAAA"), ("rain", None)]
     model = request_station.train(spark.createDataFrame(examples, "query_text string, reply_station string"))
     texts = spark.createDataFrame(
         enumerate(["rain, ELMWICK or alderton", "nowhere", None]), "request_id bigint, query_text string"
@@ -153,6 +150,5 @@ def test_with_nothing_to_learn_from_predictions_are_null(odd):
     gates = missing_zdr.rain_gates(odd.rays)
     assert missing_zdr.with_estimate(gates, missing_zdr.train(gates.limit(0))).first().zdr_estimate is None
     requests = request_station.labelled_requests(odd.text_requests)
-    assert request_station.with_prediction(
-        requests, request_station.train(requests.limit(0))
-    ).first().predicted_station is None
+    no_examples = request_station.train(requests.limit(0))
+    assert request_station.with_prediction(requests, no_examples).first().predicted_station is None

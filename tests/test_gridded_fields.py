@@ -24,13 +24,11 @@ def test_gap_filling_equals_filling_cell_by_cell(odd, odd_folder, odd_rows, bloc
     for cell in run_sql(sql.statement("filled_cells"), odd_folder).to_pylist():
         if cell["moment"] == "DBZH":
             grids[cell["store_id"]][cell["iy"], cell["ix"]] = cell["value"]
-    expected = [
-        {"store_id": store["store_id"], "iy": iy, "ix": ix, "fill_round": number, "dbzh": value}
-        for store in odd_rows["grid_stores"]
-        for (iy, ix), (number, value) in brute_force.fill_holes(
-            grids[store["store_id"]], store["ny"], store["nx"]
-        ).items()
-    ]
+    expected = []
+    for store in odd_rows["grid_stores"]:
+        fills = brute_force.fill_holes(grids[store["store_id"]], store["ny"], store["nx"])
+        for (iy, ix), (number, value) in fills.items():
+            expected.append({"store_id": store["store_id"], "iy": iy, "ix": ix, "fill_round": number, "dbzh": value})
     assert max(row["fill_round"] for row in expected) > 3
     actual = fill_gaps(odd.stores, odd.tiles, **blocks).toArrow()
     assert_same_rows(actual, pa.Table.from_pylist(expected, actual.schema))

@@ -177,9 +177,8 @@ def test_the_preservation_report_has_a_line_per_scan_and_moment(odd, tmp_path):
     figures = reports.report_preservation(odd, str(tmp_path))
     lines = [line for file in sorted((tmp_path / "report").glob("*.txt")) for line in file.read_text().splitlines()]
     assert len(lines) == figures.count()
-    assert lines[0].startswith(
-        "KAAA (40.0710, -96.1130) sweep 2 DBZH"
-    ) and "1.41 km apart, by adaptive_nearest" in lines[0]
+    assert lines[0].startswith("KAAA (40.0710, -96.1130) sweep 2 DBZH")
+    assert "1.41 km apart, by adaptive_nearest" in lines[0]
 
 
 def test_a_restart_skips_committed_days_and_replaces_half_written_ones(odd, odd_folder, tmp_path):

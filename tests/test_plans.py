@@ -7,6 +7,7 @@ import re
 import pytest
 
 from polargrid.operators.catalog import in_day_folders
+from polargrid.operators.gates import valid_readings
 from polargrid.operators.regrid.nearest import regrid_nearest
 from polargrid.queries import all_queries
 from tests.odd_network import DAY
@@ -60,7 +61,10 @@ def test_nearest_gate_regridding_shuffles_the_rays_once_when_only_the_sites_are_
     assert sum("azimuth" in columns for columns in shuffled_columns(plan(cells))) == 1
 
 
-def test_the_rays_of_a_hot_sweep_are_split_over_tasks(spark, plan, odd):
+@pytest.mark.parametrize(
+    "operator", [regrid_nearest, lambda rays, sweeps, _: valid_readings(rays, sweeps)], ids=["nearest", "readings"]
+)
+def test_the_rays_of_a_hot_sweep_are_split_over_tasks(spark, plan, odd, operator):
     scaled_down = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
@@ -71,7 +75,7 @@ def test_the_rays_of_a_hot_sweep_are_split_over_tasks(spark, plan, odd):
     try:
         for name, value in scaled_down.items():
             spark.conf.set(name, value)
-        cells = regrid_nearest(odd.rays.unionByName(hot, True), odd.sweeps, odd.sites.hint("broadcast"))
+        cells = operator(odd.rays.unionByName(hot, True), odd.sweeps, odd.sites.hint("broadcast"))
         cells.collect()
     finally:
         for name in scaled_down:

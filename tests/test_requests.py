@@ -32,9 +32,8 @@ def test_typical_requests(frame, odd):
     }
     rows = parse_by_rule(requests_of(frame, expected), odd.sites).collect()
     assert {row.raw_query: (row.stations, row.start_ts, row.end_ts, row.issue) for row in rows} == {
-        text: (stations, at(start * HOUR), at(end * HOUR), issue) for text, (
-            stations, start, end, issue
-        ) in expected.items()
+        text: (stations, at(start * HOUR), at(end * HOUR), issue)
+        for text, (stations, start, end, issue) in expected.items()
     }
 
 
