@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from polargrid.functions.sql import exprs
-from polargrid.session import materialize
+from polargrid.session import discard, materialize
 
 
 def lowest_connected(n_nodes: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -23,13 +23,20 @@ def lowest_connected(n_nodes: int, first: np.ndarray, second: np.ndarray) -> np.
 def label_components(edges: DataFrame) -> DataFrame:
     """Per ``node`` of the edges (``node``, ``other``; both directions given), its lowest connected node as ``label``.
 
-    Each step takes the lowest label among a node's neighbours and then that label's own, so chains halve.
+    In each step a node takes the lowest label among its neighbours and that of its own label, and hands what it has
+    gained to its former label. Whole trees thus move at once, and a chain needs few steps however it is numbered.
     """
-    labels = materialize(edges.groupBy("node").agg(*exprs("least(node, min(other)) AS label")))
+    labels = materialize(edges.groupBy("node").agg(*exprs("least(node, min(other)) AS label", "node AS former")))
     while True:
         pointers = edges.select("node", "other").unionByName(labels.selectExpr("node", "label AS other"))
-        offered = pointers.join(labels.selectExpr("node AS other", "label AS offer"), "other")
-        best = materialize(offered.groupBy("node").agg(*exprs("min(offer) AS offer")).join(labels, "node"))
-        if best.where("offer < label").isEmpty():
-            return labels
-        labels = best.selectExpr("node", "offer AS label")
+        offers = (
+            pointers.join(labels.selectExpr("node AS other", "label"), "other")
+            .selectExpr("node", "label", "NULL AS former")
+            .unionByName(labels.where("label < former").selectExpr("former AS node", "label", "NULL AS former"))
+            .unionByName(labels.selectExpr("node", "label", "label AS former"))
+        )
+        improved = materialize(offers.groupBy("node").agg(*exprs("min(label) AS label", "min(former) AS former")))
+        discard(labels)
+        labels = improved
+        if labels.where("label < former").isEmpty():
+            return labels.select("node", "label")

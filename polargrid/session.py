@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +29,7 @@ PERFORMANCE_DEFAULTS = {
 }
 
 _scoped_folders: ContextVar[list[filesystem.TemporaryFolder]] = ContextVar("scoped_folders")
+_folder_of: WeakKeyDictionary[DataFrame, filesystem.TemporaryFolder] = WeakKeyDictionary()
 
 
 def build_session(app_name: str = "polargrid", master: str | None = None, settings: dict | None = None) -> SparkSession:
@@ -51,6 +53,19 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def defaults_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the block only, those of the settings that the session's owner has left unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -80,7 +95,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = filesystem.TemporaryFolder(spark, shared_folder(spark))
     _scoped_folders.get([]).append(folder)
     rows.write.mode("append").parquet(folder.location)
-    return spark.read.schema(rows.schema).parquet(folder.location)
+    table = spark.read.schema(rows.schema).parquet(folder.location)
+    _folder_of[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and that nothing will read again."""
+    for table in tables:
+        _folder_of.pop(table).remove()
 
 
 @contextmanager
