@@ -1,68 +1,114 @@
-"""A factorization machine over terms that are present or absent (Rendle, 2010)."""
+"""A factorization machine over terms that are present or absent (Rendle, 2010).
+
+Examples come as rows of packed bits, one bit for each term. A text has thousands of pairs of harmless terms, which
+would let the factors learn the examples by heart, so the terms that matter are screened first.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 from polargrid.llm.rule_ensemble import sigmoid
 
+# The log-likelihood ratio that the luckiest of some hundred thousand meaningless terms reaches.
+_CHANCE_EVIDENCE = 12.0
+# Pairs are screened among this many of the commonest terms, and count from so many standard errors on.
+_SCREENED_TERMS = 768
+_PAIR_SIGNIFICANCE = 4.5
+_PAIRED_PENALTY = 0.1
+_FACTOR_PENALTY = 0.05
+
 _ROWS_PER_STEP = 256
-_LEAST_STEPS = 600
-_EPOCHS = 8
-_WEIGHT_RATE = 1.0
-_FACTOR_RATE = 0.1
+_LEAST_STEPS = 1000
+_LEAST_EPOCHS = 8
+_WEIGHT_RATE = 2.0
+_FACTOR_RATE = 0.3
 _FIRST_FACTOR_SIZE = 0.01
 
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """The log-odds are the bias, the weights of the terms present, and the dot products of each pair's factors."""
+    """The log-odds are the bias, the weights of the terms present, and the dot products of each pair's factors.
+
+    ``terms`` are the numbers of the bits that the rows of ``weights`` and ``factors`` belong to.
+    """
 
+    terms: np.ndarray
     bias: float
     weights: np.ndarray
     factors: np.ndarray
 
     def log_odds(self, present: np.ndarray) -> float:
-        """For the numbers of one text's distinct terms, in time linear in their count."""
+        """For the rows of one text's distinct terms, in time linear in their count."""
         factors = self.factors[present]
         pairs = np.square(factors.sum(axis=0)).sum() - np.square(factors).sum()
         return float(self.bias + self.weights[present].sum() + pairs / 2)
 
-    def interaction(self, term: int, other: int) -> float:
-        """What two terms add to the log-odds together, beyond their own weights."""
-        return float(self.factors[term] @ self.factors[other])
-
 
 def fit_factorization_machine(
-    packed: np.ndarray, labels: np.ndarray, penalties: np.ndarray, rank: int, factor_penalty: float
+    packed: np.ndarray, labels: np.ndarray, evidence: np.ndarray, rank: int
 ) -> FactorizationMachine:
-    """Minimise the log loss by proximal AdaGrad. ``packed`` has a row of bits per example, one for each term.
+    """Fit over the terms that a sparse linear model needs, and those whose pairs explain what it gets wrong.
 
-    Each weight pays its term's share of ``penalties`` per unit, and each vector of factors ``factor_penalty`` per unit
-    of length. Terms that don't help thus end at exactly zero, and the many harmless words of a long text add nothing.
+    ``evidence`` is each term's log-likelihood ratio against being independent of the label. As in the adaptive lasso,
+    a term with more of it pays less for its weight.
     """
+    penalties = (_CHANCE_EVIDENCE / np.maximum(evidence, 1e-3)) ** 3
+    linear = _descend(packed, labels, np.flatnonzero(evidence > _CHANCE_EVIDENCE / 2), penalties, rank=0)
+    paired = _interacting_terms(packed, labels, linear)
+    penalties[paired] = np.minimum(penalties[paired], _PAIRED_PENALTY)
+    return _descend(packed, labels, np.union1d(linear.terms[linear.weights != 0], paired), penalties, rank)
+
+
+def _presence(packed: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    return np.unpackbits(packed, axis=1).take(terms, axis=1).astype(np.float32)
+
+
+def _steps(rows: np.ndarray) -> Iterator[np.ndarray]:
+    return iter(np.array_split(rows, -(-len(rows) // _ROWS_PER_STEP)))
+
+
+def _interacting_terms(packed: np.ndarray, labels: np.ndarray, linear: FactorizationMachine) -> np.ndarray:
+    """The terms of the pairs whose joint presence goes with the linear model's errors, by a score test."""
+    rows = np.arange(len(labels))
+    shares = sum(np.unpackbits(packed[batch], axis=1).sum(axis=0) for batch in _steps(rows)) / len(rows)
+    commonest = np.argsort(-shares, kind="stable")[:_SCREENED_TERMS]
+    terms = np.union1d(commonest, linear.terms[linear.weights != 0])
+    score, variance = np.zeros((len(terms), len(terms)), np.float32), np.ones((len(terms), len(terms)), np.float32)
+    for batch in _steps(rows):
+        error = labels[batch] - sigmoid(linear.bias + _presence(packed[batch], linear.terms) @ linear.weights)
+        centred = _presence(packed[batch], terms) - np.float32(shares[terms])
+        weighted = centred * np.float32(error[:, None])
+        score += centred.T @ weighted
+        variance += np.square(centred).T @ np.square(weighted)
+    np.fill_diagonal(score, 0)
+    return terms[(np.abs(score) > _PAIR_SIGNIFICANCE * np.sqrt(variance)).any(axis=1)]
+
+
+def _descend(
+    packed: np.ndarray, labels: np.ndarray, terms: np.ndarray, penalties: np.ndarray, rank: int
+) -> FactorizationMachine:
+    """Minimise the log loss by proximal AdaGrad, under which weights and factors that don't help end at zero."""
     random = np.random.default_rng(0)
-    n_rows, n_terms = len(labels), len(penalties)
-    bias = float(np.log((labels.sum() + 0.5) / (n_rows - labels.sum() + 0.5)))
-    weights = np.zeros(n_terms, np.float32)
-    factors = random.normal(0, _FIRST_FACTOR_SIZE, (n_terms, rank)).astype(np.float32)
-    bias_history, weight_history, factor_history = 1.0, np.ones(n_terms, np.float32), np.ones(n_terms, np.float32)
-
-    n_batches = -(-n_rows // _ROWS_PER_STEP)
-    n_epochs = max(_EPOCHS, -(-_LEAST_STEPS // n_batches))
+    bias = float(np.log(labels.mean() / (1 - labels.mean())))
+    weights = np.zeros(len(terms), np.float32)
+    factors = random.normal(0, _FIRST_FACTOR_SIZE, (len(terms), rank)).astype(np.float32)
+    bias_history, weight_history, factor_history = 1.0, np.ones_like(weights), np.ones_like(weights)
+
+    n_epochs = max(_LEAST_EPOCHS, _LEAST_STEPS // -(-len(labels) // _ROWS_PER_STEP))
     for epoch in range(n_epochs):
         # Factors near zero have no gradient, so their penalty sets in only as the useful ones have grown.
-        shrinking = factor_penalty * min(1.0, (2 * epoch / n_epochs) ** 2)
-        for batch in np.array_split(random.permutation(n_rows), n_batches):
-            present = np.unpackbits(packed[batch], axis=1, count=n_terms).astype(np.float32)
+        factor_penalty = _FACTOR_PENALTY * min(1.0, (2 * epoch / n_epochs) ** 2)
+        for batch in _steps(random.permutation(len(labels))):
+            present, share = _presence(packed[batch], terms), len(batch) / len(labels)
             sums = present @ factors
             own = weights - np.square(factors).sum(axis=1) / 2
             error = np.float32(sigmoid(bias + present @ own + np.square(sums).sum(axis=1) / 2) - labels[batch])
             weight_slope = error @ present
             factor_slope = present.T @ (error[:, None] * sums) - weight_slope[:, None] * factors
-            share = len(batch) / n_rows
 
             bias_history += float(error.sum()) ** 2
             bias -= _WEIGHT_RATE * float(error.sum()) / bias_history**0.5
@@ -70,13 +116,13 @@ def fit_factorization_machine(
             weight_history += np.square(weight_slope)
             rate = _WEIGHT_RATE / np.sqrt(weight_history)
             weights -= rate * weight_slope
-            weights *= _shrinkage(np.abs(weights), rate * share * penalties)
+            weights *= _shrinkage(np.abs(weights), rate * share * penalties[terms])
 
             factor_history += np.square(factor_slope).sum(axis=1)
             rate = _FACTOR_RATE / np.sqrt(factor_history)
             factors -= rate[:, None] * factor_slope
-            factors *= _shrinkage(np.linalg.norm(factors, axis=1), rate * share * shrinking)[:, None]
-    return FactorizationMachine(bias, weights.astype(float), factors.astype(float))
+            factors *= _shrinkage(np.linalg.norm(factors, axis=1), rate * share * factor_penalty)[:, None]
+    return FactorizationMachine(terms, bias, weights.astype(float), factors.astype(float))
 
 
 def _shrinkage(sizes: np.ndarray, amounts: np.ndarray) -> np.ndarray:

@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import zlib
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from polargrid.functions.sql import exprs
+from polargrid.functions.sql import exprs, literal
 from polargrid.llm.batches import flat_bytes, of_text
 from polargrid.llm.corpus import labelled_sample, store
 from polargrid.llm.factorization import FactorizationMachine, fit_factorization_machine
@@ -31,8 +32,8 @@ MAX_TRAINING_ROWS = 30_000
 MAX_TERMS = 4096
 RANK = 8
 
-_STEM_BYTES = 4
-# Stems are hashed from another start value than words, which keeps a short word apart from an equal stem.
+_STEM_BYTES = range(4, 9)
+# Stems are hashed from another start value, which keeps a word apart from the longer ones that begin with it.
 _STEM_SEED = 1
 # Puts A-Z in lower case and turns the rest of ASCII, apart from digits, into spaces.
 _NORMALISED = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
@@ -42,20 +43,20 @@ _CERTAIN_LOG_ODDS = 20.0
 def hashed_terms(text: bytes) -> set[int]:
     """The 32-bit hashes of a text's words and of their first bytes."""
     words = set(text.translate(_NORMALISED).split())
-    stems = {word[:_STEM_BYTES] for word in words}
-    return {*map(zlib.crc32, words), *(zlib.crc32(stem, _STEM_SEED) for stem in stems if len(stem) == _STEM_BYTES)}
+    stems = {word[:size] for size in _STEM_BYTES for word in words if len(word) > size}
+    return {*map(zlib.crc32, words), *map(zlib.crc32, stems, repeat(_STEM_SEED))}
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A factorization machine, and the ``numbers`` that it knows hashed terms by."""
+    """A factorization machine, and its ``rows`` by hashed term."""
 
-    numbers: dict[int, int]
+    rows: dict[int, int]
     machine: FactorizationMachine
 
     def probability(self, text: bytes) -> float:
         """That a text is toxic."""
-        present = sorted(self.numbers[term] for term in self.numbers.keys() & hashed_terms(text))
+        present = sorted(self.rows[term] for term in self.rows.keys() & hashed_terms(text))
         return float(sigmoid(self.machine.log_odds(np.array(present, np.intp))))
 
 
@@ -65,7 +66,6 @@ def train_toxicity_model(
     max_rows: int = MAX_TRAINING_ROWS,
     max_terms: int = MAX_TERMS,
     rank: int = RANK,
-    penalty: float = 1.0,
 ) -> ToxicityModel:
     """Learn from at most ``max_rows`` documents, drawn as by ``corpus.labelled_sample``; label 1 is toxic.
 
@@ -77,9 +77,9 @@ def train_toxicity_model(
     n_toxic, n_harmless = sample.agg(*exprs("count_if(label = 1)", "count_if(label = 0)")).first()
     if not (n_toxic and n_harmless):
         bias = _CERTAIN_LOG_ODDS if n_toxic else -_CERTAIN_LOG_ODDS
-        return ToxicityModel({}, FactorizationMachine(bias, np.zeros(0), np.zeros((0, rank))))
+        return ToxicityModel({}, FactorizationMachine(np.zeros(0, int), bias, np.zeros(0), np.zeros((0, rank))))
 
-    chosen = _chosen_terms(sample, n_toxic, n_harmless, max_terms).toArrow().sort_by("term")
+    chosen = _candidate_terms(sample, n_toxic / (n_toxic + n_harmless), max_terms).toArrow().sort_by("term")
     vocabulary = chosen["term"].to_numpy()
 
     @F.arrow_udf("binary")
@@ -90,11 +90,8 @@ def train_toxicity_model(
     examples = sample.select("doc_id", "label", as_bits("terms").alias("bits")).toArrow().sort_by("doc_id")
     discard(sample)
     packed = flat_bytes(examples["bits"].combine_chunks())[0].reshape(len(examples), -1)
-    # As in the adaptive lasso, a term that is lopsided between the classes pays less for its weight.
-    penalties = penalty / np.maximum(np.square(chosen["log_ratio"].to_numpy()) / 4, 0.1)
-    machine = fit_factorization_machine(packed, examples["label"].to_numpy(), penalties, rank, 4 * penalty)
-    useful = np.flatnonzero((machine.weights != 0) | machine.factors.any(axis=1))
-    return ToxicityModel(dict(zip(vocabulary[useful].tolist(), useful.tolist())), machine)
+    machine = fit_factorization_machine(packed, examples["label"].to_numpy(), chosen["evidence"].to_numpy(), rank)
+    return ToxicityModel({term: row for row, term in enumerate(vocabulary[machine.terms].tolist())}, machine)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -107,20 +104,20 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
     return documents.where(of_text(model.probability, pa.float64()) < threshold)
 
 
-def _chosen_terms(sample: DataFrame, n_toxic: int, n_harmless: int, max_terms: int) -> DataFrame:
-    """The terms that say most about the label, and the commonest, which may matter only in company.
+def _candidate_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> DataFrame:
+    """The terms with the most ``evidence`` about the label, and the commonest, which may matter only in company."""
 
-    ``log_ratio`` compares a term's smoothed shares of the toxic and of the harmless documents.
-    """
-    prior = n_toxic / (n_toxic + n_harmless)
-    ratio = f"(toxic + {prior}D) / (total - toxic + {1 - prior}D) * {n_harmless / n_toxic}D"
+    def surprise(count: str, share: float) -> str:
+        return f"{count} * ln(greatest({count}, 1) / (total * {literal(share)}))"
+
+    evidence = f"{surprise('toxic', toxic_share)} + {surprise('(total - toxic)', 1 - toxic_share)}"
     counts = (
         sample.selectExpr("label", "explode(terms) AS term")
         .groupBy("term")
         .agg(*exprs("sum(label) AS toxic", "count(*) AS total"))
         .where("total > 1")
-        .selectExpr("*", f"ln({ratio}) AS log_ratio", f"pow(toxic - total * {prior}D, 2) / total AS evidence")
+        .selectExpr("*", f"{evidence} AS evidence")
     )
     telling = counts.orderBy(F.desc("evidence"), "term").limit(max_terms - max_terms // 4)
     common = counts.orderBy(F.desc("total"), "term").limit(max_terms // 4)
-    return telling.union(common).select("term", "log_ratio").distinct()
+    return telling.union(common).select("term", "evidence").distinct()
