@@ -53,14 +53,15 @@ def fit_rule_ensemble(
 ) -> RuleEnsemble:
     """Boost shallow trees, take the path to each of their nodes as a rule, and weigh the rules by the lasso.
 
-    ``penalty`` is what a unit of weight must gain in log-likelihood; a larger one leaves fewer rules. Both labels, 0
-    and 1, must occur.
+    ``penalty`` is what a unit of weight must gain in log-likelihood; a larger one leaves fewer rules. It grows with a
+    rule's length, so that the shorter of two similar rules is taken. Both labels, 0 and 1, must occur.
     """
     distinct = {}
     for rule in sorted(set(_boosted_paths(rows, labels, n_trees, depth)), key=lambda rule: (len(rule), rule)):
         distinct.setdefault(np.packbits(_holds(rule, rows)).tobytes(), rule)
     rules = list(distinct.values())
-    intercept, *weights = _lasso_logistic(np.array([_holds(rule, rows) for rule in [(), *rules]]), labels, penalty)
+    holds, penalties = zip(*((_holds(rule, rows), penalty * len(rule) ** 0.5) for rule in [(), *rules]))
+    intercept, *weights = _lasso_logistic(np.array(holds), labels, np.array(penalties))
     kept = sorted((pair for pair in zip(rules, weights) if pair[1]), key=lambda pair: -abs(pair[1]))
     return RuleEnsemble(intercept, tuple((_as_sql(rule, names), weight) for rule, weight in kept))
 
@@ -119,10 +120,9 @@ def _best_split(rows: np.ndarray, error: np.ndarray, curvature: np.ndarray, colu
     return Condition(int(columns[best]), True, float(values[at : at + 2, best].mean()))
 
 
-def _lasso_logistic(holds: np.ndarray, labels: np.ndarray, penalty: float) -> list[float]:
-    """The weight of each row of ``holds``, the first being free of penalty: Newton steps by coordinate descent."""
-    weights, penalties = np.zeros(len(holds)), np.full(len(holds), penalty)
-    log_odds, penalties[0] = np.zeros(len(labels)), 0
+def _lasso_logistic(holds: np.ndarray, labels: np.ndarray, penalties: np.ndarray) -> list[float]:
+    """The weight of each row of ``holds``, by Newton steps that are each solved by coordinate descent."""
+    weights, log_odds = np.zeros(len(holds)), np.zeros(len(labels))
     for _ in range(_NEWTON_STEPS):
         expected = sigmoid(log_odds)
         slope = np.einsum("ij,j->i", holds, labels - expected)
