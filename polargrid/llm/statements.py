@@ -15,7 +15,8 @@ numbered AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1)
 ahead AS (
     SELECT doc_id, i, list(word) OVER (PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS words
     FROM numbered),
-places AS (SELECT doc_id, i, n, array_to_string(words[1:n], ' ') AS phrase FROM ahead, (SELECT DISTINCT n FROM windows)),
+places AS (
+    SELECT doc_id, i, n, array_to_string(words[1:n], ' ') AS phrase FROM ahead, (SELECT DISTINCT n FROM windows)),
 hits AS (SELECT doc_id, item_id, unnest(range(i, i + n)) AS word FROM places JOIN windows USING (phrase, n))
 SELECT doc_id, len(any_value(words)) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item_id::VARCHAR, ',' ORDER BY item_id::VARCHAR), '')) AS items_sha256,

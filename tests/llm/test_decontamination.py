@@ -21,8 +21,8 @@ from tests.llm.corpora import (
 )
 
 QUESTION = "which of these twelve made up rivers flows north into the sea"
-ITEMS = [(2, QUESTION), (2, QUESTION), (10, QUESTION + " today"), (3, "Short item"), (4, "École"), (5, None), (6, "?!")]
-ITEMS += [(None, "an item without id"), (7, prose(7, 400))]
+ITEMS = [(2, QUESTION), (2, QUESTION), (10, QUESTION + " today"), (3, "Short item"), (4, "École")]
+ITEMS += [(5, None), (6, "?!"), (None, "an item without id"), (7, prose(7, 400))]
 ROWS = [
     (1, f"(Before) {QUESTION.upper().replace(' ', ',  ')}; after."),
     (2, " ".join(QUESTION.split()[:9])),

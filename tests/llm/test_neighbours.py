@@ -52,7 +52,8 @@ def test_recall(spark, shape):
 
 
 def test_odd_vectors_ties_and_few_candidates(spark):
-    rows = [(1, [1, 0]), (1, [1, 0]), (2, [-3, 0]), (3, [0, 1]), (4, [0, -1]), (5, [2, 2]), (None, [9, 9]), (6, [1, 1, 1])]
+    rows = [(1, [1, 0]), (1, [1, 0]), (2, [-3, 0]), (3, [0, 1]), (4, [0, -1]), (5, [2, 2])]
+    rows += [(None, [9, 9]), (6, [1, 1, 1])]
     rows += [(7, None), (8, []), (9, [0, 0]), (10, [1, None]), (11, [math.nan, 1]), (12, [-math.inf, 1])]
     found = sorted(search(build_index(vectors(spark, rows), vectors_per_shard=2), vectors(spark, rows), 20).collect())
     assert found[:4] == [(1, 1, 5, 2.0), (1, 2, 3, 0.0), (1, 3, 4, 0.0), (1, 4, 2, -3.0)]

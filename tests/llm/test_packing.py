@@ -75,7 +75,8 @@ def test_an_overlong_piece_is_refused():
 
 def test_odd_documents_come_back_from_their_sequences(spark, tokenizer, plain_ids):
     capacity = Capacity(64, documents=4)
-    placed = pack(token_pieces(documents(spark, ROWS), tokenizer, 2, 64).selectExpr("*", "'x' AS offset"), capacity, 300)
+    cut = token_pieces(documents(spark, ROWS), tokenizer, 2, 64)
+    placed = pack(cut.selectExpr("*", "'x' AS offset"), capacity, 300)
     pieces = sorted(placed.collect())
     sequences_of([(row.sequence_id, row.offset, row.length) for row in pieces], capacity)
     ids = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in packed_sequences(placed).collect()}

@@ -13,8 +13,8 @@ from hypothesis import strategies as st
 from polargrid.llm.tokenizer import WORD_START, Tokenizer
 
 # Pieces of text at which pre-tokens are delicate.
-DELICATE = [" ", "  ", "\n", "\t", "'s", "'", "a", "é", "7", ".", "< >", "<", ">", "<|endoftext|>", "😀", "\x1c", "\x85"]
-DELICATE += ["\u00a0", "\u1680", "\u2003", "\u2028", "\u205f", "\u3000"]
+DELICATE = [" ", "  ", "\n", "\t", "'s", "'", "a", "é", "7", ".", "< >", "<", ">", "<|endoftext|>", "😀"]
+DELICATE += ["\x1c", "\x85", "\u00a0", "\u1680", "\u2003", "\u2028", "\u205f", "\u3000"]
 TEXTS = st.lists(st.sampled_from(DELICATE) | st.text(max_size=3), max_size=30).map("".join)
 
 
