@@ -27,6 +27,9 @@ SCHEMAS = {
         variable_names array<string>, ny int, nx int, chunk_ny int, chunk_nx int,
         lat_min double, lat_max double, lon_min double, lon_max double""",
     "grid_tiles": "store_id bigint, moment string, tile_y int, tile_x int, cells array<double>",
+    "raw_files": "file_id bigint, object_key string, content binary",
+    "model_calls": """
+        request_id bigint, submitted_at timestamp_ntz, query_text string, reply_text string, error_text string""",
 }
 
 

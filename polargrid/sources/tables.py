@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from polargrid.session import tune
 from polargrid.sources.schemas import SCHEMAS
 
 
@@ -13,10 +12,7 @@ def _table(name: str, description: str) -> property:
 
 
 class RadarTables:
-    """The tables ``<folder>/<name>.parquet``; a keyword argument puts a DataFrame in place of one.
-
-    Opening them applies the library's performance defaults where the session has no setting of its own.
-    """
+    """The tables ``<folder>/<name>.parquet``; a keyword argument puts a DataFrame in place of one."""
 
     sites = _table("radar_sites", "One row per station.")
     listing = _table("archive_objects", "The archive's file listing, with repeats and re-uploads.")
@@ -28,12 +24,14 @@ class RadarTables:
     batch_requests = _table("batch_requests", "Structured jobs with their options as typed.")
     stores = _table("grid_stores", "Outputs that earlier runs tried to save.")
     tiles = _table("grid_tiles", "The stored blocks of those outputs, possibly repeated.")
+    raw_files = _table("raw_files", "Downloads of binary volume files; the content is null if one failed.")
+    model_calls = _table("model_calls", "Requests with the recorded outcome of a call to a model, possibly repeated.")
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **frames: DataFrame):
         unknown = sorted(frames.keys() - SCHEMAS.keys())
         if unknown:
             raise ValueError(f"unknown tables: {unknown}")
-        self.spark = tune(spark)
+        self.spark = spark
         self.folder = folder
         self._frames = frames
 

@@ -24,6 +24,7 @@ RANGES = [2125.0 + 1250 * gate for gate in range(14)]
 
 _ARROW_TYPES = {
     "string": pa.string(),
+    "binary": pa.binary(),
     "boolean": pa.bool_(),
     "int": pa.int32(),
     "bigint": pa.int64(),

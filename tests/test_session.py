@@ -11,7 +11,16 @@ import pytest
 from polargrid import filesystem
 from polargrid.functions.geometry import Grid
 from polargrid.functions.sql import literal
-from polargrid.session import PERFORMANCE_DEFAULTS, materialize, shared_folder, short_lived_intermediates, tune
+from polargrid.session import (
+    PERFORMANCE_DEFAULTS,
+    defaults_applied,
+    discard,
+    materialize,
+    shared_folder,
+    short_lived_intermediates,
+    tune,
+)
+from polargrid.sources.tables import RadarTables
 
 
 def session_on(master: str, settings: dict):
@@ -52,6 +61,21 @@ def test_a_setting_of_the_session_is_not_overridden(spark):
     assert tune(spark).conf.get(name) == PERFORMANCE_DEFAULTS[name]
 
 
+def test_opening_tables_or_passing_through_defaults_leaves_a_session_as_it_was(spark):
+    session, name = spark.newSession(), "spark.sql.parquet.compression.codec"
+    before = session.conf.getAll
+    RadarTables(session, "tables")
+    with defaults_applied(session, {name: "zstd", "spark.sql.shuffle.partitions": "99"}):
+        assert session.conf.getAll == before | {name: "zstd"}
+    assert session.conf.getAll == before
+
+
+def test_a_discarded_intermediate_is_removed(spark):
+    table = materialize(spark.range(3))
+    discard(table)
+    assert not filesystem.exists(spark, table.inputFiles()[0])
+
+
 def test_literals_arrive_unchanged(spark):
     values = [None, True, -7, 2**40, 0.1, -math.inf, "it's \\n ${spark.master} ü", date(2024, 2, 29), [1.5, None]]
     values.append(datetime(2024, 3, 10, 2, 30, 0, 5))
