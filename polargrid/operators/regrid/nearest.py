@@ -104,6 +104,11 @@ def regrid_nearest(
     ``carried`` names columns of the sweep or its site to keep, which saves joining them to the cells later.
     """
     gridded = aim_rays(rays, sweeps, sites).selectExpr("*", f"{GATE_COUNT} AS n_gates", *grid.columns())
+    return nearest_gates(gridded, radius, moments, carried)
+
+
+def nearest_gates(gridded: DataFrame, radius: float, moments: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
+    """The same for aimed rays that have grid columns and ``n_gates``."""
     readings = (f"{finite_or(reading(moment))} AS {moment}" for moment in moments)
     offered = offers(gridded, radius, lambda gate: f"{gate} < n_gates")
     keys = ["sweep_id", *CELL, *carried]

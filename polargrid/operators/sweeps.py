@@ -108,13 +108,14 @@ def selection_flags(sweeps: DataFrame, rays: DataFrame, sweep_numbers: Sequence[
 
 
 def with_route(sweeps: DataFrame, rays: DataFrame) -> DataFrame:
-    """Add each group's ``data_variables`` and its ``route``.
+    """Add each group's ``route``, ``data_variables``, ``ray_station`` and rows of rays with a direction, ``n_aimed``.
 
-    That is 'cartesian' if it has a gate that can be placed, 'polar' if it only has rays, else 'metadata'.
+    The route is 'cartesian' if it has a gate that can be placed, 'polar' if it only has rays, else 'metadata'.
     """
-    contents = rays.groupBy("sweep_id").agg(
+    contents = rays.groupBy("sweep_id", *exprs("station AS ray_station")).agg(
         *exprs(
             f"max(if({is_finite('azimuth')}, {GATE_COUNT}, 0)) AS aimed_gates",
+            f"count_if({is_finite('azimuth')}) AS n_aimed",
             f"{moment_names(lambda moment: f'count({moment}) > 0')} AS moments",
         )
     )
@@ -123,7 +124,7 @@ def with_route(sweeps: DataFrame, rays: DataFrame) -> DataFrame:
              WHEN exists(slice(range_m, 1, aimed_gates), metres -> {is_finite('metres')}) THEN 'cartesian'
              ELSE 'polar' END"""
     return sweeps.join(contents, "sweep_id", "left").selectExpr(
-        *sweeps.columns, f"{route} AS route", "coalesce(moments, array()) AS data_variables"
+        *sweeps.columns, f"{route} AS route", "coalesce(moments, array()) AS data_variables", "ray_station", "n_aimed"
     )
 
 

@@ -67,6 +67,29 @@ def test_sweeps_regridded_in_pieces_give_the_same_cells(odd, method, grid):
     assert_same_rows(in_pieces, whole, tolerance=1e-7)
 
 
+@pytest.mark.parametrize("method", [LINEAR, COMBINED], ids=lambda method: method.name)
+def test_ties_in_a_symmetric_sweep_are_broken_alike_however_it_is_cut(spark, frame, method):
+    rays = spark.range(1080).selectExpr(
+        "1L AS sweep_id",
+        "int(id) AS ray_idx",
+        "'KAAA' AS station",
+        "id / 3 AS azimuth",
+        "transform(sequence(1, 20), gate -> 30 * sin(id * gate)) AS dbzh",
+    )
+    sweeps = frame("radar_sweeps", [{"sweep_id": 1, "range_m": [4000.0 + 1500 * gate for gate in range(20)]}])
+    arguments = rays, sweeps, frame("radar_sites", []), dataclasses.replace(method, moments=("dbzh",)), Grid(101, 101)
+    whole = regrid_fields(*arguments, max_rays=2000).toArrow()
+    for max_rays in (11, 1024):
+        assert_same_rows(regrid_fields(*arguments, max_rays=max_rays), whole, tolerance=1e-7)
+
+
+@pytest.mark.parametrize("method", [ADAPTIVE, COMBINED], ids=lambda method: method.name)
+def test_a_grid_that_is_cut_into_blocks_gets_the_same_cells(odd, method):
+    method = dataclasses.replace(method, moments=("dbzh",))
+    arguments = odd.rays, odd.sweeps, odd.sites, method, Grid.around_site(0.16, 23)
+    assert_same_rows(regrid_fields(*arguments, max_cells=70), regrid_fields(*arguments), tolerance=1e-7)
+
+
 def test_a_huge_dense_sweep_with_a_hole_is_settled_in_a_few_passes(spark, frame, monkeypatch):
     rays = spark.range(6000).selectExpr(
         "1L AS sweep_id",
