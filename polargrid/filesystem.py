@@ -27,6 +27,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Make a folder and its parents, unless it exists."""
+    system, path = _resolve(spark, location)
+    if not system.mkdirs(path):
+        raise OSError(f"{location} can't be made")
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The location with scheme and absolute path, which means the same on every machine."""
     system, path = _resolve(spark, location)

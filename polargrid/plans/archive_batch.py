@@ -6,6 +6,8 @@ jobs have in common is done once. In every table, a rerun replaces the rows of i
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,17 +16,17 @@ from polargrid.functions.sql import exprs, literal
 from polargrid.functions.times import compact_time, day_of, floor_minutes
 from polargrid.operators.batch_requests import validate_jobs
 from polargrid.operators.catalog import volume_files
+from polargrid.operators.gates import with_ranges
 from polargrid.operators.hot_keys import for_skewed_join
 from polargrid.operators.matching import files_for_jobs
 from polargrid.operators.quality import FIGURES, sweep_quality
-from polargrid.operators.regrid.fields import regrid_fields
+from polargrid.operators.regrid.fields import regrid_fields, with_window
 from polargrid.operators.regrid.methods import ADAPTIVE
 from polargrid.operators.sweeps import decoded_keys, ids_with_moments, listed_scans, narrow_to, of_sweeps, with_site
 from polargrid.operators.text_requests import parse_by_rule
 from polargrid.plans.quality_records import as_records
 from polargrid.session import materialize
 from polargrid.sinks.locations import checked_location
-from polargrid.sinks.merge_table import id_shard
 from polargrid.sinks.output_table import OutputTable
 from polargrid.sources.tables import RadarTables
 
@@ -32,41 +34,53 @@ from polargrid.sources.tables import RadarTables
 TEXT_MAX_FILES = 10
 TEXT_GRID_POINTS = 100
 TEXT_SWEEP_NUMBERS = (0, 1, 2)
+# A scan that could fill more cells of a job's grid gets an error record, so that a mistyped size holds up no one.
+MAX_CELLS_PER_OUTPUT = 100_000_000
 
-_JOB_GROUP = f"{id_shard('job_id', 1000)} AS job_group"
+_JOB_GROUP = "job_id DIV 1000 AS job_group"
+_JOB_GRID = Grid.continental("grid_points")
 _OPTIONS = "struct(valid_codes AS stations, start_ts, end_ts, max_files, grid_points, sweep_numbers) AS options"
 _GRID_KEY = ["sweep_id", "grid_points"]
 _OUTPUT_DETAILS = ["output_id", "object_key", "group_name", "site_lat", "site_lon"]
 _FILE_DETAILS = ["station", "file_ts", "object_key", "size_bytes"]
 
 
-def run_structured_jobs(jobs: DataFrame, tables: RadarTables, output: str, dry_run: bool = False) -> DataFrame:
+def run_structured_jobs(
+    jobs: DataFrame, tables: RadarTables, output: str, dry_run: bool = False, max_cells: int = MAX_CELLS_PER_OUTPUT
+) -> DataFrame:
     """Run structured jobs, and return a row per job and saved scan. A dry run only returns their validation.
 
-    Writes ``grids``, and as JSON ``quality``, ``summaries``, ``errors`` and ``rejected``, each by groups of jobs.
+    Writes ``grids`` with a folder per job, and as JSON ``quality``, ``summaries``, ``errors`` and ``rejected``, each
+    by groups of jobs. ``errors`` also tells of scans beyond ``max_cells`` and of every save that failed.
     """
     output = checked_location(output)
     jobs = validate_jobs(jobs).selectExpr("*", _JOB_GROUP)
     if dry_run:
         return jobs.selectExpr("*", _OPTIONS).select("job_id", "options.*", "errors", "warning")
 
-    def save_json(name: str, rows: DataFrame) -> None:
+    def save_json(name: str, rows: DataFrame) -> DataFrame:
         table = OutputTable(f"{output}/{name}", ["job_group"], format="json")
-        table.replace_owned(rows.selectExpr("*", _JOB_GROUP), jobs, "job_id")
+        failures = table.try_replace_owned(rows.selectExpr("*", _JOB_GROUP), jobs, "job_id")
+        return failures.selectExpr("job_id", f"concat('{name} not saved: ', error_text) AS error_text")
 
-    save_json("rejected", jobs.where("NOT accepted").drop("job_group"))
     accepted = jobs.where("accepted")
-    items = _work_items(accepted, tables)
+    items = _work_items(accepted, tables, max_cells)
     outputs = items.where("error_text IS NULL")
 
-    grids = OutputTable(f"{output}/grids", ["job_group"], ["job_id", "output_id"])
+    grids = OutputTable(f"{output}/grids", ["job_group", "job_id"], ["output_id"])
     cells = _grid(outputs, tables, "job_id", _JOB_GROUP)
     items = _with_failures(items, grids.try_replace_owned(cells, jobs, "job_id"), "job_id")
     saved = items.where("error_text IS NULL")
 
-    save_json("quality", as_records(saved, ["job_id", "output_id", "sweep_id"], _FILE_DETAILS))
-    save_json("errors", items.where("error_text IS NOT NULL").select("job_id", "object_key", "sweep_id", "error_text"))
-    save_json("summaries", _summaries(accepted.selectExpr("job_id", _OPTIONS), items))
+    errors = items.where("error_text IS NOT NULL").select("job_id", "object_key", "sweep_id", "error_text")
+    for name, rows in {
+        "rejected": jobs.where("NOT accepted").drop("job_group"),
+        "quality": as_records(saved, ["job_id", "output_id", "sweep_id"], _FILE_DETAILS),
+        "summaries": _summaries(accepted.selectExpr("job_id", _OPTIONS), items),
+    }.items():
+        errors = errors.unionByName(save_json(name, rows), allowMissingColumns=True)
+    if unrecorded := save_json("errors", errors).first():
+        logging.getLogger(__name__).error("job %s and others of its group: %s", *unrecorded)
     return _with_reflectivity(saved, grids.read(tables.spark, cells.schema), ["job_id", "sweep_id"]).select(
         "job_id",
         "sweep_id",
@@ -110,7 +124,8 @@ def run_text_requests(requests: DataFrame, tables: RadarTables, output: str, dry
     grids = OutputTable(f"{output}/grids", ["file_day"], ["output_id"])
     cells = _grid(outputs, tables, "file_day")
     items = _with_failures(items, grids.try_replace_owned(cells, outputs, "sweep_id"), "sweep_id")
-    records = as_records(outputs, ["output_id", "sweep_id", "file_day"], _FILE_DETAILS)
+    saved_outputs = items.where("error_text IS NULL").drop("job_id").distinct()
+    records = as_records(saved_outputs, ["output_id", "sweep_id", "file_day"], _FILE_DETAILS)
     OutputTable(f"{output}/quality", ["file_day"], format="json").replace_owned(records, outputs, "sweep_id")
 
     counted = _with_reflectivity(items, grids.read(tables.spark, cells.schema), ["file_day", "sweep_id"])
@@ -130,7 +145,7 @@ def run_text_requests(requests: DataFrame, tables: RadarTables, output: str, dry
     )
 
 
-def _work_items(jobs: DataFrame, tables: RadarTables) -> DataFrame:
+def _work_items(jobs: DataFrame, tables: RadarTables, max_cells: int = MAX_CELLS_PER_OUTPUT) -> DataFrame:
     """A row per job and chosen scan, with its quality; a file or scan that yields no output has an ``error_text``."""
     files = (
         files_for_jobs(jobs, volume_files(tables.listing, versioned_only=True))
@@ -144,20 +159,21 @@ def _work_items(jobs: DataFrame, tables: RadarTables) -> DataFrame:
     quality = of_sweeps(sweep_quality(rays), chosen).join(ids_with_moments(rays), "sweep_id")
     figures = quality.selectExpr("sweep_id", "true AS measured", *FIGURES)
     checked = chosen.join(for_skewed_join(figures), "sweep_id", "left")
-    error = """
+    error = f"""
         CASE WHEN volume_id IS NULL THEN 'file is not decoded'
              WHEN sweep_id IS NULL THEN 'file has none of the wanted scans'
-             WHEN measured IS NULL THEN 'scan has no radar moments' END"""
+             WHEN measured IS NULL THEN 'scan has no radar moments'
+             WHEN n_window_cells > {max_cells} THEN 'scan reaches more than {max_cells} cells of the grid' END"""
     output_id = f"concat(station, '_', {compact_time('file_ts')}, '_', group_name)"
     items = files.drop("file_rank", "sweep_numbers").join(checked, ["job_id", "volume_id"], "left")
-    return materialize(items.selectExpr("*", f"{output_id} AS output_id", f"{error} AS error_text"))
+    sized = with_window(with_ranges(items, tables.sweeps, "left").selectExpr("*", *_JOB_GRID.columns()), ADAPTIVE)
+    return materialize(sized.selectExpr(*items.columns, f"{output_id} AS output_id", f"{error} AS error_text"))
 
 
 def _grid(outputs: DataFrame, tables: RadarTables, *carried: str) -> DataFrame:
     """The cells of each output, with its details and ``carried`` expressions. Equal grids are computed once."""
     targets = outputs.select(*_GRID_KEY).distinct().join(tables.sweeps, "sweep_id")
-    rays, grid = narrow_to(tables.rays, outputs), Grid.continental("grid_points")
-    cells = regrid_fields(rays, targets, tables.sites, ADAPTIVE, grid, _GRID_KEY)
+    cells = regrid_fields(narrow_to(tables.rays, outputs), targets, tables.sites, ADAPTIVE, _JOB_GRID, _GRID_KEY)
     details = outputs.selectExpr(*_GRID_KEY, *_OUTPUT_DETAILS, *carried)
     return cells.select(*_GRID_KEY, "iy", "ix", *ADAPTIVE.moments).join(details, _GRID_KEY)
 

@@ -1,10 +1,11 @@
 """The main job: from plain-language requests to one saved output per selected archive file.
 
-Below the output location it keeps three tables, in which a rerun replaces the rows of its own files only:
+Below the output location, a rerun replaces what belongs to its own files only:
 
-``grids``    the first scan of each file, interpolated linearly and cut into chunks; by station and day
-``polar``    the rays of first scans that can't be placed on a grid; by station and day
-``records``  a row per file with its metadata; for an undecoded file this minimal record is the whole output
+``outputs``  a Parquet file per archive file, by station and day, whose rows repeat its metadata. It holds the first
+             scan interpolated linearly and cut into chunks, or that scan's rays if they can't be placed on a grid, or
+             for an undecoded file just one row
+``records``  a table with every file's metadata, status and ``output_path``
 """
 
 from __future__ import annotations
@@ -12,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from polargrid import filesystem
 from polargrid.functions.geometry import BOUNDS, GRID_COLUMNS, MODEL_GRID, Grid
-from polargrid.functions.keys import FILE_NAME
 from polargrid.functions.readings import total
 from polargrid.functions.sql import exprs, literal
-from polargrid.functions.times import EPOCH, NOW, day_of, seconds_between
+from polargrid.functions.times import EPOCH, NOW, compact_time, day_of, seconds_between
 from polargrid.operators.catalog import default_stations, volume_files
 from polargrid.operators.chunk_specs import ChunkSpec, chunk_lengths
 from polargrid.operators.gates import distinct_rays
@@ -25,19 +26,20 @@ from polargrid.operators.rechunk import pack_cells
 from polargrid.operators.regrid.fields import regrid_fields
 from polargrid.operators.regrid.methods import LINEAR
 from polargrid.operators.replies import read_replies
-from polargrid.operators.sweeps import narrow_to, with_decode_status, with_route, with_site
+from polargrid.operators.sweeps import narrow_to, of_sweeps, with_decode_status, with_route, with_site
 from polargrid.session import materialize
 from polargrid.sinks.locations import checked_location
 from polargrid.sinks.output_table import OutputTable
+from polargrid.sinks.single_files import write_each
 from polargrid.sources.tables import RadarTables
 
-_FILE = ("object_key", "station", "file_day", "file_ts")
+_WORKING_COLUMNS = ("range_m", "n_aimed", "ray_station")
 _STORE_ID = "shiftrightunsigned(xxhash64(object_key), 1) AS store_id"
 _SAVED_CHUNKS = """
     object_key string, moment string, chunk_y int, chunk_x int, n_rows int, n_cols int, cells array<double>"""
 _SAVED_RECORDS = """
     object_key string, station string, file_ts timestamp_ntz, status string, data_variables array<string>,
-    processed_at timestamp_ntz, error_text string,
+    processed_at timestamp_ntz, error_text string, group_name string, site_lat double, site_lon double,
     grid struct<ny int, nx int, lat_min double, lat_max double, lon_min double, lon_max double,
                 y_chunks array<int>, x_chunks array<int>>"""
 
@@ -72,22 +74,28 @@ def grid_requested_files(
     wanted = selected.groupBy("object_key", "station", "file_ts", "size_bytes").agg(*exprs("count(*) AS n_requests"))
     files = materialize(with_decode_status(wanted, tables.volumes, tables.sweeps))
     rays = narrow_to(tables.rays, files)
-    files = _describe_files(files, rays, tables)
-
-    grids = OutputTable(f"{output}/grids", ["station", "file_day"], ["file_ts"])
-    gridded = files.where("status = 'cartesian'").select("sweep_id", "range_m", *_FILE)
-    cells = regrid_fields(rays, gridded, tables.sites, LINEAR, grid)
-    chunks = pack_cells(cells, ["sweep_id"], LINEAR.moments, grid, spec).join(gridded.drop("range_m"), "sweep_id")
-    failures = grids.try_replace_owned(chunks, files, "object_key")
-
-    polar = OutputTable(f"{output}/polar", ["station", "file_day"], ["file_ts", "ray_idx"])
-    ungridded = files.where("status = 'polar'").select("sweep_id", "range_m", *_FILE)
-    kept_rays = distinct_rays(rays.drop("station").join(ungridded, "sweep_id"))
-    failures = failures.union(polar.try_replace_owned(kept_rays, files, "object_key"))
-
-    records = _as_records(files, failures, output, grid, spec)
+    files = _describe_files(files, rays, tables, filesystem.qualified(tables.spark, output), grid, spec)
+
+    outcomes = materialize(_save(files, rays, tables.sites, grid, spec))
+    if_failed = {"status": "'error'", "output_path": "NULL", "dbzh_cells": "NULL"}
+    records = (
+        files.drop(*_WORKING_COLUMNS)
+        .join(outcomes, "object_key", "left")
+        .withColumns({name: F.expr(f"if(error_text IS NULL, {name}, {other})") for name, other in if_failed.items()})
+    )
     OutputTable(f"{output}/records", ["file_day"], ["station", "file_ts"]).replace_owned(records, files, "object_key")
-    return _manifest(records, grids.read(tables.spark, chunks.schema))
+    return records.selectExpr(
+        "object_key",
+        "station",
+        "file_ts",
+        "n_requests",
+        "status",
+        "sweep_id",
+        "sweep_count",
+        "coalesce(dbzh_cells, 0) AS dbzh_cells",
+        "try_divide(dbzh_sum, dbzh_cells) AS dbzh_mean",
+        "output_path",
+    )
 
 
 def saved_outputs(spark: SparkSession, output: str) -> RadarTables:
@@ -111,10 +119,15 @@ def saved_outputs(spark: SparkSession, output: str) -> RadarTables:
         "grid.y_chunks[0] AS chunk_ny",
         "grid.x_chunks[0] AS chunk_nx",
         *(f"grid.{bound}" for bound in BOUNDS),
+        "object_key AS source_key",
+        "group_name AS sweep_name",
+        "site_lat AS latitude",
+        "site_lon AS longitude",
     )
     # Unlike a chunk, a tile has full-width rows at the grid's edge too.
     padded_row = "concat(slice(cells, line * n_cols + 1, n_cols), array_repeat(double(NULL), chunk_nx - n_cols))"
-    chunks = spark.read.schema(_SAVED_CHUNKS).parquet(f"{output}/grids").selectExpr("*", _STORE_ID)
+    contents = spark.read.schema(_SAVED_CHUNKS).parquet(f"{output}/outputs", recursiveFileLookup=True)
+    chunks = contents.where("moment IS NOT NULL").selectExpr("* EXCEPT (object_key)", _STORE_ID)
     tiles = chunks.join(stores, "store_id").selectExpr(
         "store_id",
         "moment",
@@ -125,63 +138,57 @@ def saved_outputs(spark: SparkSession, output: str) -> RadarTables:
     return RadarTables(spark, grid_stores=stores, grid_tiles=tiles)
 
 
-def _describe_files(files: DataFrame, rays: DataFrame, tables: RadarTables) -> DataFrame:
-    """Add to each file the contents of its first scan, its site, and the status that follows from them."""
+def _describe_files(
+    files: DataFrame, rays: DataFrame, tables: RadarTables, output: str, grid: Grid, spec: ChunkSpec
+) -> DataFrame:
+    """Add to each file the contents of its first scan, its site, and the status and metadata that follow."""
     first_scans = tables.sweeps.select("sweep_id", "group_name", "range_m").join(files, "sweep_id")
-    routed = with_route(first_scans, rays)
-    described = routed.unionByName(files.where("sweep_id IS NULL"), allowMissingColumns=True)
-    status = "CASE status WHEN 'minimal' THEN 'minimal' WHEN 'no_scans' THEN 'skipped' ELSE route END"
+    described = with_route(first_scans, rays).unionByName(files.where("sweep_id IS NULL"), allowMissingColumns=True)
+    status = """
+        CASE WHEN status = 'minimal' THEN 'minimal' WHEN status = 'no_scans' THEN 'skipped'
+             WHEN route = 'cartesian' THEN 'cartesian' ELSE 'polar' END"""
+    grid_details = [
+        *GRID_COLUMNS,
+        f"'{LINEAR.name}' AS method",
+        f"{chunk_lengths('ny', spec.size('y', 'ny'))} AS y_chunks",
+        f"{chunk_lengths('nx', spec.size('x', 'nx'))} AS x_chunks",
+    ]
+    # A key may end in any text, so files of the same second are told apart by its digest.
+    name = f"concat({compact_time('file_ts')}, '_', md5(object_key), '.parquet')"
+    path = f"concat_ws('/', {literal(output)}, 'outputs', station, file_day, {name})"
     return materialize(
         with_site(described, tables.sites)
         .withColumn("status", F.expr(status))
-        .selectExpr("*", f"{day_of('file_ts')} AS file_day", f"{NOW} AS processed_at")
-    )
-
-
-def _as_records(files: DataFrame, failures: DataFrame, output: str, grid: Grid, spec: ChunkSpec) -> DataFrame:
-    """The metadata of each output. Its path is the folder that holds it, followed by '#' and its file's name."""
-    folder = """
-        CASE status WHEN 'cartesian' THEN concat('grids/station=', station, '/file_day=', file_day)
-                    WHEN 'polar' THEN concat('polar/station=', station, '/file_day=', file_day)
-                    WHEN 'minimal' THEN concat('records/file_day=', file_day) END"""
-    grid_details = ", ".join(
-        [
-            *GRID_COLUMNS,
-            f"'{LINEAR.name}' AS method",
-            f"{chunk_lengths('ny', spec.size('y', 'ny'))} AS y_chunks",
-            f"{chunk_lengths('nx', spec.size('x', 'nx'))} AS x_chunks",
-        ]
-    )
-    return (
-        files.join(failures.groupBy("object_key").agg(*exprs("min(error_text) AS error_text")), "object_key", "left")
-        .withColumn("status", F.expr("if(error_text IS NULL, status, 'error')"))
         .selectExpr(
             "*",
             *grid.columns(),
-            f"if(status = 'cartesian', struct({grid_details}), NULL) AS grid",
-            f"concat({literal(output)}, '/', {folder}, '#', {FILE_NAME}) AS output_path",
+            f"if(status = 'cartesian', struct({', '.join(grid_details)}), NULL) AS grid",
+            "int(status = 'minimal') AS n_time_steps",
+            f"{NOW} AS processed_at",
+            f"{day_of('file_ts')} AS file_day",
+            f"if(status = 'skipped', NULL, {path}) AS output_path",
         )
-        .drop("range_m", "route", *GRID_COLUMNS)
+        .drop("route", *GRID_COLUMNS)
     )
 
 
-def _manifest(records: DataFrame, chunks: DataFrame) -> DataFrame:
-    reflectivity = (
-        chunks.where("moment = 'DBZH'")
-        .join(records.where("status = 'cartesian'"), list(_FILE), "left_semi")
-        .selectExpr("object_key", "array_compact(cells) AS filled")
-        .groupBy("object_key")
-        .agg(*exprs("sum(array_size(filled)) AS n_filled", f"sum({total('filled')}) AS dbzh_sum"))
+def _save(files: DataFrame, rays: DataFrame, sites: DataFrame, grid: Grid, spec: ChunkSpec) -> DataFrame:
+    """Write the outputs. Per file: any ``error_text``, and of a grid the ``dbzh_cells`` and their ``dbzh_sum``."""
+    gridded, polar, minimal = (files.where(f"status = '{status}'") for status in ("cartesian", "polar", "minimal"))
+    scans = gridded.selectExpr("sweep_id", "ray_station AS station", "range_m", "n_aimed")
+    # One shuffle by sweep serves packing, joining and writing alike.
+    cells = regrid_fields(rays, scans, sites, LINEAR, grid).repartition("sweep_id")
+    chunks = (
+        pack_cells(cells, ["sweep_id"], LINEAR.moments, grid, spec)
+        .selectExpr("*", "if(moment = 'DBZH', array_compact(cells), NULL) AS filled")
+        .selectExpr("* EXCEPT (filled)", "bigint(array_size(filled)) AS dbzh_cells", f"{total('filled')} AS dbzh_sum")
     )
-    return records.join(reflectivity, "object_key", "left").selectExpr(
-        "object_key",
-        "station",
-        "file_ts",
-        "n_requests",
-        "status",
-        "sweep_id",
-        "sweep_count",
-        "coalesce(n_filled, 0) AS dbzh_cells",
-        "dbzh_sum / n_filled AS dbzh_mean",
-        "output_path",
+    grids = gridded.drop(*_WORKING_COLUMNS).join(chunks.hint("merge"), "sweep_id", "left")
+    own_rays = distinct_rays(of_sweeps(rays, polar)).drop("station")
+    kept_rays = polar.drop("n_aimed", "ray_station").join(own_rays, "sweep_id", "left")
+    return (
+        write_each(grids, ["sweep_id", "object_key"], "output_path", ["dbzh_cells", "dbzh_sum"])
+        .drop("sweep_id")
+        .unionByName(write_each(kept_rays, ["object_key"], "output_path"), allowMissingColumns=True)
+        .unionByName(write_each(minimal.drop(*_WORKING_COLUMNS), ["object_key"], "output_path"), True)
     )

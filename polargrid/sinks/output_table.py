@@ -8,11 +8,11 @@ from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from polargrid import filesystem
-from polargrid.functions.sql import literal
+from polargrid.functions.sql import exprs, literal
 from polargrid.session import materialize
 
 # Times keep their microseconds in JSON; Spark's default would cut them to milliseconds.
@@ -54,21 +54,19 @@ class OutputTable:
         spark = rows.sparkSession
         if not filesystem.exists(spark, self.path):
             return self.replace(rows)
-        partitions = self._partitions_of(owners)
-
-        def stored() -> DataFrame:
-            table = spark.read.load(self.path, self.format, rows.schema, **OPTIONS.get(self.format, {}))
-            return self._within(table.selectExpr("*", "_metadata.file_path AS stored_in"), partitions)
-
-        def stored_files() -> set[str]:
-            return {row.stored_in for row in stored().select("stored_in").distinct().collect()}
-
-        old_files = stored_files()
-        others = stored().join(owners.select(key), key, "left_anti").select(*rows.columns)
-        self.replace_partitions(rows.unionByName(others))
-        # A folder that is left without any row isn't touched by the write above.
-        for folder in {file.rsplit("/", 1)[0] for file in old_files & stored_files()}:
-            rows.drop(*self.partition_by).limit(0).write.save(unquote(folder), self.format, "overwrite")
+        columns = list(self.partition_by)
+        table = spark.read.load(self.path, self.format, rows.schema, **OPTIONS.get(self.format, {}))
+        stored = (
+            table.selectExpr("*", "regexp_replace(_metadata.file_path, '/[^/]*$', '') AS stored_in")
+            .fillna("", columns)
+            .join(materialize(owners.select(*columns).distinct()), columns, "left_semi")
+        )
+        content = materialize(rows.unionByName(stored.join(owners.select(key), key, "left_anti").drop("stored_in")))
+        # A folder that is left without any row isn't touched by writing the others.
+        emptied = materialize(stored.select(*columns, "stored_in").distinct().join(content, columns, "left_anti"))
+        self.replace_partitions(content)
+        for folder in emptied.toLocalIterator():
+            rows.drop(*columns).limit(0).write.save(unquote(folder.stored_in), self.format, "overwrite")
         return self.read(spark, rows.schema)
 
     def try_replace_owned(self, rows: DataFrame, owners: DataFrame, key: str) -> DataFrame:
@@ -83,32 +81,27 @@ class OutputTable:
             return failures
         except WRITE_ERRORS:
             rows = materialize(rows)
-        untried = [self._partitions_of(owners)]
+        try:
+            filesystem.make_folder(rows.sparkSession, self.path)
+        except (OSError, *WRITE_ERRORS) as error:
+            return owners.selectExpr(key, _message(error))
+
+        # The folders are halved, bit by bit of their hash, until those that fail stand alone.
+        folder_hash, untried = f"xxhash64({', '.join(self.partition_by)})", [(0, 0)]
         while untried:
-            partitions = untried.pop()
+            n_bits, bits = untried.pop()
+            share = f"{folder_hash} & {2**n_bits - 1} = {bits}"
+            n_folders = owners.where(share).agg(*exprs(f"count(DISTINCT {folder_hash})")).first()[0]
             try:
-                self.replace_owned(self._within(rows, partitions), self._within(owners, partitions), key)
+                if n_folders:
+                    self.replace_owned(rows.where(share), owners.where(share), key)
             except WRITE_ERRORS as error:
-                if not filesystem.exists(rows.sparkSession, self.path):
-                    raise
-                if len(partitions) > 1:
-                    untried += [partitions[::2], partitions[1::2]]
+                if n_folders > 1:
+                    untried += [(n_bits + 1, bits), (n_bits + 1, bits + 2**n_bits)]
                 else:
-                    message = literal(str(getattr(error, "java_exception", error)).splitlines()[0])
-                    failures = failures.union(self._within(owners, partitions).selectExpr(key, message))
+                    failures = failures.union(owners.where(share).selectExpr(key, _message(error)))
         return failures
 
-    def _partitions_of(self, rows: DataFrame) -> list[Row]:
-        """One row per folder, which is no more than Spark itself holds to commit a write."""
-        return rows.select(*self.partition_by).distinct().collect()
-
-    def _within(self, rows: DataFrame, partitions: list[Row]) -> DataFrame:
-        if not partitions:
-            return rows.limit(0)
-        names = ", ".join(literal("/".join(map(str, partition))) for partition in partitions)
-        values = ", ".join(f"coalesce(string({column}), '')" for column in self.partition_by)
-        return rows.where(f"concat_ws('/', {values}) IN ({names})")
-
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         arranged = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
         if self.sort_by:
@@ -123,6 +116,10 @@ class OutputTable:
         )
 
 
+def _message(error: Exception) -> str:
+    return f"{literal(str(getattr(error, 'java_exception', error)).splitlines()[0])} AS error_text"
+
+
 def write_report(rows: DataFrame, path: str, order: Sequence[str], line: str) -> None:
     """Write the expression ``line`` of every row as text; the files, taken by name, are in ``order``."""
     rows.orderBy(*order).selectExpr(line).write.mode("overwrite").text(path)

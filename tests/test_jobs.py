@@ -8,15 +8,18 @@ from datetime import date
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from polargrid.functions.geometry import FLAT, Grid
+from polargrid.operators.regrid.fields import MAX_CELLS_PER_TASK
 from polargrid.plans import archive_batch, catalog, reports, scan_grids
 from polargrid.plans.daily_regrid import DailyRegrid
 from polargrid.plans.quality_records import save_quality_report
 from polargrid.plans.request_to_grid import grid_requested_files
 from polargrid.plans.site_store import build_site_store
 from polargrid.queries import sql
+from polargrid.sinks.output_table import OutputTable
 from polargrid.sources.tables import RadarTables
 from tests import brute_force
 from tests.compare import assert_same_rows, run_sql
@@ -31,6 +34,17 @@ def json_records(folder: Path) -> list[dict]:
     return [json.loads(line, parse_constant=refuse) for line in lines]
 
 
+def fail_saves(monkeypatch, **conditions: str) -> None:
+    """Make a write to one of the named tables fail if some row meets its condition."""
+    write = OutputTable._write
+
+    def failing_write(table, rows, mode):
+        condition = conditions.get(Path(table.path).name, "false")
+        write(table, rows.where(f"assert_true(NOT ({condition}), 'disk full') IS NULL"), mode)
+
+    monkeypatch.setattr(OutputTable, "_write", failing_write)
+
+
 def files_below(folder: Path) -> dict[Path, int]:
     return {file: file.stat().st_mtime_ns for file in folder.rglob("*")}
 
@@ -58,12 +72,19 @@ def test_the_main_job_saves_each_selected_file_once_and_a_rerun_keeps_the_others
         )
         assert row.dbzh_cells == len(cells)
         assert row.dbzh_mean == (pytest.approx(np.mean(list(cells.values()))) if cells else None)
-        assert row.output_path is None if row.status == "skipped" else Path(row.output_path.split("#")[0]).is_dir()
+        assert (row.output_path is None) == (row.status == "skipped")
+        if row.output_path:
+            saved = pq.read_table(row.output_path).to_pylist()
+            described = {(part["object_key"], part["status"], part["n_time_steps"]) for part in saved}
+            assert described == {(row.object_key, row.status, row.status == "minimal")}
+            values = [value for part in saved if part.get("moment") == "DBZH" for value in part["cells"]]
+            assert sorted(value for value in values if value is not None) == pytest.approx(sorted(cells.values()))
     assert {row.status for row in manifest} == {"minimal", "skipped", "polar", "cartesian"}
     assert max(Counter(row.output_path for row in manifest if row.output_path).values()) == 1
 
     def chunk_heights() -> dict[str, set]:
-        saved = spark.read.parquet(str(tmp_path / "grids")).select("object_key", "n_rows").collect()
+        reader = spark.read.schema("object_key string, n_rows int")
+        saved = reader.parquet(str(tmp_path / "outputs"), recursiveFileLookup=True).dropna().collect()
         return {name: {row.n_rows for row in saved if row.object_key == name} for name, _ in saved}
 
     before = chunk_heights()
@@ -75,19 +96,22 @@ def test_the_main_job_saves_each_selected_file_once_and_a_rerun_keeps_the_others
     assert spark.read.parquet(str(tmp_path / "records")).groupBy("object_key").count().where("count > 1").isEmpty()
 
 
-def test_a_failed_save_is_recorded_and_does_not_stop_the_main_job(spark, odd, tmp_path):
-    (tmp_path / "grids").mkdir()
-    (tmp_path / "grids" / "station=KBBB").touch()
+def test_a_failed_save_is_recorded_and_concerns_its_own_file_only(spark, odd, tmp_path):
     request = spark.sql(
-        """SELECT 1L AS request_id, array('KBBB', 'KEEE') AS stations,
-                  TIMESTAMP_NTZ '2024-11-01 00:00' AS start_ts, TIMESTAMP_NTZ '2024-11-01 01:00' AS end_ts"""
+        """SELECT 1L AS request_id, array('KBBB', 'KCCC', 'KAAA') AS stations,
+                  TIMESTAMP_NTZ '2024-11-01 00:00' AS start_ts, TIMESTAMP_NTZ '2024-11-01 23:00' AS end_ts"""
     )
-    manifest = grid_requested_files(odd, str(tmp_path), requests=request).collect()
-    assert {row.station: (row.status, row.dbzh_cells > 0) for row in manifest} == {
-        "KBBB": ("error", False),
-        "KEEE": ("cartesian", True),
-    }
-    assert spark.read.parquet(str(tmp_path / "records")).where("error_text IS NOT NULL").count() == 1
+    sound = grid_requested_files(odd, f"{tmp_path}/sound", max_files=50, requests=request).collect()
+    assert {row.status for row in sound} == {"minimal", "skipped", "polar", "cartesian"}
+    (blocked,) = [row for row in sound if row.object_key == key("KAAA", at(1))]
+    assert spark.read.parquet(blocked.output_path).where("moment = 'DBZH'").first().dbzh_cells == blocked.dbzh_cells
+    Path(blocked.output_path.removeprefix("file:").replace("/sound/", "/broken/")).mkdir(parents=True)
+
+    broken = grid_requested_files(odd, f"{tmp_path}/broken", max_files=50, requests=request).collect()
+    outcomes = [{row.object_key: (row.status, row.dbzh_cells) for row in manifest} for manifest in (sound, broken)]
+    assert outcomes[1] == outcomes[0] | {blocked.object_key: ("error", 0)}
+    (failed,) = spark.read.parquet(f"{tmp_path}/broken/records").where("error_text IS NOT NULL").collect()
+    assert failed.output_path is None
 
 
 def test_dry_runs_write_nothing_and_bad_locations_fail_first(odd, tmp_path):
@@ -120,6 +144,33 @@ def test_rerunning_a_structured_job_replaces_its_outputs_only(spark, odd, frame,
     assert {row.job_id for row in spark.read.parquet(str(tmp_path / "grids")).collect()} == {2}
 
 
+def test_a_job_is_not_affected_by_fine_grids_or_failed_saves_of_others(odd, frame, tmp_path, monkeypatch):
+    job = {"submitted_at": at(0), "start_time": "2024-11-01-00:00", "end_time": "2024-11-01-01:00", "stations": "KBBB"}
+    sizes = {1: 900, 2: 30_000_000, 3: 900, 4: 30_000}
+    jobs = [job | {"job_id": job_id, "grid_size": size, "include_sweeps": "0"} for job_id, size in sizes.items()]
+    alone = archive_batch.run_structured_jobs(frame("batch_requests", jobs[:1]), odd, f"{tmp_path}/alone")
+    fail_saves(monkeypatch, grids="job_id = 3", quality="true")
+    together = archive_batch.run_structured_jobs(frame("batch_requests", jobs), odd, str(tmp_path))
+    assert_same_rows(together.where("job_id < 4"), alone)
+    assert together.where("job_id = 4").first().dbzh_cells > MAX_CELLS_PER_TASK
+    errors = {(record["job_id"], record["error_text"][:12]) for record in json_records(tmp_path / "errors")}
+    assert {(2, "scan reaches"), (1, "quality not ")} < errors and len(errors) == 6
+
+
+def test_a_text_batch_records_rejections_and_checks_only_what_it_saved(odd, frame, tmp_path, monkeypatch):
+    # Request texts made up for the test.
+    texts = ["KBBB the last 30 hours", "KBBB 2024-02-30", "KBBB 2024-11-01 noon"]
+    rows = [{"request_id": n, "submitted_at": at(1600), "query_text": text} for n, text in enumerate(texts)]
+    monkeypatch.setattr(archive_batch, "TEXT_GRID_POINTS", 900)
+    fail_saves(monkeypatch, grids="file_day = DATE '2024-11-02'")
+    archive_batch.run_text_requests(frame("text_requests", rows), odd, str(tmp_path))
+    rejections = {record["job_id"]: record["rejection"] for record in json_records(tmp_path / "rejected")}
+    assert rejections == {1: "bad_time", 2: "bad_order"}
+    (summary,) = [record for record in json_records(tmp_path / "summaries") if record["job_id"] == 0]
+    assert sorted(record["output_id"] for record in json_records(tmp_path / "quality")) == summary["outputs"]
+    assert summary["outputs"] and not any("20241102" in name for name in summary["outputs"])
+
+
 def test_quality_records_leave_absent_checks_out(odd, tmp_path):
     save_quality_report(odd, str(tmp_path))
     (record,) = [record for record in json_records(tmp_path) if record["file_info"]["station"] == "KZZZ"]
