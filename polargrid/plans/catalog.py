@@ -13,7 +13,7 @@ from polargrid.operators.outputs import OUTPUT_NAME, summarize_runs
 from polargrid.operators.sweeps import root_records
 from polargrid.operators.tiles import IS_SUCCESSFUL, check_saved_grids, unusable_grids
 from polargrid.sinks.locations import checked_location
-from polargrid.sinks.merge_table import MergeTable, time_shard
+from polargrid.sinks.merge_table import MergeTable
 from polargrid.sinks.output_table import OutputTable
 
 
@@ -64,7 +64,7 @@ class OutputCatalog:
 
     def __init__(self, spark: SparkSession, output: str):
         path = f"{checked_location(output)}/output_catalog"
-        self._table = MergeTable(spark, path, self.SCHEMA, time_shard("volume_ts"), _newest_saves)
+        self._table = MergeTable(spark, path, self.SCHEMA, _newest_saves)
 
     def merge(self, stores: DataFrame) -> None:
         """Take in a batch of save records. Failed saves change nothing."""

@@ -1,87 +1,66 @@
 """A Parquet table that takes merges atomically, for want of a table format with MERGE.
 
-The rows are divided into shards. A merge writes the shards that it changes to a new folder, and then publishes
-a small numbered file that says where each shard now is. Until then readers see the previous state, and a merge
-that stops halfway has changed nothing. There is one writer at a time.
+A merge writes only its own rows, to a new folder, and then publishes a small numbered file that lists the table's
+folders. Until then readers see the previous state, and a merge that stops halfway has changed nothing. Readers combine
+the folders. To keep these few, every so many folders of one generation are combined into one of the next, so a row is
+rewritten only a few times however long the table lives. There is one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from polargrid import filesystem
-from polargrid.functions.times import day_of
-
-MAX_SHARDS = 4096
-FEW_SHARDS = 2
-
-
-def id_shard(column: str, ids_per_shard: int = 4096) -> str:
-    """Shards of neighbouring ids. Ids that arrive together are mostly close, so a batch touches few shards."""
-    return f"pmod({column} DIV {ids_per_shard}, {MAX_SHARDS})"
-
-
-def time_shard(column: str, days_per_shard: int = 16) -> str:
-    """Shards of consecutive days."""
-    return id_shard(f"unix_date({day_of(column)})", days_per_shard)
-
-
-def shards_of(rows: DataFrame, shard: str) -> list[int]:
-    """The values that a shard expression takes on the rows; at most ``MAX_SHARDS``."""
-    return [row[0] for row in rows.selectExpr(shard).distinct().collect()]
-
-
-def in_shards(rows: DataFrame, shard: str, touched: Sequence[int]) -> DataFrame:
-    """Add ``shard`` to rows about to be written, gathering them first if that saves many small files."""
-    rows = rows.selectExpr("*", f"{shard} AS shard")
-    return rows if len(touched) <= FEW_SHARDS else rows.hint("rebalance", "shard")
 
 
+@dataclass(frozen=True)
 class MergeTable:
-    """``combine`` reduces stored and new rows, both of ``schema``, to what is stored next.
+    """``combine`` reduces rows of ``schema`` to such rows, with the same result whether or not some were combined."""
 
-    Rows that it combines must have the same value of the ``shard`` expression.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, shard: str, combine: Callable[[DataFrame], DataFrame]
-    ):
-        self.spark, self.path, self.schema, self.shard, self.combine = spark, path, schema, shard, combine
+    spark: SparkSession
+    path: str
+    schema: str | StructType
+    combine: Callable[[DataFrame], DataFrame]
+    folders_per_generation: int = 32
 
     def read(self) -> DataFrame:
         """The table as last published."""
-        folders = self._latest()["folders"]
-        return self._read(folders, folders)
-
-    def merge(self, changes: DataFrame, batch_id: int | None = None, shards: Sequence[int] | None = None) -> None:
-        """Merge rows in. A ``batch_id`` that isn't above the last one merged is a replay, and is skipped.
+        return self.combine(self._read([folder for folders in self._latest()["generations"] for folder in folders]))
 
-        ``shards`` may name all shards that the changes can touch, if that is cheaper than looking.
-        """
+    def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
+        """Merge rows in. A ``batch_id`` that isn't above the last one merged is a replay, and is skipped."""
         state = self._latest()
         if batch_id is not None and batch_id <= state["batch_id"]:
             return
-        folders = state["folders"]
-        touched = shards_of(changes, self.shard) if shards is None else shards
-        merged = self.combine(changes.unionByName(self._read(folders, map(str, touched))))
-        version = state["version"] + 1
-        folder = f"data/{version:012d}-{uuid.uuid4().hex}"
-        in_shards(merged, self.shard, touched).write.parquet(f"{self.path}/{folder}", partitionBy="shard")
-        for name in filesystem.child_names(self.spark, f"{self.path}/{folder}"):
-            if name.startswith("shard="):
-                folders[name.removeprefix("shard=")] = f"{folder}/{name}"
+        version, generations = state["version"] + 1, state["generations"]
+        generations[0].append(self._write(changes.unionByName(self._read([])), version))
+        for age, folders in enumerate(generations):
+            if len(folders) >= self.folders_per_generation:
+                if folders is generations[-1]:
+                    generations.append([])
+                generations[age + 1].append(self._write(self._read(folders), version))
+                folders.clear()
         state |= {"version": version, "batch_id": state["batch_id"] if batch_id is None else batch_id}
         filesystem.publish_text(self.spark, self._commit_file(version), json.dumps(state))
 
     def superseded_folders(self) -> list[str]:
         """The data folders that the current state doesn't use. They may be deleted once no reader needs them."""
-        used = {folder.split("/")[1] for folder in self._latest()["folders"].values()}
-        data = f"{self.path}/data"
-        return [f"{data}/{name}" for name in sorted(set(filesystem.child_names(self.spark, data)) - used)]
+        unused = set(filesystem.child_names(self.spark, f"{self.path}/data")).difference(*self._latest()["generations"])
+        return [f"{self.path}/data/{folder}" for folder in sorted(unused)]
+
+    def _write(self, rows: DataFrame, version: int) -> str:
+        folder = f"{version:012d}-{uuid.uuid4().hex}"
+        self.combine(rows).write.parquet(f"{self.path}/data/{folder}")
+        return folder
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/data/{folder}" for folder in folders))
 
     def _commit_file(self, version: int) -> str:
         return f"{self.path}/commits/{version:012d}.json"
@@ -95,9 +74,5 @@ class MergeTable:
             else:
                 stride //= 2
         if not version:
-            return {"version": 0, "batch_id": -1, "folders": {}}
+            return {"version": 0, "batch_id": -1, "generations": [[]]}
         return json.loads(filesystem.read_text(self.spark, self._commit_file(version)))
-
-    def _read(self, folders: dict[str, str], shards: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/{folders[shard]}" for shard in shards if shard in folders]
-        return self.spark.read.schema(self.schema).parquet(*paths)

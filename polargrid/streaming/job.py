@@ -1,8 +1,8 @@
 """What all streaming jobs share.
 
 Rays can be hours late and none may be dropped, so there is no watermark after which Spark could forget state.
-The jobs therefore keep none on the executors: each batch is reduced and merged into stored tables, of which it
-reads and rewrites only the shards it touches. Spark replays a batch that was cut short under the same id, and
+The jobs therefore keep none on the executors: each batch is reduced and merged into stored tables, to which it
+adds only its own rows. Spark replays a batch that was cut short under the same id, and
 every step here either skips or repeats such a replay with the same result.
 """
 
@@ -15,10 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from polargrid import filesystem
+from polargrid.functions.sql import literal
 from polargrid.session import short_lived_intermediates
 from polargrid.sinks.locations import checked_location
-from polargrid.sinks.merge_table import in_shards, shards_of
+from polargrid.sinks.merge_table import MergeTable
 
 
 class StreamJob(ABC):
@@ -53,27 +53,23 @@ class StreamJob(ABC):
 
 @dataclass(frozen=True)
 class Ledger:
-    """An append-only record of the rows seen so far, by ``shard`` and batch, that makes copies count once."""
+    """An append-only record of the rows seen so far, with their batch, that makes copies count once.
+
+    Rows that arrive together mostly have close values of the first key, so only that range of the record is read.
+    """
 
     path: str
     keys: Sequence[str]
-    shard: str
 
     def admit(self, rows: DataFrame, batch_id: int, made_from: DataFrame | None = None) -> DataFrame:
         """Of rows with distinct keys, record those that no earlier batch had, and return them as recorded.
 
-        If the rows are costly to compute, their shards are looked up in what they were ``made_from``.
+        If the rows are costly to compute, the range of their keys is looked up in what they were ``made_from``.
         """
-        spark = rows.sparkSession
-        reader = spark.read.schema(rows.selectExpr("*", "0L AS batch").schema).option("basePath", self.path)
-        touched = shards_of(rows if made_from is None else made_from, self.shard)
-        folders = [f"{self.path}/shard={shard}" for shard in touched]
-
-        new = rows
-        if known := [folder for folder in folders if filesystem.exists(spark, folder)]:
-            new = rows.join(reader.parquet(*known).where(f"batch < {batch_id}"), list(self.keys), "left_anti")
-        entries = in_shards(new.selectExpr("*", f"{batch_id} AS batch"), self.shard, touched)
-        entries.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", ["shard", "batch"])
-
-        added = [f"{folder}/batch={batch_id}" for folder in folders]
-        return spark.read.schema(rows.schema).parquet(*(folder for folder in added if filesystem.exists(spark, folder)))
+        entries, first_key = rows.selectExpr("*", f"{batch_id}L AS batch"), self.keys[0]
+        record = MergeTable(rows.sparkSession, self.path, entries.schema, lambda recorded: recorded)
+        keyed = rows if made_from is None else made_from
+        low, high = keyed.selectExpr(f"min({first_key})", f"max({first_key})").first()
+        nearby = record.read().where(f"{first_key} >= {literal(low)} AND {first_key} <= {literal(high)}")
+        record.merge(entries.join(nearby, list(self.keys), "left_anti"), batch_id)
+        return record.read().where(f"batch = {batch_id}").drop("batch")

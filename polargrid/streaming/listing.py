@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from polargrid.functions.keys import IS_VOLUME_FILE, KEY_STATUS
 from polargrid.functions.sql import exprs
 from polargrid.operators.catalog import delivery_spans, join_spans, volume_entries
-from polargrid.sinks.merge_table import MergeTable, time_shard
+from polargrid.sinks.merge_table import MergeTable
 from polargrid.streaming.job import Ledger, StreamJob
 
 
@@ -24,14 +24,12 @@ class LiveCatalog(StreamJob):
             f"{self.output}/catalog",
             """object_key string, station string, file_ts timestamp_ntz, size_bytes bigint,
                last_modified timestamp_ntz, first_modified timestamp_ntz""",
-            time_shard("file_ts"),
             _newest_entries,
         )
         self.quarantine = MergeTable(
             spark,
             f"{self.output}/quarantine",
             "object_key string, size_bytes bigint, last_modified timestamp_ntz, status string",
-            time_shard("last_modified", days_per_shard=256),
             lambda entries: entries.distinct(),
         )
 
@@ -54,14 +52,13 @@ def _newest_entries(entries: DataFrame) -> DataFrame:
 class LiveSessions(StreamJob):
     """Each station's unbroken periods of operation. A late file can join two of them into one."""
 
-    def __init__(self, spark: SparkSession, output: str, n_shards: int = 4):
+    def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.files = Ledger(f"{self.output}/files", ["object_key"], time_shard("file_ts"))
+        self.files = Ledger(f"{self.output}/files", ["object_key"])
         self.sessions = MergeTable(
             spark,
             f"{self.output}/sessions",
             "station string, session_start timestamp_ntz, session_end timestamp_ntz, n_files bigint",
-            f"pmod(xxhash64(station), {n_shards})",
             join_spans,
         )
 

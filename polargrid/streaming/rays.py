@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from polargrid.functions.geometry import MODEL_GRID, Grid
 from polargrid.functions.readings import reading, valid_or_null
 from polargrid.functions.times import RAY_TIME, floor_minutes
-from polargrid.operators.gates import RAY_KEY
+from polargrid.operators.gates import RAY_KEY, distinct_rays
 from polargrid.operators.quality import SIGNAL_FIGURES, counts_behind, ray_counts, sum_counts, with_figures
 from polargrid.operators.regrid.nearest import CELL, least_row, observations, regrid_nearest
-from polargrid.sinks.merge_table import MergeTable, id_shard, shards_of, time_shard
+from polargrid.sinks.merge_table import MergeTable
 from polargrid.sinks.output_table import OutputTable
 from polargrid.streaming.job import Ledger, StreamJob
 
@@ -18,8 +18,6 @@ WINDOW_MINUTES = 10
 # A ray is late if it arrives more than this long after it was measured.
 LATE_AFTER_SECONDS = 600
 
-_SWEEP_SHARD = id_shard("sweep_id")
-
 
 class LiveSweepQuality(StreamJob):
     """Each sweep's quality figures over the rays so far."""
@@ -28,13 +26,12 @@ class LiveSweepQuality(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.rays = Ledger(f"{self.output}/rays", RAY_KEY, _SWEEP_SHARD)
+        self.rays = Ledger(f"{self.output}/rays", RAY_KEY)
         self.sums = MergeTable(
             spark,
             f"{self.output}/sweep_quality",
             """sweep_id bigint, n_rays bigint, dbzh_points bigint, dbzh_valid bigint, dbzh_outside bigint,
                rhohv_valid bigint, rhohv_high bigint, rhohv_sum double""",
-            _SWEEP_SHARD,
             lambda counts: sum_counts(counts, ["sweep_id"]),
         )
 
@@ -51,18 +48,17 @@ class LiveSweepQuality(StreamJob):
 class LiveStationWindows(StreamJob):
     """Rays, late deliveries, coverage and peak reflectivity per station and ten minutes of scan time.
 
-    Rays without a usable time are set aside in ``untimed_rays``.
+    Rays without a usable time are set aside whole in ``untimed_rays``.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.rays = Ledger(f"{self.output}/rays", RAY_KEY, _SWEEP_SHARD)
+        self.rays = Ledger(f"{self.output}/rays", RAY_KEY)
         self.windows = MergeTable(
             spark,
             f"{self.output}/windows",
             """station string, window_start timestamp_ntz, n_rays bigint, n_late bigint, dbzh_points bigint,
                dbzh_valid bigint, dbzh_max double""",
-            time_shard("window_start"),
             lambda counts: sum_counts(
                 counts, ["station", "window_start"], "sum(n_late) AS n_late", "max(dbzh_max) AS dbzh_max"
             ),
@@ -78,7 +74,7 @@ class LiveStationWindows(StreamJob):
         peak = f"max({valid_or_null(reading('dbzh'))}) AS dbzh_max"
         counts = ray_counts(timed, counts_behind(["dbzh_coverage"]), ["station", "window_start", "n_late"], [peak])
         new = self.rays.admit(counts, batch_id, made_from=batch)
-        untimed = new.where("window_start IS NULL").select(*RAY_KEY, "station")
+        untimed = distinct_rays(batch.where(f"{RAY_TIME} IS NULL")).join(new, list(RAY_KEY), "left_semi")
         OutputTable(f"{self.output}/untimed_rays/batch={batch_id}").replace(untimed)
         self.windows.merge(new.where("window_start IS NOT NULL").drop(*RAY_KEY), batch_id)
 
@@ -98,13 +94,12 @@ class LiveGrids(StreamJob):
             self.spark,
             f"{self.output}/cells",
             "sweep_id bigint, iy int, ix int, distance double, ray_idx int, gate_idx int, dbzh double",
-            _SWEEP_SHARD,
             lambda cells: least_row(cells, ["sweep_id", *CELL]),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         cells = regrid_nearest(batch, self.sweeps, self.sites, self.grid, moments=["dbzh"])
-        self.cells.merge(cells, batch_id, shards_of(batch, _SWEEP_SHARD))
+        self.cells.merge(cells, batch_id)
 
     def result(self) -> DataFrame:
         return self.cells.read().drop("distance")
@@ -113,8 +108,6 @@ class LiveGrids(StreamJob):
 class LiveMosaic(StreamJob):
     """One network-wide picture in which every cell shows its newest observation, clear air included."""
 
-    _ROWS_PER_SHARD = 256
-
     def __init__(self, sweeps: DataFrame, sites: DataFrame, output: str, grid: Grid = MODEL_GRID):
         super().__init__(sweeps.sparkSession, output)
         self.sweeps, self.sites, self.grid = sweeps, sites, grid
@@ -123,13 +116,11 @@ class LiveMosaic(StreamJob):
             f"{self.output}/picture",
             """iy int, ix int, age interval day to second, distance double, sweep_id bigint, ray_idx int,
                gate_idx int, observed_at timestamp_ntz, station string, dbzh double""",
-            id_shard("iy", self._ROWS_PER_SHARD),
             lambda cells: least_row(cells, CELL),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        every_shard = range(self.grid.ny // self._ROWS_PER_SHARD + 1)
-        self.picture.merge(observations(batch, self.sweeps, self.sites, self.grid), batch_id, every_shard)
+        self.picture.merge(observations(batch, self.sweeps, self.sites, self.grid), batch_id)
 
     def result(self) -> DataFrame:
         return self.picture.read().select(*CELL, "observed_at", "station", "dbzh")

@@ -10,7 +10,7 @@ from polargrid.operators.catalog import default_stations, volume_files
 from polargrid.operators.matching import files_for_requests
 from polargrid.operators.replies import read_replies
 from polargrid.session import materialize
-from polargrid.sinks.merge_table import MergeTable, id_shard
+from polargrid.sinks.merge_table import MergeTable
 from polargrid.sinks.output_table import OutputTable
 from polargrid.streaming.job import Ledger, StreamJob
 
@@ -26,14 +26,12 @@ class RequestIntake(StreamJob):
         self.max_files = max_files
         self.files = materialize(volume_files(listing).sortWithinPartitions("file_ts"))
         self.defaults = materialize(default_stations(listing, max_stations))
-        shard = id_shard("request_id", 1 << 16)
-        self.requests = Ledger(f"{self.output}/requests", ["request_id"], shard)
+        self.requests = Ledger(f"{self.output}/requests", ["request_id"])
         self.intake = MergeTable(
             self.spark,
             f"{self.output}/intake",
             """request_id bigint, parsed boolean, n_files bigint, n_stations bigint, total_bytes bigint,
                object_keys array<string>""",
-            shard,
             lambda requests: requests,
         )
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import dataclasses
+
+import pyarrow.parquet as pq
 import pytest
 
 from polargrid.functions.sql import exprs
@@ -73,17 +76,24 @@ def totals(spark, tmp_path):
     def add_up(changes):
         return changes.groupBy("part", "key").agg(*exprs("int(sum(value)) AS value"))
 
-    return MergeTable(spark, str(tmp_path), "part string, key int, value int", "key % 2", add_up)
+    return MergeTable(spark, str(tmp_path), "part string, key int, value int", add_up)
 
 
-def test_merges_rewrite_only_their_shards_and_skip_replays(totals, rows, tmp_path):
+def test_merges_skip_replays_and_are_compacted_by_generations(totals, rows, tmp_path):
+    totals = dataclasses.replace(totals, folders_per_generation=2)
     assert totals.read().isEmpty()
     totals.merge(rows(("a", 1, 1), ("a", 2, 2)), batch_id=0)
-    for batch_id in (1, 1, 0, 2):
+    for batch_id in (1, 1, 0, 2, 3, 4):
         totals.merge(rows(("a", 1, 10)), batch_id)
-    assert content(totals.read()) == [("a", 1, 21), ("a", 2, 2)]
-    assert len(list(tmp_path.glob("data/*/shard=0"))) == 1
-    assert [folder.rsplit("/", 1)[1][:12] for folder in totals.superseded_folders()] == ["000000000002"]
+    assert content(totals.read()) == [("a", 1, 41), ("a", 2, 2)]
+    assert len(list(tmp_path.glob("data/*"))) - len(totals.superseded_folders()) == 2
+
+
+def test_what_a_merge_writes_does_not_grow_with_the_table(totals, rows, tmp_path):
+    for batch_id in range(20):
+        totals.merge(rows(("a", batch_id, 1), ("a", -1, 1), ("a", -1, 1)), batch_id)
+    assert [pq.read_table(folder).num_rows for folder in tmp_path.glob("data/*")] == [2] * 20
+    assert content(totals.read())[:2] == [("a", -1, 40), ("a", 0, 1)]
 
 
 def test_a_merge_that_stops_halfway_leaves_the_previous_state(totals, rows, monkeypatch):
