@@ -1,92 +1,83 @@
 """One reflectivity offset per station that best reconciles the biases between overlapping stations.
 
-The weighted least-squares problem is a linear system in the Laplacian of the overlap graph. Conjugate gradients
-started at zero solve it and keep the sum of each network's offsets at zero. The graph has a row per pair of
-neighbouring stations, whatever the amount of radar data: it is counted, and solved in one task if it is small
-and by joins otherwise.
+The weighted least-squares problem is a linear system in the Laplacian of the overlap graph. With the first station of
+each network held at zero it has one solution, which is then shifted to sum to zero. It is found by conjugate
+gradients, preconditioned by each station's total weight, and a step is one join of the links with the stations.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from polargrid.functions.sql import exprs, literal
-from polargrid.operators.components import label_components, lowest_connected
-from polargrid.session import materialize
+from polargrid.operators.components import label_components
+from polargrid.session import discard, materialize
 
-MAX_LINKS_PER_TASK = 1_000_000
-# The solver stops when the squared residual has shrunk by this factor.
-TOLERANCE = 1e-24
+# The solver stops once no offset can be further than this from the solution, in dB.
+MAX_ERROR = 1e-7
+# Without rounding, one step per station would do.
+STEPS_PER_STATION = 25
 
-_OFFSETS = "station string, network string, n_neighbours int, offset_db double"
 
+def station_offsets(biases: DataFrame, max_steps: int | None = None) -> DataFrame:
+    """Per station of ``overlap_bias``: its network, number of neighbours and offset. Positive reads too high.
 
-def station_offsets(biases: DataFrame, max_links: int = MAX_LINKS_PER_TASK) -> DataFrame:
-    """Per station of ``overlap_bias``: its network, number of neighbours and offset. Positive reads too high."""
+    Raises ``ArithmeticError`` if the solver stalls or needs more than ``max_steps``.
+    """
     links = materialize(
         biases.selectExpr(
             "stack(2, station_a, station_b, mean_diff, station_b, station_a, -mean_diff) AS (node, other, excess)",
             "double(n_samples) AS weight",
         )
     )
-    if links.count() <= max_links:
-        return links.coalesce(1).mapInArrow(_solve_in_task, _OFFSETS)
-    return _solve_by_joins(links)
-
-
-def _solve_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    links = pa.Table.from_batches(batches)
-    stations, node = np.unique(links["node"].to_numpy(), return_inverse=True)
-    other = np.searchsorted(stations, links["other"].to_numpy())
-    weight = links["weight"].to_numpy()
-    pull = weight * links["excess"].to_numpy()
-
-    offsets = np.zeros(len(stations))
-    direction = residual = np.bincount(node, pull)
-    while (error := residual @ residual) > TOLERANCE * (pull @ pull):
-        response = np.bincount(node, weight * (direction[node] - direction[other]))
-        step = error / (direction @ response)
-        offsets, residual = offsets + step * direction, residual - step * response
-        direction = residual + (residual @ residual) / error * direction
-
-    networks = stations[lowest_connected(len(stations), node, other)]
-    columns = [stations, networks, np.bincount(node).astype(np.int32), offsets]
-    yield pa.record_batch(columns, names=["station", "network", "n_neighbours", "offset_db"])
-
+    sums = exprs("int(count(*)) AS n_neighbours", "sum(weight) AS degree", "sum(weight * excess) AS pull")
+    stations = materialize(links.groupBy("node").agg(*sums).join(label_components(links), "node"))
+    solved = stations.join(_solve(links, stations, max_steps), "node")
+    return solved.join(solved.groupBy("label").agg(*exprs("avg(solution) AS mean")), "label").selectExpr(
+        "node AS station", "label AS network", "n_neighbours", "solution - mean AS offset_db"
+    )
 
-def _solve_by_joins(links: DataFrame) -> DataFrame:
-    def total(rows: DataFrame, term: str) -> float:
-        return rows.selectExpr(f"sum({term})").first()[0]
 
-    state = materialize(
-        links.groupBy("node")
-        .agg(*exprs("int(count(*)) AS n_neighbours", "sum(weight * excess) AS residual"))
-        .selectExpr("*", "0D AS offset_db", "residual AS direction")
-    )
-    goal, error = TOLERANCE * total(links, "pow(weight * excess, 2)"), total(state, "residual * residual")
-    while error > goal:
-        around = (
-            links.join(state.selectExpr("node AS other", "direction AS beside"), "other")
-            .groupBy("node")
-            .agg(*exprs("sum(weight) AS degree", "sum(weight * beside) AS around"))
-        )
-        probed = materialize(state.join(around, "node").selectExpr("*", "degree * direction - around AS response"))
-        step = literal(error / total(probed, "direction * response"))
-        previous, error = error, total(probed, f"pow(residual - {step} * response, 2)")
+def _solve(links: DataFrame, stations: DataFrame, max_steps: int | None) -> DataFrame:
+    """Each node's ``solution``. ``ease`` is the preconditioner, and zero for the stations that are held."""
+    n_stations, weakest = stations.count(), links.selectExpr("min(weight)").first()[0]
+    ease = "if(node = label, 0, 1 / degree) AS ease"
+    state = stations.selectExpr("node", ease, "0D AS solution", "pull AS residual", "ease * pull AS heading")
+    earlier = []
+    for _ in range(1 + (STEPS_PER_STATION * n_stations if max_steps is None else max_steps)):
+        probed = materialize(_with_response(state, links))
+        discard(*earlier)
+        earlier = [probed]
+        sums = probed.selectExpr(
+            "sum(abs(residual)) FILTER (WHERE ease > 0) AS imbalance",
+            "sum(heading * response) AS curvature",
+            "sum(ease * residual * residual) AS error",
+            "sum(ease * residual * response) AS mixed",
+            "sum(ease * response * response) AS reaction",
+        ).first()
+        # An imbalance moves an offset most if it has to pass through all stations over the weakest of links.
+        if not n_stations or sums.imbalance * n_stations / weakest <= MAX_ERROR / 2:
+            return probed.select("node", "solution")
+        if not sums.curvature > 0:
+            break
+        step = sums.error / sums.curvature
+        persistence = max(0.0, 1 + step * (step * sums.reaction - 2 * sums.mixed) / sums.error)
+        residual = f"residual - {literal(step)} * response"
         state = probed.selectExpr(
             "node",
-            "n_neighbours",
-            f"offset_db + {step} * direction AS offset_db",
-            f"residual - {step} * response AS residual",
-            f"residual - {step} * response + {literal(error / previous)} * direction AS direction",
+            "ease",
+            f"solution + {literal(step)} * heading AS solution",
+            f"{residual} AS residual",
+            f"ease * ({residual}) + {literal(persistence)} * heading AS heading",
         )
-    return state.join(label_components(links), "node").selectExpr(
-        "node AS station", "label AS network", "n_neighbours", "offset_db"
+    raise ArithmeticError("the calibration offsets don't converge")
+
+
+def _with_response(state: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the Laplacian times ``heading``, summed from differences so that heavy links don't drown light ones."""
+    return (
+        links.join(state.selectExpr("node AS other", "heading AS beside"), "other")
+        .join(state, "node")
+        .groupBy(*state.columns)
+        .agg(*exprs("sum(weight * (heading - beside)) AS response"))
     )

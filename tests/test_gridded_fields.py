@@ -61,8 +61,7 @@ def least_squares_offsets(pairs: list[tuple]) -> dict[str, float]:
     return dict(zip(stations, np.linalg.lstsq(design * weights[:, None], differences * weights)[0]))
 
 
-@pytest.mark.parametrize("max_links", [1000, 0], ids=["in one task", "by joins"])
-def test_offsets_solve_each_network_by_least_squares(spark, max_links):
+def test_offsets_solve_each_network_by_least_squares(spark):
     pairs = [
         ("KA", "KB", 5, 1.0),
         ("KB", "KC", 900, -2.5),
@@ -71,7 +70,7 @@ def test_offsets_solve_each_network_by_least_squares(spark, max_links):
         ("KX", "KY", 3, 6.0),
     ]
     biases = spark.createDataFrame(pairs, "station_a string, station_b string, n_samples bigint, mean_diff double")
-    rows = sorted(station_offsets(biases, max_links).collect())
+    rows = sorted(station_offsets(biases).collect())
     assert [(row.network, row.n_neighbours) for row in rows] == [
         ("KA", 2),
         ("KA", 2),
@@ -83,6 +82,18 @@ def test_offsets_solve_each_network_by_least_squares(spark, max_links):
     assert {row.station: row.offset_db for row in rows} == pytest.approx(least_squares_offsets(pairs), abs=1e-8)
 
 
+def test_offsets_stay_precise_over_eight_decades_of_weight_and_a_stall_is_raised(spark):
+    weights = [1, 10**8, 3, 10**5, 10**8, 1, 700, 10**7]
+    pairs = [(f"K{n}", f"K{n + 1}", weight, (-1.7) ** (n % 4)) for n, weight in enumerate(weights)]
+    biases = spark.createDataFrame(pairs, "station_a string, station_b string, n_samples bigint, mean_diff double")
+    # Along a chain every link can be met exactly.
+    exact = -np.cumsum([0, *(pair[3] for pair in pairs)])
+    offsets = [row.offset_db for row in sorted(station_offsets(biases).collect())]
+    assert offsets == pytest.approx(exact - exact.mean(), abs=1e-6)
+    with pytest.raises(ArithmeticError, match="converge"):
+        station_offsets(biases.where("station_b < 'K4'"), max_steps=1)
+
+
 def test_offsets_of_the_odd_network(spark, odd_folder):
     pairs = [tuple(row.values()) for row in run_sql(sql.statement("qc_overlap_bias"), odd_folder).to_pylist()]
     offsets = {row.station: row.offset_db for row in quality.calibration_offsets(spark, odd_folder).collect()}
