@@ -12,6 +12,8 @@ from polargrid.operators.quality import sweep_quality
 FIGURES = ("dbzh_coverage", "mean_correlation", "high_correlation_fraction")
 N_REGIMES = 4
 MAX_ITERATIONS = 500
+# A centre that moves less than this has only been summed in another order.
+SETTLED_WITHIN = 1e-12
 SEED = 7
 MIN_PARTITIONS = 8
 SWEEPS_PER_PARTITION = 1_000_000
@@ -26,8 +28,11 @@ def _standardized(means: list[float], factors: list[float]) -> list[str]:
     return [f"({name} - {literal(mean)}) * {literal(factor)}" for name, mean, factor in zip(FIGURES, means, factors)]
 
 
-def train(figures: DataFrame, n_regimes: int = N_REGIMES) -> DataFrame:
-    """The model: a row per ``regime`` with its ``centre``, and the ``means`` and ``factors`` that standardise."""
+def train(figures: DataFrame, n_regimes: int = N_REGIMES, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
+    """The model: a row per ``regime`` with its ``centre``, and the ``means`` and ``factors`` that standardise.
+
+    Raises ``ArithmeticError`` if the centres still move after ``max_iterations``.
+    """
     factors = (f"if(min({name}) < max({name}), 1 / stddev_pop({name}), 0)" for name in FIGURES)
     scaling = figures.selectExpr(
         "count(*) AS n_sweeps",
@@ -41,7 +46,9 @@ def train(figures: DataFrame, n_regimes: int = N_REGIMES) -> DataFrame:
         arranged = figures.repartition(partitions, "sweep_id").sortWithinPartitions("sweep_id")
         points = arranged.selectExpr(*_standardized(scaling.means, scaling.factors)).toDF(*FIGURES)
         assembled = VectorAssembler(inputCols=list(FIGURES), outputCol="features").transform(points)
-        fitted = KMeans(k=n_regimes, seed=SEED, maxIter=MAX_ITERATIONS, tol=0.0).fit(assembled)
+        fitted = KMeans(k=n_regimes, seed=SEED, maxIter=max_iterations + 1, tol=SETTLED_WITHIN).fit(assembled)
+        if fitted.summary.numIter > max_iterations:
+            raise ArithmeticError(f"the regimes haven't settled after {max_iterations} iterations")
         centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
     return figures.sparkSession.sql(
         f"""SELECT posexplode(CAST({literal(centres)} AS array<array<double>>)) AS (regime, centre),

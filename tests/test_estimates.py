@@ -123,6 +123,8 @@ def test_regimes_ignore_the_layout_of_the_rows_and_constant_figures(spark):
     models = [quality_regimes.train(rows) for rows in (figures, figures.orderBy("dbzh_coverage").repartition(5))]
     assert_same_rows(*models)
     assert {row.centre[1] for row in models[0].collect()} == {0}
+    with pytest.raises(ArithmeticError, match="settled"):
+        quality_regimes.train(figures, max_iterations=1)
 
 
 def test_stations_are_predicted_for_held_out_requests(spark, data_folder):
