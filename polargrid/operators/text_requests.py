@@ -50,9 +50,9 @@ def _look_up_inline(texts: DataFrame, known: list[tuple[str, str | None]]) -> Da
 
 def _look_up_by_join(texts: DataFrame, known: DataFrame) -> DataFrame:
     """Add ``known_codes`` and ``alias`` from a table of any size, by equi-joins on codes and name beginnings."""
-    texts = texts.dropDuplicates(["request_id"])
+    once = texts.dropDuplicates(["request_id"])
     hits = (
-        texts.selectExpr("request_id", "explode(array_distinct(spelled_codes)) AS station")
+        once.selectExpr("request_id", "explode(array_distinct(spelled_codes)) AS station")
         .join(known, "station", "left_semi")
         .groupBy("request_id")
         .agg(*exprs("collect_list(station) AS hits"))
@@ -63,7 +63,7 @@ def _look_up_by_join(texts: DataFrame, known: DataFrame) -> DataFrame:
     stretches = f"regexp_extract_all(searched, '(?s)(?=(.{{1,{_ANCHOR_LENGTH}}})).', 1)"
     beginnings = f"transform(sequence(1, {_ANCHOR_LENGTH}), n -> left(stretch, n))"
     candidates = (
-        texts.selectExpr("request_id", "stack(2, true, upper_text, false, plain_text) AS (is_code, searched)")
+        once.selectExpr("request_id", "stack(2, true, upper_text, false, plain_text) AS (is_code, searched)")
         .selectExpr(
             "request_id",
             "is_code",
@@ -72,7 +72,7 @@ def _look_up_by_join(texts: DataFrame, known: DataFrame) -> DataFrame:
         .join(names, ["is_code", "anchor"])
     )
     aliases = (
-        candidates.join(texts, "request_id")
+        candidates.join(once, "request_id")
         .where("contains(if(is_code, upper_text, plain_text), name)")
         .groupBy("request_id")
         .agg(*exprs("min(station) AS alias"))
@@ -88,7 +88,8 @@ def with_stations(requests: DataFrame, sites: DataFrame, max_inline: int = MAX_I
     """Add the ``stations`` that ``query_text`` names among the common sites, and how they were ``found_by``.
 
     Codes that stand as words of their own come first ('code'). Failing that, the first station whose code or
-    place occurs anywhere is taken ('alias'), and failing that the first station of all ('default').
+    place occurs anywhere is taken ('alias'), and failing that the first station of all ('default'). Every row stays,
+    copies too.
     """
     known = sites.where("is_common").selectExpr("station", "nullif(place, '') AS place")
     first_known = [tuple(row) for row in known.orderBy("station").limit(max_inline + 1).collect()]

@@ -44,9 +44,7 @@ def test_without_known_stations_none_is_found(frame):
 
 def test_a_station_list_too_long_to_inline_is_joined_with_the_same_result(odd, frame):
     sites = odd.sites.union(frame("radar_sites", [{"station": "KYYY", "place": "ig", "is_common": True}]))
-    assert_same_rows(
-        with_stations(odd.text_requests, sites, max_inline=1), with_stations(odd.text_requests, sites).distinct()
-    )
+    assert_same_rows(with_stations(odd.text_requests, sites, max_inline=1), with_stations(odd.text_requests, sites))
 
 
 def test_a_model_is_asked_once_per_question_and_the_rules_step_in_when_it_fails(frame, odd, tmp_path):
