@@ -17,6 +17,7 @@ from polargrid.functions.readings import (
     longest_list,
     per_moment,
     reading,
+    valid_or_null,
 )
 from polargrid.functions.sql import exprs, indexes, literal, one_if
 from polargrid.functions.times import RAY_TIME
@@ -131,6 +132,11 @@ def source_counts(rays: DataFrame, sweeps: DataFrame, moments: Sequence[str] = A
     return per_ray.groupBy("sweep_id").agg(*exprs(*(f"sum({name}) AS {name}" for name in terms)))
 
 
+def _with_source_counts(rays: DataFrame, sweeps: DataFrame, moments: Sequence[str]) -> DataFrame:
+    per_sweep = for_skewed_join(with_ranges(source_counts(rays, sweeps, moments), sweeps))
+    return distinct_rays(rays.where(is_finite("azimuth"))).join(per_sweep, "sweep_id")
+
+
 def valid_readings(
     rays: DataFrame, sweeps: DataFrame, moments: Sequence[str] = ADAPTIVE_MOMENTS, min_sources: int = MIN_SOURCES
 ) -> DataFrame:
@@ -138,11 +144,9 @@ def valid_readings(
 
     The counts are joined to the packed rays, so the long form itself is never shuffled.
     """
-    per_sweep = for_skewed_join(with_ranges(source_counts(rays, sweeps, moments), sweeps))
     lists = per_moment(moments, readings="{}", n_valid="{}_sources")
     return (
-        distinct_rays(rays.where(is_finite("azimuth")))
-        .join(per_sweep, "sweep_id")
+        _with_source_counts(rays, sweeps, moments)
         .selectExpr(*RAY_KEY, "azimuth", "range_m", lists)
         .where(f"n_valid >= {min_sources}")
         .selectExpr("*", "posexplode(readings) AS (gate_idx, reading)")
@@ -152,6 +156,20 @@ def valid_readings(
     )
 
 
+def valid_readings_wide(
+    rays: DataFrame, sweeps: DataFrame, moments: Sequence[str] = ADAPTIVE_MOMENTS, min_sources: int = MIN_SOURCES
+) -> DataFrame:
+    """The same readings with one row per gate and a column per moment. No gate is shuffled."""
+    masked = (f"if({m}_sources >= {min_sources}, {valid_or_null(reading(m))}, NULL) AS {m}" for m in moments)
+    return (
+        _with_source_counts(rays, sweeps, moments)
+        .selectExpr("*", "posexplode(range_m) AS (gate_idx, gate_range)")
+        .where(is_finite("gate_range"))
+        .selectExpr(*RAY_KEY, "gate_idx", *masked)
+        .dropna("all", subset=list(moments))
+    )
+
+
 def moments_long(wide: DataFrame, keys: Sequence[str], moments: Sequence[str] = MOMENTS) -> DataFrame:
     """Turn one column per moment into rows of ``moment`` and ``reading``, leaving out null readings."""
     return wide.selectExpr(*keys, per_moment(moments, reading="{}")).where("reading IS NOT NULL")

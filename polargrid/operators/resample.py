@@ -13,25 +13,34 @@ from polargrid.functions.geometry import (
     row_position,
     within_bounds,
 )
-from polargrid.functions.readings import finite_or, is_valid, reading
+from polargrid.functions.readings import GATE_COUNT, finite_or, is_finite, is_valid, reading
 from polargrid.functions.sql import exprs, keep_computed, literal
-from polargrid.operators.gates import aim_rays, distinct_rays, place_gates, source_counts
+from polargrid.operators.gates import RAY_KEY, aim_rays, distinct_rays, place_gates
 from polargrid.operators.hot_keys import for_skewed_join
 from polargrid.operators.rechunk import cut_blocks
-from polargrid.operators.regrid.nearest import regrid_nearest
+from polargrid.operators.regrid.nearest import MAX_DISTANCE, nearest_gates
 from polargrid.operators.tiles import tile_runs
+from polargrid.session import materialize
 
 BLOCK_SIDE = 256
+# A sweep fills only a part of the model grid, which smaller blocks follow more closely.
+SWEEP_BLOCK_SIDE = 32
 # The four cells around a point, as offsets in rows and columns from the south-western one.
 CORNERS = {"south_west": (0, 0), "south_east": (0, 1), "north_west": (1, 0), "north_east": (1, 1)}
 
 # The square (iy, ix) around the lat and lon of a point on the grid, and how far up and right in it the point is.
 _SQUARE = (
-    f"int(least(floor({row_position('lat')}), ny - 2)) AS iy",
-    f"int(least(floor({column_position('lon')}), nx - 2)) AS ix",
+    f"int(greatest(least(floor({row_position('lat')}), ny - 2), 0)) AS iy",
+    f"int(greatest(least(floor({column_position('lon')}), nx - 2), 0)) AS ix",
     f"{row_position('lat')} - iy AS upward",
     f"{column_position('lon')} - ix AS rightward",
 )
+# The value at such a point within a block of ``cut_blocks``; null unless all four cells are filled.
+_SAMPLE = bilinear(
+    *(f"get(cells, (iy + {up} - y0) * n_cols + ix + {right} - x0)" for up, right in CORNERS.values()),
+    "upward",
+    "rightward",
+)
 
 
 def polar_mesh(centres: DataFrame, n_angles: int = 180, n_radii: int = 100, max_radius: float = 2.0) -> DataFrame:
@@ -59,35 +68,49 @@ def polar_view(stores: DataFrame, tiles: DataFrame, sites: DataFrame, block_side
         f"{finite_or('latitude', '(lat_min + lat_max) / 2')} AS centre_lat",
         f"{finite_or('longitude', '(lon_min + lon_max) / 2')} AS centre_lon",
     )
-    corners = (f"get(cells, (iy + {up} - y0) * n_cols + ix + {right} - x0)" for up, right in CORNERS.values())
-    points = keep_computed(polar_mesh(centred), within_bounds("lat", "lon")).selectExpr(
-        "*", *_SQUARE, f"{bilinear(*corners, 'upward', 'rightward')} AS dbzh"
-    )
+    on_grid = keep_computed(polar_mesh(centred), within_bounds("lat", "lon"))
+    points = on_grid.selectExpr("*", *_SQUARE, f"{_SAMPLE} AS dbzh")
     own = f"iy DIV {block_side} = chunk_y AND ix DIV {block_side} = chunk_x"
     return keep_computed(points, f"{own} AND dbzh IS NOT NULL").select(
         "store_id", "angle_idx", "radius_idx", "lat", "lon", "dbzh"
     )
 
 
-def roundtrip_error(rays: DataFrame, sweeps: DataFrame, sites: DataFrame, grid: Grid = MODEL_GRID) -> DataFrame:
-    """Per sweep, how far its nearest-gate reflectivity grid, sampled at its valid gates, is from their readings."""
-    roles = ", ".join(f"iy - {up}, ix - {right}, {corner}" for corner, (up, right) in enumerate(CORNERS.values()))
-    squares = (
-        regrid_nearest(rays, sweeps, sites, grid, moments=["dbzh"])
-        .where(is_valid("dbzh"))
-        .selectExpr("sweep_id", "dbzh", f"stack(4, {roles}) AS (iy, ix, corner)")
-        .groupBy("sweep_id", "iy", "ix")
-        .agg(*exprs(*(f"max(dbzh) FILTER (WHERE corner = {corner}) AS {name}" for corner, name in enumerate(CORNERS))))
-        .dropna()
+def roundtrip_error(
+    rays: DataFrame, sweeps: DataFrame, sites: DataFrame, grid: Grid = MODEL_GRID, block_side: int = SWEEP_BLOCK_SIDE
+) -> DataFrame:
+    """Per sweep, how far its nearest-gate reflectivity grid, sampled at its valid gates, is from their readings.
+
+    Each packed ray meets the blocks that it can cross, so no gate is shuffled. A gate beyond the grid is counted with
+    the block nearest to it.
+    """
+    placed = f"filter(range_m, metres -> {is_finite('metres')})"
+    spans = sweeps.selectExpr("sweep_id", "range_m", f"array_min({placed}) AS near", f"array_max({placed}) AS far")
+    bare = distinct_rays(rays.selectExpr(*RAY_KEY, "station", "azimuth", "dbzh", f"{GATE_COUNT} AS n_gates"))
+    gridded = materialize(aim_rays(bare, spans, sites)).selectExpr("*", *grid.columns())
+    cells = nearest_gates(gridded, MAX_DISTANCE, ["dbzh"]).where(is_valid("dbzh"))
+    runs = cells.selectExpr("sweep_id", "iy", "ix", "array(dbzh) AS run", *grid.columns())
+    blocks = cut_blocks(runs, ["sweep_id"], str(block_side), str(block_side), halo=1)
+
+    def block_of(position: str, points: str) -> str:
+        return f"int(greatest(least(floor({position}), {points} - 2), 0) DIV {block_side})"
+
+    def rows_at(metres: str) -> str:
+        return block_of(row_position(f"site_lat + {metres} * north"), "ny")
+
+    def columns_at(metres: str) -> str:
+        return block_of(column_position(f"site_lon + {metres} * east"), "nx")
+
+    crossings = (
+        gridded.selectExpr("*", f"explode(sequence({rows_at('near')}, {rows_at('far')})) AS chunk_y")
+        .selectExpr("*", f"explode(sequence({columns_at('near')}, {columns_at('far')})) AS chunk_x")
+        .join(for_skewed_join(blocks), ["sweep_id", "chunk_y", "chunk_x"], "left")
     )
-    gates = place_gates(aim_rays(distinct_rays(rays), sweeps, sites), is_valid(reading("dbzh")))
-    errors = (
-        keep_computed(gates.selectExpr("*", *grid.columns()), within_bounds("lat", "lon"))
-        .selectExpr("sweep_id", f"{reading('dbzh')} AS measured", *_SQUARE)
-        .join(for_skewed_join(squares), ["sweep_id", "iy", "ix"])
-        .selectExpr("sweep_id", f"{bilinear(*CORNERS, 'upward', 'rightward')} - measured AS error")
+    in_block = f"{rows_at('gate_range')} = chunk_y AND {columns_at('gate_range')} = chunk_x"
+    figures = "count(error) AS n_compared", "avg(error) AS mean_error", "sqrt(avg(error * error)) AS rms_error"
+    return (
+        place_gates(crossings, f"{is_valid(reading('dbzh'))} AND {in_block}")
+        .selectExpr("*", *_SQUARE, f"if({within_bounds('lat', 'lon')}, {_SAMPLE} - {reading('dbzh')}, NULL) AS error")
         .groupBy("sweep_id")
-        .agg(*exprs("count(*) AS n_compared", "avg(error) AS mean_error", "sqrt(avg(error * error)) AS rms_error"))
+        .agg(*exprs("count(*) AS n_gates", *figures))
     )
-    counts = source_counts(rays, sweeps, ["dbzh"]).selectExpr("sweep_id", "dbzh_sources AS n_gates")
-    return counts.where("n_gates > 0").join(errors, "sweep_id", "left").fillna(0, ["n_compared"])

@@ -28,9 +28,10 @@ def save_quality_report(tables: RadarTables, output: str) -> DataFrame:
     A check that doesn't apply to a scan is left out of its object.
     """
     table = OutputTable(f"{checked_location(output)}/quality", format="json")
+    decoded_entries = tables.listing.join(tables.volumes, "object_key", "left_semi")
     checked = (
         with_volume(scans(tables.sweeps), tables.volumes)
-        .join(current_entries(tables.listing), "object_key", "left")
+        .join(current_entries(decoded_entries), "object_key", "left")
         .join(sweep_quality(tables.rays), "sweep_id")
     )
     return table.replace(as_records(checked, ["sweep_id"], ["station", "volume_ts", "size_bytes"]))

@@ -9,7 +9,10 @@ import pytest
 from polargrid.operators.catalog import in_day_folders
 from polargrid.operators.gates import valid_readings
 from polargrid.operators.regrid.nearest import regrid_nearest
+from polargrid.plans import request_to_grid
 from polargrid.queries import all_queries
+from polargrid.session import materialize
+from polargrid.sinks.output_table import OutputTable
 from tests.odd_network import DAY
 
 
@@ -83,6 +86,31 @@ def test_the_rays_of_a_hot_sweep_are_split_over_tasks(spark, plan, odd, operator
     assert "skew=true" in plan(cells)
 
 
+def ray_scans(plan: str) -> int:
+    return len(re.findall(r"ReadSchema: .*dbzh:array", plan))
+
+
+@pytest.mark.parametrize(("query", "n_exchanges"), [("moments_wide", 7), ("regrid_roundtrip_error", 6)])
+def test_gates_are_opened_only_after_the_last_shuffle_of_rays(plan, query, n_exchanges):
+    explained = plan(query)
+    assert ray_scans(explained) == 2 and len(shuffled_columns(explained)) <= n_exchanges
+    assert not any({"gate_idx", "upward"} & columns for columns in shuffled_columns(explained))
+
+
+def test_the_main_job_shuffles_its_cells_once(plan, odd, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(request_to_grid, "materialize", lambda rows: written.append(plan(rows)) or materialize(rows))
+    request_to_grid.grid_requested_files(odd, str(tmp_path))
+    assert list(map(ray_scans, written)) == [0, 1, 2]
+    assert sum(bool({"iy", "cells"} & columns) for columns in shuffled_columns(written[-1])) == 1
+
+
+def test_the_quality_report_reads_the_rays_once_and_groups_only_decoded_entries(plan, monkeypatch):
+    monkeypatch.setattr(OutputTable, "replace", lambda table, rows: rows)
+    explained = plan("qc_report")
+    assert ray_scans(explained) == 1 and "LeftSemi" in explained
+
+
 def test_unpacking_never_shuffles_cells(plan):
     assert not any("element" in columns or "iy" in columns for columns in shuffled_columns(plan("unpack_tiles")))
 
