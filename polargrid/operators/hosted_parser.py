@@ -73,12 +73,16 @@ def with_missing_replies(requests: DataFrame, model: HostedModel) -> DataFrame:
 def interpret_requests(requests: DataFrame, sites: DataFrame, model: HostedModel | None = None) -> DataFrame:
     """One structured request each, ``parsed_by`` 'model' if its reply is usable and by 'rules' otherwise.
 
-    Replies that are already recorded are used as they are; without a ``model``, no others are asked for.
+    Replies that are already recorded are used as they are; without a ``model``, no others are asked for. If the
+    requests have the ``error_text`` of a recorded call, whatever reply a failed one left is ignored.
     """
+    if "error_text" not in requests.columns:
+        requests = requests.selectExpr("*", "string(NULL) AS error_text")
+    requests = requests.selectExpr("* EXCEPT (reply_text)", "if(error_text IS NULL, reply_text, NULL) AS reply_text")
     replied = with_missing_replies(requests, model) if model else requests.selectExpr("*", "string(NULL) AS call_error")
     fields = ("stations", "start_ts", "end_ts", "confidence")
     by_model = read_replies(replied).selectExpr("request_id", "parsed", f"struct({', '.join(fields)}) AS reply")
-    why_not = "coalesce(call_error, if(reply_text IS NULL, 'no reply', 'unusable reply')) AS why_not"
+    why_not = "if(reply_text IS NULL, coalesce(call_error, error_text, 'no reply'), 'unusable reply') AS why_not"
     return (
         parse_by_rule(requests, sites)
         .join(by_model, "request_id")

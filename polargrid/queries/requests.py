@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from polargrid.operators import matching, text_requests
 from polargrid.operators.batch_requests import split_station_codes, validate_jobs
 from polargrid.operators.catalog import default_stations, volume_files
-from polargrid.operators.hosted_parser import HostedModel, interpret_requests
+from polargrid.operators.hosted_parser import interpret_requests
 from polargrid.operators.replies import read_replies, read_replies_in_prose
+from polargrid.operators.time_wording import resolve_times
 from polargrid.plans.catalog import screen_jobs
 from polargrid.session import fresh_folder
 from polargrid.sources.tables import RadarTables
@@ -27,6 +28,12 @@ def extract_time_window(spark: SparkSession, folder: str) -> DataFrame:
     return timed.select("request_id", "time_rule", "start_ts", "end_ts").distinct()
 
 
+def resolve_time_wording(spark: SparkSession, folder: str) -> DataFrame:
+    """The window of each request that was put to the model, by rules that know month names and clock times."""
+    timed = resolve_times(RadarTables(spark, folder).model_calls)
+    return timed.select("request_id", "time_rule", "start_ts", "end_ts").distinct()
+
+
 def parse_text_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Each request parsed by rule, with unusable and doubtful windows flagged."""
     tables = RadarTables(spark, folder)
@@ -43,10 +50,10 @@ def parse_replies_in_prose(spark: SparkSession, folder: str) -> DataFrame:
     return read_replies_in_prose(RadarTables(spark, folder).text_requests)
 
 
-def interpret_requests_by_model(spark: SparkSession, folder: str, model: HostedModel | None = None) -> DataFrame:
-    """Each request as a language model read it, or else by rule. Without a ``model``, no new reply is sought."""
+def interpret_recorded_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Each request as the model read it in its recorded call, or by rule if that failed."""
     tables = RadarTables(spark, folder)
-    return interpret_requests(tables.text_requests, tables.sites, model)
+    return interpret_requests(tables.model_calls, tables.sites)
 
 
 def request_parser_agreement(spark: SparkSession, folder: str) -> DataFrame:
