@@ -13,16 +13,17 @@ from polargrid.functions.geometry import MODEL_GRID, Grid
 from polargrid.functions.sql import literal
 from polargrid.operators.chunk_specs import ChunkSpec
 from polargrid.operators.hosted_parser import HostedModel, interpret_requests
-from polargrid.plans import archive_batch, catalog, repack, reports, scan_grids
+from polargrid.plans import archive_batch, catalog, model_input, repack, reports, scan_grids
 from polargrid.plans.daily_regrid import DailyRegrid
 from polargrid.plans.decode import decode_archive
-from polargrid.plans.import_arrays import import_site_arrays
+from polargrid.plans.import_arrays import import_site_arrays, load_rays
 from polargrid.plans.quality_records import save_quality_report
+from polargrid.plans.raw_to_arrays import store_raw_files
 from polargrid.plans.request_to_grid import grid_requested_files, saved_outputs
 from polargrid.plans.site_store import build_site_store
 from polargrid.queries import all_queries
 from polargrid.session import build_session
-from polargrid.sinks.array_store import export_arrays
+from polargrid.sinks.array_store import export_arrays, with_known_sites
 from polargrid.sinks.locations import checked_location
 from polargrid.sinks.output_table import OutputTable
 from polargrid.sources.tables import RadarTables
@@ -132,6 +133,28 @@ def _daily(tables: RadarTables, options: argparse.Namespace) -> DataFrame:
     return job.progress()
 
 
+def _decode(tables: RadarTables, options: argparse.Namespace) -> DataFrame:
+    return decode_archive(tables.spark, options.input, options.output, options.common)
+
+
+def _raw_arrays(tables: RadarTables, options: argparse.Namespace) -> DataFrame:
+    return store_raw_files(tables.raw_files, options.output, _grid(options) or MODEL_GRID, options.chunks)
+
+
+def _model_input(tables: RadarTables, options: argparse.Namespace) -> DataFrame:
+    return model_input.prepare_model_input(tables, options.output, _grid(options) or MODEL_GRID, options.chunks)
+
+
+def _load(tables: RadarTables, options: argparse.Namespace) -> DataFrame:
+    rays, unreadable = load_rays(tables.spark, options.input)
+    OutputTable(f"{options.output}/unreadable", format="json").replace(unreadable)
+    return OutputTable(f"{options.output}/rays").replace(rays)
+
+
+def _export(tables: RadarTables, options: argparse.Namespace) -> DataFrame:
+    return export_arrays(with_known_sites(tables.stores, tables.sites), tables.tiles, options.output)
+
+
 def _follow(tables: RadarTables, options: argparse.Namespace) -> DataFrame:
     table, make_job = STREAM_JOBS[options.job]
     job = make_job(tables, options.output)
@@ -200,7 +223,13 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
     follow.add_argument("--files-per-batch", type=int, help="at most this many")
 
-    add("decode", "decode a folder of raw files into tables", lambda t, o: decode_archive(t.spark, o.input, o.output))
+    add("decode", "decode a folder of raw files into tables", _decode).add_argument(
+        "--common", nargs="+", default=(), metavar="CODE", help="the stations that the rule-based parser should know"
+    )
+    add("raw-arrays", "turn each downloaded file into a store of arrays", _raw_arrays, "--chunks", "--grid")
+    stacked = add("model-input", "stack each station's volumes into one array", _model_input, "--chunks", "--grid")
+    stacked.set_defaults(chunks=model_input.CHUNK_SPEC)
+    add("load", "read a store of arrays by station, volume and scan into rays", _load)
     add("import", "read per-site arrays into tables", lambda t, o: import_site_arrays(t.spark, o.input, o.output))
     add("catalog", "build the file catalogue", lambda t, o: catalog.ingest_listing(t.listing, o.output))
     add("local", "save each volume's metadata", lambda t, o: catalog.save_volume_records(t.volumes, t.sites, o.output))
@@ -217,5 +246,5 @@ def _parser() -> argparse.ArgumentParser:
             t.stores, t.tiles, o.output, o.chunks
         ), "--chunks"
     )
-    add("export", "export saved grids as chunk files", lambda t, o: export_arrays(t.stores, t.tiles, o.output))
+    add("export", "export saved grids as chunk files", _export)
     return parser

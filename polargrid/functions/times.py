@@ -10,6 +10,7 @@ from polargrid.functions.text import matches
 
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 NOW = f"{EPOCH} + INTERVAL '0.000001' SECOND * unix_micros(current_timestamp())"
+EPOCH_MILLISECONDS = "milliseconds since 1970-01-01"
 MAX_RAY_TIME_MS = 4_000_000_000_000
 
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -52,6 +53,11 @@ def seconds_between(earlier: str, later: str) -> str:
     return f"CAST({later} - {earlier} AS bigint)"
 
 
+def milliseconds(time: str) -> str:
+    """A time as a double in ``EPOCH_MILLISECONDS``."""
+    return f"double(CAST({time} - {EPOCH} AS decimal(20, 6)) * 1000)"
+
+
 def floor_minutes(time: str, minutes: int = 1) -> str:
     """Round down to a multiple of ``minutes`` since midnight."""
     if minutes < 1:

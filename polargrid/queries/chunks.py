@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from polargrid.functions.geometry import MODEL_GRID
-from polargrid.functions.readings import NEAREST_MOMENTS, is_finite
+from polargrid.functions.readings import NEAREST_MOMENTS
 from polargrid.operators import gates, rechunk
 from polargrid.operators.chunk_specs import DIMENSIONS, ChunkSpec, with_chunk_spec
 from polargrid.operators.regrid.nearest import regrid_nearest
 from polargrid.operators.tiles import unpack
 from polargrid.plans import repack
 from polargrid.session import fresh_folder
-from polargrid.sinks.array_store import VALUE_TYPE, export_arrays, read_chunks
+from polargrid.sinks.array_store import export_arrays, read_moment_chunks, with_known_sites
 from polargrid.sources.tables import RadarTables
 
 
@@ -74,15 +74,15 @@ def moments_long(spark: SparkSession, folder: str) -> DataFrame:
 def export_array_store(spark: SparkSession, folder: str) -> DataFrame:
     """Every saved grid exported as chunk files, and each file described from its bytes as read back."""
     tables = RadarTables(spark, folder)
-    chunks = read_chunks(export_arrays(tables.stores, tables.tiles, fresh_folder(spark, "arrays")))
-    return chunks.selectExpr("*", f"filter(cells, value -> {is_finite('value')}) AS filled").selectExpr(
+    index = export_arrays(with_known_sites(tables.stores, tables.sites), tables.tiles, fresh_folder(spark, "arrays"))
+    return read_moment_chunks(index).selectExpr(
         "store_id",
         "moment",
         "chunk_y",
         "chunk_x",
-        f"bigint(array_size(cells)) * {VALUE_TYPE.itemsize} AS n_bytes",
-        "bigint(array_size(filled)) AS n_filled",
-        "int(array_position(cells, get(filled, 0)) - 1) AS first_filled",
-        "array_max(filled) AS max_value",
+        "n_bytes",
+        "bigint(array_size(values)) AS n_filled",
+        "int(array_min(places)) AS first_filled",
+        "array_max(values) AS max_value",
         "file_path",
     )

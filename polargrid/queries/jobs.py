@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from polargrid.plans import archive_batch, reports, scan_grids
+from polargrid.plans import archive_batch, model_input, raw_to_arrays, reports, scan_grids
 from polargrid.plans.catalog import save_volume_records
 from polargrid.plans.daily_regrid import DailyRegrid
+from polargrid.plans.decode import decode_files
 from polargrid.plans.request_to_grid import grid_requested_files
 from polargrid.plans.site_store import build_site_store
 from polargrid.session import fresh_folder
@@ -30,6 +31,24 @@ def text_batch_job(spark: SparkSession, folder: str) -> DataFrame:
     return archive_batch.run_text_requests(tables.text_requests, tables, fresh_folder(spark, "text-batch"))
 
 
+def decode_volume_files(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of each downloaded file when it was decoded into the radar tables."""
+    downloads = RadarTables(spark, folder).raw_files.withColumnRenamed("file_id", "volume_id")
+    return decode_files(downloads, fresh_folder(spark, "decoded")).withColumnRenamed("volume_id", "file_id")
+
+
+def raw_to_array_store_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each downloaded file, and what its store of arrays holds."""
+    records = raw_to_arrays.store_raw_files(RadarTables(spark, folder).raw_files, fresh_folder(spark, "file-stores"))
+    return raw_to_arrays.describe_stores(records)
+
+
+def model_input_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The chunks of each station's reflectivity by time, height, y and x."""
+    stores = model_input.prepare_model_input(RadarTables(spark, folder), fresh_folder(spark, "model-input"))
+    return model_input.describe_chunks(stores)
+
+
 def local_store_job(spark: SparkSession, folder: str) -> DataFrame:
     """The metadata-only output of every decoded volume."""
     tables = RadarTables(spark, folder)

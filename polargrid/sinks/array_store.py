@@ -3,158 +3,72 @@
 ``<output>/arrays/<export>/<store_id>`` is a group with the arrays ``lat``, ``lon`` and one per moment. The table
 ``<output>/index`` names each store's current folder. An export fills new folders and then points the index at
 them, so a store's folder never mixes old and new chunks and a model that is still reading the old one isn't
-disturbed. Tasks write whole files with content that doesn't depend on the attempt, so retries are harmless.
+disturbed.
 """
 
 from __future__ import annotations
 
-import json
-import re
-import uuid
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from polargrid import filesystem
 from polargrid.functions.geometry import GRID_COLUMNS
+from polargrid.functions.readings import finite_or
 from polargrid.functions.sql import literal
 from polargrid.functions.text import matches
 from polargrid.functions.times import day_of
 from polargrid.operators.chunk_specs import OPTIMAL, ChunkSpec
 from polargrid.operators.rechunk import cut_blocks
 from polargrid.operators.tiles import gridded, tile_runs
+from polargrid.session import materialize
+from polargrid.sinks import arrays
 from polargrid.sinks.locations import checked_location
 from polargrid.sinks.output_table import OutputTable
-from polargrid.sources.site_arrays import METADATA_FILE
+from polargrid.sources.site_arrays import read_chunks
 
-VALUE_TYPE = np.dtype("<f8")
+# Where the stores have these columns, they become attributes too.
+PROVENANCE = ("coordinate_system", "source_key", "sweep_name", "latitude", "longitude")
 
 # A moment's name is its folder's name, unless it could be taken for a path or a coordinate.
 _ARRAY_NAME = f"if({matches('moment', '[A-Z][A-Z0-9_]{0,63}')}, moment, concat('moment_', md5(moment)))"
-_CHUNK_KEY = re.compile(r"(?P<array>\w+)/c/(?P<y>\d+)/(?P<x>\d+)")
-_CHUNKS = pa.schema(
-    {
-        "store_id": pa.int64(),
-        "moment": pa.string(),
-        "chunk_y": pa.int32(),
-        "chunk_x": pa.int32(),
-        "file_path": pa.string(),
-        "cells": pa.list_(pa.float64()),
-    }
-)
+
+
+def with_known_sites(stores: DataFrame, sites: DataFrame) -> DataFrame:
+    """Add the ``latitude`` and ``longitude`` of each store's station, null where they aren't known."""
+    known = (f"{finite_or(axis)} AS {axis}" for axis in ("latitude", "longitude"))
+    return stores.join(sites.selectExpr("station", *known), "station", "left")
 
 
 def export_arrays(stores: DataFrame, tiles: DataFrame, output: str, spec: ChunkSpec = OPTIMAL) -> DataFrame:
     """Export every moment of every gridded store, and return these stores' rows of the index."""
-    output = filesystem.qualified(stores.sparkSession, checked_location(output))
     entries = gridded(stores).selectExpr(
         "*",
-        f"concat({literal(f'{output}/arrays/{uuid.uuid4().hex}/')}, store_id) AS folder",
+        f"concat({literal(arrays.new_store_root(stores.sparkSession, output))}, '/', store_id) AS store",
         f"{spec.size('y', 'ny', 'chunk_ny')} AS chunk_rows",
         f"{spec.size('x', 'nx', 'chunk_nx')} AS chunk_columns",
+        f"trunc({day_of('volume_ts')}, 'month') AS volume_month",
     )
-    shape = ["folder", "chunk_rows", "chunk_columns"]
-    month = f"trunc({day_of('volume_ts')}, 'month') AS volume_month"
-    described = entries.selectExpr("store_id", "station", "volume_ts", *GRID_COLUMNS, *shape, month)
-    arrays = tiles.select("store_id", "moment").distinct().join(described, "store_id")
-    chunks = cut_blocks(tile_runs(entries, tiles), ["moment", *shape], "chunk_rows", "chunk_columns")
-
-    in_array = f"concat(folder, '/', {_ARRAY_NAME}) AS array_folder"
-    written = (
-        described.mapInArrow(_write_groups, "done int")
-        .union(arrays.selectExpr("*", in_array).mapInArrow(_write_array_metadata, "done int"))
-        .union(chunks.selectExpr("*", in_array).mapInArrow(_write_chunks, "done int"))
+    entries, chunk_shape = materialize(entries), ["chunk_rows", "chunk_columns"]
+    moments = tiles.select("store_id", "moment").distinct().join(entries, "store_id")
+    dimensions = {"y": ("ny", "chunk_rows"), "x": ("nx", "chunk_columns")}
+    blocks = cut_blocks(tile_runs(entries, tiles), ["moment", "store", *chunk_shape], *chunk_shape)
+    provenance = [name for name in PROVENANCE if name in stores.columns]
+    arrays.write_or_raise(
+        arrays.group_files(entries, ["station", "volume_ts AS time", *provenance]),
+        arrays.grid_coordinate_files(entries),
+        arrays.array_files(moments, _ARRAY_NAME, dimensions, ["moment", "'lat lon' AS coordinates"]),
+        arrays.block_files(blocks, _ARRAY_NAME, ["chunk_y", "chunk_x"], chunk_shape, ["n_rows", "n_cols"], "cells"),
     )
-    written.write.format("noop").mode("append").save()
-    index = OutputTable(f"{output}/index", ["volume_month"]).replace_owned(described, described, "store_id")
-    return index.join(described, ["volume_month", "store_id"], "left_semi")
+    listed = entries.select("store_id", "station", "volume_ts", *GRID_COLUMNS, "store", *chunk_shape, "volume_month")
+    OutputTable(f"{checked_location(output)}/index", ["volume_month"]).replace_owned(listed, listed, "store_id")
+    return listed
 
 
 def read_index(spark: SparkSession, output: str) -> DataFrame:
-    """Every store exported to ``output`` so far, with its grid and current ``folder``."""
+    """Every store exported to ``output`` so far, with its grid and current folder as ``store``."""
     return spark.read.parquet(f"{checked_location(output)}/index")
 
 
-def read_chunks(index: DataFrame) -> DataFrame:
-    """The chunk files in the folders of an index. ``cells`` is a full-size chunk, NaN where empty."""
-    folders = index.select("store_id", "folder").repartition("store_id")
-    return folders.mapInArrow(_read_chunks, from_arrow_schema(_CHUNKS))
-
-
-def _write_metadata(folder: str, node_type: str, attributes: dict, **layout) -> None:
-    node = {"zarr_format": 3, "node_type": node_type, **layout, "attributes": attributes}
-    filesystem.write_in_task(f"{folder}/{METADATA_FILE}", json.dumps(node).encode())
-
-
-def _describe_array(folder: str, shape: list[int], chunk_shape: list[int], dimensions: list[str], **attributes) -> None:
-    _write_metadata(
-        folder,
-        "array",
-        attributes,
-        shape=shape,
-        data_type="float64",
-        chunk_grid={"name": "regular", "configuration": {"chunk_shape": chunk_shape}},
-        chunk_key_encoding={"name": "default"},
-        fill_value="NaN",
-        codecs=[{"name": "bytes", "configuration": {"endian": "little"}}],
-        dimension_names=dimensions,
-    )
-
-
-def _write_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for store in batch.to_pylist():
-            attributes = {"station": store["station"], "time": store["volume_ts"].isoformat()}
-            _write_metadata(store["folder"], "group", attributes)
-            for axis, dimension in (("lat", "y"), ("lon", "x")):
-                points = store[f"n{dimension}"]
-                coordinates = np.linspace(store[f"{axis}_min"], store[f"{axis}_max"], points, dtype=VALUE_TYPE)
-                _describe_array(f"{store['folder']}/{axis}", [points], [points], [dimension], units="degrees")
-                filesystem.write_in_task(f"{store['folder']}/{axis}/c/0", coordinates.tobytes())
-    return iter(())
-
-
-def _write_array_metadata(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for array in batch.to_pylist():
-            shape, chunk_shape = [array["ny"], array["nx"]], [array["chunk_rows"], array["chunk_columns"]]
-            _describe_array(
-                array["array_folder"], shape, chunk_shape, ["y", "x"], moment=array["moment"], coordinates="lat lon"
-            )
-    return iter(())
-
-
-def _write_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block, cells in zip(batch.drop_columns("cells").to_pylist(), batch["cells"]):
-            chunk = np.full((block["chunk_rows"], block["chunk_columns"]), np.nan, VALUE_TYPE)
-            values = cells.values.to_numpy(zero_copy_only=False).reshape(block["n_rows"], block["n_cols"])
-            chunk[: block["n_rows"], : block["n_cols"]] = values
-            filesystem.write_in_task(
-                f"{block['array_folder']}/c/{block['chunk_y']}/{block['chunk_x']}", chunk.tobytes()
-            )
-    return iter(())
-
-
-def _read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for store in batch.to_pylist():
-            yield pa.RecordBatch.from_pylist([store | chunk for chunk in _chunks_in(store["folder"])], _CHUNKS)
-
-
-def _chunks_in(folder: str) -> Iterator[dict]:
-    system, root = filesystem.open_in_task(folder)
-    for entry in system.get_file_info(FileSelector(root, recursive=True)):
-        if key := _CHUNK_KEY.fullmatch(entry.path.removeprefix(f"{root}/")):
-            metadata = json.loads(filesystem.read_in_task(f"{folder}/{key['array']}/{METADATA_FILE}"))
-            yield {
-                "moment": metadata["attributes"]["moment"],
-                "chunk_y": int(key["y"]),
-                "chunk_x": int(key["x"]),
-                "file_path": f"{folder}/{key[0]}",
-                "cells": np.frombuffer(filesystem.read_in_task(f"{folder}/{key[0]}"), VALUE_TYPE),
-            }
+def read_moment_chunks(index: DataFrame) -> DataFrame:
+    """The moments' chunk files in the stores of an index, as by ``read_chunks`` and with ``moment``."""
+    chunks = read_chunks(index.selectExpr("store_id", "store AS folder")).where("array_size(chunk) = 2")
+    moment = "get_json_object(attributes, '$.moment') AS moment"
+    return chunks.selectExpr("*", moment, "chunk[0] AS chunk_y", "chunk[1] AS chunk_x")

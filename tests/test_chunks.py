@@ -11,7 +11,7 @@ import pytest
 from polargrid.operators import rechunk
 from polargrid.operators.chunk_specs import OPTIMAL, ChunkSpec
 from polargrid.queries import chunks, sql
-from polargrid.sinks.array_store import export_arrays, read_chunks, read_index
+from polargrid.sinks.array_store import export_arrays, read_moment_chunks, read_index
 from tests import brute_force
 from tests.compare import run_sql
 
@@ -92,5 +92,5 @@ def test_exported_files_hold_exactly_the_filled_cells(spark, odd_folder, filled)
 def test_exporting_a_store_again_gives_it_a_folder_without_old_chunks(spark, odd, tmp_path):
     export_arrays(odd.stores.where("store_id IN (16, 17)"), odd.tiles, str(tmp_path))
     export_arrays(odd.stores.where("store_id = 16"), odd.tiles.where("tile_y = 0"), str(tmp_path))
-    found = read_chunks(read_index(spark, str(tmp_path))).select("store_id", "chunk_y").distinct().collect()
+    found = read_moment_chunks(read_index(spark, str(tmp_path))).select("store_id", "chunk_y").distinct().collect()
     assert sorted(map(tuple, found)) == [(16, 0), (17, 0)]

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import json
+from pathlib import Path
+
 import pytest
 
 from polargrid.cli import main
 from polargrid.functions.readings import MOMENTS
+from polargrid.operators.gates import moments_wide
 from polargrid.operators.tiles import unpack
 from polargrid.plans.request_to_grid import saved_outputs
 from polargrid.queries import regrid
-from polargrid.sinks.array_store import read_chunks, read_index
+from polargrid.sinks.array_store import read_moment_chunks, read_index
 from tests.compare import assert_same_rows
 
 
@@ -39,10 +43,22 @@ def test_a_request_ends_as_arrays_that_hold_the_regridded_scan(spark, odd_folder
     main(["grid", *request, "--input", odd_folder, "--output", str(tmp_path)], spark)
 
     saved = saved_outputs(spark, str(tmp_path))
-    files = read_chunks(read_index(spark, str(tmp_path))).withColumnsRenamed({"chunk_y": "tile_y", "chunk_x": "tile_x"})
+    index = read_index(spark, str(tmp_path))
+    cells = read_moment_chunks(index).selectExpr("*", "inline(arrays_zip(places, values)) AS (place, reading)")
+    placed = cells.selectExpr("*", "int(chunk_y * 30 + place DIV 51) AS iy", "int(chunk_x * 51 + place % 51) AS ix")
     expected = regrid.regrid_linear(spark, odd_folder).where("sweep_id = 13").drop("sweep_id").toArrow()
-    for tiles in (saved.tiles, files):
-        assert_same_rows(unpack(saved.stores, tiles).select("iy", "ix", *MOMENTS), expected)
+    assert_same_rows(unpack(saved.stores, saved.tiles).select("iy", "ix", *MOMENTS), expected)
+    assert_same_rows(moments_wide(placed, ["iy", "ix"]), expected)
+    group = json.loads(Path(index.first().store.removeprefix("file:"), "zarr.json").read_text())
+    assert group["attributes"] == {
+        "station": "KBBB",
+        "time": "2024-11-01T00:03:00.000000",
+        "coordinate_system": "cartesian",
+        "source_key": "2024/11/01/KBBB/KBBB20241101_000300_V06",
+        "sweep_name": "sweep_0",
+        "latitude": 40.133,
+        "longitude": -95.987,
+    }
 
 
 def test_following_a_feed_catches_up_and_stops(spark, odd, tmp_path, capsys):
