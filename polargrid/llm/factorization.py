@@ -13,8 +13,10 @@ import numpy as np
 
 from polargrid.llm.rule_ensemble import sigmoid
 
-# The log-likelihood ratio that the luckiest of some hundred thousand meaningless terms reaches.
-_CHANCE_EVIDENCE = 12.0
+# As log-likelihood ratios: the evidence from which a term is tried, and that from which it is kept in any case,
+# because not even the luckiest of some hundred thousand meaningless terms has as much.
+_WEAK_EVIDENCE = 4.0
+_STRONG_EVIDENCE = 12.0
 # Pairs are screened among this many of the commonest terms, and count from so many standard errors on.
 _SCREENED_TERMS = 768
 _PAIR_SIGNIFICANCE = 4.5
@@ -22,10 +24,10 @@ _PAIRED_PENALTY = 0.1
 _FACTOR_PENALTY = 0.05
 
 _ROWS_PER_STEP = 256
-_LEAST_STEPS = 1000
+_LEAST_STEPS = 400
 _LEAST_EPOCHS = 8
-_WEIGHT_RATE = 2.0
-_FACTOR_RATE = 0.3
+_WEIGHT_RATE = 3.0
+_FACTOR_RATE = 0.2
 _FIRST_FACTOR_SIZE = 0.01
 
 
@@ -51,16 +53,17 @@ class FactorizationMachine:
 def fit_factorization_machine(
     packed: np.ndarray, labels: np.ndarray, evidence: np.ndarray, rank: int
 ) -> FactorizationMachine:
-    """Fit over the terms that a sparse linear model needs, and those whose pairs explain what it gets wrong.
+    """Fit over the sure terms, those that a sparse linear model needs, and those whose pairs explain its errors.
 
     ``evidence`` is each term's log-likelihood ratio against being independent of the label. As in the adaptive lasso,
     a term with more of it pays less for its weight.
     """
-    penalties = (_CHANCE_EVIDENCE / np.maximum(evidence, 1e-3)) ** 3
-    linear = _descend(packed, labels, np.flatnonzero(evidence > _CHANCE_EVIDENCE / 2), penalties, rank=0)
+    penalties = (_WEAK_EVIDENCE / np.maximum(evidence, 1e-3)) ** 3
+    linear = _descend(packed, labels, np.flatnonzero(evidence > _WEAK_EVIDENCE), penalties, rank=0)
     paired = _interacting_terms(packed, labels, linear)
     penalties[paired] = np.minimum(penalties[paired], _PAIRED_PENALTY)
-    return _descend(packed, labels, np.union1d(linear.terms[linear.weights != 0], paired), penalties, rank)
+    terms = np.concatenate([np.flatnonzero(evidence > _STRONG_EVIDENCE), linear.terms[linear.weights != 0], paired])
+    return _descend(packed, labels, np.unique(terms), penalties, rank)
 
 
 def _presence(packed: np.ndarray, terms: np.ndarray) -> np.ndarray:

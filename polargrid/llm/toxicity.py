@@ -105,7 +105,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
 
 
 def _candidate_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> DataFrame:
-    """The terms with the most ``evidence`` about the label, and the commonest, which may matter only in company."""
+    """The terms with the most ``evidence`` for toxicity, and the commonest, which may matter only in company."""
 
     def surprise(count: str, share: float) -> str:
         return f"{count} * ln(greatest({count}, 1) / (total * {literal(share)}))"
@@ -116,7 +116,7 @@ def _candidate_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> D
         .groupBy("term")
         .agg(*exprs("sum(label) AS toxic", "count(*) AS total"))
         .where("total > 1")
-        .selectExpr("*", f"{evidence} AS evidence")
+        .selectExpr("*", f"if(toxic > total * {literal(toxic_share)}, {evidence}, 0) AS evidence")
     )
     telling = counts.orderBy(F.desc("evidence"), "term").limit(max_terms - max_terms // 4)
     common = counts.orderBy(F.desc("total"), "term").limit(max_terms // 4)
