@@ -27,7 +27,7 @@ from polargrid.llm.pruned_graph import BATCH_SIZE, GraphSettings, beam_search, b
 
 VECTORS_PER_SHARD = 8192
 QUERIES_PER_BLOCK = 8192
-BEAM_WIDTH = 64
+BEAM_WIDTH = 96
 
 _INDEX = "dimensions int, shard long, node int, vec_id long, embedding array<double>, neighbours array<int>"
 _FOUND = "query_id long, vec_id long, score double"
