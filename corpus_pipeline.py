@@ -10,13 +10,15 @@ and rows that share one count once. The operators in ``polargrid.llm`` say what
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polargrid.llm import decontamination, packing, quality, queries, simhash, suffix_dedup
 from polargrid.llm.corpus import read_table, store
 from polargrid.llm.tokenizer import Tokenizer
-from polargrid.session import discard
+from polargrid.session import build_session, discard
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if number:
             discard(previous)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--input", required=True, help="the folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.input).write.parquet(options.output)
