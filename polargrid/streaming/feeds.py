@@ -28,9 +28,13 @@ def replay(tables: RadarTables, table: str, batches: int = 3) -> DataFrame:
     """
     spark, folder = tables.spark, tables.location(table)
     rows = spark.read.schema(SCHEMAS[table]).parquet(folder)
-    if len(rows.inputFiles()) < batches:
+    if (n_files := _count_files(rows)) < batches:
         per_batch = math.ceil(rows.count() / batches)
         folder = fresh_folder(spark, "replay")
         rows.write.option("maxRecordsPerFile", min(per_batch, MAX_ROWS_PER_REPLAYED_FILE)).parquet(folder)
-        rows = spark.read.schema(SCHEMAS[table]).parquet(folder)
-    return read_feed(spark, folder, table, max(len(rows.inputFiles()) // batches, 1))
+        n_files = _count_files(spark.read.schema(SCHEMAS[table]).parquet(folder))
+    return read_feed(spark, folder, table, max(n_files // batches, 1))
+
+
+def _count_files(rows: DataFrame) -> int:
+    return rows.select("_metadata.file_path").distinct().count()
