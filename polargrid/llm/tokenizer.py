@@ -29,8 +29,8 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 VALID_TEXT = "make_valid_utf8(coalesce(text, ''))"
 WORD_START = re.compile(r"(?<=\S)(?=[ \n])")
 
-# The pre-token pattern of byte-level BPE.
-_PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pre-token pattern of byte-level BPE. White space is taken in blocks, or a long run would overflow the matcher.
+_PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{256})*\s+(?!\S)|\s+"""
 # The bytes that a vocabulary file writes as themselves; the others are written as the code points from 256 on.
 _PRINTABLE_BYTES = (*range(33, 127), *range(161, 173), *range(174, 256))
 # In UTF-8, the last byte but one of any white space beyond ASCII.

@@ -7,14 +7,15 @@ import os
 import numpy as np
 import pyarrow as pa
 import pytest
+import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from polargrid.llm.tokenizer import WORD_START, Tokenizer
+from polargrid.llm.tokenizer import DEFAULT_FILE, WORD_START, Tokenizer
 
 # Pieces of text at which pre-tokens are delicate.
 DELICATE = [" ", "  ", "\n", "\t", "'s", "'", "a", "é", "7", ".", "< >", "<", ">", "<|endoftext|>", "😀"]
-DELICATE += ["\x1c", "\x85", "\u00a0", "\u1680", "\u2003", "\u2028", "\u205f", "\u3000"]
+DELICATE += [" " * 255, "\n" * 512, "\x1c", "\x85", "\u00a0", "\u1680", "\u2003", "\u2028", "\u205f", "\u3000"]
 TEXTS = st.lists(st.sampled_from(DELICATE) | st.text(max_size=3), max_size=30).map("".join)
 
 
@@ -31,6 +32,13 @@ def test_all_ways_to_encode_agree(tokenizer, plain_ids, texts):
     assert [[i for word in WORD_START.split(text) for i in tokenizer.encode(word)] for text in texts] == expected
 
 
+def test_merging_by_pairs_and_by_ranks_cannot_differ():
+    # If the merges turn each token's own text into that token, no other pair of tokens ever meets to spell it.
+    plain = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
+    split = [token for token in plain.get_vocab() if len(plain.model.tokenize(token)) != 1]
+    assert split == ["<|endoftext|>"]
+
+
 def test_a_batch_of_several_portions(tokenizer, plain_ids, sample_texts):
     texts = list(sample_texts.values())[:200]
     assert batch_ids(tokenizer, texts * 20) == list(map(plain_ids, texts)) * 20
