@@ -13,18 +13,20 @@ without an id or with a repeated one follow ``corpus.one_per_id``.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polargrid.functions.sql import exprs
 from polargrid.llm.anchors import shared_segments
-from polargrid.llm.batches import TEXT_BYTES, flat_bytes, map_small_groups
-from polargrid.llm.corpus import between_spans, merged_spans, one_per_id, store
+from polargrid.llm.batches import TEXT_BYTES, flat_bytes, map_small_groups, portions
+from polargrid.llm.corpus import merged_spans, one_per_id, store
 from polargrid.llm.suffix_sort import GRAM_BYTES, seen_earlier
 from polargrid.session import discard
 
@@ -32,6 +34,8 @@ MIN_BYTES = 100
 SEGMENTS_PER_GROUP = 4096
 _LONGEST_STRING = 10_000
 _SEGMENTS_PER_SUFFIX_ARRAY = 2048
+_BYTES_PER_PORTION = 1 << 20
+_EXCERPTS = "doc_id long, share long, is_split boolean, start int, bytes binary"
 _VERDICTS = "doc_id long, start int, end int, bytes binary"
 
 
@@ -43,7 +47,7 @@ def remove_repeats(
     return (
         documents.join(repeated_spans(documents, min_bytes, segments_per_group), "doc_id", "left")
         .selectExpr("doc_id", f"{TEXT_BYTES} AS bytes", "coalesce(spans, array()) AS spans")
-        .selectExpr("doc_id", "bigint(length(bytes)) AS n_bytes", "spans", f"binary({_without('spans')}) AS kept")
+        .select("doc_id", F.expr("bigint(length(bytes)) AS n_bytes"), "spans", _kept(whole_characters=False))
     )
 
 
@@ -55,16 +59,13 @@ def cut_repeats(
     A character stays unless all of its bytes are removed, so the text remains valid UTF-8.
     """
     documents = one_per_id(documents)
-    start, end = _character_start("span.start", "+"), _character_start("span.end", "-")
-    whole_characters = f"transform(spans, span -> named_struct('start', {start}, 'end', {end}))"
-    text = F.expr(f"if(spans IS NULL, row.text, {_without('spans')})")
     return (
         documents.select("doc_id", F.struct("*").alias("row"))
         .join(repeated_spans(documents, min_bytes, segments_per_group), "doc_id", "left")
         .where("spans IS NULL OR spans[0].end - spans[0].start < octet_length(row.text)")
-        .selectExpr("row", "spans", "binary(row.text) AS bytes")
-        .selectExpr("row", "bytes", f"{whole_characters} AS spans")
-        .select(F.col("row").withField("text", text).alias("row"))
+        .selectExpr("row", "spans", "if(spans IS NULL, NULL, binary(row.text)) AS bytes")
+        .select("row", _kept(whole_characters=True))
+        .select(F.col("row").withField("text", F.expr("coalesce(string(kept), row.text)")).alias("row"))
         .select("row.*")
     )
 
@@ -99,16 +100,30 @@ def repeated_spans(
     return spans
 
 
-def _without(spans: str) -> str:
-    """SQL for the column ``bytes`` without the spans, as a string."""
-    gaps = between_spans(spans, "length(bytes)")
-    return f"array_join(transform({gaps}, gap -> string(substring(bytes, gap.start + 1, gap.end - gap.start))), '')"
+def _kept(whole_characters: bool) -> Column:
+    """The column ``bytes`` without its ``spans``."""
 
+    def without(text: bytes, spans: list[dict]) -> bytes:
+        cuts = [0]
+        for span in spans:
+            start, end = span["start"], span["end"]
+            while whole_characters and start < end and _continues_character(text, start):
+                start += 1
+            while whole_characters and start < end and _continues_character(text, end):
+                end -= 1
+            cuts += start, end
+        return b"".join(text[first:last] for first, last in zip(cuts[::2], [*cuts[1::2], len(text)]))
 
-def _character_start(offset: str, direction: str) -> str:
-    """SQL for the nearest offset in a direction that doesn't lie inside a character of the column ``bytes``."""
-    is_start = "substring(bytes, at + 1, 1) NOT BETWEEN X'80' AND X'BF'"
-    return f"coalesce(get(filter(sequence({offset}, {offset} {direction} 3), at -> {is_start}), 0), {offset})"
+    @F.arrow_udf("binary")
+    def kept(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        pairs = ((text.as_py(), listed.as_py()) for text, listed in zip(texts, spans))
+        return pa.array((text and without(text, listed) for text, listed in pairs), pa.binary(), size=len(texts))
+
+    return kept("bytes", "spans").alias("kept")
+
+
+def _continues_character(text: bytes, offset: int) -> bool:
+    return offset < len(text) and text[offset] >> 6 == 0b10
 
 
 def _excerpts(passages: DataFrame, segments: DataFrame, length: int, segments_per_group: int) -> DataFrame:
@@ -121,11 +136,19 @@ def _excerpts(passages: DataFrame, segments: DataFrame, length: int, segments_pe
         .groupBy("doc_id", "origin")
         .agg(*exprs("collect_list(struct(share, is_split, start, n_strings)) AS segments"))
     )
-    excerpt = f"substring(bytes, segment.start + 1, segment.n_strings + {length - 1}) AS bytes"
-    filled = f"struct(segment.share, segment.is_split, origin + segment.start AS start, {excerpt})"
-    return passages.join(wanted, ["doc_id", "origin"]).selectExpr(
-        "doc_id", f"inline(transform(segments, segment -> {filled}))"
-    )
+    return passages.join(wanted, ["doc_id", "origin"]).mapInArrow(partial(_cut_out, length=length), _EXCERPTS)
+
+
+def _cut_out(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Spark's ``substring`` would copy the whole passage for every segment."""
+    for batch in batches:
+        for passages in (batch[rows] for rows in portions(batch["bytes"], _BYTES_PER_PORTION)):
+            texts, row = passages["bytes"].to_pylist(), pc.list_parent_indices(passages["segments"]).to_numpy()
+            share, is_split, start, n_strings = passages["segments"].flatten().flatten()
+            starts, ends = start.to_numpy(), start.to_numpy() + n_strings.to_numpy() + length - 1
+            content = [texts[text][at:end] for text, at, end in zip(row.tolist(), starts.tolist(), ends.tolist())]
+            columns = [passages["doc_id"].take(row), share, is_split, passages["origin"].to_numpy()[row] + starts]
+            yield pa.record_batch([*columns, content], ["doc_id", "share", "is_split", "start", "bytes"])
 
 
 def _verdicts(excerpts: pa.Table, length: int) -> pa.Table:
