@@ -98,7 +98,8 @@ def write_token_shards(
     tokens = store(_document_ids(one_per_id(documents.select("doc_id", "text")), tokenizer, end_id, dtype))
     n_tokens = tokens.agg(F.sum("n_tokens")).first()[0] or 0
     shards = ShardSet(tokenizer.name, dtype, end_id, key, sequence_length, sequences_per_shard, n_tokens)
-    fragments = store(_fragments(tokens.join(_stream_offsets(tokens), "doc_id"), shards))
+    # The offsets grow with the corpus and are never broadcast. Hashing them spares sorting the tokens.
+    fragments = store(_fragments(tokens.join(_stream_offsets(tokens).hint("shuffle_hash"), "doc_id"), shards))
     discard(tokens)
 
     index = spark.createDataFrame([], _INDEX).limit(0)
