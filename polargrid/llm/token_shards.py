@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from polargrid import filesystem
 from polargrid.functions.sql import exprs
-from polargrid.llm.batches import opens_run
+from polargrid.llm.batches import flat_bytes, opens_run, place_in_run
 from polargrid.llm.corpus import one_per_id, store
 from polargrid.llm.feistel import Permutation
 from polargrid.llm.tokenizer import VALID_TEXT, Tokenizer, binary_array
@@ -157,16 +157,18 @@ def _fragments(tokens: DataFrame, shards: ShardSet) -> DataFrame:
     length, width = shards.sequence_length, np.dtype(shards.dtype).itemsize
     permutation = Permutation(shards.n_sequences, shards.key)
 
-    @F.arrow_udf("long")
-    def slot_of(sequences: pa.Array) -> pa.Array:
-        return pa.array(permutation.forward(sequences.to_numpy()))
-
-    first, end = f"greatest(number * {length} - before, 0)", f"(number + 1) * {length} - before"
-    ids = f"substring(ids, int({first} * {width} + 1), int(({end} - {first}) * {width}))"
-    numbers = f"sequence(before DIV {length}, (before + n_tokens - 1) DIV {length})"
-    return tokens.selectExpr(
-        "doc_id", f"inline(transform({numbers}, number -> named_struct('sequence', number, 'ids', {ids})))"
-    ).withColumn("slot", slot_of("sequence"))
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (data, bounds), before = flat_bytes(batch["ids"]), batch["before"].to_numpy()
+            first, last = before // length, (before + batch["n_tokens"].to_numpy() - 1) // length
+            row = np.repeat(np.arange(len(batch)), last - first + 1)
+            sequences = first[row] + place_in_run(row)
+            starts = bounds[row] + np.maximum(sequences * length - before[row], 0) * width
+            columns = [batch["doc_id"].take(row), sequences, permutation.forward(sequences)]
+            ids = binary_array(data, np.append(starts, len(data)))
+            yield pa.record_batch([*columns, ids], ["doc_id", "sequence", "slot", "ids"])
+
+    return tokens.mapInArrow(cut, "doc_id long, sequence long, slot long, ids binary")
 
 
 def _write_wave(fragments: DataFrame, wave: range, shards: ShardSet, location: str) -> DataFrame:
