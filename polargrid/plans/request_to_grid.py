@@ -10,19 +10,20 @@ Below the output location, a rerun replaces what belongs to its own files only:
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polargrid import filesystem
 from polargrid.functions.geometry import BOUNDS, GRID_COLUMNS, MODEL_GRID, Grid
-from polargrid.functions.readings import total
 from polargrid.functions.sql import exprs, literal
 from polargrid.functions.times import EPOCH, NOW, compact_time, day_of, seconds_between
 from polargrid.operators.catalog import default_stations, volume_files
 from polargrid.operators.chunk_specs import ChunkSpec, chunk_lengths
 from polargrid.operators.gates import distinct_rays
 from polargrid.operators.matching import files_for_requests
-from polargrid.operators.rechunk import pack_cells
+from polargrid.operators.rechunk import gather_cells, lay_out
 from polargrid.operators.regrid.fields import regrid_fields
 from polargrid.operators.regrid.methods import LINEAR
 from polargrid.operators.replies import read_replies
@@ -92,7 +93,7 @@ def grid_requested_files(
         "status",
         "sweep_id",
         "sweep_count",
-        "coalesce(dbzh_cells, 0) AS dbzh_cells",
+        "bigint(coalesce(dbzh_cells, 0)) AS dbzh_cells",
         "try_divide(dbzh_sum, dbzh_cells) AS dbzh_mean",
         "output_path",
     )
@@ -176,19 +177,27 @@ def _save(files: DataFrame, rays: DataFrame, sites: DataFrame, grid: Grid, spec:
     """Write the outputs. Per file: any ``error_text``, and of a grid the ``dbzh_cells`` and their ``dbzh_sum``."""
     gridded, polar, minimal = (files.where(f"status = '{status}'") for status in ("cartesian", "polar", "minimal"))
     scans = gridded.selectExpr("sweep_id", "ray_station AS station", "range_m", "n_aimed")
-    # One shuffle by sweep serves packing, joining and writing alike.
+    # One shuffle by sweep serves gathering, joining and writing alike, and empty cells never pass through Spark.
     cells = regrid_fields(rays, scans, sites, LINEAR, grid).repartition("sweep_id")
-    chunks = (
-        pack_cells(cells, ["sweep_id"], LINEAR.moments, grid, spec)
-        .selectExpr("*", "if(moment = 'DBZH', array_compact(cells), NULL) AS filled")
-        .selectExpr("* EXCEPT (filled)", "bigint(array_size(filled)) AS dbzh_cells", f"{total('filled')} AS dbzh_sum")
-    )
+    chunks = gather_cells(cells, ["sweep_id"], LINEAR.moments, grid, spec)
     grids = gridded.drop(*_WORKING_COLUMNS).join(chunks.hint("merge"), "sweep_id", "left")
     own_rays = distinct_rays(of_sweeps(rays, polar)).drop("station")
     kept_rays = polar.drop("n_aimed", "ray_station").join(own_rays, "sweep_id", "left")
+    # These are many files for their few bytes.
+    tasks = files.sparkSession.sparkContext.defaultParallelism
+    records = minimal.drop(*_WORKING_COLUMNS).repartition(tasks, "object_key")
     return (
-        write_each(grids, ["sweep_id", "object_key"], "output_path", ["dbzh_cells", "dbzh_sum"])
+        write_each(grids, ["sweep_id", "object_key"], "output_path", _finished_chunks, ["dbzh_cells", "dbzh_sum"])
         .drop("sweep_id")
         .unionByName(write_each(kept_rays, ["object_key"], "output_path"), allowMissingColumns=True)
-        .unionByName(write_each(minimal.drop(*_WORKING_COLUMNS), ["object_key"], "output_path"), True)
+        .unionByName(write_each(records, ["object_key"], "output_path"), allowMissingColumns=True)
     )
+
+
+def _finished_chunks(gathered: pa.RecordBatch) -> pa.RecordBatch:
+    chunks = lay_out(gathered)
+    is_reflectivity = pc.equal(chunks["moment"], "DBZH")
+    for name, measure in (("dbzh_cells", pc.count), ("dbzh_sum", pc.sum)):
+        figures = pa.array([measure(cells.values) for cells in chunks["cells"]])
+        chunks = chunks.append_column(name, pc.if_else(is_reflectivity, figures, None))
+    return chunks

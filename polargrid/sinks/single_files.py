@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
 
 import pyarrow as pa
@@ -14,21 +14,27 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from polargrid import filesystem
 
 
-def write_each(rows: DataFrame, keys: Sequence[str], path: str, summed: Sequence[str] = ()) -> DataFrame:
+def write_each(
+    rows: DataFrame,
+    keys: Sequence[str],
+    path: str,
+    finish: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda batch: batch,
+    summed: Sequence[str] = (),
+) -> DataFrame:
     """Write the rows of each value of ``keys`` to the qualified location in their column ``path``.
 
-    The files are written when the result is computed. It has a row per file: ``keys``, the sums of the ``summed``
-    columns, and an ``error_text`` if it couldn't be saved. Rows are compressed as they come, and a file appears whole,
-    in the place of any earlier one.
+    The files are written when the result is computed. Batches pass through ``finish`` and are compressed as they come,
+    and a file appears whole, in the place of any earlier one. The result has a row per file: ``keys``, the sums of the
+    finished batches' ``summed`` columns, and an ``error_text`` if it couldn't be saved.
     """
-    schema = rows.selectExpr(*keys, *summed, "string(NULL) AS error_text").schema
+    schema = rows.selectExpr(*keys, *(f"0D AS {name}" for name in summed), "string(NULL) AS error_text").schema
     arrow_schema = to_arrow_schema(schema)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, content = next(batches), pa.BufferOutputStream()
+        first, content = finish(next(batches)), pa.BufferOutputStream()
         outcome = {key: first[key][0].as_py() for key in keys} | dict.fromkeys(summed, 0)
         with pq.ParquetWriter(content, first.schema, use_dictionary=False, store_schema=False) as writer:
-            for batch in chain([first], batches):
+            for batch in chain([first], map(finish, batches)):
                 writer.write_batch(batch)
                 outcome |= {name: outcome[name] + pc.sum(batch[name], min_count=0).as_py() for name in summed}
         try:
