@@ -7,7 +7,9 @@ gradients, preconditioned by each station's total weight, and a step is one join
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from types import SimpleNamespace
+
+from pyspark.sql import DataFrame, Observation
 
 from polargrid.functions.sql import exprs, literal
 from polargrid.operators.components import label_components
@@ -18,6 +20,14 @@ MAX_ERROR = 1e-7
 # Without rounding, one step per station would do.
 STEPS_PER_STATION = 25
 
+_SUMS = (
+    "sum(if(ease > 0, abs(residual), 0)) AS imbalance",
+    "sum(heading * response) AS curvature",
+    "sum(ease * residual * residual) AS error",
+    "sum(ease * residual * response) AS mixed",
+    "sum(ease * response * response) AS reaction",
+)
+
 
 def station_offsets(biases: DataFrame, max_steps: int | None = None) -> DataFrame:
     """Per station of ``overlap_bias``: its network, number of neighbours and offset. Positive reads too high.
@@ -43,20 +53,16 @@ def _solve(links: DataFrame, stations: DataFrame, max_steps: int | None) -> Data
     n_stations, weakest = stations.count(), links.selectExpr("min(weight)").first()[0]
     ease = "if(node = label, 0, 1 / degree) AS ease"
     state = stations.selectExpr("node", ease, "0D AS solution", "pull AS residual", "ease * pull AS heading")
+    if not n_stations:
+        return state.select("node", "solution")
     earlier = []
     for _ in range(1 + (STEPS_PER_STATION * n_stations if max_steps is None else max_steps)):
-        probed = materialize(_with_response(state, links))
+        observation = Observation()
+        probed = materialize(_with_response(state, links).observe(observation, *exprs(*_SUMS)))
         discard(*earlier)
-        earlier = [probed]
-        sums = probed.selectExpr(
-            "sum(abs(residual)) FILTER (WHERE ease > 0) AS imbalance",
-            "sum(heading * response) AS curvature",
-            "sum(ease * residual * residual) AS error",
-            "sum(ease * residual * response) AS mixed",
-            "sum(ease * response * response) AS reaction",
-        ).first()
+        earlier, sums = [probed], SimpleNamespace(**observation.get)
         # An imbalance moves an offset most if it has to pass through all stations over the weakest of links.
-        if not n_stations or sums.imbalance * n_stations / weakest <= MAX_ERROR / 2:
+        if sums.imbalance * n_stations / weakest <= MAX_ERROR / 2:
             return probed.select("node", "solution")
         if not sums.curvature > 0:
             break
