@@ -97,7 +97,8 @@ def repeated_spans(
     listed = repeats.groupBy("doc_id").agg(*exprs("sort_array(collect_list(struct(start, end))) AS spans"))
     spans = store(listed.selectExpr("doc_id", f"{merged_spans('spans')} AS spans"))
     discard(*passes)
-    return spans
+    # A steady share of all documents has repeats, so joins should never broadcast them.
+    return spans.hint("shuffle_hash")
 
 
 def _kept(whole_characters: bool) -> Column:
