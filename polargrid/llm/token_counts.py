@@ -12,7 +12,7 @@ or with a repeated one follow ``corpus.one_per_id``.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -21,18 +21,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from polargrid.functions.sql import exprs
+from polargrid.llm.batches import portions
 from polargrid.llm.corpus import one_per_id
 from polargrid.llm.segment_tree import SegmentTree
 from polargrid.llm.tokenizer import VALID_TEXT, WORD_START, EncodedWords, Tokenizer
 
 WORDS_PER_LEAF = 32
 
-_SUMS = [("chars", pa.list_(pa.int32())), ("tokens", pa.list_(pa.int32()))]
-_TREE = pa.struct(_SUMS)
-_OUTCOME = pa.struct([*_SUMS, ("text", pa.string()), ("n_reencoded", pa.int64())])
+_BYTES_PER_PORTION = 1 << 20
+_TREE = pa.struct({"chars": pa.list_(pa.int32()), "tokens": pa.list_(pa.int32())})
+_COUNTS = dict.fromkeys(("n_tokens", "n_tokens_before", "n_edits", "n_reencoded"), pa.int64())
+_EDITED = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "tree": _TREE, **_COUNTS})
 
 
 @dataclass
@@ -75,28 +77,14 @@ def apply_edits(
     greatest replacement. An edit that names no document or starts outside its text is ignored.
     """
 
-    @F.arrow_udf(from_arrow_type(_OUTCOME))
-    def edited(texts: pa.Array, trees: pa.Array, changes: pa.Array) -> pa.Array:
-        outcomes = (
-            _edit(text.as_py(), SegmentTree(**tree.as_py()), listed.as_py() or [], tokenizer, words_per_leaf)
-            for text, tree, listed in zip(texts, trees, changes)
-        )
-        return pa.array(outcomes, _OUTCOME, size=len(texts))
+    def edit_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in portions(batch["text"], _BYTES_PER_PORTION):
+                edited = [_edit(document, tokenizer, words_per_leaf) for document in batch[rows].to_pylist()]
+                yield pa.RecordBatch.from_pylist(edited, _EDITED)
 
-    return (
-        counted.select("doc_id", "text", "tree")
-        .join(_edits_by_document(counted, edits), "doc_id", "left")
-        .withColumn("outcome", edited("text", "tree", "edits"))
-        .selectExpr(
-            "doc_id",
-            "outcome.text",
-            "struct(outcome.chars, outcome.tokens) AS tree",
-            "bigint(outcome.tokens[1]) AS n_tokens",
-            "bigint(tree.tokens[1]) AS n_tokens_before",
-            "bigint(coalesce(array_size(edits), 0)) AS n_edits",
-            "outcome.n_reencoded",
-        )
-    )
+    with_edits = counted.select("doc_id", "text", "tree").join(_edits_by_document(counted, edits), "doc_id", "left")
+    return with_edits.mapInArrow(edit_all, from_arrow_schema(_EDITED))
 
 
 def _edits_by_document(counted: DataFrame, edits: DataFrame) -> DataFrame:
@@ -121,13 +109,23 @@ def _trees(encoded: EncodedWords, words_per_leaf: int) -> Iterator[SegmentTree]:
         yield SegmentTree.of_leaves(np.diff(chars_before[cuts]).tolist(), np.diff(tokens_before[cuts]).tolist())
 
 
-def _edit(text: str, tree: SegmentTree, edits: list[dict], tokenizer: Tokenizer, words_per_leaf: int) -> dict:
-    text, regions = _splice(text, tree, edits)
+def _edit(document: dict, tokenizer: Tokenizer, words_per_leaf: int) -> dict:
+    tree, edits = SegmentTree(**document["tree"]), document["edits"] or []
+    n_tokens_before = tree.tokens[1]
+    text, regions = _splice(document["text"], tree, edits)
     for region in reversed(regions):
         stretches = _stretches(text[region.start : region.end], len(region.leaves), words_per_leaf)
         counts = [len(tokenizer.encode(stretch)) for stretch in stretches]
         tree.replace(region.leaves, list(map(len, stretches)), counts)
-    return vars(tree) | {"text": text, "n_reencoded": sum(region.end - region.start for region in regions)}
+    return {
+        "doc_id": document["doc_id"],
+        "text": text,
+        "tree": vars(tree),
+        "n_tokens": tree.tokens[1],
+        "n_tokens_before": n_tokens_before,
+        "n_edits": len(edits),
+        "n_reencoded": sum(region.end - region.start for region in regions),
+    }
 
 
 def _splice(text: str, tree: SegmentTree, edits: list[dict]) -> tuple[str, list[_Region]]:
