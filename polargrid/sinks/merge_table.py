@@ -31,7 +31,8 @@ class MergeTable:
 
     def read(self) -> DataFrame:
         """The table as last published."""
-        return self.combine(self._read([folder for folders in self._latest()["generations"] for folder in folders]))
+        stored = self._read([folder for folders in self._latest()["generations"] for folder in folders])
+        return self.combine(stored).select(*stored.columns)
 
     def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Merge rows in. A ``batch_id`` that isn't above the last one merged is a replay, and is skipped."""
