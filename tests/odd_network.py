@@ -21,6 +21,7 @@ from polargrid.sources.schemas import SCHEMAS
 NAN, INF = math.nan, math.inf
 DAY = datetime(2024, 11, 1)
 RANGES = [2125.0 + 1250 * gate for gate in range(14)]
+CALL_ERRORS = (None, None, "", None, "timed out")
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -70,6 +71,7 @@ def odd_network() -> dict[str, list[dict]]:
         "radar_rays": rays,
         "echo_labels": _labels(rays, draw),
         "text_requests": _text_requests(),
+        "model_calls": [row | {"error_text": CALL_ERRORS[row["request_id"] % 5]} for row in _text_requests()],
         "batch_requests": _jobs(),
         "grid_stores": stores,
         "grid_tiles": tiles,
