@@ -111,13 +111,13 @@ def _candidate_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> D
         return f"{count} * ln(greatest({count}, 1) / (total * {literal(share)}))"
 
     evidence = f"{surprise('toxic', toxic_share)} + {surprise('(total - toxic)', 1 - toxic_share)}"
-    counts = (
+    counts = store(
         sample.selectExpr("label", "explode(terms) AS term")
         .groupBy("term")
         .agg(*exprs("sum(label) AS toxic", "count(*) AS total"))
         .where("total > 1")
         .selectExpr("*", f"if(toxic > total * {literal(toxic_share)}, {evidence}, 0) AS evidence")
     )
-    telling = counts.orderBy(F.desc("evidence"), "term").limit(max_terms - max_terms // 4)
+    telling = counts.where("evidence > 0").orderBy(F.desc("evidence"), "term").limit(max_terms - max_terms // 4)
     common = counts.orderBy(F.desc("total"), "term").limit(max_terms // 4)
     return telling.union(common).select("term", "evidence").distinct()
