@@ -4,6 +4,7 @@ Spark deals the suffixes out by the anchor of their first bytes (``anchors``), s
 one task, and text whose anchors occur only once is never dealt. Each task sorts its suffixes by bucket-pointer
 refinement (``suffix_sort``) and keeps the earliest of equal neighbours. Hashes only route; bytes decide.
 
+Equal excerpts have equal suffixes, so of those that meet, before or after the shuffle, only the first is carried on.
 An anchor with too many segments is split among tasks. What is a repeat within one share is settled, and the rest
 goes through another pass with longer anchors. The limit changes the number of passes, never the result.
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from polargrid.functions.sql import exprs
 from polargrid.llm.anchors import shared_segments
-from polargrid.llm.batches import TEXT_BYTES, flat_bytes, map_small_groups, portions
+from polargrid.llm.batches import TEXT_BYTES, flat_bytes, map_small_groups, opens_run, portions
 from polargrid.llm.corpus import merged_spans, one_per_id, store
 from polargrid.llm.suffix_sort import GRAM_BYTES, seen_earlier
 from polargrid.session import discard
@@ -35,8 +36,8 @@ SEGMENTS_PER_GROUP = 4096
 _LONGEST_STRING = 10_000
 _SEGMENTS_PER_SUFFIX_ARRAY = 2048
 _BYTES_PER_PORTION = 1 << 20
-_EXCERPTS = "doc_id long, share long, is_split boolean, start int, bytes binary"
 _VERDICTS = "doc_id long, start int, end int, bytes binary"
+_EXCERPTS = f"{_VERDICTS}, is_split boolean, share long"
 
 
 def remove_repeats(
@@ -137,7 +138,8 @@ def _excerpts(passages: DataFrame, segments: DataFrame, length: int, segments_pe
         .groupBy("doc_id", "origin")
         .agg(*exprs("collect_list(struct(share, is_split, start, n_strings)) AS segments"))
     )
-    return passages.join(wanted, ["doc_id", "origin"]).mapInArrow(partial(_cut_out, length=length), _EXCERPTS)
+    excerpts = passages.join(wanted, ["doc_id", "origin"]).mapInArrow(partial(_cut_out, length=length), _EXCERPTS)
+    return excerpts.withColumn("share", F.expr("if(bytes IS NULL, xxhash64(doc_id, start), share)"))
 
 
 def _cut_out(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -148,44 +150,39 @@ def _cut_out(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             share, is_split, start, n_strings = passages["segments"].flatten().flatten()
             starts, ends = start.to_numpy(), start.to_numpy() + n_strings.to_numpy() + length - 1
             content = [texts[text][at:end] for text, at, end in zip(row.tolist(), starts.tolist(), ends.tolist())]
-            columns = [passages["doc_id"].take(row), share, is_split, passages["origin"].to_numpy()[row] + starts]
-            yield pa.record_batch([*columns, content], ["doc_id", "share", "is_split", "start", "bytes"])
+            origin = passages["origin"].to_numpy()[row]
+            columns = [passages["doc_id"].take(row), origin + starts, origin + ends, content, is_split, share]
+            excerpts = pa.table(columns, ["doc_id", "start", "end", "bytes", "is_split", "share"])
+            yield from _without_copied_bytes(excerpts).to_batches()
+
+
+def _without_copied_bytes(excerpts: pa.Table) -> pa.Table:
+    """The excerpts in corpus order, with null for the ``bytes`` of those that equal an earlier one."""
+    excerpts = excerpts.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    codes = excerpts["bytes"].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+    content = pc.if_else(opens_run(np.maximum.accumulate(codes)), excerpts["bytes"], None)
+    return excerpts.set_column(excerpts.schema.get_field_index("bytes"), "bytes", content)
 
 
 def _verdicts(excerpts: pa.Table, length: int) -> pa.Table:
     """The stretches of the excerpts that are repeats, and with their ``bytes`` those that another share may precede.
 
     The excerpts are laid out in corpus order, so that earlier in the suffix array's text means earlier in the corpus.
-    Equal excerpts have equal suffixes and are laid out once.
     """
-    excerpts = excerpts.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    doc_ids, starts = excerpts["doc_id"].to_numpy(), excerpts["start"].to_numpy()
-    coded = excerpts["bytes"].combine_chunks().dictionary_encode()
-    codes = coded.indices.to_numpy()
-    originals = np.unique(codes, return_index=True)[1]
-    data, bounds = flat_bytes(coded.dictionary)
-    sizes = np.diff(bounds)
-
-    is_start = np.arange(len(data)) + length <= np.repeat(bounds[1:], sizes)
+    excerpts = _without_copied_bytes(excerpts)
+    copies = excerpts.filter(excerpts["bytes"].is_null()).drop_columns(["is_split", "share"])
+    if not len(originals := excerpts.drop_null()):
+        return copies
+    data, bounds = flat_bytes(originals["bytes"].combine_chunks())
+    is_start = np.arange(len(data)) + length <= np.repeat(bounds[1:], np.diff(bounds))
     repeated = seen_earlier(data, is_start, length)
-    undecided = is_start & ~repeated & np.repeat(excerpts["is_split"].to_numpy()[originals], sizes)
+    undecided = is_start & ~repeated & np.repeat(originals["is_split"].to_numpy(), np.diff(bounds))
 
-    def verdict(rows: np.ndarray, offsets: np.ndarray, n_bytes: np.ndarray, with_bytes: bool = False) -> pa.Table:
-        start, source = starts[rows] + offsets, bounds[codes[rows]] + offsets
-        content = [data[at : at + n].tobytes() for at, n in zip(source, n_bytes)] if with_bytes else [None] * len(rows)
-        columns = doc_ids[rows], np.int32(start), np.int32(start + n_bytes), pa.array(content, excerpts["bytes"].type)
-        return pa.table(list(columns), ["doc_id", "start", "end", "bytes"])
-
-    def runs(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def stretches(marked: np.ndarray, with_bytes: bool) -> pa.Table:
         first, after = np.flatnonzero(np.diff(marked, prepend=False)).reshape(-1, 2).T
-        excerpt = np.searchsorted(bounds, first, "right") - 1
-        return originals[excerpt], first - bounds[excerpt], after - first + length - 1
-
-    copies = np.delete(np.arange(len(codes)), originals)
-    return pa.concat_tables(
-        [
-            verdict(*runs(repeated)),
-            verdict(copies, np.zeros_like(copies), sizes[codes[copies]]),
-            verdict(*runs(undecided), with_bytes=True),
-        ]
-    )
+        row, end = np.searchsorted(bounds, first, "right") - 1, after + length - 1
+        shift = originals["start"].to_numpy()[row] - bounds[row]
+        content = [data[at:stop].tobytes() for at, stop in zip(first, end)] if with_bytes else [None] * len(row)
+        return pa.table([originals["doc_id"].take(row), first + shift, end + shift, content], copies.schema)
+
+    return pa.concat_tables([copies, stretches(repeated, with_bytes=False), stretches(undecided, with_bytes=True)])
