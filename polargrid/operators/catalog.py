@@ -17,12 +17,15 @@ MAX_PAUSE_SECONDS = 900
 FULL_VOLUME_SUFFIX = "_V06"
 FULL_VOLUME_BYTES = 500000
 
+# An aggregate over the entries of one key.
+CURRENT_ENTRY = "max(struct(last_modified, size_bytes))"
+
 
 def current_entries(listing: DataFrame) -> DataFrame:
     """One row per key: the one modified last, then the largest."""
     return (
         listing.groupBy("object_key")
-        .agg(*exprs("max(struct(last_modified, size_bytes)) AS entry"))
+        .agg(*exprs(f"{CURRENT_ENTRY} AS entry"))
         .select("object_key", "entry.size_bytes", "entry.last_modified")
     )
 

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from polargrid.functions.keys import FILE_NAME
-from polargrid.operators.catalog import current_entries
+from polargrid.functions.sql import exprs
+from polargrid.operators.catalog import CURRENT_ENTRY
 from polargrid.operators.quality import FIGURES, sweep_quality
-from polargrid.operators.sweeps import scans, with_volume
+from polargrid.operators.sweeps import scans
 from polargrid.sinks.locations import checked_location
 from polargrid.sinks.output_table import OutputTable
 from polargrid.sources.tables import RadarTables
@@ -28,10 +29,10 @@ def save_quality_report(tables: RadarTables, output: str) -> DataFrame:
     A check that doesn't apply to a scan is left out of its object.
     """
     table = OutputTable(f"{checked_location(output)}/quality", format="json")
-    decoded_entries = tables.listing.join(tables.volumes, "object_key", "left_semi")
-    checked = (
-        with_volume(scans(tables.sweeps), tables.volumes)
-        .join(current_entries(decoded_entries), "object_key", "left")
-        .join(sweep_quality(tables.rays), "sweep_id")
+    sized_volumes = (
+        tables.volumes.join(tables.listing, "object_key", "left")
+        .groupBy("volume_id", "object_key", "station", "volume_ts")
+        .agg(*exprs(f"{CURRENT_ENTRY}.size_bytes AS size_bytes"))
     )
+    checked = scans(tables.sweeps).join(sized_volumes, "volume_id").join(sweep_quality(tables.rays), "sweep_id")
     return table.replace(as_records(checked, ["sweep_id"], ["station", "volume_ts", "size_bytes"]))

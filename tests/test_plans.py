@@ -108,7 +108,8 @@ def test_the_main_job_shuffles_its_cells_once(plan, odd, tmp_path, monkeypatch):
 def test_the_quality_report_reads_the_rays_once_and_groups_only_decoded_entries(plan, monkeypatch):
     monkeypatch.setattr(OutputTable, "replace", lambda table, rows: rows)
     explained = plan("qc_report")
-    assert ray_scans(explained) == 1 and "LeftSemi" in explained
+    assert ray_scans(explained) == 1 and len(shuffled_columns(explained)) <= 7
+    assert not re.search(r"Keys \[1\]: \[object_key", explained)
 
 
 def test_unpacking_never_shuffles_cells(plan):
