@@ -1,9 +1,9 @@
 """Approximate search for the vectors of largest inner product, in sharded graphs.
 
 Vectors are dealt into shards of bounded size by a hash of their ids, so no cluster and no group of copies can crowd
-one. Each shard gets a robust-pruned graph (``pruned_graph``) over its vectors' directions. The index is a plain table
-that can be saved. Every block of queries is sent to every shard for a beam search, what is found is scored exactly in
-double precision, and Spark merges the shards' best.
+one. Each shard gets a robust-pruned graph (``pruned_graph``); its vectors need not be normalised. The index is a plain
+table that can be saved. Every block of queries is sent to every shard for a beam search, what is found is scored
+exactly in double precision, and Spark merges the shards' best.
 
 Vectors are rows of ``vec_id`` and ``embedding``. One that is null, empty or zero, or has a component that is null or
 not finite, takes no part, and vectors meet only those of their own length. Ties go to the smaller id. No vectors or no
@@ -23,7 +23,15 @@ from pyspark.sql import DataFrame
 from polargrid.functions.sql import exprs, literal
 from polargrid.llm.batches import opens_run, place_in_run
 from polargrid.llm.corpus import one_per_id, store
-from polargrid.llm.pruned_graph import BATCH_SIZE, GraphSettings, beam_search, build_graph
+from polargrid.llm.pruned_graph import (
+    BATCH_SIZE,
+    GraphSettings,
+    beam_search,
+    build_graph,
+    directions,
+    insertion_order,
+    rescaled,
+)
 
 VECTORS_PER_SHARD = 8192
 QUERIES_PER_BLOCK = 8192
@@ -46,8 +54,8 @@ def build_index(
 
     def index_shard(rows: pa.Table) -> pa.Table:
         distinct, copy_of = np.unique(_matrix(rows["embedding"]), axis=0, return_inverse=True)
-        order = np.random.default_rng(0).permutation(len(distinct))
-        edges = build_graph(_directions(distinct[order]), settings)
+        order = insertion_order(distinct)
+        edges = build_graph(distinct[order], settings)
         nodes = np.argsort(order).astype(np.int32)[copy_of.ravel()]
         neighbours = pa.FixedSizeListArray.from_arrays(edges[nodes].ravel(), edges.shape[1]).cast(pa.list_(pa.int32()))
         return rows.append_column("node", pa.array(nodes)).append_column("neighbours", neighbours)
@@ -118,7 +126,7 @@ def _nearest(
 
 
 def _graph_finder(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, count: int) -> np.ndarray:
-    return beam_search((points / np.abs(points).max()).astype(np.float32), edges, _directions(queries), count)[0]
+    return beam_search(rescaled(points), edges, directions(queries), count)[0]
 
 
 def _exhaustive_finder(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, count: int) -> np.ndarray:
@@ -154,8 +162,3 @@ def _best_in_shard(shard: pa.Table, block: pa.Table, k: int, find: Callable) ->
 
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
     return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
-
-
-def _directions(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)

@@ -14,6 +14,8 @@ from polargrid.llm.batches import place_in_run
 
 NO_NODE = -1
 BATCH_SIZE = 256
+# A vector's chance of being inserted next goes with this power of its length.
+_LENGTH_PREFERENCE = 8
 
 
 @dataclass(frozen=True)
@@ -29,17 +31,39 @@ class GraphSettings:
             raise ValueError("degree, beam width and alpha must be at least 1")
 
 
-def build_graph(points: np.ndarray, settings: GraphSettings) -> np.ndarray:
-    """The edges for points of unit length, which should come in random order.
+def directions(vectors: np.ndarray) -> np.ndarray:
+    """The vectors at unit length, in single precision."""
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
 
-    Each point is searched for in the graph so far. The nodes on that way are pruned to its neighbours, and these get
-    an edge back. A last edge from each node to the next one makes sure that all can be reached.
+
+def rescaled(vectors: np.ndarray) -> np.ndarray:
+    """The vectors in single precision, all scaled alike so that no product overflows."""
+    return (vectors / np.abs(vectors).max()).astype(np.float32)
+
+
+def insertion_order(vectors: np.ndarray) -> np.ndarray:
+    """A random order that favours long vectors.
+
+    Searches start at the first nodes, and long vectors win most inner products. A strict order by length could put
+    all of these nodes in one cluster.
+    """
+    luck = np.random.default_rng(0).gumbel(size=len(vectors))
+    return np.argsort(-_LENGTH_PREFERENCE * np.log(np.hypot.reduce(np.abs(vectors), axis=1)) - luck)
+
+
+def build_graph(vectors: np.ndarray, settings: GraphSettings) -> np.ndarray:
+    """The edges for non-zero vectors, which should come in their ``insertion_order``.
+
+    Each vector is put as a query to the graph so far. The nodes on that way are pruned, by their directions, to its
+    neighbours, and these get an edge back. A last edge from each node to the next makes sure that all can be reached.
     """
+    searched, points = rescaled(vectors), directions(vectors)
     edges = np.full((len(points), settings.degree * 3 // 2), NO_NODE, np.int32)
     n_linked = 1
     while n_linked < len(points):
         nodes = np.arange(n_linked, min(n_linked + min(n_linked // 4 + 1, BATCH_SIZE), len(points)))
-        _, visited = beam_search(points[:n_linked], edges, points[nodes], settings.beam_width)
+        _, visited = beam_search(searched[:n_linked], edges, points[nodes], settings.beam_width)
         edges[nodes, : settings.degree] = robust_prune(points, nodes, visited, settings)
         _link_back(points, edges, nodes, settings)
         n_linked += len(nodes)

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from polargrid.llm import queries
-from polargrid.llm.neighbours import build_index, exact_search, recall, search
+from polargrid.llm.neighbours import VECTORS_PER_SHARD, build_index, exact_search, recall, search
 from polargrid.llm.pruned_graph import NO_NODE, GraphSettings, robust_prune
 from tests.llm.corpora import table
 
@@ -51,6 +51,16 @@ def test_recall(spark, shape):
     assert index.count() == 3000 and recall(search(index, asked, 10), exact) >= 0.95
 
 
+def test_recall_in_a_full_shard_of_very_uneven_lengths(spark):
+    chance = np.random.default_rng(0)
+    points = chance.normal(size=(VECTORS_PER_SHARD, 64)) * chance.lognormal(sigma=1.5, size=(VECTORS_PER_SHARD, 1))
+    points = points.astype(np.float32)
+    rows = vectors(spark, list(enumerate(points)))
+    found = {(row.query_id, row.vec_id) for row in search(build_index(rows), rows.where("vec_id < 200"), 20).collect()}
+    exact = {(query, other) for query in range(200) for other in plain_nearest(points, query, 20)}
+    assert len(found & exact) >= 0.95 * len(exact)
+
+
 def test_odd_vectors_ties_and_few_candidates(spark):
     rows = [(1, [1, 0]), (1, [1, 0]), (2, [-3, 0]), (3, [0, 1]), (4, [0, -1]), (5, [2, 2])]
     rows += [(None, [9, 9]), (6, [1, 1, 1])]
