@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from polargrid.functions.geometry import (
     GRID_COLUMNS,
+    LAT_STEP,
+    LON_STEP,
     MODEL_GRID,
     Grid,
     bilinear,
@@ -14,7 +18,7 @@ from polargrid.functions.geometry import (
     within_bounds,
 )
 from polargrid.functions.readings import GATE_COUNT, finite_or, is_finite, is_valid, reading
-from polargrid.functions.sql import exprs, keep_computed, literal
+from polargrid.functions.sql import exprs, indexes, keep_computed, literal
 from polargrid.operators.gates import RAY_KEY, aim_rays, distinct_rays, place_gates
 from polargrid.operators.hot_keys import for_skewed_join
 from polargrid.operators.rechunk import cut_blocks
@@ -43,15 +47,36 @@ _SAMPLE = bilinear(
 )
 
 
-def polar_mesh(centres: DataFrame, n_angles: int = 180, n_radii: int = 100, max_radius: float = 2.0) -> DataFrame:
-    """The points of a polar display around each row's ``centre_lat`` and ``centre_lon``; radii are in degrees."""
+def polar_mesh(
+    centres: DataFrame,
+    n_angles: int = 180,
+    n_radii: int = 100,
+    max_radius: float = 2.0,
+    lat_span: Sequence[str] = ("NULL", "NULL"),
+    lon_span: Sequence[str] = ("NULL", "NULL"),
+) -> DataFrame:
+    """The points of a polar display around each row's ``centre_lat`` and ``centre_lon``; radii are in degrees.
+
+    The spans are expressions for the edges of a box. Each spoke is followed only from where it enters the box to
+    where it leaves it, so a small box costs few points.
+    """
+
+    def crossings(span: Sequence[str], centre: str, heading: str) -> str:
+        step = f"{heading} * {literal(max_radius / (n_radii - 1))}"
+        return ", ".join(f"try_divide({edge} - {centre}, {step})" for edge in span)
+
+    of_lat, of_lon = crossings(lat_span, "centre_lat", "north"), crossings(lon_span, "centre_lon", "east")
+    first = f"int(ceil(least(greatest(least({of_lat}), least({of_lon}), 0), {n_radii}))) AS first_radius"
+    last = f"int(floor(greatest(least(greatest({of_lat}), greatest({of_lon}), {n_radii - 1}), -1))) AS last_radius"
     radius = f"({literal(float(max_radius))} * radius_idx / {n_radii - 1})"
     return (
         centres.selectExpr("*", f"explode(sequence(0, {n_angles - 1})) AS angle_idx")
         .selectExpr(
             "*", f"radians(360D * angle_idx / {n_angles - 1}) AS angle", "cos(angle) AS north", "sin(angle) AS east"
         )
-        .selectExpr("*", f"explode(sequence(0, {n_radii - 1})) AS radius_idx")
+        .selectExpr("*", first, last)
+        .selectExpr("*", f"explode({indexes('first_radius', 'last_radius')}) AS radius_idx")
+        .drop("first_radius", "last_radius")
         .selectExpr("*", f"centre_lat + {radius} * north AS lat", f"centre_lon + {radius} * east AS lon")
     )
 
@@ -68,7 +93,10 @@ def polar_view(stores: DataFrame, tiles: DataFrame, sites: DataFrame, block_side
         f"{finite_or('latitude', '(lat_min + lat_max) / 2')} AS centre_lat",
         f"{finite_or('longitude', '(lon_min + lon_max) / 2')} AS centre_lon",
     )
-    on_grid = keep_computed(polar_mesh(centred), within_bounds("lat", "lon"))
+    # A cell more on each side, so that rounding loses no point at a block's edge.
+    lat_span = [f"lat_min + {row} * {LAT_STEP}" for row in ("(y0 - 1)", "(y0 + n_rows)")]
+    lon_span = [f"lon_min + {column} * {LON_STEP}" for column in ("(x0 - 1)", "(x0 + n_cols)")]
+    on_grid = keep_computed(polar_mesh(centred, lat_span=lat_span, lon_span=lon_span), within_bounds("lat", "lon"))
     points = on_grid.selectExpr("*", *_SQUARE, f"{_SAMPLE} AS dbzh")
     own = f"iy DIV {block_side} = chunk_y AND ix DIV {block_side} = chunk_x"
     return keep_computed(points, f"{own} AND dbzh IS NOT NULL").select(
