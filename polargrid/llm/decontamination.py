@@ -20,7 +20,8 @@ from polargrid.functions.sql import exprs, indexes, literal
 from polargrid.llm.corpus import WORD_CHARACTERS, between_spans, merged_spans, one_per_id, plain_words, store
 
 WINDOW_WORDS = 10
-# About 100 MB as a hash table. A benchmark with more windows takes several scans, each with its share of them.
+# Two hash tables of about this many entries are broadcast, some 100 MB each. A benchmark with more windows takes
+# several scans, each with its share of them.
 HASHES_PER_SCAN = 2_000_000
 # Windows are taken from stretches of a document, so that no row carries all the words of a long one.
 _WINDOWS_PER_STRETCH = 256
@@ -96,28 +97,37 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     )
 
 
-def _document_windows(documents: DataFrame, lengths: list[int]) -> DataFrame:
-    """Every run of ``words`` of one of the lengths, with the number of its first word as ``start``."""
+def _window_starts(documents: DataFrame, shortest: int, longest: int) -> DataFrame:
+    """Every word at which a window can ``start``, with its place ``at`` in a stretch of ``words`` that holds it."""
     step = _WINDOWS_PER_STRETCH
-    stretch = f"named_struct('origin', at, 'words', slice(words, at + 1, {step + max(lengths) - 1}))"
+    stretch = f"named_struct('origin', at, 'words', slice(words, at + 1, {step + longest - 1}))"
     return (
         documents.selectExpr("doc_id", f"{plain_words('text')} AS words")
         .selectExpr("doc_id", f"inline(transform(sequence(0, size(words), {step}), at -> {stretch}))")
-        .selectExpr("*", f"explode({literal(lengths)}) AS length")
-        .selectExpr("*", f"explode({indexes('1', f'least({step}, size(words) - length + 1)')}) AS at")
-        .selectExpr("doc_id", "origin + at - 1 AS start", "length", "slice(words, at, length) AS words")
+        .selectExpr("*", f"explode({indexes('1', f'least({step}, size(words) - {shortest - 1})')}) AS at")
+        .selectExpr("doc_id", "origin + at - 1 AS start", "words", "at")
     )
 
 
 def _verified_hits(documents: DataFrame, windows: DataFrame, hashes_per_scan: int) -> DataFrame:
-    """Each occurrence of a benchmark window: ``doc_id``, ``start``, ``length`` and ``phrase``."""
-    n_hashes, lengths = windows.agg(F.count_distinct("hash"), F.sort_array(F.collect_set("length"))).first()
-    n_scans = max(1, math.ceil(n_hashes / hashes_per_scan))
-    scanned = _document_windows(documents, lengths or [1])
+    """Each occurrence of a benchmark window: ``doc_id``, ``start``, ``length`` and ``phrase``.
+
+    A window's *opening* is as many of its words as the shortest window has. It tells which lengths are worth trying
+    at a place, so short items of many lengths don't multiply the lookups.
+    """
+    n_hashes, shortest, longest = windows.agg(F.count_distinct("hash"), F.min("length"), F.max("length")).first()
+    n_scans, shortest = max(1, math.ceil(n_hashes / hashes_per_scan)), shortest or 1
+    starts = _window_starts(documents, shortest, longest or 1)
 
     def scan(share: int) -> DataFrame:
-        hashes = windows.where(f"pmod(hash, {n_scans}) = {share}").select("hash").distinct()
-        found = scanned.join(F.broadcast(hashes), F.expr("xxhash64(words) = hash"), "left_semi")
+        wanted = windows.where(f"pmod(hash, {n_scans}) = {share}")
+        openings = wanted.selectExpr(f"xxhash64(slice(split(phrase, ' '), 1, {shortest})) AS opening", "length")
+        found = (
+            starts.join(F.broadcast(openings.distinct()), F.expr(f"xxhash64(slice(words, at, {shortest})) = opening"))
+            .where("at + length - 1 <= size(words)")
+            .selectExpr("doc_id", "start", "length", "slice(words, at, length) AS words")
+            .join(F.broadcast(wanted.select("hash").distinct()), F.expr("xxhash64(words) = hash"), "left_semi")
+        )
         return store(found.selectExpr("doc_id", "start", "length", "array_join(words, ' ') AS phrase"))
 
     candidates = reduce(lambda some, more: some.union(more), map(scan, range(n_scans)))

@@ -59,6 +59,15 @@ def test_hits_equal_a_plain_search_however_many_scans_it_takes(spark, hashes_per
     assert (1, 14, [(1, 13)], [2, 10]) in found
 
 
+def test_items_that_open_alike_are_told_apart_wherever_the_text_ends(spark):
+    words = QUESTION.split()
+    items = [(length, " ".join(words[:length])) for length in range(2, 11)]
+    rows = [(length, " ".join(["filler"] * 254 + words[:length])) for length in range(1, 11)]
+    found = sorted(contamination(documents(spark, rows), benchmark(spark, items)).collect())
+    assert found[0] == (1, 255, [], [])
+    assert found[1:] == [(n, 254 + n, [(254, 254 + n)], list(range(2, n + 1))) for n in range(2, 11)]
+
+
 def test_contaminated_documents_are_dropped(spark):
     kept = assert_extras_kept(drop_contaminated(documents(spark, ROWS), benchmark(spark)))
     assert counted_once(ROWS).keys() - kept.keys() == {1, 3, 5, 6, 905}
