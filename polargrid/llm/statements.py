@@ -1,8 +1,7 @@
 """What corpus queries return, stated as plainly as possible in SQL for DuckDB and with no regard for scale."""
 
-_WORDS = r"""regexp_extract_all(
-    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 BENCHMARK_CONTAMINATION = f"""
 WITH texts AS (SELECT doc_id, {_WORDS} AS words FROM documents),
@@ -24,3 +23,34 @@ SELECT doc_id, len(any_value(words)) AS n_words, count(DISTINCT word) AS n_hit,
 FROM texts LEFT JOIN hits USING (doc_id)
 GROUP BY doc_id
 """
+
+TOP_PHRASES = rf"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^ \t]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang, unnest(string_split_regex({_LOWERED}, '[.,;:!?\n-\r]')) AS piece
+          FROM documents)),
+counts AS (
+    SELECT lang, phrase, size, count(*) AS f
+    FROM (SELECT lang, size,
+              unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS phrase
+          FROM pieces, range(1, 4) AS sizes(size))
+    GROUP BY ALL),
+candidates AS (SELECT *, string_split(phrase, ' ') AS words FROM counts WHERE size > 1 AND f >= 10),
+cuts AS (
+    SELECT *, array_to_string(words[:k], ' ') AS head, array_to_string(words[k + 1:], ' ') AS rest
+    FROM (SELECT *, unnest(range(1, size)) AS k FROM candidates)),
+scored AS (
+    SELECT c.lang, c.phrase, c.f AS a, l.f AS l, r.f AS r,
+        CAST(1000000::HUGEINT * c.f * c.f // (l.f::HUGEINT * r.f) AS BIGINT) AS score
+    FROM cuts c
+    JOIN counts l ON l.lang = c.lang AND l.phrase = head
+    JOIN counts r ON r.lang = c.lang AND r.phrase = rest
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1),
+inside AS (SELECT lang, unnest([head, rest]) AS phrase, f FROM cuts),
+sizes AS (SELECT lang, CAST(sum(f) AS BIGINT) AS n FROM counts WHERE size = 1 GROUP BY lang)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored s JOIN sizes USING (lang)
+WHERE NOT EXISTS (SELECT 1 FROM inside i WHERE i.lang = s.lang AND i.phrase = s.phrase AND 100 * i.f >= 50 * s.a)
+QUALIFY rank <= 2000
+"""
