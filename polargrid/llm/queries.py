@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from polargrid.functions.sql import literal
-from polargrid.llm import decontamination, licenses, neighbours, packing, quality, simhash, suffix_dedup, toxicity
+from polargrid.llm import (
+    collocations,
+    decontamination,
+    embedding_dedup,
+    licenses,
+    neighbours,
+    packing,
+    quality,
+    simhash,
+    spelling,
+    suffix_dedup,
+    toxicity,
+)
 from polargrid.llm.corpus import read_table, spanned
 from polargrid.llm.rule_ensemble import RuleEnsemble
 from polargrid.llm.token_shards import write_token_shards
@@ -20,6 +32,7 @@ from polargrid.session import fresh_folder
 QUALITY_HELD_OUT = "crc32(string(doc_id)) % 4 = 2"
 TOXICITY_HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 PACKING_END_ID = 2
+PHRASES_PER_LANGUAGE = 2000
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,6 +126,23 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def top_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 strongest collocations of two or three words, with the counts behind their scores."""
+    phrases = collocations.mine_collocations(read_table(spark, folder, "documents"))
+    return collocations.top_collocations(phrases, PHRASES_PER_LANGUAGE)
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Per word of the documents that is long and frequent enough: the common form and the root of its spelling."""
+    occurrences = spelling.word_occurrences(read_table(spark, folder, "documents"))
+    return spelling.group_variants(spelling.count_words(occurrences))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector: how many others are at a cosine of 0.9 or more, its group of near copies, and whether it stays."""
+    return embedding_dedup.near_copy_groups(read_table(spark, folder, "embeddings"))
+
+
 def _training_labels(spark: SparkSession, folder: str, column: str, held_out: str) -> DataFrame:
     return read_table(spark, folder, "labels").where(f"NOT ({held_out})").selectExpr("doc_id", f"{column} AS label")
 
