@@ -3,8 +3,9 @@
 ``nearest``   the nearest gate within a fixed distance, in Spark SQL alone
 ``fields``    linear, adaptive-nearest and combined interpolation; it sizes up the sweeps and hands them to
 ``whole``     which takes those that fit in one task, and to
-``split``     which takes the others in pieces
+``split``     which takes the others block by block
 ``methods``   what tells these three kinds of interpolation apart
 
-``search`` and ``triangles`` are the array helpers that the tasks of ``whole`` and ``split`` use.
+``tasks``, ``search`` and ``triangles`` are the array helpers that the tasks of both use, and ``blocks``, ``halos`` and
+``findings`` those of ``split`` alone.
 """
