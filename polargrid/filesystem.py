@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
 DRAFT_SUFFIX = ".draft"
@@ -13,6 +15,7 @@ DRAFT_SUFFIX = ".draft"
 _LOCATION = re.compile(r"([\w+.-]+):(?://([^/]*))?(/.*)?", re.DOTALL)
 # These have no folders, and an object only ever appears whole.
 _OBJECT_STORES = ("s3", "gcs")
+_BUFFER_BYTES = 1 << 18
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
@@ -109,12 +112,24 @@ def read_in_task(location: str) -> bytes:
 def write_in_task(location: str, content: bytes) -> None:
     """Write a whole file at a qualified location. A task that is lost or run twice never leaves half of one."""
     system, path = open_in_task(location)
-    draft = path
+    appears_whole = system.type_name in _OBJECT_STORES
+    with system.open_output_stream(path, compression=None) if appears_whole else stream_in_task(location) as stream:
+        stream.write(content)
+
+
+@contextmanager
+def stream_in_task(location: str) -> Iterator[NativeFile]:
+    """A stream into a hidden draft, which takes the qualified location's place only if the block ends well."""
+    system, path = open_in_task(location)
+    folder = path.rsplit("/", 1)[0]
     if system.type_name not in _OBJECT_STORES:
-        folder = path.rsplit("/", 1)[0]
         system.create_dir(folder)
-        draft = f"{folder}/.{uuid.uuid4().hex}{DRAFT_SUFFIX}"
-    with system.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
-    if draft != path:
+    draft = f"{folder}/.{uuid.uuid4().hex}{DRAFT_SUFFIX}"
+    try:
+        with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
+            yield stream
         system.move(draft, path)
+    except BaseException:
+        with suppress(OSError):
+            system.delete_file(draft)
+        raise

@@ -5,10 +5,8 @@ Data moves as whole runs of neighbouring values, not value by value, and a group
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from polargrid.functions.geometry import GRID_COLUMNS, Grid
@@ -103,35 +101,6 @@ def _in_blocks(cells: DataFrame, grid: Grid, spec: ChunkSpec) -> DataFrame:
     )
 
 
-def gather_cells(
-    cells: DataFrame, keys: Sequence[str], moments: Sequence[str], grid: Grid, spec: ChunkSpec
-) -> DataFrame:
-    """Per block, its cells with a value as the list ``filled``, for a task that will ``lay_out`` the blocks itself."""
-    filled = f"collect_list(struct(start, {', '.join(moments)})) AS filled"
-    return _in_blocks(cells, grid, spec).groupBy(*keys, *BLOCK).agg(*exprs(filled))
-
-
-def lay_out(gathered: pa.RecordBatch) -> pa.RecordBatch:
-    """Gathered blocks as ``pack_cells`` gives them. A row without a list stays, with a null ``moment``."""
-    parts = [(row, *part) for row in range(len(gathered)) for part in _moment_blocks(gathered[row : row + 1])]
-    rows, moments, blocks = zip(*parts)
-    cells = pa.ListArray.from_arrays(np.cumsum([0, *map(len, blocks)]), pa.array(np.hstack(blocks), from_pandas=True))
-    laid_out = gathered.drop_columns("filled").take(list(rows))
-    return laid_out.append_column("moment", pa.array(moments, pa.string())).append_column("cells", cells)
-
-
-def _moment_blocks(gathered: pa.RecordBatch) -> Iterator[tuple[str | None, np.ndarray]]:
-    filled = gathered["filled"].flatten()
-    if not len(filled):
-        yield None, np.zeros(0)
-    places, *columns = filled.flatten()
-    for moment, values in zip(filled.type.names[1:], columns):
-        if values.null_count < len(values):
-            block = np.full(gathered["n_rows"][0].as_py() * gathered["n_cols"][0].as_py(), np.nan)
-            block[places.to_numpy()] = values.to_numpy(zero_copy_only=False)
-            yield moment.upper(), block
-
-
 def pack_cells(cells: DataFrame, keys: Sequence[str], moments: Sequence[str], grid: Grid, spec: ChunkSpec) -> DataFrame:
     """Pack cells that have a column per moment into blocks like those of ``repack_grids``."""
     return (
@@ -170,11 +139,11 @@ def repack_series(steps: DataFrame, tiles: DataFrame, spec: ChunkSpec, moment: s
     return cut_blocks(runs, keys, height, width, plane="plane", n_planes="array_size(step_times)")
 
 
-def sweep_layout(rays: DataFrame, spec: ChunkSpec = OPTIMAL) -> DataFrame:
-    """Each sweep's shape, with its chunk size and chunk lengths along azimuth and range."""
+def sweep_layout(rays: DataFrame, spec: ChunkSpec = OPTIMAL, current_rays: int = 1) -> DataFrame:
+    """Each sweep's shape, with its chunk size and lengths along azimuth and range. 'auto' keeps ``current_rays``."""
     return sweep_shapes(rays).selectExpr(
         "*",
-        f"{spec.size('azimuth', 'n_rays', '1')} AS azimuth_size",
+        f"{spec.size('azimuth', 'n_rays', str(current_rays))} AS azimuth_size",
         f"{spec.size('range', 'max_gates')} AS range_size",
         f"{chunk_lengths('n_rays', 'azimuth_size')} AS azimuth_chunks",
         f"{chunk_lengths('max_gates', 'range_size')} AS range_chunks",

@@ -3,15 +3,13 @@
 Below the output location, a rerun replaces what belongs to its own files only:
 
 ``outputs``  a Parquet file per archive file, by station and day, whose rows repeat its metadata. It holds the first
-             scan interpolated linearly and cut into chunks, or that scan's rays if they can't be placed on a grid, or
-             for an undecoded file just one row
+             scan interpolated linearly and cut into chunks, a large chunk as several bands; or that scan's rays if they
+             can't be placed on a grid or regridding them failed; or for an undecoded file just one row
 ``records``  a table with every file's metadata, status and ``output_path``
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,29 +18,26 @@ from polargrid.functions.geometry import BOUNDS, GRID_COLUMNS, MODEL_GRID, Grid
 from polargrid.functions.sql import exprs, literal
 from polargrid.functions.times import EPOCH, NOW, compact_time, day_of, seconds_between
 from polargrid.operators.catalog import default_stations, volume_files
-from polargrid.operators.chunk_specs import ChunkSpec, chunk_lengths
-from polargrid.operators.gates import distinct_rays
+from polargrid.operators.chunk_specs import ChunkSpec
 from polargrid.operators.matching import files_for_requests
-from polargrid.operators.rechunk import gather_cells, lay_out
-from polargrid.operators.regrid.fields import regrid_fields
-from polargrid.operators.regrid.methods import LINEAR
+from polargrid.operators.regrid.methods import LINEAR, Method
 from polargrid.operators.replies import read_replies
-from polargrid.operators.sweeps import narrow_to, of_sweeps, with_decode_status, with_route, with_site
+from polargrid.operators.sweeps import narrow_to, with_decode_status, with_route, with_site
+from polargrid.plans.scan_outputs import WORKING_COLUMNS, grid_description, write_grid_files, write_ray_files
 from polargrid.session import materialize
 from polargrid.sinks.locations import checked_location
 from polargrid.sinks.output_table import OutputTable
 from polargrid.sinks.single_files import write_each
 from polargrid.sources.tables import RadarTables
 
-_WORKING_COLUMNS = ("range_m", "n_aimed", "ray_station")
 _STORE_ID = "shiftrightunsigned(xxhash64(object_key), 1) AS store_id"
 _SAVED_CHUNKS = """
-    object_key string, moment string, chunk_y int, chunk_x int, n_rows int, n_cols int, cells array<double>"""
+    object_key string, moment string, y0 int, chunk_x int, n_rows int, n_cols int, cells array<double>"""
 _SAVED_RECORDS = """
     object_key string, station string, file_ts timestamp_ntz, status string, data_variables array<string>,
     processed_at timestamp_ntz, error_text string, group_name string, site_lat double, site_lon double,
     grid struct<ny int, nx int, lat_min double, lat_max double, lon_min double, lon_max double,
-                y_chunks array<int>, x_chunks array<int>>"""
+                y_chunks array<int>, x_chunks array<int>, band_rows int>"""
 
 
 def grid_requested_files(
@@ -54,12 +49,14 @@ def grid_requested_files(
     grid: Grid = MODEL_GRID,
     requests: DataFrame | None = None,
     dry_run: bool = False,
+    method: Method = LINEAR,
 ) -> DataFrame:
     """Run the job and return its manifest. A dry run returns the parsed requests instead and writes nothing.
 
     ``requests`` are parsed ones, by default from the recorded replies. ``max_files`` applies per request and
     station, and ``max_stations`` to requests that name none. A file's status is 'cartesian', 'polar', 'minimal'
-    (not decoded), 'skipped' (no scan) or 'error' (couldn't be saved).
+    (not decoded), 'skipped' (no scan) or 'error' (couldn't be saved). If regridding a scan fails, its file is
+    'polar', and its record has the reason as ``regrid_error``.
     """
     output = checked_location(output)
     if min(max_files, max_stations) < 1:
@@ -75,15 +72,12 @@ def grid_requested_files(
     wanted = selected.groupBy("object_key", "station", "file_ts", "size_bytes").agg(*exprs("count(*) AS n_requests"))
     files = materialize(with_decode_status(wanted, tables.volumes, tables.sweeps))
     rays = narrow_to(tables.rays, files)
-    files = _describe_files(files, rays, tables, filesystem.qualified(tables.spark, output), grid, spec)
-
-    outcomes = materialize(_save(files, rays, tables.sites, grid, spec))
-    if_failed = {"status": "'error'", "output_path": "NULL", "dbzh_cells": "NULL"}
-    records = (
-        files.drop(*_WORKING_COLUMNS)
-        .join(outcomes, "object_key", "left")
-        .withColumns({name: F.expr(f"if(error_text IS NULL, {name}, {other})") for name, other in if_failed.items()})
-    )
+    described = grid_description(spec, method)
+    files = _describe_files(files, rays, tables, filesystem.qualified(tables.spark, output), grid, described)
+
+    outcomes = _save(files, rays, grid, spec, method)
+    records = _with_fallbacks(files.drop("range_m", *WORKING_COLUMNS).join(outcomes, "object_key", "left"))
+    records = _instead(records, "error_text", status="'error'", output_path="NULL", dbzh_cells="NULL")
     OutputTable(f"{output}/records", ["file_day"], ["station", "file_ts"]).replace_owned(records, files, "object_key")
     return records.selectExpr(
         "object_key",
@@ -117,7 +111,7 @@ def saved_outputs(spark: SparkSession, output: str) -> RadarTables:
         "data_variables AS variable_names",
         "grid.ny",
         "grid.nx",
-        "grid.y_chunks[0] AS chunk_ny",
+        "coalesce(grid.band_rows, grid.y_chunks[0]) AS chunk_ny",
         "grid.x_chunks[0] AS chunk_nx",
         *(f"grid.{bound}" for bound in BOUNDS),
         "object_key AS source_key",
@@ -125,14 +119,14 @@ def saved_outputs(spark: SparkSession, output: str) -> RadarTables:
         "site_lat AS latitude",
         "site_lon AS longitude",
     )
-    # Unlike a chunk, a tile has full-width rows at the grid's edge too.
+    # Each band is a tile, but a tile has full-width rows at the grid's edge too.
     padded_row = "concat(slice(cells, line * n_cols + 1, n_cols), array_repeat(double(NULL), chunk_nx - n_cols))"
     contents = spark.read.schema(_SAVED_CHUNKS).parquet(f"{output}/outputs", recursiveFileLookup=True)
     chunks = contents.where("moment IS NOT NULL").selectExpr("* EXCEPT (object_key)", _STORE_ID)
     tiles = chunks.join(stores, "store_id").selectExpr(
         "store_id",
         "moment",
-        "chunk_y AS tile_y",
+        "int(y0 DIV chunk_ny) AS tile_y",
         "chunk_x AS tile_x",
         f"flatten(transform(sequence(0, n_rows - 1), line -> {padded_row})) AS cells",
     )
@@ -140,7 +134,7 @@ def saved_outputs(spark: SparkSession, output: str) -> RadarTables:
 
 
 def _describe_files(
-    files: DataFrame, rays: DataFrame, tables: RadarTables, output: str, grid: Grid, spec: ChunkSpec
+    files: DataFrame, rays: DataFrame, tables: RadarTables, output: str, grid: Grid, grid_details: str
 ) -> DataFrame:
     """Add to each file the contents of its first scan, its site, and the status and metadata that follow."""
     first_scans = tables.sweeps.select("sweep_id", "group_name", "range_m").join(files, "sweep_id")
@@ -148,12 +142,6 @@ def _describe_files(
     status = """
         CASE WHEN status = 'minimal' THEN 'minimal' WHEN status = 'no_scans' THEN 'skipped'
              WHEN route = 'cartesian' THEN 'cartesian' ELSE 'polar' END"""
-    grid_details = [
-        *GRID_COLUMNS,
-        f"'{LINEAR.name}' AS method",
-        f"{chunk_lengths('ny', spec.size('y', 'ny'))} AS y_chunks",
-        f"{chunk_lengths('nx', spec.size('x', 'nx'))} AS x_chunks",
-    ]
     # A key may end in any text, so files of the same second are told apart by its digest.
     name = f"concat({compact_time('file_ts')}, '_', md5(object_key), '.parquet')"
     path = f"concat_ws('/', {literal(output)}, 'outputs', station, file_day, {name})"
@@ -163,41 +151,39 @@ def _describe_files(
         .selectExpr(
             "*",
             *grid.columns(),
-            f"if(status = 'cartesian', struct({', '.join(grid_details)}), NULL) AS grid",
+            f"if(status = 'cartesian', {grid_details}, NULL) AS grid",
             "int(status = 'minimal') AS n_time_steps",
             f"{NOW} AS processed_at",
             f"{day_of('file_ts')} AS file_day",
             f"if(status = 'skipped', NULL, {path}) AS output_path",
         )
-        .drop("route", *GRID_COLUMNS)
+        .drop(*GRID_COLUMNS)
     )
 
 
-def _save(files: DataFrame, rays: DataFrame, sites: DataFrame, grid: Grid, spec: ChunkSpec) -> DataFrame:
-    """Write the outputs. Per file: any ``error_text``, and of a grid the ``dbzh_cells`` and their ``dbzh_sum``."""
+def _save(files: DataFrame, rays: DataFrame, grid: Grid, spec: ChunkSpec, method: Method) -> DataFrame:
+    """Write the outputs, and return their outcomes as ``write_grid_files`` does."""
     gridded, polar, minimal = (files.where(f"status = '{status}'") for status in ("cartesian", "polar", "minimal"))
-    scans = gridded.selectExpr("sweep_id", "ray_station AS station", "range_m", "n_aimed")
-    # One shuffle by sweep serves gathering, joining and writing alike, and empty cells never pass through Spark.
-    cells = regrid_fields(rays, scans, sites, LINEAR, grid).repartition("sweep_id")
-    chunks = gather_cells(cells, ["sweep_id"], LINEAR.moments, grid, spec)
-    grids = gridded.drop(*_WORKING_COLUMNS).join(chunks.hint("merge"), "sweep_id", "left")
-    own_rays = distinct_rays(of_sweeps(rays, polar)).drop("station")
-    kept_rays = polar.drop("n_aimed", "ray_station").join(own_rays, "sweep_id", "left")
     # These are many files for their few bytes.
     tasks = files.sparkSession.sparkContext.defaultParallelism
-    records = minimal.drop(*_WORKING_COLUMNS).repartition(tasks, "object_key")
-    return (
-        write_each(grids, ["sweep_id", "object_key"], "output_path", _finished_chunks, ["dbzh_cells", "dbzh_sum"])
-        .drop("sweep_id")
-        .unionByName(write_each(kept_rays, ["object_key"], "output_path"), allowMissingColumns=True)
+    records = minimal.drop("range_m", *WORKING_COLUMNS).repartition(tasks, "object_key")
+    outcomes = materialize(
+        write_grid_files(gridded, rays, "object_key", grid, spec, method)
+        .unionByName(write_ray_files(polar, rays, "object_key"), allowMissingColumns=True)
         .unionByName(write_each(records, ["object_key"], "output_path"), allowMissingColumns=True)
     )
+    failed = outcomes.where("regrid_error IS NOT NULL").select("object_key", "regrid_error")
+    if failed.isEmpty():
+        return outcomes
+    passed_through = write_ray_files(_with_fallbacks(files.join(failed, "object_key")), rays, "object_key")
+    saved_later = materialize(passed_through).join(failed, "object_key")
+    return outcomes.where("regrid_error IS NULL").unionByName(saved_later, allowMissingColumns=True)
+
+
+def _with_fallbacks(files: DataFrame) -> DataFrame:
+    return _instead(files, "regrid_error", status="'polar'", grid="NULL")
 
 
-def _finished_chunks(gathered: pa.RecordBatch) -> pa.RecordBatch:
-    chunks = lay_out(gathered)
-    is_reflectivity = pc.equal(chunks["moment"], "DBZH")
-    for name, measure in (("dbzh_cells", pc.count), ("dbzh_sum", pc.sum)):
-        figures = pa.array([measure(cells.values) for cells in chunks["cells"]])
-        chunks = chunks.append_column(name, pc.if_else(is_reflectivity, figures, None))
-    return chunks
+def _instead(rows: DataFrame, error: str, **columns: str) -> DataFrame:
+    """The rows, with other values in some columns where they have the error."""
+    return rows.withColumns({name: F.expr(f"if({error} IS NULL, {name}, {other})") for name, other in columns.items()})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain
 
 import pyarrow as pa
@@ -18,29 +18,38 @@ def write_each(
     rows: DataFrame,
     keys: Sequence[str],
     path: str,
-    finish: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda batch: batch,
+    finish: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]] = lambda batch: [batch],
     summed: Sequence[str] = (),
 ) -> DataFrame:
-    """Write the rows of each value of ``keys`` to the qualified location in their column ``path``.
+    """Write the rows of each value of ``keys`` to the qualified location in their column ``path``, unless that is null.
 
-    The files are written when the result is computed. Batches pass through ``finish`` and are compressed as they come,
-    and a file appears whole, in the place of any earlier one. The result has a row per file: ``keys``, the sums of the
-    finished batches' ``summed`` columns, and an ``error_text`` if it couldn't be saved.
+    The files are written when the result is computed. ``finish`` turns each batch into those to be saved, which go to
+    the file system one by one, and a file appears whole, in the place of any earlier one. The result has a row per
+    file: ``keys``, the sums of the saved batches' ``summed`` columns, and an ``error_text`` if it couldn't be saved.
     """
     schema = rows.selectExpr(*keys, *(f"0D AS {name}" for name in summed), "string(NULL) AS error_text").schema
     arrow_schema = to_arrow_schema(schema)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, content = finish(next(batches)), pa.BufferOutputStream()
+        first = next(batches)
         outcome = {key: first[key][0].as_py() for key in keys} | dict.fromkeys(summed, 0)
-        with pq.ParquetWriter(content, first.schema, use_dictionary=False, store_schema=False) as writer:
-            for batch in chain([first], map(finish, batches)):
-                writer.write_batch(batch)
-                outcome |= {name: outcome[name] + pc.sum(batch[name], min_count=0).as_py() for name in summed}
         try:
-            filesystem.write_in_task(first[path][0].as_py(), content.getvalue())
+            if location := first[path][0].as_py():
+                outcome |= _write_file(location, chain.from_iterable(map(finish, chain([first], batches))), summed)
         except OSError as error:
             outcome["error_text"] = str(error)
         yield pa.RecordBatch.from_pylist([outcome], arrow_schema)
 
     return rows.groupBy(*keys).applyInArrow(write, schema)
+
+
+def _write_file(location: str, batches: Iterator[pa.RecordBatch], summed: Sequence[str]) -> dict[str, float]:
+    first, sums = next(batches), dict.fromkeys(summed, 0)
+    with (
+        filesystem.stream_in_task(location) as stream,
+        pq.ParquetWriter(stream, first.schema, use_dictionary=False, store_schema=False) as writer,
+    ):
+        for batch in chain([first], batches):
+            writer.write_batch(batch)
+            sums = {name: so_far + pc.sum(batch[name], min_count=0).as_py() for name, so_far in sums.items()}
+    return sums

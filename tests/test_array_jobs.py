@@ -103,7 +103,7 @@ def test_every_kind_of_raw_file_gets_its_kind_of_store(frame, tmp_path, monkeypa
     np.testing.assert_allclose(whole_array(tmp_path / "0" / "DBZH"), expected, atol=1e-7)
     assert (rows[0].dbzh_cells, rows[0].dbzh_mean) == pytest.approx((np.isfinite(expected).sum(), np.nanmean(expected)))
 
-    described = {"station": "KAAA", "sweep_count": 2, "coordinate_system": "cartesian", "nx": 21, "processed": True}
+    described = {"station": "KBBB", "sweep_count": 2, "coordinate_system": "cartesian", "nx": 21, "processed": True}
     assert described.items() <= attributes(tmp_path / "0").items()
     np.testing.assert_array_equal(whole_array(tmp_path / "1" / "PHIDP"), [[0, 250, np.nan, np.nan]])
     assert {"station": "KBBB", "size_bytes": 10}.items() <= attributes(tmp_path / "2").items()
