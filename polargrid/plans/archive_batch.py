@@ -34,8 +34,6 @@ from polargrid.sources.tables import RadarTables
 TEXT_MAX_FILES = 10
 TEXT_GRID_POINTS = 100
 TEXT_SWEEP_NUMBERS = (0, 1, 2)
-# A scan that could fill more cells of a job's grid gets an error record, so that a mistyped size holds up no one.
-MAX_CELLS_PER_OUTPUT = 100_000_000
 
 _JOB_GROUP = "job_id DIV 1000 AS job_group"
 _JOB_GRID = Grid.continental("grid_points")
@@ -46,12 +44,14 @@ _FILE_DETAILS = ["station", "file_ts", "object_key", "size_bytes"]
 
 
 def run_structured_jobs(
-    jobs: DataFrame, tables: RadarTables, output: str, dry_run: bool = False, max_cells: int = MAX_CELLS_PER_OUTPUT
+    jobs: DataFrame, tables: RadarTables, output: str, dry_run: bool = False, max_cells: int | None = None
 ) -> DataFrame:
     """Run structured jobs, and return a row per job and saved scan. A dry run only returns their validation.
 
     Writes ``grids`` with a folder per job, and as JSON ``quality``, ``summaries``, ``errors`` and ``rejected``, each
-    by groups of jobs. ``errors`` also tells of scans beyond ``max_cells`` and of every save that failed.
+    by groups of jobs. ``errors`` also tells of every scan whose regridding failed and of every save that did. If
+    ``max_cells`` is given, a scan that could fill more cells of a job's grid gets an error without being tried, so that
+    a mistyped size holds up no one.
     """
     output = checked_location(output)
     jobs = validate_jobs(jobs).selectExpr("*", _JOB_GROUP)
@@ -68,8 +68,8 @@ def run_structured_jobs(
     outputs = items.where("error_text IS NULL")
 
     grids = OutputTable(f"{output}/grids", ["job_group", "job_id"], ["output_id"])
-    cells = _grid(outputs, tables, "job_id", _JOB_GROUP)
-    items = _with_failures(items, grids.try_replace_owned(cells, jobs, "job_id"), "job_id")
+    cells, not_gridded = _grid(outputs, tables, "job_id", _JOB_GROUP)
+    items = _with_failures(items, not_gridded, grids.try_replace_owned(cells, jobs, "job_id"))
     saved = items.where("error_text IS NULL")
 
     errors = items.where("error_text IS NOT NULL").select("job_id", "object_key", "sweep_id", "error_text")
@@ -122,8 +122,8 @@ def run_text_requests(requests: DataFrame, tables: RadarTables, output: str, dry
     outputs = items.where("error_text IS NULL").drop("job_id").distinct()
 
     grids = OutputTable(f"{output}/grids", ["file_day"], ["output_id"])
-    cells = _grid(outputs, tables, "file_day")
-    items = _with_failures(items, grids.try_replace_owned(cells, outputs, "sweep_id"), "sweep_id")
+    cells, not_gridded = _grid(outputs, tables, "file_day")
+    items = _with_failures(items, not_gridded, grids.try_replace_owned(cells, outputs, "sweep_id"))
     saved_outputs = items.where("error_text IS NULL").drop("job_id").distinct()
     records = as_records(saved_outputs, ["output_id", "sweep_id", "file_day"], _FILE_DETAILS)
     OutputTable(f"{output}/quality", ["file_day"], format="json").replace_owned(records, outputs, "sweep_id")
@@ -145,7 +145,7 @@ def run_text_requests(requests: DataFrame, tables: RadarTables, output: str, dry
     )
 
 
-def _work_items(jobs: DataFrame, tables: RadarTables, max_cells: int = MAX_CELLS_PER_OUTPUT) -> DataFrame:
+def _work_items(jobs: DataFrame, tables: RadarTables, max_cells: int | None = None) -> DataFrame:
     """A row per job and chosen scan, with its quality; a file or scan that yields no output has an ``error_text``."""
     files = (
         files_for_jobs(jobs, volume_files(tables.listing, versioned_only=True))
@@ -159,28 +159,40 @@ def _work_items(jobs: DataFrame, tables: RadarTables, max_cells: int = MAX_CELLS
     quality = of_sweeps(sweep_quality(rays), chosen).join(ids_with_moments(rays), "sweep_id")
     figures = quality.selectExpr("sweep_id", "true AS measured", *FIGURES)
     checked = chosen.join(for_skewed_join(figures), "sweep_id", "left")
-    error = f"""
+    error = """
         CASE WHEN volume_id IS NULL THEN 'file is not decoded'
              WHEN sweep_id IS NULL THEN 'file has none of the wanted scans'
-             WHEN measured IS NULL THEN 'scan has no radar moments'
-             WHEN n_window_cells > {max_cells} THEN 'scan reaches more than {max_cells} cells of the grid' END"""
+             WHEN measured IS NULL THEN 'scan has no radar moments' END"""
     output_id = f"concat(station, '_', {compact_time('file_ts')}, '_', group_name)"
     items = files.drop("file_rank", "sweep_numbers").join(checked, ["job_id", "volume_id"], "left")
-    sized = with_window(with_ranges(items, tables.sweeps, "left").selectExpr("*", *_JOB_GRID.columns()), ADAPTIVE)
-    return materialize(sized.selectExpr(*items.columns, f"{output_id} AS output_id", f"{error} AS error_text"))
+    columns = items.columns
+    if max_cells is not None:
+        items = with_window(with_ranges(items, tables.sweeps, "left").selectExpr("*", *_JOB_GRID.columns()), ADAPTIVE)
+        too_fine = f"if(n_window_cells > {max_cells}, 'scan reaches more than {max_cells} cells of the grid', NULL)"
+        error = f"coalesce({error}, {too_fine})"
+    return materialize(items.selectExpr(*columns, f"{output_id} AS output_id", f"{error} AS error_text"))
 
 
-def _grid(outputs: DataFrame, tables: RadarTables, *carried: str) -> DataFrame:
-    """The cells of each output, with its details and ``carried`` expressions. Equal grids are computed once."""
+def _grid(outputs: DataFrame, tables: RadarTables, *carried: str) -> tuple[DataFrame, DataFrame]:
+    """The cells of each output, with its details and ``carried`` expressions, and the grids that failed.
+
+    Equal grids are computed once.
+    """
+    rays = narrow_to(tables.rays, outputs)
     targets = outputs.select(*_GRID_KEY).distinct().join(tables.sweeps, "sweep_id")
-    cells = regrid_fields(narrow_to(tables.rays, outputs), targets, tables.sites, ADAPTIVE, _JOB_GRID, _GRID_KEY)
+    gridded = regrid_fields(rays, targets, tables.sites, ADAPTIVE, _JOB_GRID, _GRID_KEY, tolerant=True)
+    gridded = materialize(gridded.select(*_GRID_KEY, "iy", "ix", *ADAPTIVE.moments, "error_text"))
     details = outputs.selectExpr(*_GRID_KEY, *_OUTPUT_DETAILS, *carried)
-    return cells.select(*_GRID_KEY, "iy", "ix", *ADAPTIVE.moments).join(details, _GRID_KEY)
+    cells = gridded.where("error_text IS NULL").drop("error_text").join(details, _GRID_KEY)
+    return cells, gridded.where("error_text IS NOT NULL").select(*_GRID_KEY, "error_text")
 
 
-def _with_failures(items: DataFrame, failures: DataFrame, key: str) -> DataFrame:
-    failed = items.join(failures.withColumnRenamed("error_text", "save_error"), key, "left")
-    return failed.withColumn("error_text", F.expr("coalesce(error_text, save_error)")).drop("save_error")
+def _with_failures(items: DataFrame, *failures: DataFrame) -> DataFrame:
+    """Give the items the first ``error_text`` of the failures, whose other columns say which items they concern."""
+    for failed in failures:
+        items = items.join(failed.withColumnRenamed("error_text", "failure"), failed.drop("error_text").columns, "left")
+        items = items.withColumn("error_text", F.expr("coalesce(error_text, failure)")).drop("failure")
+    return items
 
 
 def _with_reflectivity(items: DataFrame, saved_cells: DataFrame, keys: list[str]) -> DataFrame:

@@ -150,7 +150,7 @@ def test_a_job_is_not_affected_by_fine_grids_or_failed_saves_of_others(odd, fram
     jobs = [job | {"job_id": job_id, "grid_size": size, "include_sweeps": "0"} for job_id, size in sizes.items()]
     alone = archive_batch.run_structured_jobs(frame("batch_requests", jobs[:1]), odd, f"{tmp_path}/alone")
     fail_saves(monkeypatch, grids="job_id = 3", quality="true")
-    together = archive_batch.run_structured_jobs(frame("batch_requests", jobs), odd, str(tmp_path))
+    together = archive_batch.run_structured_jobs(frame("batch_requests", jobs), odd, str(tmp_path), max_cells=10**8)
     assert_same_rows(together.where("job_id < 4"), alone)
     assert together.where("job_id = 4").first().dbzh_cells > MAX_CELLS_PER_TASK
     errors = {(record["job_id"], record["error_text"][:12]) for record in json_records(tmp_path / "errors")}
