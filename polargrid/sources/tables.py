@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from polargrid.sources.buckets import read_table
 from polargrid.sources.schemas import SCHEMAS
 
 
@@ -42,7 +43,7 @@ class RadarTables:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        """The table of that name; its folder is listed only once."""
+        """The table of that name, with its buckets if it has any; its folder is listed only once."""
         if name not in self._frames:
-            self._frames[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
+            self._frames[name] = read_table(self.spark, self.location(name), SCHEMAS[name])
         return self._frames[name]

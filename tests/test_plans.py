@@ -7,12 +7,15 @@ import re
 import pytest
 
 from polargrid.operators.catalog import in_day_folders
-from polargrid.operators.gates import valid_readings
+from polargrid.operators.gates import distinct_rays, valid_readings, with_ranges
 from polargrid.operators.regrid.nearest import regrid_nearest
 from polargrid.plans import request_to_grid
+from polargrid.plans.sweep_store import build_sweep_store, describe_sweeps
 from polargrid.queries import all_queries
 from polargrid.session import materialize
 from polargrid.sinks.output_table import OutputTable
+from polargrid.sources.tables import RadarTables
+from tests.compare import assert_same_rows
 from tests.odd_network import DAY
 
 
@@ -118,3 +121,18 @@ def test_unpacking_never_shuffles_cells(plan):
 
 def test_a_time_window_reaches_the_scan_of_the_listing(plan, odd):
     assert "GreaterThanOrEqual(object_key,2024/11/01/)" in plan(in_day_folders(odd.listing, DAY.date(), DAY.date()))
+
+
+def test_a_store_in_buckets_needs_no_shuffle_by_sweep(spark, plan, odd, tmp_path):
+    build_sweep_store(odd, str(tmp_path), rays_per_bucket=100)
+    stored = RadarTables(spark, str(tmp_path))
+    for rows in (distinct_rays(stored.rays), with_ranges(stored.rays, stored.sweeps), describe_sweeps(stored)):
+        assert "Exchange" not in plan(rows)
+    regridding = plan(all_queries()["regrid_linear"](spark, str(tmp_path)))
+    assert not any("azimuth" in columns for columns in shuffled_columns(regridding))
+    assert_same_rows(with_ranges(stored.rays, stored.sweeps), with_ranges(distinct_rays(odd.rays), odd.sweeps))
+    assert not spark.catalog.listTables()
+
+    with_a_hot_sweep = build_sweep_store(odd, str(tmp_path), rays_per_bucket=5)
+    assert "Exchange" in plan(describe_sweeps(with_a_hot_sweep))
+    assert_same_rows(describe_sweeps(with_a_hot_sweep), describe_sweeps(odd))
