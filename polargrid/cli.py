@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,19 +13,23 @@ from polargrid.functions.geometry import MODEL_GRID, Grid
 from polargrid.functions.sql import literal
 from polargrid.operators.chunk_specs import ChunkSpec
 from polargrid.operators.hosted_parser import HostedModel, interpret_requests
-from polargrid.plans import archive_batch, catalog, model_input, repack, reports, scan_grids
+from polargrid.plans import archive_batch, catalog, model_input, repack, reports, scan_grids, sweep_store
 from polargrid.plans.daily_regrid import DailyRegrid
 from polargrid.plans.decode import decode_archive
+from polargrid.plans.every_scan import regrid_every_scan
 from polargrid.plans.import_arrays import import_site_arrays, load_rays
 from polargrid.plans.quality_records import save_quality_report
 from polargrid.plans.raw_to_arrays import store_raw_files
 from polargrid.plans.request_to_grid import grid_requested_files, saved_outputs
+from polargrid.plans.requested_folders import serve_request
 from polargrid.plans.site_store import build_site_store
+from polargrid.plans.store_to_store import regrid_store
 from polargrid.queries import all_queries
 from polargrid.session import build_session
 from polargrid.sinks.array_store import export_arrays, with_known_sites
 from polargrid.sinks.locations import checked_location
 from polargrid.sinks.output_table import OutputTable
+from polargrid.sources.archive import Wanted
 from polargrid.sources.tables import RadarTables
 from polargrid.streaming.feeds import read_feed
 from polargrid.streaming.listing import LiveCatalog, LiveSessions
@@ -106,8 +110,6 @@ def _text_batch(tables: RadarTables, options: argparse.Namespace) -> DataFrame:
 
 
 def _batch(tables: RadarTables, options: argparse.Namespace) -> DataFrame:
-    if options.stations is None:
-        return archive_batch.run_structured_jobs(tables.batch_requests, tables, options.output, options.dry_run)
     job = _one_row(
         tables,
         job_id=(options.id, "bigint"),
@@ -120,7 +122,8 @@ def _batch(tables: RadarTables, options: argparse.Namespace) -> DataFrame:
         include_sweeps=(options.sweeps, "string"),
         rechunk_size=(None, "string"),
     )
-    return archive_batch.run_structured_jobs(job, tables, options.output, options.dry_run)
+    jobs = tables.batch_requests if options.stations is None else job
+    return archive_batch.run_structured_jobs(jobs, tables, options.output, options.dry_run, options.max_cells)
 
 
 def _network(tables: RadarTables, options: argparse.Namespace) -> DataFrame:
@@ -134,7 +137,28 @@ def _daily(tables: RadarTables, options: argparse.Namespace) -> DataFrame:
 
 
 def _decode(tables: RadarTables, options: argparse.Namespace) -> DataFrame:
-    return decode_archive(tables.spark, options.input, options.output, options.common)
+    if options.stations and not options.days:
+        raise SystemExit("--stations needs --days")
+    wanted = Wanted(*options.days, options.stations) if options.days else None
+    return decode_archive(tables.spark, options.input, options.output, options.common, wanted)
+
+
+def _serve(tables: RadarTables, options: argparse.Namespace) -> DataFrame:
+    request = options.stations, options.start, options.end
+    settings = options.max_files, options.max_stations, _grid(options) or MODEL_GRID, options.chunks
+    return serve_request(tables.spark, options.input, *request, options.output, *settings)
+
+
+def _regrid_store(tables: RadarTables, options: argparse.Namespace) -> DataFrame:
+    return regrid_store(tables.spark, options.input, options.output, _grid(options) or MODEL_GRID, options.chunks)
+
+
+def _every_scan(tables: RadarTables, options: argparse.Namespace) -> DataFrame:
+    return regrid_every_scan(tables, options.output, _grid(options) or MODEL_GRID, options.chunks)
+
+
+def _sweep_store(tables: RadarTables, options: argparse.Namespace) -> DataFrame:
+    return sweep_store.describe_sweeps(sweep_store.build_sweep_store(tables, options.output))
 
 
 def _raw_arrays(tables: RadarTables, options: argparse.Namespace) -> DataFrame:
@@ -208,6 +232,7 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--max-files", type=int, help="files per station")
     batch.add_argument("--grid-size", type=int, help="grid points a side")
     batch.add_argument("--sweeps", help="'all' or comma-separated sweep numbers")
+    batch.add_argument("--max-cells", type=int, help="refuse a scan that reaches more cells of a job's grid")
 
     add("text-batch", "run plain-language requests as batch jobs", _text_batch, *one_request)
     add("daily", "regrid everything day by day, resuming where it stopped", _daily, "--grid").add_argument(
@@ -223,9 +248,21 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
     follow.add_argument("--files-per-batch", type=int, help="at most this many")
 
-    add("decode", "decode a folder of raw files into tables", _decode).add_argument(
-        "--common", nargs="+", default=(), metavar="CODE", help="the stations that the rule-based parser should know"
-    )
+    decode = add("decode", "decode a folder of raw files into tables", _decode)
+    decode.add_argument("--common", nargs="+", default=(), metavar="CODE", help="stations for the rule-based parser")
+    decode.add_argument("--days", type=date.fromisoformat, nargs=2, metavar=("FIRST", "LAST"), help="open only these")
+    decode.add_argument("--stations", nargs="+", metavar="CODE", help="and of those days only these")
+
+    serve = add("serve", "grid one request straight from an archive's folders", _serve, "--chunks", "--grid")
+    serve.add_argument("--stations", nargs="+", metavar="CODE", help="by default those of the first day")
+    serve.add_argument("--start", type=datetime.fromisoformat, required=True, help="the first time, in ISO form")
+    serve.add_argument("--end", type=datetime.fromisoformat, required=True, help="the last time")
+    serve.add_argument("--max-files", type=int, help="files per station")
+    serve.add_argument("--max-stations", type=int, help="stations, if none are named")
+
+    add("regrid-store", "regrid a store of polar arrays, with its attributes", _regrid_store, "--chunks", "--grid")
+    add("every-scan", "regrid and save every scan, whichever fail", _every_scan, "--chunks", "--grid")
+    add("sweep-store", "copy the tables into buckets by sweep", _sweep_store)
     add("raw-arrays", "turn each downloaded file into a store of arrays", _raw_arrays, "--chunks", "--grid")
     stacked = add("model-input", "stack each station's volumes into one array", _model_input, "--chunks", "--grid")
     stacked.set_defaults(chunks=model_input.CHUNK_SPEC)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from polargrid.plans import archive_batch, model_input, raw_to_arrays, reports, scan_grids
+from polargrid.plans import archive_batch, every_scan, model_input, raw_to_arrays, reports, scan_grids, sweep_store
 from polargrid.plans.catalog import save_volume_records
 from polargrid.plans.daily_regrid import DailyRegrid
-from polargrid.plans.decode import decode_files
+from polargrid.plans.decode import decode_files, describe_files
 from polargrid.plans.request_to_grid import grid_requested_files
 from polargrid.plans.site_store import build_site_store
 from polargrid.session import fresh_folder
@@ -32,9 +32,23 @@ def text_batch_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_volume_files(spark: SparkSession, folder: str) -> DataFrame:
-    """What became of each downloaded file when it was decoded into the radar tables."""
-    downloads = RadarTables(spark, folder).raw_files.withColumnRenamed("file_id", "volume_id")
-    return decode_files(downloads, fresh_folder(spark, "decoded")).withColumnRenamed("volume_id", "file_id")
+    """What became of each downloaded file, and what the radar tables that it was decoded into hold of it."""
+    output = fresh_folder(spark, "decoded")
+    outcomes = decode_files(RadarTables(spark, folder).raw_files.withColumnRenamed("file_id", "volume_id"), output)
+    return describe_files(outcomes, RadarTables(spark, output)).withColumnRenamed("volume_id", "file_id")
+
+
+def regrid_every_scan_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What the saved output of every scan holds, be it gridded or polar."""
+    output = fresh_folder(spark, "every-scan")
+    every_scan.regrid_every_scan(RadarTables(spark, folder), output)
+    return every_scan.describe_outputs(spark, output)
+
+
+def build_sweep_store_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The rays, gates and reach of every group, from a new store whose tables are in buckets by sweep."""
+    stored = sweep_store.build_sweep_store(RadarTables(spark, folder), fresh_folder(spark, "sweep-store"))
+    return sweep_store.describe_sweeps(stored)
 
 
 def raw_to_array_store_job(spark: SparkSession, folder: str) -> DataFrame:
