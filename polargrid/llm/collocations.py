@@ -14,8 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from polargrid.functions.sql import exprs, literal
@@ -37,9 +37,8 @@ ENTRIES_PER_PART = 100_000
 # So many of the most frequent words are told to the tasks. Any other is treated like the last of them.
 _LISTED_WORDS = 50_000
 _BYTES_PER_PORTION = 4 << 20
-_ROWS_PER_BATCH = 32_768
-_KEY = ("lang", "prefix", "part")
-_STRIPES = "lang string, prefix binary, part long, total long, following map<binary, long>"
+# A bucket, which one call merges, gets the stripes of as many words as this many parts can have entries.
+_PARTS_PER_BUCKET = 4
 
 
 def mine_collocations(
@@ -62,7 +61,8 @@ def mine_collocations(
     texts = documents.selectExpr(lang, f"{TEXT_BYTES} AS text")
     words = store(_word_counts(texts))
     sizes = store(words.groupBy("lang").agg(*exprs("sum(n) AS n")))
-    merged = store(_merged_stripes(texts, max_words - 1, min_count, _parts(words, entries_per_part)))
+    n_buckets = sizes.selectExpr("coalesce(sum(n), 0)").first()[0] // (_PARTS_PER_BUCKET * entries_per_part) + 1
+    merged = store(_merged_stripes(texts, max_words - 1, min_count, _parts(words, entries_per_part), n_buckets))
     discard(words)
 
     prefixes = merged.groupBy("lang", "prefix").agg(
@@ -126,22 +126,25 @@ def _parts(words: DataFrame, entries_per_part: int) -> stripes.Parts:
     return stripes.Parts(listed["checksum"].to_numpy(), counts, others)
 
 
-def _merged_stripes(texts: DataFrame, longest_prefix: int, min_count: int, parts: stripes.Parts) -> DataFrame:
+def _merged_stripes(
+    texts: DataFrame, longest_prefix: int, min_count: int, parts: stripes.Parts, n_buckets: int
+) -> DataFrame:
     """Per part of a stripe: ``lang``, ``prefix``, ``total``, and the entries of at least ``min_count``."""
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in _in_portions(batches):
-            for table in stripes.build_stripes(portion["lang"], portion["text"], longest_prefix, parts):
-                yield from table.to_batches(_ROWS_PER_BATCH)
-
-    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in stripes.merge_sorted(batches):
-            matters = (pc.field("total") >= min_count) | (pc.field("part") != stripes.WHOLE)
-            yield from stripes.frequent_entries(table.filter(matters).drop_columns("slot"), min_count).to_batches()
-
-    dealt = texts.mapInArrow(build, _STRIPES).repartition(*_KEY)
-    ordered = dealt.selectExpr(f"xxhash64({', '.join(_KEY)}) AS slot", "*").sortWithinPartitions("slot")
-    return ordered.mapInArrow(merge, _STRIPES).selectExpr(
+            yield from stripes.build_bundles(portion["lang"], portion["text"], longest_prefix, parts, n_buckets)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        so_far = stripes.merged(next(batches))
+        for batch in batches:
+            earlier = stripes.bundled(so_far, np.zeros_like(so_far.part)).cast(batch.schema)
+            so_far = stripes.merged(pa.concat_batches([earlier, batch]))
+        yield stripes.frequent(so_far, min_count)
+
+    buckets = texts.mapInArrow(build, stripes.BUNDLE).groupBy("bucket")
+    merged = buckets.applyInArrow(merge, "lang string, prefix binary, total long, following map<binary, long>")
+    return merged.selectExpr(
         "lang", "string(prefix) AS prefix", "total", "CAST(following AS map<string, long>) AS following"
     )
 

@@ -1,14 +1,16 @@
 """Stripes: each prefix of a few words with a counter of the words that follow it (Lin and Dyer, 2010).
 
-A stripe is a row of ``lang``, ``prefix``, ``part``, the prefix's ``total`` and the map ``following``. The total also
-counts the places where nothing follows. The stripe of a frequent prefix is cut into parts by a hash of the next word,
-so that no part grows beyond a bound. Words are UTF-8 bytes, and a prefix joins them with spaces.
+A stripe's total also counts the places where nothing follows. The stripe of a frequent prefix is cut into parts by a
+hash of the next word, so that no part grows beyond a bound. Words are UTF-8 bytes, and a prefix joins them with spaces.
+
+Most stripes have a single entry and would weigh less than a row of their own, so those with one destination travel
+together, as a *bundle*.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,11 +24,16 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 BLANKS = b" \t"
 # The ``part`` of a stripe that isn't cut. The parts of any other count from 1.
 WHOLE = 0
+BUNDLE = """
+    bucket long, lang string, prefixes binary, parts array<long>, totals array<long>, sizes array<long>, words binary,
+    counts array<long>"""
 
 _IS_BREAK = np.isin(np.arange(256), list(BREAKS))
 _IN_WORD = ~np.isin(np.arange(256), list(BREAKS + BLANKS))
 _LOWERED = np.frombuffer(bytes(range(256)).lower(), np.uint8)
-_SPACE = pa.scalar(b" ")
+_SPACE, _NEWLINE = pa.scalar(b" "), pa.scalar(b"\n")
+# Spreads the parts of a stripe over the homes, which are numbers of 32 bits.
+_PART_STRIDE = 0x9E3779B1
 
 
 class Words(NamedTuple):
@@ -51,6 +58,18 @@ class Parts(NamedTuple):
         return np.where(np.append(self.checksums, -1)[at] == checksums, np.append(self.counts, 0)[at], self.others)
 
 
+class Stripes(NamedTuple):
+    """Per stripe its ``lang``, ``prefix``, ``part`` and ``total``; per entry its ``stripe``, ``word`` and ``n``."""
+
+    lang: pa.DictionaryArray
+    prefix: pa.Array
+    part: np.ndarray
+    total: np.ndarray
+    stripe: np.ndarray
+    word: pa.Array
+    n: np.ndarray
+
+
 def split_words(texts: pa.Array) -> Words:
     """The words of binary texts, with A-Z in lower case."""
     data, bounds = flat_bytes(texts)
@@ -73,10 +92,13 @@ def checksums(vocabulary: pa.Array) -> np.ndarray:
     return np.fromiter(map(zlib.crc32, vocabulary.to_numpy(zero_copy_only=False)), np.int64, len(vocabulary))
 
 
-def build_stripes(languages: pa.Array, texts: pa.Array, longest_prefix: int, parts: Parts) -> Iterator[pa.Table]:
-    """The stripes of the texts, a table for each length of prefix.
+def build_bundles(
+    languages: pa.Array, texts: pa.Array, longest_prefix: int, parts: Parts, n_buckets: int
+) -> Iterator[pa.RecordBatch]:
+    """The stripes of the texts as bundles, a batch for each length of prefix.
 
-    A prefix is no more frequent than its rarest word, so it is cut into as many parts as that word is.
+    A prefix is no more frequent than its rarest word, so it is cut into as many parts as that word is. A stripe has the
+    *home*, and so the bucket, of the entry that it continues, unless it is cut itself.
     """
     words, languages = split_words(texts), languages.dictionary_encode()
     word_checksums = checksums(words.vocabulary)
@@ -85,65 +107,86 @@ def build_stripes(languages: pa.Array, texts: pa.Array, longest_prefix: int, par
     # The occurrences of the prefixes of one length: where each ends, and which of the distinct prefixes it is.
     end = np.arange(len(words.number))
     language, word, _, prefix_at = _distinct_pairs(languages.indices.to_numpy()[words.text], words.number)
-    prefixes, n_parts = words.vocabulary.take(word), word_parts[word]
+    prefixes, n_parts, home = words.vocabulary.take(word), word_parts[word], word_checksums[word]
     for length in range(1, longest_prefix + 1):
         goes_on = words.goes_on[end]
         following = np.where(goes_on, words.number.take(end + 1, mode="clip"), nothing)
         prefix, word, count, entry_at = _distinct_pairs(prefix_at, following)
         part = np.where(n_parts[prefix] > 1, 1 + np.append(word_checksums, 0)[word] % n_parts[prefix], WHOLE)
         owner, part, _, stripe = _distinct_pairs(prefix, part)
-        lang = languages.dictionary.take(language[owner])
-        keys = pa.table({"lang": lang, "prefix": prefixes.take(owner), "part": part})
-        entries = np.argsort(stripe, kind="stable")
-        entries = entries[word[entries] != nothing]
-        totals = _sums(stripe, count, len(keys))
-        yield _stripes(keys, totals, stripe[entries], words.vocabulary.take(word[entries]), count[entries])
+        lang, real = pa.DictionaryArray.from_arrays(language[owner], languages.dictionary), word != nothing
+        entries = stripe[real], words.vocabulary.take(word[real]), count[real]
+        built = Stripes(lang, prefixes.take(owner), part, _sums(stripe, count, len(owner)), *entries)
+        home = (home[owner] + part * pow(_PART_STRIDE, length, 2**32)) % 2**32
+        yield bundled(built, home % n_buckets)
 
         if length < longest_prefix:
-            end, prefix_at, word = end[goes_on] + 1, entry_at[goes_on], word % max(nothing, 1)
-            language, n_parts = language[prefix], np.minimum(n_parts[prefix], word_parts[word])
+            end, prefix_at, word = end[goes_on] + 1, entry_at[goes_on], np.where(real, word, 0)
+            language, n_parts, home = language[prefix], np.minimum(n_parts[prefix], word_parts[word]), home[stripe]
             prefixes = pc.binary_join_element_wise(prefixes.take(prefix), words.vocabulary.take(word), _SPACE)
 
 
-def merge_sorted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Add up stripes element by element. They come sorted by ``slot``, a hash of their key, which stays with them.
-
-    Only the running sum of the last slot is kept from one batch to the next, however many rows share a key.
+def bundled(stripes: Stripes, bucket: np.ndarray) -> pa.RecordBatch:
+    """A ``BUNDLE`` for each language and bucket, given that of every stripe. Prefixes and words are lines of text."""
+    bucket, language, n_stripes, bundle = _distinct_pairs(bucket, stripes.lang.indices.to_numpy())
+    by_stripe, by_entry = _stable_order(bundle), _stable_order(bundle[stripes.stripe])
+    n_entries = np.bincount(bundle[stripes.stripe], minlength=len(bucket))
+    return pa.record_batch(
+        {
+            "bucket": bucket,
+            "lang": stripes.lang.dictionary.take(language),
+            "prefixes": pc.binary_join(_lists(stripes.prefix.take(by_stripe), n_stripes), _NEWLINE),
+            "parts": _lists(stripes.part[by_stripe], n_stripes),
+            "totals": _lists(stripes.total[by_stripe], n_stripes),
+            "sizes": _lists(np.bincount(stripes.stripe, minlength=len(bundle))[by_stripe], n_stripes),
+            "words": pc.binary_join(_lists(stripes.word.take(by_entry), n_entries), _NEWLINE),
+            "counts": _lists(stripes.n[by_entry], n_entries),
+        }
+    )
+
+
+def merged(bundles: pa.RecordBatch) -> Stripes:
+    """The stripes of the bundles, added up element by element."""
+
+    def numbers(column: str) -> np.ndarray:
+        return bundles[column].flatten().to_numpy()
+
+    def lines(column: str) -> pa.DictionaryArray:
+        filled = bundles[column].filter(pc.not_equal(bundles[column], b""))
+        return pc.split_pattern(filled, _NEWLINE.as_py()).flatten().dictionary_encode()
+
+    languages, prefixes, words = bundles["lang"].dictionary_encode(), lines("prefixes"), lines("words")
+    in_language = languages.indices.to_numpy().repeat(bundles["parts"].value_lengths())
+    prefix, language, _, whole = _distinct_pairs(prefixes.indices.to_numpy(), in_language)
+    owner, part, _, merged_into = _distinct_pairs(whole, numbers("parts"))
+    stripe, word, _, entry = _distinct_pairs(merged_into.repeat(numbers("sizes")), words.indices.to_numpy())
+    return Stripes(
+        pa.DictionaryArray.from_arrays(language[owner], languages.dictionary),
+        prefixes.dictionary.take(prefix[owner]),
+        part,
+        _sums(merged_into, numbers("totals"), len(owner)),
+        stripe,
+        words.dictionary.take(word),
+        _sums(entry, numbers("counts"), len(word)),
+    )
+
+
+def frequent(stripes: Stripes, min_count: int) -> pa.RecordBatch:
+    """Rows of ``lang``, ``prefix``, ``total`` and the entries of at least ``min_count`` as the map ``following``.
+
+    A stripe whose total is less gives no row, unless it is only a part.
     """
-    unfinished = []
-    for batch in batches:
-        merged = _merge(pa.Table.from_batches([*unfinished, batch]))
-        slots = merged["slot"].to_numpy()
-        n_finished = int(slots.searchsorted(slots[-1]))
-        unfinished = merged[n_finished:].cast(batch.schema).to_batches()
-        yield merged[:n_finished]
-    if unfinished:
-        yield pa.Table.from_batches(unfinished)
-
-
-def frequent_entries(stripes: pa.Table, min_count: int) -> pa.Table:
-    """The stripes with only the entries of at least ``min_count``. Totals stay as they are."""
-    stripe, words, counts = _entries(stripes)
-    kept = np.flatnonzero(counts >= min_count)
-    keys = stripes.drop_columns(["total", "following"])
-    return _stripes(keys, stripes["total"].to_numpy(), stripe[kept], words.take(kept), counts[kept])
-
-
-def _merge(stripes: pa.Table) -> pa.Table:
-    keys = stripes.drop_columns(["total", "following"])
-    prefix = _distinct_pairs(_numbered(keys["prefix"]), _numbered(keys["lang"]))[-1]
-    _, first_row, key = np.unique(prefix << 32 | keys["part"].to_numpy(), return_index=True, return_inverse=True)
-    heads, merged = np.unique(first_row[key], return_inverse=True)
-
-    row, words, counts = _entries(stripes)
-    words = words.dictionary_encode()
-    stripe, word, _, entry = _distinct_pairs(merged[row], words.indices.to_numpy())
-    totals = _sums(merged, stripes["total"].to_numpy(), len(heads))
-    return _stripes(keys.take(heads), totals, stripe, words.dictionary.take(word), _sums(entry, counts, len(word)))
-
-
-def _numbered(values: pa.ChunkedArray) -> np.ndarray:
-    return values.combine_chunks().dictionary_encode().indices.to_numpy()
+    entries = np.flatnonzero(stripes.n >= min_count)
+    kept = np.flatnonzero((stripes.total >= min_count) | (stripes.part != WHOLE))
+    offsets = np.append(stripes.stripe[entries].searchsorted(kept), len(entries)).astype(np.int32)
+    return pa.record_batch(
+        {
+            "lang": stripes.lang.take(kept).dictionary_decode(),
+            "prefix": stripes.prefix.take(kept),
+            "total": stripes.total[kept],
+            "following": pa.MapArray.from_arrays(offsets, stripes.word.take(entries), stripes.n[entries]),
+        }
+    )
 
 
 def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -163,16 +206,9 @@ def _sums(group: np.ndarray, counts: np.ndarray, n_groups: int) -> np.ndarray:
     return sums
 
 
-def _entries(stripes: pa.Table) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """The row, word and count of every entry."""
-    following = stripes["following"].combine_chunks()
-    offsets = following.offsets.to_numpy()
-    used = slice(offsets[0], offsets[-1])
-    return np.arange(len(stripes)).repeat(np.diff(offsets)), following.keys[used], following.items[used].to_numpy()
+def _stable_order(numbers: np.ndarray) -> np.ndarray:
+    return np.sort(numbers << 32 | np.arange(len(numbers))) & 0xFFFFFFFF
 
 
-def _stripes(keys: pa.Table, totals: np.ndarray, stripe: np.ndarray, words: pa.Array, counts: np.ndarray) -> pa.Table:
-    """Rows from their keys and from entries that are sorted by ``stripe``."""
-    offsets = stripe.searchsorted(np.arange(len(keys) + 1)).astype(np.int32)
-    following = pa.MapArray.from_arrays(offsets, words, counts)
-    return keys.append_column("total", pa.array(totals)).append_column("following", following)
+def _lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()).astype(np.int32), values)

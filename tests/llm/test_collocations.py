@@ -93,12 +93,12 @@ def test_scores_are_exact_beyond_64_bits(spark):
 def test_only_the_stripe_of_a_frequent_word_is_cut():
     texts = pa.array([f"the w{number} x".encode() for number in range(1000)])
     parts = stripes.Parts(stripes.checksums(pa.array([b"the"])), np.array([10]), 1)
-    rows = next(stripes.build_stripes(pa.array(["en"] * 1000), texts, 2, parts)).to_pylist()
-    hot = [row for row in rows if row["part"] != stripes.WHOLE]
-    assert {row["prefix"] for row in hot} == {b"the"}
-    assert len(hot) == 10 and sum(row["total"] for row in hot) == 1000
-    assert max(len(row["following"]) for row in hot) < 150
-    assert {"lang": "en", "prefix": b"x", "part": stripes.WHOLE, "total": 1000, "following": []} in rows
+    bundles = next(stripes.build_bundles(pa.array(["en"] * 1000), texts, 2, parts, n_buckets=10**6))
+    rows = stripes.frequent(stripes.merged(bundles), 1).to_pylist()
+    hot = [row for row in rows if row["prefix"] == b"the"]
+    assert len(hot) == bundles["prefixes"].to_pylist().count(b"the") == 10 and len(rows) == 10 + 1000 + 1
+    assert sum(row["total"] for row in hot) == 1000 and max(len(row["following"]) for row in hot) < 150
+    assert {"lang": "en", "prefix": b"x", "total": 1000, "following": []} in rows
 
 
 def test_the_query_equals_its_sql(spark, sample_folder):
