@@ -8,8 +8,9 @@ Equal excerpts have equal suffixes, so of those that meet, before or after the s
 An anchor with too many segments is split among tasks. What is a repeat within one share is settled, and the rest
 goes through another pass with longer anchors. The limit changes the number of passes, never the result.
 
-A null text is empty, and a text shorter than the strings is never touched. No documents give no rows. Documents
-without an id or with a repeated one follow ``corpus.one_per_id``.
+A null text is empty, a text shorter than the strings is never touched, and a very long one is dealt out like any
+other. No documents give no rows. Documents without an id or with a repeated one follow ``corpus.one_per_id``. Other
+columns are ignored or kept, whatever their names.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from polargrid.llm.suffix_sort import GRAM_BYTES, seen_earlier
 from polargrid.session import discard
 
 MIN_BYTES = 100
-SEGMENTS_PER_GROUP = 4096
+SEGMENTS_PER_GROUP = 256
 _LONGEST_STRING = 10_000
 _SEGMENTS_PER_SUFFIX_ARRAY = 2048
 _BYTES_PER_PORTION = 1 << 20
@@ -98,8 +99,8 @@ def repeated_spans(
     listed = repeats.groupBy("doc_id").agg(*exprs("sort_array(collect_list(struct(start, end))) AS spans"))
     spans = store(listed.selectExpr("doc_id", f"{merged_spans('spans')} AS spans"))
     discard(*passes)
-    # A steady share of all documents has repeats, so joins should never broadcast them.
-    return spans.hint("shuffle_hash")
+    # A steady share of all documents has repeats, so joins should never broadcast them or need them in memory.
+    return spans.hint("merge")
 
 
 def _kept(whole_characters: bool) -> Column:

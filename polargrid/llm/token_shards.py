@@ -6,7 +6,8 @@ a file of little-endian ids without a header. Slot and stride thus give any sequ
 one seek. The files depend on the documents and the layout alone, not on partitions or the size of the cluster.
 
 A null or empty text gives the end id alone, and the last sequence is filled up with end ids. No documents give a
-description and no shards. Documents without an id or with a repeated one follow ``corpus.one_per_id``.
+description and no shards. Documents without an id or with a repeated one follow ``corpus.one_per_id``. A very long
+text runs on through as many sequences as it fills. Other columns aren't read, whatever their names.
 """
 
 from __future__ import annotations
@@ -98,8 +99,8 @@ def write_token_shards(
     tokens = store(_document_ids(one_per_id(documents.select("doc_id", "text")), tokenizer, end_id, dtype))
     n_tokens = tokens.agg(F.sum("n_tokens")).first()[0] or 0
     shards = ShardSet(tokenizer.name, dtype, end_id, key, sequence_length, sequences_per_shard, n_tokens)
-    # The offsets grow with the corpus and are never broadcast. Hashing them spares sorting the tokens.
-    fragments = store(_fragments(tokens.join(_stream_offsets(tokens).hint("shuffle_hash"), "doc_id"), shards))
+    # The offsets grow with the corpus and are never broadcast or held in memory.
+    fragments = store(_fragments(tokens.join(_stream_offsets(tokens).hint("merge"), "doc_id"), shards))
     discard(tokens)
 
     index = spark.createDataFrame([], _INDEX).limit(0)
