@@ -7,7 +7,8 @@ that it fits best. No piece is cut to make it fit.
 
 A null or empty text is one piece that holds the end id. No documents give no rows. Equally long pieces are placed in
 the order of their ids, and of equally good sequences the older one is taken, so partitioning doesn't change the
-result. Documents without an id or with a repeated one follow ``corpus.one_per_id``.
+result. Documents without an id or with a repeated one follow ``corpus.one_per_id``. A very long text gives many full
+pieces, which go to different pools. The documents' other columns aren't read, whatever their names.
 """
 
 from __future__ import annotations

@@ -4,7 +4,8 @@ The statistics don't depend on a language. The rules are learned from a bounded
 (``rule_ensemble``) and become one Spark expression, so scoring is a single pass without a shuffle.
 
 Each row is scored on its own and by its text alone, so repeated rows and rows without an id each get their score. A
-null or empty text has statistics of zero and is scored like any other. No documents give no rows.
+null or empty text has statistics of zero and is scored like any other, and a very long one is measured whole. No
+documents give no rows. Other columns are ignored or kept, whatever their names.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from polargrid.functions.sql import literal
 from polargrid.llm.batches import of_text
 from polargrid.llm.corpus import labelled_sample
-from polargrid.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble
+from polargrid.llm.rule_ensemble import ROWS_PER_TREE, RuleEnsemble, fit_rule_ensemble
 
 THRESHOLD = 0.7
 MAX_TRAINING_ROWS = 20_000
@@ -67,11 +68,16 @@ STATISTICS = tuple(text_statistics(b""))
 
 
 def train_quality_model(
-    documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS, penalty: float = 1.0
+    documents: DataFrame,
+    labels: DataFrame,
+    max_rows: int = MAX_TRAINING_ROWS,
+    penalty: float = 1.0,
+    rows_per_tree: int = ROWS_PER_TREE,
 ) -> RuleEnsemble:
     """Learn rules from at most ``max_rows`` documents, drawn as by ``corpus.labelled_sample``; label 1 is good.
 
     If no document is labelled bad, the model accepts everything; otherwise, if none is labelled good, nothing.
+    ``penalty`` and ``rows_per_tree`` are as for ``fit_rule_ensemble``.
     """
     sample = labelled_sample(documents, labels, max_rows).select("doc_id", "label", _statistics())
     table = sample.select("doc_id", "label", "statistics.*").toArrow().sort_by("doc_id")
@@ -79,7 +85,7 @@ def train_quality_model(
     if good.all() or not good.any():
         return RuleEnsemble(_CERTAIN_LOG_ODDS if good.all() else -_CERTAIN_LOG_ODDS)
     rows = np.column_stack([table[name].to_numpy() for name in STATISTICS])
-    return fit_rule_ensemble(rows, good, STATISTICS, penalty=penalty)
+    return fit_rule_ensemble(rows, good, STATISTICS, penalty=penalty, rows_per_tree=rows_per_tree)
 
 
 def score_quality(documents: DataFrame, model: RuleEnsemble) -> DataFrame:

@@ -10,10 +10,11 @@ import numpy as np
 
 from polargrid.functions.sql import literal
 
-_ROWS_PER_TREE = 4096
+ROWS_PER_TREE = 4096
+
 _LEARNING_RATE = 0.1
 _SMALLEST_GAIN = 0.5
-_NEWTON_STEPS = 25
+_NEWTON_STEPS = 200
 _SWEEPS_PER_STEP = 30
 _TOLERANCE = 1e-3
 
@@ -36,11 +37,13 @@ Rule = tuple[Condition, ...]
 class RuleEnsemble:
     """The log-odds of label 1 are the ``intercept`` plus the weights of those ``rules`` that hold.
 
-    A rule is a SQL condition on the columns that the model was fitted to.
+    A rule is a SQL condition on the columns that the model was fitted to. ``converged`` tells whether the lasso reached
+    its optimum within the steps that it is given.
     """
 
     intercept: float
     rules: tuple[tuple[str, float], ...] = ()
+    converged: bool = True
 
     def probability(self) -> str:
         """The model as one SQL expression."""
@@ -49,21 +52,28 @@ class RuleEnsemble:
 
 
 def fit_rule_ensemble(
-    rows: np.ndarray, labels: np.ndarray, names: Sequence[str], n_trees: int = 60, depth: int = 3, penalty: float = 1.0
+    rows: np.ndarray,
+    labels: np.ndarray,
+    names: Sequence[str],
+    n_trees: int = 60,
+    depth: int = 3,
+    penalty: float = 1.0,
+    rows_per_tree: int = ROWS_PER_TREE,
 ) -> RuleEnsemble:
     """Boost shallow trees, take the path to each of their nodes as a rule, and weigh the rules by the lasso.
 
     ``penalty`` is what a unit of weight must gain in log-likelihood; a larger one leaves fewer rules. It grows with a
-    rule's length, so that the shorter of two similar rules is taken. Both labels, 0 and 1, must occur.
+    rule's length, so that the shorter of two similar rules is taken. A tree is grown on three quarters of the rows, but
+    on at most ``rows_per_tree``; the lasso sees them all. Both labels, 0 and 1, must occur.
     """
-    distinct = {}
-    for rule in sorted(set(_boosted_paths(rows, labels, n_trees, depth)), key=lambda rule: (len(rule), rule)):
+    distinct, paths = {}, set(_boosted_paths(rows, labels, n_trees, depth, rows_per_tree))
+    for rule in sorted(paths, key=lambda rule: (len(rule), rule)):
         distinct.setdefault(np.packbits(_holds(rule, rows)).tobytes(), rule)
     rules = list(distinct.values())
     holds, penalties = zip(*((_holds(rule, rows), penalty * len(rule) ** 0.5) for rule in [(), *rules]))
-    intercept, *weights = _lasso_logistic(np.array(holds), labels, np.array(penalties))
+    (intercept, *weights), converged = lasso_logistic(np.array(holds), labels, np.array(penalties))
     kept = sorted((pair for pair in zip(rules, weights) if pair[1]), key=lambda pair: -abs(pair[1]))
-    return RuleEnsemble(intercept, tuple((_as_sql(rule, names), weight) for rule, weight in kept))
+    return RuleEnsemble(intercept, tuple((_as_sql(rule, names), weight) for rule, weight in kept), converged)
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -85,7 +95,7 @@ def _balanced_sum(terms: list[str]) -> str:
     return f"({_balanced_sum(terms[:half])} + {_balanced_sum(terms[half:])})" if half else terms[0]
 
 
-def _boosted_paths(rows: np.ndarray, labels: np.ndarray, n_trees: int, depth: int) -> Iterator[Rule]:
+def _boosted_paths(rows: np.ndarray, labels: np.ndarray, n_trees: int, depth: int, n_rows: int) -> Iterator[Rule]:
     """The paths to all nodes of gradient-boosted trees, each grown on some of the rows and columns."""
     random = np.random.default_rng(0)
     log_odds = np.full(len(rows), np.log(labels.mean() / (1 - labels.mean())))
@@ -93,7 +103,7 @@ def _boosted_paths(rows: np.ndarray, labels: np.ndarray, n_trees: int, depth: in
         expected = sigmoid(log_odds)
         error, curvature = labels - expected, expected * (1 - expected)
         columns = random.permutation(rows.shape[1])[: rows.shape[1] // 2 + 1]
-        nodes = [((), random.permutation(len(rows))[: min(_ROWS_PER_TREE, len(rows) * 3 // 4 + 1)])]
+        nodes = [((), random.permutation(len(rows))[: min(n_rows, len(rows) * 3 // 4 + 1)])]
         while nodes:
             path, members = nodes.pop()
             split = len(path) < depth and _best_split(rows[members], error[members], curvature[members], columns)
@@ -120,8 +130,8 @@ def _best_split(rows: np.ndarray, error: np.ndarray, curvature: np.ndarray, colu
     return Condition(int(columns[best]), True, float(values[at : at + 2, best].mean()))
 
 
-def _lasso_logistic(holds: np.ndarray, labels: np.ndarray, penalties: np.ndarray) -> list[float]:
-    """The weight of each row of ``holds``, by Newton steps that are each solved by coordinate descent."""
+def lasso_logistic(holds: np.ndarray, labels: np.ndarray, penalties: np.ndarray) -> tuple[list[float], bool]:
+    """The weight of each row of ``holds``, and whether they converged; by Newton steps and coordinate descent."""
     weights, log_odds = np.zeros(len(holds)), np.zeros(len(labels))
     for _ in range(_NEWTON_STEPS):
         expected = sigmoid(log_odds)
@@ -132,8 +142,8 @@ def _lasso_logistic(holds: np.ndarray, labels: np.ndarray, penalties: np.ndarray
         change = np.einsum("ij,i->j", holds[active], updated - weights[active])
         weights[active], log_odds = updated, log_odds + change
         if np.abs(change).max() < _TOLERANCE:
-            break
-    return weights.tolist()
+            return weights.tolist(), True
+    return weights.tolist(), False
 
 
 def _descend(curvature: np.ndarray, slope: np.ndarray, weights: np.ndarray, penalties: np.ndarray) -> np.ndarray:

@@ -5,7 +5,8 @@ of such blocks is a join key, and Hamming distances are verified among the finge
 fingerprints enter once, and a bucket gives a spanning forest of its links, never all of its pairs.
 
 A null, empty or blank text has the fingerprint zero and links like any other. No documents give no rows. Documents
-without an id or with a repeated one follow ``corpus.one_per_id``.
+without an id or with a repeated one follow ``corpus.one_per_id``. A very long text is hashed whole by one task, and
+other columns are ignored or kept, whatever their names.
 """
 
 from __future__ import annotations

@@ -101,3 +101,23 @@ def test_the_query_wastes_little(spark, sample_folder, sample_texts, plain_ids):
     ]
     sequences = sequences_of([(row.sequence_id, row.offset, row.length) for row in pieces], Capacity())
     assert len(sequences) <= 1.01 * sum(row.length for row in pieces) / 1024
+
+
+@pytest.mark.parametrize("misfit", [dot_product, residual_norm])
+@settings(max_examples=100, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.integers(1, 32), max_size=60))
+def test_placement_equals_trying_every_sequence_in_turn(misfit, lengths):
+    limits, weights, rooms, expected = (32, 4, 512), (1.0, 0.5, 0.25), [], []
+    for length in sorted(lengths, reverse=True):
+        demand, offers = (length, 1, min(length**2, 512)), []
+        for number, room in enumerate(rooms):
+            left = [weight * (has - needs) / limit for weight, has, needs, limit in zip(weights, room, demand, limits)]
+            against = left if misfit is residual_norm else [needs / limit for needs, limit in zip(demand, limits)]
+            if min(left) >= 0:
+                offers.append((sum(first * second for first, second in zip(left, against)), number))
+        chosen = min(offers)[1] if offers else len(rooms)
+        rooms += [] if offers else [limits]
+        expected.append((chosen, 32 - rooms[chosen][0]))
+        rooms[chosen] = [has - needs for has, needs in zip(rooms[chosen], demand)]
+    placed = vector_best_fit(np.array(sorted(lengths, reverse=True)), Capacity(*limits, weights, misfit))
+    assert list(zip(*placed)) == expected
