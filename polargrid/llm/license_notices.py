@@ -26,7 +26,6 @@ TEMPLATES = (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files, to deal in the Software without restriction",
     ),
-    Notice("mit", "Released under the MIT License"),
     Notice("mit", "SPDX-License-Identifier: MIT"),
     Notice(
         "apache",

@@ -1,12 +1,14 @@
 """Finding licence notices by an exact set-similarity join, with Spark's built-in functions only.
 
-A text is cut into overlapping blocks of words, and a block *contains* a template to the share of the template's
-distinct words that it holds. Words are ordered by their frequency in the whole corpus, rarest first. Blocks and
-templates are joined on the words of their prefixes only, thinned by the length and positional filters (Xiao et al.,
-2008) and then verified. The filters lose nothing: every block that reaches the threshold is found.
-
-Words are those of ``corpus.plain_words``. Each row is scanned on its own, so repeated rows and rows without an id
-each get their result. A null or empty text has no words and no labels, and no documents give no rows.
+A text is cut into overlapping blocks of words, whose size follows the template's length, and a block *contains* a
+template to the share of the template's distinct words that it holds. Words are ordered by their frequency in the whole
+corpus, rarest first. Blocks and templates are joined on the words of their prefixes only, thinned by the length and
+positional filters (Xiao et al., 2008) and then verified. The filters lose nothing: every block that reaches the
+threshold is found.
+
+Words are those of ``corpus.plain_words``. Each row is scanned on its own, so repeated rows and rows without an id each
+get their result. A null or empty text has no words and no labels, a very long one is scanned whole in time linear in
+its length, and no documents give no rows. Other columns aren't read, whatever their names.
 """
 
 from __future__ import annotations
@@ -19,23 +21,27 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from polargrid.functions.sql import exprs, literal
+from polargrid.functions.sql import exprs, keep_computed, literal
 from polargrid.llm.corpus import plain_words, store
 from polargrid.llm.license_notices import NAMES, TEMPLATES, Notice
 
 THRESHOLD = 0.9
-# Blocks overlap by half, so a notice of up to half as many words lies wholly inside one, however its lines break.
-BLOCK_WORDS = 128
+# A notice may be this many times as long as its template, and still lies wholly inside some block.
+STRETCH = 1.25
 # The notices' words travel inside the query plan and are broadcast.
 MAX_NOTICE_WORDS = 100_000
 
 
+def block_words(template: Notice) -> int:
+    """The size of the blocks in which a template is looked for. It is a power of two, and blocks overlap by half."""
+    return 2 << (math.ceil(STRETCH * len(_words(template.text))) - 1).bit_length()
+
+
 def scan_licenses(
     documents: DataFrame,
     templates: Sequence[Notice] = TEMPLATES,
     names: Sequence[Notice] = NAMES,
     threshold: float = THRESHOLD,
-    block_words: int = BLOCK_WORDS,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, ``mentions`` and ``matches``, both sorted and possibly empty.
 
@@ -44,8 +50,8 @@ def scan_licenses(
     ``threshold``, the number of that ``template``, its ``label`` and the ``containment``.
     """
     template_words, name_words = ([_words(notice.text) for notice in notices] for notices in (templates, names))
-    if not 0 < threshold <= 1 or block_words < 2:
-        raise ValueError("the threshold must lie above 0 and at most at 1, and a block needs two words")
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must lie above 0 and at most at 1")
     if not (templates and names and all(template_words + name_words)):
         raise ValueError("there must be templates and names, each with a word")
     if sum(map(len, template_words + name_words)) > MAX_NOTICE_WORDS:
@@ -58,14 +64,14 @@ def scan_licenses(
             "doc_id",
             "bigint(size(words)) AS n_words",
             f"sort_array(concat({', '.join(map(_mentions, names))})) AS mentions",
-            f"{_blocks(vocabulary, block_words)} AS blocks",
+            f"transform(words, word -> if({_one_of('word', vocabulary)}, word, NULL)) AS tokens",
         )
     )
-    blocks = scanned.selectExpr("row_id", "inline(blocks)")
-    frequency = dict(blocks.selectExpr("explode(tokens) AS token").groupBy("token").count().collect())
+    frequency = dict(scanned.selectExpr("explode(tokens) AS token").dropna().groupBy("token").count().collect())
     order = sorted(vocabulary, key=lambda token: frequency.get(token, 0))
+    entries = _prefix_entries(templates, order, threshold)
     matches = (
-        _containing_blocks(blocks, _prefix_entries(templates, order, threshold), order)
+        _containing(_blocks(scanned, entries, order), _entry_table(documents.sparkSession, entries))
         .groupBy("row_id")
         .agg(*exprs("sort_array(collect_set(struct(word, template, label, containment))) AS matches"))
     )
@@ -90,46 +96,57 @@ def _mentions(name: Notice) -> str:
     return f"if(array_contains(words, {literal(phrase[-1])}), {found}, array())"
 
 
-def _blocks(vocabulary: list[str], block_words: int) -> str:
-    """SQL for the blocks of ``words``, each with those of its distinct words that some template has as ``tokens``."""
-    known = f"filter(slice(words, at + 1, {block_words}), token -> {_one_of('token', vocabulary)})"
-    stride = block_words // 2
-    starts = f"sequence(0, greatest(0, size(words) - {block_words - stride + 1}), {stride})"
-    return f"transform({starts}, at -> named_struct('word', bigint(at), 'tokens', array_distinct({known})))"
-
-
 def _prefix_entries(templates: Sequence[Notice], order: list[str], threshold: float) -> list[dict]:
-    """An entry for each of a template's rarest words, of which a block that contains it must have one."""
-    rank_of = {token: rank for rank, token in enumerate(order)}
-    entries = []
+    """Each template's ``wanted`` words, rarest first, and the ``prefix`` of which a block must have one."""
+    rank_of, entries = {token: rank for rank, token in enumerate(order)}, []
     for number, template in enumerate(templates):
-        ranks = sorted({rank_of[word] for word in _words(template.text)})
-        needed = math.ceil(Fraction(str(threshold)) * len(ranks))
-        whole = {"template": number, "label": template.label, "template_ranks": ranks, "needed": needed}
-        entries += [whole | {"rank": ranks[at], "template_at": at} for at in range(len(ranks) - needed + 1)]
+        wanted = sorted(set(_words(template.text)), key=rank_of.get)
+        needed = math.ceil(Fraction(str(threshold)) * len(wanted))
+        described = {"template": number, "label": template.label, "block_words": block_words(template)}
+        entries.append(described | {"wanted": wanted, "needed": needed, "prefix": wanted[: len(wanted) - needed + 1]})
     return entries
 
 
 def _entry_table(spark: SparkSession, entries: list[dict]) -> DataFrame:
-    fields = "template int, label string, template_ranks array<int>, needed int, rank int, template_at int"
+    fields = "template int, label string, block_words int, wanted array<string>, needed int, prefix array<string>"
     return spark.sql(f"SELECT inline(from_json({literal(json.dumps(entries))}, 'array<struct<{fields}>>'))")
 
 
-def _containing_blocks(blocks: DataFrame, entries: list[dict], order: list[str]) -> DataFrame:
-    """The blocks and the templates that they contain, once for each prefix word that they share."""
-    least_needed = min(entry["needed"] for entry in entries)
-    prefix_tokens = sorted({order[entry["rank"]] for entry in entries})
-    ranks = f"sort_array(transform(tokens, token -> int(array_position({literal(order)}, token)) - 1))"
-    long_enough = "size(ranks) >= needed"
-    # At the rarest word that a pair shares, all that it shares is still ahead in both lists.
-    enough_ahead = "least(size(ranks) - block_at, size(template_ranks) - template_at) >= needed"
+def _blocks(scanned: DataFrame, entries: list[dict], order: list[str]) -> DataFrame:
+    """The blocks of each size that have a prefix word and enough others for some template of that size.
+
+    A block has its first ``word``, the tokens that it ``held``, rarest first, and the ``least_needed`` of these.
+    """
+    of_each_size = []
+    for size in sorted({entry["block_words"] for entry in entries}):
+        own = [entry for entry in entries if entry["block_words"] == size]
+        is_rare = f"token -> {_one_of('token', sorted({token for entry in own for token in entry['prefix']}))}"
+        starts = f"sequence(0, greatest(size(tokens) - {size // 2 + 1}, 0), {size // 2})"
+        tokens, least_needed = f"slice(tokens, at + 1, {size})", min(entry["needed"] for entry in own)
+        block = f"struct(bigint(at), {size}, {least_needed}, array_compact(array_distinct({tokens})))"
+        blocks = f"transform(filter({starts}, at -> exists({tokens}, {is_rare})), at -> {block})"
+        of_each_size.append(f"if(exists(present, {is_rare}), {blocks}, array())")
     return (
-        blocks.where(f"size(tokens) >= {least_needed} AND exists(tokens, token -> {_one_of('token', prefix_tokens)})")
-        .selectExpr("row_id", "word", f"{ranks} AS ranks")
-        .selectExpr("*", f"posexplode(slice(ranks, 1, size(ranks) - {least_needed - 1})) AS (block_at, rank)")
-        .join(_entry_table(blocks.sparkSession, entries).hint("broadcast"), "rank")
-        .where(f"{long_enough} AND {enough_ahead}")
-        .selectExpr("*", "size(array_intersect(ranks, template_ranks)) AS overlap")
-        .where("overlap >= needed")
-        .selectExpr("row_id", "word", "template", "label", "overlap / size(template_ranks) AS containment")
+        scanned.selectExpr("row_id", "tokens", "array_distinct(tokens) AS present")
+        .selectExpr("row_id", f"inline(concat({', '.join(of_each_size)})) AS (word, block_words, least_needed, held)")
+        .where("size(held) >= least_needed")
+        .selectExpr("* EXCEPT (held)", f"array_intersect({literal(order)}, held) AS held")
+    )
+
+
+def _containing(blocks: DataFrame, entries: DataFrame) -> DataFrame:
+    """The blocks and the templates that they contain."""
+    prefixes = entries.selectExpr("template", "block_words", "posexplode(prefix) AS (template_at, token)")
+    long_enough = "size(held) >= needed"
+    # A pair is looked at only at the rarest word that it shares. All that it shares is then still ahead in both lists.
+    is_first = "NOT arrays_overlap(slice(held, 1, block_at), slice(wanted, 1, template_at))"
+    enough_ahead = "least(size(held) - block_at, size(wanted) - template_at) >= needed"
+    candidates = (
+        blocks.selectExpr("*", "posexplode(slice(held, 1, size(held) - least_needed + 1)) AS (block_at, token)")
+        .join(prefixes.hint("broadcast"), ["block_words", "token"])
+        .join(entries.drop("block_words").hint("broadcast"), "template")
+        .where(f"{long_enough} AND {enough_ahead} AND {is_first}")
+        .selectExpr("*", "size(array_intersect(held, wanted)) AS overlap")
     )
+    verified = keep_computed(candidates, "overlap >= needed")
+    return verified.selectExpr("row_id", "word", "template", "label", "overlap / size(wanted) AS containment")

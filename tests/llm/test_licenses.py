@@ -8,19 +8,19 @@ import pytest
 
 from polargrid.llm import queries
 from polargrid.llm.license_notices import NAMES, TEMPLATES, Notice
-from polargrid.llm.licenses import scan_licenses
+from polargrid.llm.licenses import block_words, scan_licenses
 from tests.llm.corpora import documents, odd_documents, plain_words, prose
 
 
-def plain_scan(text, templates=TEMPLATES, threshold=0.9, block_words=128) -> tuple:
-    words, stride = plain_words(text), block_words // 2
+def plain_scan(text, templates=TEMPLATES, threshold=0.9) -> tuple:
+    words = plain_words(text)
     names = [(plain_words(name.text), name.label) for name in NAMES]
     mentions = [(at, label) for at in range(len(words)) for name, label in names if words[at : at + len(name)] == name]
     matches = []
     for number, template in enumerate(templates):
-        wanted = set(plain_words(template.text))
+        wanted, stride = set(plain_words(template.text)), block_words(template) // 2
         for at in range(0, max(1, len(words) - stride), stride):
-            containment = len(wanted.intersection(words[at : at + block_words])) / len(wanted)
+            containment = len(wanted.intersection(words[at : at + 2 * stride])) / len(wanted)
             if containment >= threshold:
                 matches.append((at, number, template.label, containment))
     return len(words), sorted(mentions), sorted(matches)
@@ -47,11 +47,31 @@ def test_the_filters_lose_no_block(spark, threshold):
 
     templates = [Notice(f"kind-{i}", text(2 + i)) for i in range(20)]
     rows = [(i, text(i)) for i in range(120)]
-    found = sorted(scan_licenses(documents(spark, rows), templates, threshold=threshold, block_words=24).collect())
-    assert found == [(doc_id, *plain_scan(text, templates, threshold, 24)) for doc_id, text in rows]
+    found = sorted(scan_licenses(documents(spark, rows), templates, threshold=threshold).collect())
+    assert found == [(doc_id, *plain_scan(text, templates, threshold)) for doc_id, text in rows]
     assert any(row.matches for row in found)
 
 
+@pytest.mark.parametrize("length", [3, 110, 160, 1000])
+def test_a_template_of_any_length_is_found_at_every_offset(spark, length):
+    template = Notice("long", " ".join(f"clause{number}" for number in range(length)))
+    texts = spark.range(block_words(template) // 2 + 1).selectExpr(
+        "id AS doc_id", f"concat(repeat('lead ', int(id)), '{template.text}', repeat(' tail', int(id % 7))) AS text"
+    )
+    found = scan_licenses(texts, [template, TEMPLATES[0]]).selectExpr("array_max(matches.containment)")
+    assert found.distinct().collect() == [(1.0,)]
+
+
+def test_scattered_words_of_a_short_notice_give_no_label(spark):
+    # Sentences made up for the test.
+    rows = [
+        (1, "We reserved a table for all of us, and talked about voting rights."),
+        (2, "Researchers at MIT released the tool under the Apache License."),
+    ]
+    shifted = [(doc_id, "so " * shift + text) for doc_id, text in rows for shift in range(16)]
+    assert scan_licenses(documents(spark, shifted)).where("size(matches) > 0").isEmpty()
+
+
 def test_no_documents(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
 
