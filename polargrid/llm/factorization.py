@@ -1,8 +1,4 @@
-"""A factorization machine over terms that are present or absent (Rendle, 2010).
-
-Examples come as rows of packed bits, one bit for each term. A text has thousands of pairs of harmless terms, which
-would let the factors learn the examples by heart, so the terms that matter are screened first.
-"""
+"""A factorization machine over terms that are present or absent (Rendle, 2010), fitted on sparse rows."""
 
 from __future__ import annotations
 
@@ -10,20 +6,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 from polargrid.llm.rule_ensemble import sigmoid
 
-# As log-likelihood ratios: the evidence from which a term is tried, and that from which it is kept in any case,
-# because not even the luckiest of some hundred thousand meaningless terms has as much.
-_WEAK_EVIDENCE = 4.0
-_STRONG_EVIDENCE = 12.0
-# Pairs are screened among this many of the commonest terms, and count from so many standard errors on.
-_SCREENED_TERMS = 768
-_PAIR_SIGNIFICANCE = 4.5
-_PAIRED_PENALTY = 0.1
 _FACTOR_PENALTY = 0.05
-
 _ROWS_PER_STEP = 256
+_ROWS_PER_PRODUCT = 2048
 _LEAST_STEPS = 400
 _LEAST_EPOCHS = 8
 _WEIGHT_RATE = 3.0
@@ -35,7 +24,7 @@ _FIRST_FACTOR_SIZE = 0.01
 class FactorizationMachine:
     """The log-odds are the bias, the weights of the terms present, and the dot products of each pair's factors.
 
-    ``terms`` are the numbers of the bits that the rows of ``weights`` and ``factors`` belong to.
+    ``terms`` are the ascending hashes that the rows of ``weights`` and ``factors`` belong to. Any other has only zeros.
     """
 
     terms: np.ndarray
@@ -49,52 +38,18 @@ class FactorizationMachine:
         pairs = np.square(factors.sum(axis=0)).sum() - np.square(factors).sum()
         return float(self.bias + self.weights[present].sum() + pairs / 2)
 
+    def errors(self, examples: pa.ListArray, labels: np.ndarray) -> np.ndarray:
+        """Each label less its probability. An example lists the rows of its terms."""
+        return labels - sigmoid(np.array([self.log_odds(example.values.to_numpy()) for example in examples]))
+
 
 def fit_factorization_machine(
-    packed: np.ndarray, labels: np.ndarray, evidence: np.ndarray, rank: int
+    terms: np.ndarray, examples: pa.ListArray, labels: np.ndarray, penalties: np.ndarray, rank: int
 ) -> FactorizationMachine:
-    """Fit over the sure terms, those that a sparse linear model needs, and those whose pairs explain its errors.
+    """Minimise the log loss by proximal AdaGrad, under which weights and factors that don't help end at zero.
 
-    ``evidence`` is each term's log-likelihood ratio against being independent of the label. As in the adaptive lasso,
-    a term with more of it pays less for its weight.
+    An example lists places in ``terms``, and ``penalties`` are what a unit of each one's weight must gain.
     """
-    penalties = (_WEAK_EVIDENCE / np.maximum(evidence, 1e-3)) ** 3
-    linear = _descend(packed, labels, np.flatnonzero(evidence > _WEAK_EVIDENCE), penalties, rank=0)
-    paired = _interacting_terms(packed, labels, linear)
-    penalties[paired] = np.minimum(penalties[paired], _PAIRED_PENALTY)
-    terms = np.concatenate([np.flatnonzero(evidence > _STRONG_EVIDENCE), linear.terms[linear.weights != 0], paired])
-    return _descend(packed, labels, np.unique(terms), penalties, rank)
-
-
-def _presence(packed: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    return np.unpackbits(packed, axis=1).take(terms, axis=1).astype(np.float32)
-
-
-def _steps(rows: np.ndarray) -> Iterator[np.ndarray]:
-    return iter(np.array_split(rows, -(-len(rows) // _ROWS_PER_STEP)))
-
-
-def _interacting_terms(packed: np.ndarray, labels: np.ndarray, linear: FactorizationMachine) -> np.ndarray:
-    """The terms of the pairs whose joint presence goes with the linear model's errors, by a score test."""
-    rows = np.arange(len(labels))
-    shares = sum(np.unpackbits(packed[batch], axis=1).sum(axis=0) for batch in _steps(rows)) / len(rows)
-    commonest = np.argsort(-shares, kind="stable")[:_SCREENED_TERMS]
-    terms = np.union1d(commonest, linear.terms[linear.weights != 0])
-    score, variance = np.zeros((len(terms), len(terms)), np.float32), np.ones((len(terms), len(terms)), np.float32)
-    for batch in _steps(rows):
-        error = labels[batch] - sigmoid(linear.bias + _presence(packed[batch], linear.terms) @ linear.weights)
-        centred = _presence(packed[batch], terms) - np.float32(shares[terms])
-        weighted = centred * np.float32(error[:, None])
-        score += centred.T @ weighted
-        variance += np.square(centred).T @ np.square(weighted)
-    np.fill_diagonal(score, 0)
-    return terms[(np.abs(score) > _PAIR_SIGNIFICANCE * np.sqrt(variance)).any(axis=1)]
-
-
-def _descend(
-    packed: np.ndarray, labels: np.ndarray, terms: np.ndarray, penalties: np.ndarray, rank: int
-) -> FactorizationMachine:
-    """Minimise the log loss by proximal AdaGrad, under which weights and factors that don't help end at zero."""
     random = np.random.default_rng(0)
     bias = float(np.log(labels.mean() / (1 - labels.mean())))
     weights = np.zeros(len(terms), np.float32)
@@ -105,29 +60,56 @@ def _descend(
     for epoch in range(n_epochs):
         # Factors near zero have no gradient, so their penalty sets in only as the useful ones have grown.
         factor_penalty = _FACTOR_PENALTY * min(1.0, (2 * epoch / n_epochs) ** 2)
-        for batch in _steps(random.permutation(len(labels))):
-            present, share = _presence(packed[batch], terms), len(batch) / len(labels)
-            sums = present @ factors
-            own = weights - np.square(factors).sum(axis=1) / 2
+        for batch in _steps(random.permutation(len(labels)), _ROWS_PER_STEP):
+            (used, present), share = _presence(examples.take(batch), len(terms)), len(batch) / len(labels)
+            sums = present @ factors[used]
+            own = weights[used] - np.square(factors[used]).sum(axis=1) / 2
             error = np.float32(sigmoid(bias + present @ own + np.square(sums).sum(axis=1) / 2) - labels[batch])
             weight_slope = error @ present
-            factor_slope = present.T @ (error[:, None] * sums) - weight_slope[:, None] * factors
+            factor_slope = present.T @ (error[:, None] * sums) - weight_slope[:, None] * factors[used]
 
             bias_history += float(error.sum()) ** 2
             bias -= _WEIGHT_RATE * float(error.sum()) / bias_history**0.5
 
-            weight_history += np.square(weight_slope)
+            weight_history[used] += np.square(weight_slope)
             rate = _WEIGHT_RATE / np.sqrt(weight_history)
-            weights -= rate * weight_slope
-            weights *= _shrinkage(np.abs(weights), rate * share * penalties[terms])
+            weights[used] -= rate[used] * weight_slope
+            weights *= _shrinkage(np.abs(weights), rate * share * penalties)
 
-            factor_history += np.square(factor_slope).sum(axis=1)
+            factor_history[used] += np.square(factor_slope).sum(axis=1)
             rate = _FACTOR_RATE / np.sqrt(factor_history)
-            factors -= rate[:, None] * factor_slope
+            factors[used] -= rate[used, None] * factor_slope
             factors *= _shrinkage(np.linalg.norm(factors, axis=1), rate * share * factor_penalty)[:, None]
     return FactorizationMachine(terms, bias, weights.astype(float), factors.astype(float))
 
 
+def strongest_interactions(columns: np.ndarray, errors: np.ndarray) -> np.ndarray:
+    """For each column, by how many standard errors its product with some other goes with the errors (a score test)."""
+    means, width = columns.mean(axis=0).astype(np.float32), columns.shape[1]
+    score, variance = np.zeros((width, width), np.float32), np.ones((width, width), np.float32)
+    for batch in _steps(np.arange(len(errors)), _ROWS_PER_PRODUCT):
+        scaled = (columns[batch] - means) * np.sqrt(np.abs(errors[batch, None]), dtype=np.float32)
+        # A matrix times itself takes half the work of any other product.
+        under, over, squares = scaled[errors[batch] > 0], scaled[errors[batch] < 0], np.square(scaled)
+        score += under.T @ under - over.T @ over
+        variance += squares.T @ squares
+    np.fill_diagonal(score, 0)
+    return (np.abs(score) / np.sqrt(variance)).max(axis=1, initial=0)
+
+
+def _presence(examples: pa.ListArray, n_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """The terms that some examples have, and a matrix of which has which."""
+    listed = examples.flatten().to_numpy()
+    is_used = np.bincount(listed, minlength=n_terms) > 0
+    present = np.zeros((len(examples), is_used.sum()), np.float32)
+    present[examples.value_parent_indices().to_numpy(), is_used.cumsum()[listed] - 1] = 1
+    return np.flatnonzero(is_used), present
+
+
+def _steps(rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return iter(np.array_split(rows, -(-len(rows) // size)))
+
+
 def _shrinkage(sizes: np.ndarray, amounts: np.ndarray) -> np.ndarray:
     """The factors that make sizes smaller by the amounts, but not smaller than zero."""
     return np.maximum(sizes - amounts, 0) / np.maximum(sizes, 1e-12)

@@ -2,34 +2,41 @@
 
 A text's terms are its distinct words and their stems, which let inflected forms share evidence. Besides a weight,
 each term has a few factors, so two terms can count for more together than apart: an insult with the name of a group,
-say. Spark counts the terms of a bounded sample of labelled documents and picks those that the model gets. The model
-has a fixed size, and scoring is a single pass without a shuffle.
+say.
 
-Each row is scored on its own and by its whole text alone, so repeated rows and rows without an id each get their
-score. A null or empty text has no terms and gets the score of the bias. No documents give no rows.
+Every hashed term can get a weight and factors, and any number do. But a text has thousands of harmless pairs, which
+would let the factors learn the examples by heart, so a term's parameters stay zero until a test over all terms shows
+that it matters: alone, or in a pair that explains the errors of the model so far. Only the number of labelled rows is
+bounded. They stay in Spark, which hands the fit those terms that it needs, and scoring is one pass without a shuffle.
+
+Each row is scored on its own and by its whole text alone, however long, so repeated rows and rows without an id each
+get their score. A null or empty text has no terms and gets the score of the bias. No documents give no rows. Other
+columns aren't read, whatever their names.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from polargrid.functions.sql import exprs, literal
 from polargrid.llm.batches import flat_bytes, of_text
 from polargrid.llm.corpus import labelled_sample, store
-from polargrid.llm.factorization import FactorizationMachine, fit_factorization_machine
+from polargrid.llm.factorization import FactorizationMachine, fit_factorization_machine, strongest_interactions
 from polargrid.llm.rule_ensemble import sigmoid
 from polargrid.session import discard
 
 THRESHOLD = 0.5
 MAX_TRAINING_ROWS = 30_000
-MAX_TERMS = 4096
+HASH_BITS = 24
 RANK = 8
 
 _STEM_BYTES = range(4, 9)
@@ -39,59 +46,77 @@ _STEM_SEED = 1
 _NORMALISED = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 _CERTAIN_LOG_ODDS = 20.0
 
-
-def hashed_terms(text: bytes) -> set[int]:
-    """The 32-bit hashes of a text's words and of their first bytes."""
+# As log-likelihood ratios: the evidence from which a term is tried, and that from which it is kept in any case,
+# because not even the luckiest of some hundred thousand meaningless terms has as much.
+_WEAK_EVIDENCE = 4.0
+_STRONG_EVIDENCE = 12.0
+# A pair counts from so many standard errors on, which takes at least the square of that many examples.
+_PAIR_SIGNIFICANCE = 4.5
+_PAIRED_PENALTY = 0.1
+# More pairs are looked for as long as the last ones have removed this share of the squared errors.
+_LEAST_GAIN = 0.2
+# To test all their pairs at once, terms are added up in this many columns.
+_FOLDED_COLUMNS = 2048
+
+
+def hashed_terms(text: bytes) -> np.ndarray:
+    """The distinct hashes of a text's words and of their first bytes, ascending."""
     words = set(text.translate(_NORMALISED).split())
     stems = {word[:size] for size in _STEM_BYTES for word in words if len(word) > size}
-    return {*map(zlib.crc32, words), *map(zlib.crc32, stems, repeat(_STEM_SEED))}
+    hashes = np.fromiter(chain(map(zlib.crc32, words), map(zlib.crc32, stems, repeat(_STEM_SEED))), np.uint32)
+    hashes = np.sort(hashes % 2**HASH_BITS).astype(np.int32)
+    return hashes[np.diff(hashes, prepend=-1) > 0]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A factorization machine, and its ``rows`` by hashed term."""
+    """A factorization machine over ``hashed_terms``."""
 
-    rows: dict[int, int]
     machine: FactorizationMachine
 
     def probability(self, text: bytes) -> float:
         """That a text is toxic."""
-        present = sorted(self.rows[term] for term in self.rows.keys() & hashed_terms(text))
-        return float(sigmoid(self.machine.log_odds(np.array(present, np.intp))))
+        return float(sigmoid(self.machine.log_odds(_places(self.machine.terms, hashed_terms(text)))))
 
 
 def train_toxicity_model(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_rows: int = MAX_TRAINING_ROWS,
-    max_terms: int = MAX_TERMS,
-    rank: int = RANK,
+    documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS, rank: int = RANK
 ) -> ToxicityModel:
     """Learn from at most ``max_rows`` documents, drawn as by ``corpus.labelled_sample``; label 1 is toxic.
 
-    The fit gathers ``max_rows`` times ``max_terms`` bits, however long the texts are. A ``rank`` of 0 gives a linear
-    model. If no document is labelled toxic, nothing is; otherwise, if none is labelled harmless, everything is.
+    A ``rank`` of 0 gives a linear model. If no document is labelled toxic, nothing is; otherwise, if none is labelled
+    harmless, everything is.
     """
-    terms = of_text(lambda text: np.fromiter(hashed_terms(text), np.int64), pa.list_(pa.int64()))
-    sample = store(labelled_sample(documents, labels, max_rows).select("doc_id", "label", terms.alias("terms")))
-    n_toxic, n_harmless = sample.agg(*exprs("count_if(label = 1)", "count_if(label = 0)")).first()
-    if not (n_toxic and n_harmless):
-        bias = _CERTAIN_LOG_ODDS if n_toxic else -_CERTAIN_LOG_ODDS
-        return ToxicityModel({}, FactorizationMachine(np.zeros(0, int), bias, np.zeros(0), np.zeros((0, rank))))
-
-    chosen = _candidate_terms(sample, n_toxic / (n_toxic + n_harmless), max_terms).toArrow().sort_by("term")
-    vocabulary = chosen["term"].to_numpy()
-
-    @F.arrow_udf("binary")
-    def as_bits(lists: pa.Array) -> pa.Array:
-        present = (np.isin(vocabulary, listed.values.to_numpy(), assume_unique=True) for listed in lists)
-        return pa.array([np.packbits(row).tobytes() for row in present], pa.binary())
-
-    examples = sample.select("doc_id", "label", as_bits("terms").alias("bits")).toArrow().sort_by("doc_id")
+    hashed = of_text(hashed_terms, pa.list_(pa.int32())).alias("terms")
+    sample = store(labelled_sample(documents, labels, max_rows).select("doc_id", "label", hashed))
+    is_toxic = sample.select("doc_id", "label").toArrow().sort_by("doc_id")["label"].to_numpy()
+    if is_toxic.all() or not is_toxic.any():
+        bias = _CERTAIN_LOG_ODDS if is_toxic.any() else -_CERTAIN_LOG_ODDS
+        return ToxicityModel(FactorizationMachine(np.zeros(0, np.int32), bias, np.zeros(0), np.zeros((0, rank))))
+
+    terms, totals, evidence = map(np.asarray, _testable_terms(sample, is_toxic.mean()).toArrow().sort_by("term"))
+    # As in the adaptive lasso, a term with more evidence pays less for its weight.
+    penalties = (_WEAK_EVIDENCE / np.maximum(evidence, 1e-3)) ** 3
+
+    def fit(is_chosen: np.ndarray, n_factors: int) -> tuple[FactorizationMachine, np.ndarray]:
+        chosen = terms[is_chosen]
+        examples = _gathered(sample, lambda own: _places(chosen, own), pa.list_(pa.int32()))
+        fitted = fit_factorization_machine(chosen, examples, is_toxic, penalties[is_chosen], n_factors)
+        return fitted, fitted.errors(examples, is_toxic)
+
+    linear, errors = fit(evidence > _WEAK_EVIDENCE, 0)
+    matters = (evidence > _STRONG_EVIDENCE) | np.isin(terms, linear.terms[linear.weights != 0])
+    commonest_first = terms[np.argsort(-totals, kind="stable")][: np.count_nonzero(totals > _PAIR_SIGNIFICANCE**2)]
+    machine, is_paired = None, np.zeros(len(terms), bool)
+    while rank and (is_new := np.isin(terms, _interacting(sample, commonest_first, errors)) & ~is_paired).any():
+        is_paired |= is_new
+        penalties[is_new] = np.minimum(penalties[is_new], _PAIRED_PENALTY)
+        before, (machine, errors) = errors @ errors, fit(matters | is_paired, rank)
+        if errors @ errors > (1 - _LEAST_GAIN) * before:
+            break
+    model = ToxicityModel(machine or fit(matters, rank)[0])
     discard(sample)
-    packed = flat_bytes(examples["bits"].combine_chunks())[0].reshape(len(examples), -1)
-    machine = fit_factorization_machine(packed, examples["label"].to_numpy(), chosen["evidence"].to_numpy(), rank)
-    return ToxicityModel({term: row for row, term in enumerate(vocabulary[machine.terms].tolist())}, machine)
+    return model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -104,20 +129,57 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
     return documents.where(of_text(model.probability, pa.float64()) < threshold)
 
 
-def _candidate_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> DataFrame:
-    """The terms with the most ``evidence`` for toxicity, and the commonest, which may matter only in company."""
+def _places(terms: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Where those of a text's own terms that are among the ascending ``terms`` stand there."""
+    places = terms.searchsorted(own)
+    return places[places < terms.searchsorted(own, "right")]
+
+
+def _gathered(sample: DataFrame, function: Callable[[np.ndarray], object], returns: pa.DataType) -> pa.Array:
+    """A function of each example's terms, in the order of the ids."""
+
+    def apply(lists: pa.Array) -> pa.Array:
+        return pa.array([function(listed.values.to_numpy()) for listed in lists], returns)
+
+    values = F.arrow_udf(apply, from_arrow_type(returns))("terms").alias("value")
+    return sample.select("doc_id", values).toArrow().sort_by("doc_id")["value"].combine_chunks()
+
+
+def _testable_terms(sample: DataFrame, toxic_share: float) -> DataFrame:
+    """Each ``term`` with its ``total`` of examples and its ``evidence`` for toxicity, unless no test could pass it."""
 
     def surprise(count: str, share: float) -> str:
         return f"{count} * ln(greatest({count}, 1) / (total * {literal(share)}))"
 
     evidence = f"{surprise('toxic', toxic_share)} + {surprise('(total - toxic)', 1 - toxic_share)}"
-    counts = store(
+    return (
         sample.selectExpr("label", "explode(terms) AS term")
         .groupBy("term")
         .agg(*exprs("sum(label) AS toxic", "count(*) AS total"))
-        .where("total > 1")
-        .selectExpr("*", f"if(toxic > total * {literal(toxic_share)}, {evidence}, 0) AS evidence")
+        .selectExpr("term", "total", f"if(toxic > total * {literal(toxic_share)}, {evidence}, 0) AS evidence")
+        .where(f"evidence > {literal(_WEAK_EVIDENCE)} OR total > {literal(_PAIR_SIGNIFICANCE**2)}")
     )
-    telling = counts.where("evidence > 0").orderBy(F.desc("evidence"), "term").limit(max_terms - max_terms // 4)
-    common = counts.orderBy(F.desc("total"), "term").limit(max_terms // 4)
-    return telling.union(common).select("term", "evidence").distinct()
+
+
+def _interacting(sample: DataFrame, suspects: np.ndarray, errors: np.ndarray) -> np.ndarray:
+    """The terms, of any number of suspects, in the pairs whose joint presence goes most clearly with the errors.
+
+    This is testing in groups. The suspects are dealt to columns with alternating signs, and those of the columns that
+    interact most are dealt again, until each has a column of its own.
+    """
+    while len(suspects):
+        width = min(len(suspects), _FOLDED_COLUMNS)
+        turn, column = np.divmod(np.argsort(suspects), width)
+        ascending, signs = np.sort(suspects), 1 - 2 * (turn % 2)
+
+        def fold(own: np.ndarray) -> bytes:
+            places = _places(ascending, own)
+            return np.bincount(column[places], signs[places], width).clip(-127, 127).astype(np.int8).tobytes()
+
+        folded = flat_bytes(_gathered(sample, fold, pa.binary()))[0].view(np.int8).reshape(-1, width)
+        strength = strongest_interactions(folded, errors)
+        if width == len(suspects):
+            return suspects[strength > _PAIR_SIGNIFICANCE]
+        is_kept = strength > max(_PAIR_SIGNIFICANCE, np.quantile(strength, 0.9))
+        suspects = suspects[np.resize(is_kept, len(suspects))]
+    return suspects

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +13,8 @@ import pytest
 
 from polargrid.llm import queries
 from polargrid.llm.quality import keep_good, score_quality, text_statistics, train_quality_model
-from polargrid.llm.rule_ensemble import fit_rule_ensemble
-from polargrid.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
+from polargrid.llm.rule_ensemble import fit_rule_ensemble, lasso_logistic, sigmoid
+from polargrid.llm.toxicity import drop_toxic, hashed_terms, score_toxicity, train_toxicity_model
 from tests.llm.corpora import assert_extras_kept, documents, labels, odd_documents, prose
 
 # Ways to spoil a text on purpose, and stand-ins for insults and names of groups; all are made up for the tests.
@@ -66,7 +67,26 @@ def test_few_rules_state_a_conjunction_despite_wrong_labels(spark):
     held_out = spark.createDataFrame(pa.table(list(rows[3000:].T), names))
     scores = held_out.selectExpr(model.probability()).toArrow()[0].to_numpy()
     assert np.mean((scores > 0.5) == truth[3000:]) > 0.99 and len(model.rules) < 25
-    assert " AND " in model.rules[0][0]
+    assert " AND " in model.rules[0][0] and model.converged
+
+    log_odds = np.full(1000, model.intercept)
+    for rule, weight in model.rules:
+        conditions = [condition.removesuffix("D").split() for condition in rule.split(" AND ")]
+        sides = [(rows[3000:, names.index(name)] > float(limit)) == (sign == ">") for name, sign, limit in conditions]
+        log_odds += weight * np.all(sides, axis=0)
+    np.testing.assert_allclose(scores, 1 / (1 + np.exp(-log_odds)))
+
+
+def test_the_lasso_equals_plain_proximal_descent():
+    chance = np.random.default_rng(1)
+    holds = np.vstack([np.ones(400, bool), chance.random((12, 400)) < 0.4])
+    verdicts = chance.random(400) < sigmoid(2.0 * holds[1] - 3.0 * holds[2] + 0.5)
+    penalties, plain = np.array([0, *[5.0] * 12]), np.zeros(13)
+    for _ in range(5000):
+        plain += holds @ (verdicts - sigmoid(plain @ holds)) / 400
+        plain = np.sign(plain) * np.maximum(np.abs(plain) - penalties / 400, 0)
+    assert lasso_logistic(holds, verdicts * 1.0, penalties) == (pytest.approx(plain.tolist(), abs=1e-3), True)
+    assert 2 < np.count_nonzero(plain) < 9
 
 
 def test_junk_goes_and_prose_stays(spark):
@@ -97,6 +117,23 @@ def test_factors_learn_what_no_sum_of_weights_can(spark):
     assert accuracy(rank=0) < 0.75 and accuracy(rank=8) > 0.97
 
 
+def test_a_pair_is_learned_among_thousands_of_commoner_words_and_scored_as_a_sum_over_pairs(spark):
+    chance = np.random.default_rng(0)
+    words = np.array(["snivvy", "torvians", *(f"{number:04d}ka" for number in range(2000))])
+    present = chance.random((3500, len(words))) < [0.5, 0.5, *[0.7] * 2000]
+    cases = {doc_id: (" ".join(words[row]), int(row[0] != row[1])) for doc_id, row in enumerate(present, 1000)}
+    training = {doc_id: cases[doc_id] for doc_id in range(1000, 4000)}
+    model = train_toxicity_model(*training_tables(spark, training | {1: cases[1000]}))
+    assert np.mean([(model.probability(cases[i][0].encode()) >= 0.5) == cases[i][1] for i in range(4000, 4500)]) > 0.97
+
+    machine, text = model.machine, "Snivvy, those 0007ka torvians!"
+    rows = np.flatnonzero(np.isin(machine.terms, hashed_terms(text.encode())))
+    pairs = sum(machine.factors[first] @ machine.factors[second] for first, second in combinations(rows, 2))
+    score = score_toxicity(documents(spark, [(1, text)]), model).first().score
+    assert np.log(score / (1 - score)) == pytest.approx(machine.bias + machine.weights[rows].sum() + pairs, abs=1e-6)
+    assert pairs < -5
+
+
 @pytest.mark.parametrize(("verdicts", "n_good", "n_harmless"), [([], 2, 2), ([(1, 1)], 2, 0), ([(1, 0)], 0, 2)])
 def test_labels_of_one_kind_or_none(spark, verdicts, n_good, n_harmless):
     rows, known = documents(spark, [(1, "one"), (2, None)]), labels(spark, verdicts)
