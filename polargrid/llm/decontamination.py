@@ -5,7 +5,8 @@ document is read. Only the hits are shuffled, and each is verified against the b
 
 Words are those of ``corpus.plain_words``. A null or empty text has none, so such an item matches nothing and such a
 document is clean, as all are if the benchmark is empty. Repeated items count once, and an item without an id
-contaminates without being listed. Documents without an id or with a repeated one follow ``corpus.one_per_id``.
+contaminates without being listed. Documents without an id or with a repeated one follow ``corpus.one_per_id``. A
+very long text is scanned whole, stretch by stretch, and other columns are ignored or kept, whatever their names.
 """
 
 from __future__ import annotations
@@ -36,23 +37,47 @@ def contamination(
     shorter item. ``spans`` are the maximal runs of words, from ``start`` to before ``end``, that lie inside an
     occurrence of a window, and ``item_ids`` are the items whose windows occur, ascending.
     """
+    found, item_sets = contamination_by_item_set(documents, benchmark, window_words, hashes_per_scan)
+    return with_item_sets(found, item_sets).select("doc_id", "n_words", "spans", "item_ids")
+
+
+def contamination_by_item_set(
+    documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, hashes_per_scan: int = HASHES_PER_SCAN
+) -> tuple[DataFrame, DataFrame]:
+    """As ``contamination``, but a document has only the key ``item_set``; a second table has each key's ``item_ids``.
+
+    Many documents and many items may share one phrase, such as the stem of a question. Their pairs are never formed:
+    documents with the same items share a key, and its list is made once. That of clean documents is null.
+    """
     documents = one_per_id(documents.select("doc_id", "text"))
     windows = _benchmark_windows(benchmark, window_words)
     hits = _verified_hits(documents, windows, hashes_per_scan)
-    items = (
-        hits.select("doc_id", "phrase")
+    members = windows.where("item_id IS NOT NULL").select("phrase", "item_id")
+    keyed = _telling_phrases(hits, members)
+    listed = (
+        keyed.select("item_set", "phrases")
         .distinct()
-        .join(windows, "phrase")
-        .groupBy("doc_id")
+        .selectExpr("item_set", "explode(phrases) AS phrase")
+        .join(members, "phrase")
+        .groupBy("item_set")
         .agg(*exprs("sort_array(collect_set(item_id)) AS item_ids"))
     )
     word = literal(f"[{WORD_CHARACTERS}]+")
-    return (
+    found = (
         documents.selectExpr("doc_id", f"bigint(coalesce(regexp_count(text, {word}), 0)) AS n_words")
         .join(_hit_spans(hits), "doc_id", "left")
-        .join(items, "doc_id", "left")
-        .selectExpr("doc_id", "n_words", "coalesce(spans, array()) AS spans", "coalesce(item_ids, array()) AS item_ids")
+        .join(keyed, "doc_id", "left")
+        .selectExpr("doc_id", "n_words", "coalesce(spans, array()) AS spans", "item_set")
     )
+    return store(found), listed.union(documents.sparkSession.sql("SELECT NULL, array()"))
+
+
+def with_item_sets(found: DataFrame, item_sets: DataFrame) -> DataFrame:
+    """Join the two results of ``contamination_by_item_set``, or whatever has been derived from each of their rows."""
+    item_sets, is_clean = store(item_sets), F.col("item_set").isNull()
+    of_none = item_sets.where(is_clean).drop("item_set")
+    constants = (F.lit(value).cast(kind).alias(name) for value, (name, kind) in zip(of_none.first(), of_none.dtypes))
+    return found.join(item_sets, "item_set").unionByName(found.where(is_clean).select("*", *constants))
 
 
 def drop_contaminated(
@@ -134,6 +159,34 @@ def _verified_hits(documents: DataFrame, windows: DataFrame, hashes_per_scan: in
     return candidates.join(windows.select("phrase"), "phrase", "left_semi")
 
 
+def _telling_phrases(hits: DataFrame, members: DataFrame) -> DataFrame:
+    """Per document with items: a few ``phrases`` that together have all of these, and their digest as ``item_set``.
+
+    Of phrases with the same items one stands for all. A document keeps its *main* one, which has the most, and those
+    others that have an item which the main one lacks.
+    """
+    digests = (f"bit_xor(xxhash64({seed}, item_id)) AS digest_{seed}" for seed in (1, 2))
+    described, alike = members.groupBy("phrase").agg(*exprs("count(*) AS n", *digests)), ["n", "digest_1", "digest_2"]
+    standing = store(described.join(described.groupBy(*alike).agg(*exprs("min(phrase) AS standing")), alike))
+    held = store(
+        hits.join(standing, "phrase")
+        .groupBy("doc_id")
+        .agg(*exprs("max(struct(n, standing)).standing AS main", "collect_set(standing) AS phrases"))
+        .selectExpr("doc_id", "main", "explode(phrases) AS phrase")
+    )
+    adding = (
+        held.where("phrase != main")
+        .select("main", "phrase")
+        .distinct()
+        .join(members, "phrase")
+        .join(members.withColumnRenamed("phrase", "main"), ["main", "item_id"], "left_anti")
+    )
+    telling = held.join(store(adding.select("main", "phrase").distinct()), ["main", "phrase"], "left_semi")
+    per_document = telling.unionByName(held.where("phrase = main")).groupBy("doc_id")
+    listed = per_document.agg(*exprs("sort_array(collect_list(phrase)) AS phrases"))
+    return store(listed.selectExpr("*", "sha2(array_join(phrases, ','), 256) AS item_set"))
+
+
 def _hit_spans(hits: DataFrame) -> DataFrame:
     return (
         hits.selectExpr("doc_id", "explode(sequence(start, start + length - 1)) AS word")

@@ -24,6 +24,7 @@ from polargrid.llm import (
 )
 from polargrid.llm.corpus import read_table, spanned
 from polargrid.llm.rule_ensemble import RuleEnsemble
+from polargrid.llm.token_counts import apply_edits, count_tokens
 from polargrid.llm.token_shards import write_token_shards
 from polargrid.llm.tokenizer import Tokenizer
 from polargrid.session import fresh_folder
@@ -37,15 +38,20 @@ PHRASES_PER_LANGUAGE = 2000
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its words, those inside a ten-word window of the benchmark, and the items that these come from."""
-    found = decontamination.contamination(
+    found, item_sets = decontamination.contamination_by_item_set(
         read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
     )
-    return found.selectExpr(
+    digests = item_sets.selectExpr(
+        "item_set",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(sort_array(CAST(item_ids AS array<string>)), ','), 256) AS items_sha256",
+    )
+    return decontamination.with_item_sets(found, digests).selectExpr(
         "doc_id",
         "n_words",
         f"{spanned('spans')} AS n_hit",
-        "bigint(size(item_ids)) AS n_items",
-        "sha2(array_join(sort_array(CAST(item_ids AS array<string>)), ','), 256) AS items_sha256",
+        "n_items",
+        "items_sha256",
         "size(spans) > 0 AS contaminated",
     )
 
@@ -81,6 +87,19 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _verdicts(scores, QUALITY_HELD_OUT, quality.THRESHOLD)
 
 
+def edited_token_counts(spark: SparkSession, folder: str, edits: DataFrame) -> DataFrame:
+    """Per document: its tokens, its edits, the characters encoded again for them, and its tokens afterwards."""
+    tokenizer = Tokenizer(spark)
+    return apply_edits(count_tokens(read_table(spark, folder, "documents"), tokenizer), edits, tokenizer).selectExpr(
+        "doc_id",
+        "n_tokens_before AS n_tokens",
+        "n_edits",
+        "n_reencoded",
+        "n_tokens AS n_tokens_edited",
+        "sha2(text, 256) AS edited_sha256",
+    )
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how much of it repeats an earlier string of 100 bytes, and a digest of what stays."""
     return suffix_dedup.remove_repeats(read_table(spark, folder, "documents")).selectExpr(

@@ -5,14 +5,15 @@ start. An edit is located in the tree, with one character of context on each sid
 pre-tokens there. Only these leaves are encoded again, and the sums above them are updated. The count at the root always
 equals that of encoding the whole text.
 
-A null text is empty and has no tokens. No documents give no rows, and no edits change nothing. Documents without an id
-or with a repeated one follow ``corpus.one_per_id``.
+A null text is empty and has no tokens, and a very long one just has a deeper tree. No documents give no rows, and no
+edits change nothing. Documents without an id or with a repeated one follow ``corpus.one_per_id``. Other columns aren't
+read, whatever their names.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -21,7 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type
 
 from polargrid.functions.sql import exprs
 from polargrid.llm.batches import portions
@@ -33,8 +34,7 @@ WORDS_PER_LEAF = 32
 
 _BYTES_PER_PORTION = 1 << 20
 _TREE = pa.struct({"chars": pa.list_(pa.int32()), "tokens": pa.list_(pa.int32())})
-_COUNTS = dict.fromkeys(("n_tokens", "n_tokens_before", "n_edits", "n_reencoded"), pa.int64())
-_EDITED = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "tree": _TREE, **_COUNTS})
+_EDITED = pa.struct({"text": pa.string(), "tree": _TREE, "n_edits": pa.int64(), "n_reencoded": pa.int64()})
 
 
 @dataclass
@@ -77,14 +77,26 @@ def apply_edits(
     greatest replacement. An edit that names no document or starts outside its text is ignored.
     """
 
-    def edit_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in portions(batch["text"], _BYTES_PER_PORTION):
-                edited = [_edit(document, tokenizer, words_per_leaf) for document in batch[rows].to_pylist()]
-                yield pa.RecordBatch.from_pylist(edited, _EDITED)
+    @F.arrow_udf(from_arrow_type(_EDITED))
+    def edit_all(documents: pa.Array) -> pa.Array:
+        def edited(rows: slice) -> pa.Array:
+            some = documents[rows].to_pylist()
+            return pa.array([document and _edit(document, tokenizer, words_per_leaf) for document in some], _EDITED)
 
+        return pa.concat_arrays(list(map(edited, portions(documents.field("text"), _BYTES_PER_PORTION))))
+
+    # A document without edits stays in Spark.
+    edited = edit_all(F.expr("if(edits IS NULL, NULL, struct(text, tree, edits))")).alias("edited")
     with_edits = counted.select("doc_id", "text", "tree").join(_edits_by_document(counted, edits), "doc_id", "left")
-    return with_edits.mapInArrow(edit_all, from_arrow_schema(_EDITED))
+    return with_edits.select("*", edited).selectExpr(
+        "bigint(doc_id) AS doc_id",
+        "coalesce(edited.text, text) AS text",
+        "coalesce(edited.tree, tree) AS tree",
+        "bigint(coalesce(edited.tree.tokens[1], tree.tokens[1])) AS n_tokens",
+        "bigint(tree.tokens[1]) AS n_tokens_before",
+        "coalesce(edited.n_edits, 0) AS n_edits",
+        "coalesce(edited.n_reencoded, 0) AS n_reencoded",
+    )
 
 
 def _edits_by_document(counted: DataFrame, edits: DataFrame) -> DataFrame:
@@ -110,19 +122,15 @@ def _trees(encoded: EncodedWords, words_per_leaf: int) -> Iterator[SegmentTree]:
 
 
 def _edit(document: dict, tokenizer: Tokenizer, words_per_leaf: int) -> dict:
-    tree, edits = SegmentTree(**document["tree"]), document["edits"] or []
-    n_tokens_before = tree.tokens[1]
+    tree, edits = SegmentTree(**document["tree"]), document["edits"]
     text, regions = _splice(document["text"], tree, edits)
     for region in reversed(regions):
         stretches = _stretches(text[region.start : region.end], len(region.leaves), words_per_leaf)
         counts = [len(tokenizer.encode(stretch)) for stretch in stretches]
         tree.replace(region.leaves, list(map(len, stretches)), counts)
     return {
-        "doc_id": document["doc_id"],
         "text": text,
         "tree": vars(tree),
-        "n_tokens": tree.tokens[1],
-        "n_tokens_before": n_tokens_before,
         "n_edits": len(edits),
         "n_reencoded": sum(region.end - region.start for region in regions),
     }

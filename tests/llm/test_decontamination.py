@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import duckdb
 import pyarrow as pa
 import pytest
@@ -91,3 +93,18 @@ def test_the_query_equals_its_statement(spark, sample_folder):
         expected = connection.sql(statements.BENCHMARK_CONTAMINATION).to_arrow_table()
     assert any(expected["contaminated"].to_pylist())
     assert_same_rows(queries.benchmark_contamination(spark, sample_folder), expected)
+
+
+def test_many_documents_and_items_with_one_stem_are_never_paired(spark, tmp_path):
+    stem, count = "read the passage below and then choose the best answer", 20_000
+    items = [(number, f"{stem} question{number}") for number in range(count)] + [(count, "a stray item")]
+    rows = [(number, f"{stem} question{number} a stray {'item' if number % 2 else 'cat'}") for number in range(count)]
+    documents(spark, [*rows, (-1, "clean")]).write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark(spark, items).write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    def digest(n_items: int) -> tuple[int, str]:
+        return n_items, hashlib.sha256(",".join(sorted(map(str, range(n_items)))).encode()).hexdigest()
+
+    kinds = (11, *digest(count), True), (14, *digest(count + 1), True)
+    expected = [(-1, 1, 0, *digest(0), False), *((number, 14, *kinds[number % 2]) for number in range(count))]
+    assert sorted(queries.benchmark_contamination(spark, str(tmp_path)).collect()) == expected

@@ -5,15 +5,26 @@ from __future__ import annotations
 import random
 
 import pytest
+import xxhash
 
+import corpus_pipeline
+from polargrid.llm import queries
+from polargrid.llm.corpus import store
 from polargrid.llm.decontamination import contamination
 from polargrid.llm.licenses import scan_licenses
+from polargrid.llm.packing import pack, token_pieces
+from polargrid.llm.quality import score_quality
+from polargrid.llm.simhash import fingerprints
+from polargrid.llm.spelling import count_words, word_occurrences
 from polargrid.llm.suffix_dedup import remove_repeats
+from polargrid.llm.token_counts import apply_edits, count_tokens
 from polargrid.llm.token_shards import write_token_shards
-from tests.llm.corpora import documents
+from polargrid.llm.toxicity import score_toxicity, train_toxicity_model
+from tests.llm.corpora import documents, labels
 
 SIZE = 3_000_000
 ROWS = [(1, "a" * SIZE), (2, " " * SIZE + "x"), (3, "mit license " * (SIZE // 12))]
+N_TOKENS = {1: SIZE // 4, 2: SIZE, 3: SIZE // 6 + 1}
 
 
 @pytest.fixture
@@ -30,10 +41,38 @@ def test_repeats(spark, monotonous):
 
 def test_tokens(monotonous, tokenizer, tmp_path):
     index = write_token_shards(monotonous, str(tmp_path), tokenizer, sequence_length=64)
-    assert index.selectExpr("sum(n_tokens)").first()[0] == SIZE // 4 + SIZE + (SIZE // 6 + 1) + len(ROWS)
+    assert index.selectExpr("sum(n_tokens)").first()[0] == sum(N_TOKENS.values()) + len(ROWS)
 
 
 def test_words(spark, monotonous):
     benchmark = spark.sql("SELECT 1L AS item_id, repeat('license mit ', 8) AS text")
     assert sorted(contamination(monotonous, benchmark).collect())[2] == (3, SIZE // 6, [(0, SIZE // 6)], [1])
     assert scan_licenses(monotonous).selectExpr("sum(size(mentions))").first()[0] == SIZE // 12
+    counted = count_words(word_occurrences(monotonous), min_count=1)
+    assert dict(counted.collect()) == {"a" * SIZE: 1, "license": SIZE // 12}
+
+
+def test_counts_and_packing(spark, monotonous, tokenizer):
+    appended = spark.sql(f"SELECT 3L AS doc_id, {SIZE} AS start, 0 AS length, 'and more' AS replacement")
+    edited = apply_edits(count_tokens(monotonous, tokenizer), appended, tokenizer)
+    assert dict(edited.select("doc_id", "n_tokens").collect()) == N_TOKENS | {3: N_TOKENS[3] + 1}
+    packed = pack(token_pieces(monotonous, tokenizer, end_id=2)).groupBy("doc_id").sum("length")
+    assert dict(packed.collect()) == {doc_id: count + 1 for doc_id, count in N_TOKENS.items()}
+
+
+def test_scores_and_fingerprints_see_the_last_word(spark, monotonous, data_folder):
+    signed = dict(fingerprints(monotonous).collect())
+    assert [signed[1] % 2**64, signed[2] % 2**64] == [xxhash.xxh64_intdigest(word, 42) for word in (b"a" * SIZE, b"x")]
+    # The letter x stands in for an insult.
+    examples = [(number, "xy"[number % 2]) for number in range(100)]
+    verdicts = labels(spark, [(number, int(text == "x")) for number, text in examples])
+    toxic = score_toxicity(monotonous, train_toxicity_model(documents(spark, examples), verdicts)).where("score > 0.5")
+    assert [row.doc_id for row in toxic.collect()] == [2]
+    scores = score_quality(monotonous, queries.quality_model(spark, f"{data_folder}/sf0.001")).collect()
+    assert [0 <= row.score <= 1 for row in scores] == [True] * len(ROWS)
+
+
+def test_the_stages_after_the_quality_filter(spark, monotonous, data_folder):
+    for _, stage in corpus_pipeline.STAGES[1:]:
+        monotonous = store(stage(spark, monotonous, f"{data_folder}/sf0.001"))
+    assert sorted(monotonous.select("doc_id", "length").collect()) == [(1, 2), (2, 2), (3, 4)]

@@ -52,6 +52,11 @@ def test_every_stage_takes_odd_rows(spark, data_folder):
     assert corpus_pipeline.STAGES[-1][1](spark, docs, folder).where("piece = 0").count() == 10
 
 
+def test_a_column_that_only_shares_the_name_of_the_length_is_left_alone(spark):
+    docs = documents(spark, [(1, "ab" * 100)]).selectExpr("doc_id", "text", "array(7) AS n_chars")
+    assert corpus_pipeline.cut_repeated_passages(spark, docs, "").collect() == [(1, "ab", [7])]
+
+
 def test_the_whole_run(spark, data_folder):
     folder = f"{data_folder}/sf0.001"
     packed = {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()}

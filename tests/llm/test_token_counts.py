@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import pyarrow as pa
 import pytest
 
+from polargrid.llm import queries
 from polargrid.llm.corpus import store
 from polargrid.llm.token_counts import apply_edits, count_tokens
 from tests.llm.corpora import counted_once, documents, odd_documents, prose, table
@@ -73,3 +75,15 @@ def test_empty_tables(spark, tokenizer):
     assert apply_edits(nothing, edits(spark, [(1, 0, 0, "x")]), tokenizer).count() == 0
     counted = count_tokens(documents(spark, [(1, "Hello world")]), tokenizer)
     assert apply_edits(counted, edits(spark, []), tokenizer).first()[:4] == counted.first()
+
+
+def test_the_query(spark, sample_folder, sample_texts, plain_ids):
+    rows = [(doc_id, len(text) // 2, 9, " [cut] ") for doc_id, text in sample_texts.items() if doc_id % 3]
+    changes = {doc_id: [change] for doc_id, *change in rows}
+    counted = queries.edited_token_counts(spark, sample_folder, edits(spark, rows)).collect()
+    assert sorted(row.doc_id for row in counted) == sorted(sample_texts)
+    for row in counted:
+        text, own = sample_texts[row.doc_id], changes.get(row.doc_id, [])
+        edited = plain_edit(text, own)
+        assert (row.n_tokens, row.n_tokens_edited) == (len(plain_ids(text)), len(plain_ids(edited)))
+        assert (row.n_edits, row.edited_sha256) == (len(own), hashlib.sha256(edited.encode()).hexdigest())
