@@ -4,8 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage
 folder with the tables ``documents``, ``labels`` and ``benchmark``. All stages but the last return the columns of
 ``docs``, whatever their names; the last returns a row per piece of a document with its place in a sequence.
 
-A null text counts as empty, and no documents give no rows. From the second stage on, rows without an id are left out
-and rows that share one count once. The operators in ``polargrid.llm`` say what becomes of other odd rows.
+A null text counts as empty, a very long one is processed whole, and no documents give no rows. From the second stage
+on, rows without an id are left out and rows that share one count once. The operators in ``polargrid.llm`` say what
+becomes of other odd rows.
 """
 
 from __future__ import annotations
@@ -32,9 +33,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out each later occurrence of 100 bytes or more, and drop the documents that hold nothing else."""
+    """Cut out each later occurrence of 100 bytes or more, and drop the documents that hold nothing else.
+
+    A column ``n_chars`` of type int or long is taken for the text's length and brought up to date, unless the text is
+    null. One of any other type is left as it is.
+    """
     kept = suffix_dedup.cut_repeats(docs)
-    if "n_chars" not in kept.columns:
+    if dict(kept.dtypes).get("n_chars") not in ("int", "bigint"):
         return kept
     n_chars = F.char_length("text").cast(kept.schema["n_chars"].dataType)
     return kept.withColumn("n_chars", F.coalesce(n_chars, "n_chars"))
