@@ -1,26 +1,29 @@
 """Approximate search for the vectors of largest inner product, in sharded graphs.
 
-Vectors are dealt into shards of bounded size by a hash of their ids, so no cluster and no group of copies can crowd
-one. Each shard gets a robust-pruned graph (``pruned_graph``); its vectors need not be normalised. The index is a plain
-table that can be saved. Every block of queries is sent to every shard for a beam search, what is found is scored
-exactly in double precision, and Spark merges the shards' best.
-
-Vectors are rows of ``vec_id`` and ``embedding``. One that is null, empty or zero, or has a component that is null or
-not finite, takes no part, and vectors meet only those of their own length. Ties go to the smaller id. No vectors or no
-queries give no rows. Rows without an id or with a repeated one follow ``corpus.one_per_id``.
+Vectors are dealt into shards by a hash of their ids, so no cluster and no group of copies can crowd one. Each shard is
+as large as a task's memory allows and gets a robust-pruned graph (``pruned_graph``); its vectors need not be
+normalised. The index is a plain table that can be saved. A shard is loaded once and all queries stream past it. Its
+beam is widened until a sample of them reaches the wanted recall against brute force, what is found is scored exactly in
+double precision, and Spark merges the shards' best.
+
+Vectors are rows of ``vec_id`` and ``embedding``; no other column is read, whatever its name. One that isn't
+``vectors.IS_USABLE`` takes no part, and vectors meet only those of their own length, which may be any. Ties go to the
+smaller id. No vectors or no queries give no rows. Rows without an id or with a repeated one follow
+``corpus.one_per_id``.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from polargrid.functions.sql import exprs, literal
+from polargrid.functions.sql import exprs
 from polargrid.llm.batches import opens_run, place_in_run
 from polargrid.llm.corpus import one_per_id, store
 from polargrid.llm.pruned_graph import (
@@ -32,55 +35,59 @@ from polargrid.llm.pruned_graph import (
     insertion_order,
     rescaled,
 )
-
-VECTORS_PER_SHARD = 8192
-QUERIES_PER_BLOCK = 8192
-BEAM_WIDTH = 96
-
+from polargrid.llm.vectors import IS_USABLE, matrix, typed
+
+# What the vectors and edges of a shard may take. A task needs about five times as much.
+BYTES_PER_SHARD = 96 << 20
+# A smaller table is still cut into up to this many shards of some thousand vectors, to be built side by side.
+FEWEST_SHARDS = 8
+TARGET_RECALL = 0.97
+# A shard's beam is set on this many queries, drawn by a hash of their ids.
+CALIBRATION_QUERIES = 128
+
+_SMALL_SHARD = 2048
+_BEAM_GROWTH = 1.5
 _INDEX = "dimensions int, shard long, node int, vec_id long, embedding array<double>, neighbours array<int>"
 _FOUND = "query_id long, vec_id long, score double"
 
-# From a shard's points and edges, some queries and a count, that many nodes per query.
-_Finder = Callable[[np.ndarray, np.ndarray, np.ndarray, int], np.ndarray]
-
 
 def build_index(
-    vectors: DataFrame, settings: GraphSettings = GraphSettings(), vectors_per_shard: int = VECTORS_PER_SHARD
+    vectors: DataFrame, settings: GraphSettings = GraphSettings(), vectors_per_shard: int | None = None
 ) -> DataFrame:
     """A row per vector: ``dimensions``, ``shard``, ``node``, ``vec_id``, ``embedding`` and the node's ``neighbours``.
 
-    Equal vectors of a shard share a node.
+    Equal vectors of a shard share a node. ``vectors_per_shard`` overrides the size that ``BYTES_PER_SHARD`` gives.
     """
 
     def index_shard(rows: pa.Table) -> pa.Table:
-        distinct, copy_of = np.unique(_matrix(rows["embedding"]), axis=0, return_inverse=True)
+        distinct, copy_of = np.unique(matrix(rows["embedding"]), axis=0, return_inverse=True)
         order = insertion_order(distinct)
         edges = build_graph(distinct[order], settings)
         nodes = np.argsort(order).astype(np.int32)[copy_of.ravel()]
         neighbours = pa.FixedSizeListArray.from_arrays(edges[nodes].ravel(), edges.shape[1]).cast(pa.list_(pa.int32()))
         return rows.append_column("node", pa.array(nodes)).append_column("neighbours", neighbours)
 
-    dealt = _dealt(_usable(vectors), vectors_per_shard, "shard")
+    by_memory = f"ceil(count * (8 * dimensions + {4 * settings.degree}) / {BYTES_PER_SHARD})"
+    n_shards = f"greatest({by_memory}, least(ceil(count / {_SMALL_SHARD}), {FEWEST_SHARDS}))"
+    shard = f"pmod(xxhash64(vec_id), {f'ceil(count / {vectors_per_shard})' if vectors_per_shard else n_shards})"
+    usable = _usable(vectors)
+    dealt = usable.join(store(usable.groupBy("dimensions").count()), "dimensions").selectExpr(
+        "dimensions", f"{shard} AS shard", "vec_id", "embedding"
+    )
     return store(dealt.groupBy("dimensions", "shard").applyInArrow(index_shard, _INDEX))
 
 
-def search(
-    index: DataFrame,
-    queries: DataFrame,
-    k: int,
-    beam_width: int = BEAM_WIDTH,
-    queries_per_block: int = QUERIES_PER_BLOCK,
-) -> DataFrame:
+def search(index: DataFrame, queries: DataFrame, k: int, target_recall: float = TARGET_RECALL) -> DataFrame:
     """The ``k`` nearest found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``.
 
-    The row with the query's own id is no candidate. A wider beam finds more of the true nearest and takes longer.
+    The row with the query's own id is no candidate. About ``target_recall`` of the true nearest are found, or more.
     """
-    return _nearest(index, queries, k, _graph_finder, max(beam_width, k + 1), queries_per_block)
+    return _nearest(index, queries, k, target_recall)
 
 
-def exact_search(index: DataFrame, queries: DataFrame, k: int, queries_per_block: int = QUERIES_PER_BLOCK) -> DataFrame:
+def exact_search(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """As ``search``, but by brute force. It is the yardstick for ``recall``."""
-    return _nearest(index, queries, k, _exhaustive_finder, 2 * k + 1, queries_per_block)
+    return _nearest(index, queries, k, None)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -91,74 +98,95 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS embedding")
-    finite = f"forall(embedding, x -> coalesce(abs(x) < {literal(math.inf)}, false))"
-    usable = typed.where(f"{finite} AND exists(embedding, x -> x != 0)")
-    return one_per_id(usable, "vec_id", "embedding").selectExpr("size(embedding) AS dimensions", "*")
+    usable = one_per_id(typed(vectors).where(IS_USABLE), "vec_id", "embedding")
+    return usable.selectExpr("size(embedding) AS dimensions", "*")
 
 
-def _dealt(vectors: DataFrame, size: int, group: str) -> DataFrame:
-    """The vectors with the number of a group of about ``size`` vectors of their length."""
-    return vectors.join(store(vectors.groupBy("dimensions").count()), "dimensions").selectExpr(
-        "dimensions", f"pmod(xxhash64(vec_id), ceil(count / {size})) AS {group}", "vec_id", "embedding"
-    )
-
-
-def _nearest(
-    index: DataFrame, queries: DataFrame, k: int, finder: _Finder, n_nodes: int, queries_per_block: int
-) -> DataFrame:
+def _nearest(index: DataFrame, queries: DataFrame, k: int, target_recall: float | None) -> DataFrame:
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries = store(_dealt(_usable(queries), queries_per_block, "block"))
-
-    def for_each(group: str, rows: DataFrame, others: DataFrame) -> DataFrame:
-        last = store(others.groupBy("dimensions").agg(*exprs(f"max({group}) AS last")))
-        repeated = rows.join(last, "dimensions").selectExpr("*", f"explode(sequence(0, last)) AS {group}")
-        return repeated.drop("last").groupBy("dimensions", "shard", "block")
-
-    def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _best_in_shard(shard, block, k, partial(finder, count=n_nodes))
-
-    meetings = for_each("block", index, queries).cogroup(for_each("shard", queries, index))
+    shards = store(index.groupBy("dimensions").agg(*exprs("max(shard) + 1 AS n_shards")))
+    asked = _usable(queries).join(shards, "dimensions").selectExpr("*", "explode(sequence(0, n_shards - 1)) AS shard")
+
+    def search_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, runs in groupby(_runs(batches), lambda run: (run["dimensions"][0], run["shard"][0])):
+            members, shard = [], None
+            for run in runs:
+                if run["node"][0].is_valid:
+                    members.append(run)
+                elif shard or members:
+                    shard, members = shard or _Shard(pa.Table.from_batches(members), k, target_recall), []
+                    yield from shard.answers(run)
+
+    rows = index.unionByName(asked, allowMissingColumns=True).repartition("dimensions", "shard")
+    ordered = rows.sortWithinPartitions("dimensions", "shard", *exprs("node IS NULL", "xxhash64(vec_id, shard)"))
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
-    ranked = meetings.applyInArrow(search_shard, _FOUND).selectExpr("query_id", rank, "vec_id", "score")
+    ranked = ordered.mapInArrow(search_shards, _FOUND).selectExpr("query_id", rank, "vec_id", "score")
     return ranked.where(f"rank <= {k}")
 
 
-def _graph_finder(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, count: int) -> np.ndarray:
-    return beam_search(rescaled(points), edges, directions(queries), count)[0]
-
-
-def _exhaustive_finder(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, count: int) -> np.ndarray:
-    count = min(count, len(points))
-    return np.argpartition(queries @ points.T, -count, axis=1)[:, -count:]
-
-
-def _best_in_shard(shard: pa.Table, block: pa.Table, k: int, find: Callable) -> pa.Table:
-    results = [pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()]
-    if not (len(shard) and len(block)):
-        return results[0]
-    shard = shard.sort_by([("node", "ascending"), ("vec_id", "ascending")])
-    vec_ids = shard["vec_id"].to_numpy()
-    heads = np.flatnonzero(opens_run(shard["node"].to_numpy()))
-    points, edges = _matrix(shard["embedding"])[heads], _matrix(shard["neighbours"])[heads]
-    # Of equal vectors only the first can be among the nearest: k of them, and the query itself.
-    n_copies = np.minimum(np.diff(heads, append=len(shard)), k + 1)
-
-    for first in range(0, len(block), BATCH_SIZE):
-        batch = block[first : first + BATCH_SIZE]
-        query_ids, queries = batch["vec_id"].to_numpy(), _matrix(batch["embedding"])
-        nodes = find(points, edges, queries)
-        node_scores = np.column_stack([(points[column] * queries).sum(axis=1) for column in nodes.T])
-        pair = np.repeat(np.arange(nodes.size), n_copies[nodes.ravel()])
-        asker, score = query_ids[pair // nodes.shape[1]], node_scores.ravel()[pair]
-        candidate = vec_ids[heads[nodes.ravel()[pair]] + place_in_run(pair)]
-        order = np.lexsort((candidate, -score, asker))
-        order = order[candidate[order] != asker[order]]
-        best = order[place_in_run(asker[order]) < k]
-        results.append(pa.table({"query_id": asker[best], "vec_id": candidate[best], "score": score[best]}))
-    return pa.concat_tables(results)
-
-
-def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
-    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut so that each holds either members of one shard or queries for it."""
+    for batch in batches:
+        kinds = batch["dimensions"], batch["shard"], batch["node"].is_null()
+        starts = np.flatnonzero(np.any([opens_run(np.asarray(kind)) for kind in kinds], axis=0))
+        yield from (batch[first:end] for first, end in pairwise([*starts.tolist(), len(batch)]))
+
+
+class _Shard:
+    """One shard in a task. It finds the ``k`` best through its graph, or by brute force without a target recall."""
+
+    def __init__(self, members: pa.Table, k: int, target_recall: float | None):
+        order = np.lexsort((members["vec_id"], members["node"]))
+        self.vec_ids = members["vec_id"].to_numpy()[order]
+        self.heads = np.flatnonzero(opens_run(members["node"].to_numpy()[order]))
+        self.points, self.edges = (matrix(members[name])[order[self.heads]] for name in ("embedding", "neighbours"))
+        # Of equal vectors only the first can be among the nearest: k of them, and the query itself.
+        self.n_copies = np.minimum(np.diff(self.heads, append=len(members)), k + 1)
+        self.searched, self.k, self.target_recall = rescaled(self.points), k, target_recall
+        self.beam_width, self.n_calibrated = 2 * k + 1, 0
+
+    def answers(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """The best of the shard for each query, with their exact scores."""
+        for first in range(0, len(queries), BATCH_SIZE):
+            batch = pa.table(queries[first : first + BATCH_SIZE])
+            query_ids, asked = batch["vec_id"].to_numpy(), matrix(batch["embedding"])
+            if self.target_recall is None:
+                nodes = self._best_nodes(asked, 2 * self.k + 1)
+            else:
+                self._calibrate(asked[: CALIBRATION_QUERIES - self.n_calibrated], batch["n_shards"][0].as_py())
+                nodes = self._beam(asked)
+            node_scores = np.column_stack([(self.points[column] * asked).sum(axis=1) for column in nodes.T])
+            pair = np.repeat(np.arange(nodes.size), self.n_copies[nodes.ravel()])
+            asker, score = query_ids[pair // nodes.shape[1]], node_scores.ravel()[pair]
+            candidate = self.vec_ids[self.heads[nodes.ravel()[pair]] + place_in_run(pair)]
+            order = np.lexsort((candidate, -score, asker))
+            order = order[candidate[order] != asker[order]]
+            best = order[place_in_run(asker[order]) < self.k]
+            yield pa.record_batch({"query_id": asker[best], "vec_id": candidate[best], "score": score[best]})
+
+    def _beam(self, queries: np.ndarray) -> np.ndarray:
+        return beam_search(self.searched, self.edges, directions(queries), self.beam_width)[0]
+
+    def _best_nodes(self, queries: np.ndarray, count: int) -> np.ndarray:
+        """By brute force, the best first."""
+        worse, count = -queries @ self.points.T, min(count, len(self.points))
+        best = np.argpartition(worse, count - 1, axis=1)[:, :count]
+        return np.take_along_axis(best, np.take_along_axis(worse, best, axis=1).argsort(axis=1), axis=1)
+
+    def _calibrate(self, sample: np.ndarray, n_shards: int) -> None:
+        """Widen the beam until it finds enough of the sample's best. At the latest, it holds the whole shard.
+
+        A node counts by the chance that the best of all shards, the query's own row included, reach down to its place.
+        """
+        if not len(sample):
+            return
+        self.n_calibrated += len(sample)
+        best = self._best_nodes(sample, self.k + 1)
+        exactly_so_many = reduce(np.convolve, [[1 - 1 / n_shards, 1 / n_shards]] * (self.k + 1))
+        chances = exactly_so_many[:0:-1].cumsum()[::-1][: best.shape[1]]
+        while self.beam_width < len(self.points):
+            is_found = (best[:, :, None] == self._beam(sample)[:, None]).any(axis=2)
+            if np.average(is_found.mean(axis=0), weights=chances) >= self.target_recall:
+                break
+            self.beam_width = math.ceil(self.beam_width * _BEAM_GROWTH)

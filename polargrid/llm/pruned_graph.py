@@ -16,6 +16,8 @@ NO_NODE = -1
 BATCH_SIZE = 256
 # A vector's chance of being inserted next goes with this power of its length.
 _LENGTH_PREFERENCE = 8
+# Vectors are gathered this many components at a time, so that they are still in the cache when they are multiplied.
+_COMPONENTS_PER_STEP = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -98,7 +100,7 @@ def beam_search(
         asking, reached = np.repeat(active, is_new.sum(axis=1)), neighbours[is_new]
         seen[asking, reached] = True
         new_scores = np.full(neighbours.shape, -np.inf, scores.dtype)
-        new_scores[is_new] = np.einsum("ij,ij->i", queries.take(asking, axis=0), points.take(reached, axis=0))
+        new_scores[is_new] = _inner_products(queries, asking, points, reached)
 
         merged = np.hstack([beam, neighbours]), np.hstack([scores, new_scores]), np.hstack([is_open, is_new])
         kept = np.argpartition(merged[1], -width, axis=1)[:, -width:] + best[0][:, None] * merged[0].shape[1]
@@ -132,6 +134,13 @@ def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray,
     return chosen
 
 
+def _inner_products(queries: np.ndarray, asking: np.ndarray, points: np.ndarray, reached: np.ndarray) -> np.ndarray:
+    products, size = np.empty(len(asking), points.dtype), _COMPONENTS_PER_STEP // points.shape[1] + 1
+    for step in (slice(first, first + size) for first in range(0, len(asking), size)):
+        np.vecdot(queries.take(asking[step], axis=0), points.take(reached[step], axis=0), out=products[step])
+    return products
+
+
 def _link_back(points: np.ndarray, edges: np.ndarray, nodes: np.ndarray, settings: GraphSettings) -> None:
     """Add the reverse of the nodes' edges, and prune the nodes that have no room left for them."""
     row, column = np.nonzero(edges[nodes] != NO_NODE)

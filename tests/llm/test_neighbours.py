@@ -10,8 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from polargrid.llm import queries
-from polargrid.llm.neighbours import VECTORS_PER_SHARD, build_index, exact_search, recall, search
+from polargrid.llm.neighbours import build_index, exact_search, recall, search
 from polargrid.llm.pruned_graph import NO_NODE, GraphSettings, robust_prune
+from polargrid.session import defaults_applied
 from tests.llm.corpora import table
 
 
@@ -44,7 +45,7 @@ def test_recall(spark, shape):
     points = points.astype(np.float32)
     rows = vectors(spark, list(enumerate(points)))
     index, asked = build_index(rows, vectors_per_shard=1500), rows.where("vec_id % 20 = 0")
-    exact = exact_search(index, asked, 10, queries_per_block=60)
+    exact = exact_search(index, asked, 10)
     assert [row.vec_id for row in sorted(exact.collect())] == [
         other for query in range(0, 3000, 20) for other in plain_nearest(points, query, 10)
     ]
@@ -53,14 +54,27 @@ def test_recall(spark, shape):
 
 def test_recall_in_a_full_shard_of_very_uneven_lengths(spark):
     chance = np.random.default_rng(0)
-    points = chance.normal(size=(VECTORS_PER_SHARD, 64)) * chance.lognormal(sigma=1.5, size=(VECTORS_PER_SHARD, 1))
+    points = chance.normal(size=(8192, 64)) * chance.lognormal(sigma=1.5, size=(8192, 1))
     points = points.astype(np.float32)
     rows = vectors(spark, list(enumerate(points)))
-    found = {(row.query_id, row.vec_id) for row in search(build_index(rows), rows.where("vec_id < 200"), 20).collect()}
+    index = build_index(rows, vectors_per_shard=8192)
+    found = {(row.query_id, row.vec_id) for row in search(index, rows.where("vec_id < 200"), 20).collect()}
     exact = {(query, other) for query in range(200) for other in plain_nearest(points, query, 20)}
     assert len(found & exact) >= 0.95 * len(exact)
 
 
+@pytest.mark.parametrize("dimensions", [64, 384, 768])
+def test_recall_holds_for_random_directions_of_any_width(spark, dimensions):
+    points = np.random.default_rng(0).normal(size=(8000, dimensions))
+    points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
+    rows = vectors(spark, list(enumerate(points)))
+    index = build_index(rows)
+    with defaults_applied(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "150"}):
+        found = search(index, rows.where("vec_id % 20 = 0"), 20).collect()
+    exact = np.argsort(-points[::20] @ points.T, axis=1)[:, 1:21]
+    assert len(found) == exact.size and np.mean([row.vec_id in exact[row.query_id // 20] for row in found]) >= 0.95
+
+
 def test_odd_vectors_ties_and_few_candidates(spark):
     rows = [(1, [1, 0]), (1, [1, 0]), (2, [-3, 0]), (3, [0, 1]), (4, [0, -1]), (5, [2, 2])]
     rows += [(None, [9, 9]), (6, [1, 1, 1])]
