@@ -146,7 +146,7 @@ def test_rerunning_a_structured_job_replaces_its_outputs_only(spark, odd, frame,
 
 def test_a_job_is_not_affected_by_fine_grids_or_failed_saves_of_others(odd, frame, tmp_path, monkeypatch):
     job = {"submitted_at": at(0), "start_time": "2024-11-01-00:00", "end_time": "2024-11-01-01:00", "stations": "KBBB"}
-    sizes = {1: 900, 2: 30_000_000, 3: 900, 4: 30_000}
+    sizes = {1: 900, 2: 30_000_000, 3: 900, 4: 60_000}
     jobs = [job | {"job_id": job_id, "grid_size": size, "include_sweeps": "0"} for job_id, size in sizes.items()]
     alone = archive_batch.run_structured_jobs(frame("batch_requests", jobs[:1]), odd, f"{tmp_path}/alone")
     fail_saves(monkeypatch, grids="job_id = 3", quality="true")
