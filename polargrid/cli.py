@@ -101,7 +101,7 @@ def _grid_requests(tables: RadarTables, options: argparse.Namespace) -> DataFram
         saved = saved_outputs(tables.spark, options.output)
         this_run = manifest.selectExpr("station", "file_ts AS volume_ts")
         stores = saved.stores.join(this_run, this_run.columns, "left_semi")
-        export_arrays(stores, saved.tiles, options.output, ChunkSpec("auto"))
+        export_arrays(stores, saved.tiles, options.output, ChunkSpec.parse(tables.spark, options.chunks))
     return manifest
 
 
