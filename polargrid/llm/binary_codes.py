@@ -47,8 +47,8 @@ def decode(codes: np.ndarray, factors: np.ndarray, dimensions: int, side: int) -
     return Estimates(points, np.maximum(1 / factors**2 - 1, 0) / (bits - 1))
 
 
-def may_reach(left: Estimates, right: Estimates, threshold: float, confidence: float) -> np.ndarray:
-    """For each pair of a left and a right vector, whether their inner product may be ``threshold`` or more.
+def may_reach(left: Estimates, right: Estimates, threshold: float, confidence: float) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the left and the right vector of each pair whose inner product may be ``threshold`` or more.
 
     It may unless the estimate is more than ``confidence`` standard errors too low. The error is that of a pair at the
     threshold: each side's own error along the other vector, and the product of the two errors.
@@ -59,10 +59,10 @@ def may_reach(left: Estimates, right: Estimates, threshold: float, confidence: f
         return threshold - confidence * np.sqrt((ours + theirs) * (1 - threshold**2) + ours * theirs * dimensions)
 
     # The widest bound rules out nearly all pairs at once, and only the others get their own.
-    possible = estimates >= lowest(left.variance.max(initial=0), right.variance.max(initial=0))
-    rows, columns = possible.nonzero()
-    possible[rows, columns] = estimates[rows, columns] >= lowest(left.variance[rows], right.variance[columns])
-    return possible
+    widest = lowest(left.variance.max(initial=0), right.variance.max(initial=0))
+    rows, columns = np.unravel_index(np.flatnonzero(estimates >= widest), estimates.shape)
+    possible = estimates[rows, columns] >= lowest(left.variance[rows], right.variance[columns])
+    return rows[possible], columns[possible]
 
 
 def _rotation(dimensions: int) -> np.ndarray:

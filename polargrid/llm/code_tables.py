@@ -18,7 +18,8 @@ from polargrid.llm.binary_codes import LEFT, n_bits
 
 NO_CLIQUE = -1
 
-_MAX_KEY_BITS = 48
+# Shorter keys would leave more pairs to estimate, over all tables, than there are.
+_KEY_BITS = range(4, 49)
 _MAX_TABLES = 4096
 # Sending a code to a table takes about as long as estimating this many inner products.
 _ESTIMATES_PER_SHUFFLED_ROW = 2000
@@ -64,7 +65,7 @@ def plan_tables(sample: np.ndarray, n_vectors: int, threshold: float, miss_rate:
         strangers = n_vectors * np.average(edges[1:] ** key_bits, weights=shares)
         return tables_needed(code_bits, key_bits, angle, miss_rate) * (_ESTIMATES_PER_SHUFFLED_ROW + strangers)
 
-    key_bits = min(range(1, _MAX_KEY_BITS + 1), key=cost)
+    key_bits = min(_KEY_BITS, key=cost)
     every_bit = np.tile(np.arange(code_bits), (tables_needed(code_bits, key_bits, angle, miss_rate), 1))
     bits = np.random.default_rng(_SEED).permuted(every_bit, axis=1)[:, :key_bits]
     clique_cosine = math.cos(angle / 2 - _ANGLE_SLACK) if angle > 4 * _ANGLE_SLACK else math.inf

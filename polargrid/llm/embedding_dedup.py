@@ -8,8 +8,9 @@ looked at, so a group of copies or near copies may hold any share of the rows.
 
 No link is below the threshold. One exactly at it is missed with about the chance ``miss_rate``, and closer ones far
 more rarely. Vectors are rows of ``vec_id`` and ``embedding``; no other column is read, whatever its name. One that
-isn't ``vectors.IS_USABLE`` links with nothing, and the others link only with vectors of their own length, which may be
-any. No vectors give no rows. Rows without an id or with a repeated one follow ``corpus.one_per_id``.
+isn't ``vectors.IS_USABLE`` links with nothing, and the others link only with vectors of their own length; a task holds
+a rotation of that length squared. No vectors give no rows. Rows without an id or with a repeated one follow
+``corpus.one_per_id``.
 """
 
 from __future__ import annotations
@@ -229,8 +230,7 @@ class _Search:
         """The seats of the vectors that are in a pair which the codes leave undecided."""
         wanted = np.zeros(len(seats), bool)
         for meeting in _meetings(seats):
-            left, right, undecided = self._undecided(seats[meeting])
-            wanted[meeting][left[undecided.any(axis=1)]] = wanted[meeting][right[undecided.any(axis=0)]] = True
+            wanted[meeting][np.concatenate(self._undecided(seats[meeting]))] = True
         return seats.select(_SEAT_COLUMNS).filter(wanted)
 
     def verify(self, seats: pa.Table) -> pa.Table:
@@ -238,37 +238,31 @@ class _Search:
         nodes, weights = seats["node"].to_numpy(), seats["weight"].to_numpy()
         n_links, other = np.zeros_like(nodes), nodes.copy()
         for meeting in _meetings(seats):
-            left, right, undecided = self._undecided(seats[meeting])
-            points = balanced(matrix(seats[meeting]["embedding"]))
-            rows, columns = undecided.nonzero()
-            is_link = _cosines(points[left], points[right], rows, columns) >= self.threshold
-            first, second = left[rows[is_link]], right[columns[is_link]]
+            points, pairs = balanced(matrix(seats[meeting]["embedding"])), np.array(self._undecided(seats[meeting]))
+            first, second = pairs[:, _cosines(points, *pairs) >= self.threshold]
             for ours, theirs in ((first, second), (second, first)):
                 np.add.at(n_links[meeting], ours, weights[meeting][theirs])
             other[meeting] = nodes[meeting][lowest_connected(len(points), first, second)]
         return pa.table({"node": nodes, "other": other, "n_links": n_links}).filter(n_links > 0)
 
-    def _undecided(self, seats: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The left and the right seats of one meeting, and which pairs of them need an exact cosine here."""
+    def _undecided(self, seats: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The two seats of each pair of one meeting that needs an exact cosine here."""
         length, table_no = seats["dimensions"][0].as_py(), seats["table_no"][0].as_py()
         side, nodes, cliques = (seats[name].to_numpy() for name in ("side", "node", "clique"))
         codes, factors = _codes(seats), matrix(seats["factors"])
         left, right = np.flatnonzero(side != binary_codes.RIGHT), np.flatnonzero(side != binary_codes.LEFT)
-        undecided = binary_codes.may_reach(
+        rows, columns = binary_codes.may_reach(
             binary_codes.decode(codes[left], factors[left], length, binary_codes.LEFT),
             binary_codes.decode(codes[right], factors[right], length, binary_codes.RIGHT),
             self.threshold,
             self.confidence,
         )
-        rows, columns = undecided.nonzero()
         first, second = left[rows], right[columns]
         in_order = (side[first] != _BOTH_SIDES) | (nodes[first] < nodes[second])
         pairs = np.flatnonzero(in_order & ((cliques[first] == NO_CLIQUE) | (cliques[first] != cliques[second])))
         for keys in self.tables[length].keys(codes, slice(table_no if pairs.size else 0)):
             pairs = pairs[keys[first[pairs]] != keys[second[pairs]]]
-        undecided[:] = False
-        undecided[rows[pairs], columns[pairs]] = True
-        return left, right, undecided
+        return first[pairs], second[pairs]
 
 
 def _by_length(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
@@ -285,11 +279,13 @@ def _codes(rows: pa.Table) -> np.ndarray:
     return flat_bytes(rows["code"].combine_chunks())[0].reshape(len(rows), 2, -1)
 
 
-def _cosines(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """The exact cosines of the pairs of a left and a right vector that ``rows`` and ``columns`` name."""
-    if len(rows) > _DENSE_SHARE * len(left) * len(right):
-        products = (left @ right.T)[rows, columns]
+def _cosines(points: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The exact cosines of some pairs of the points."""
+    is_left, is_right = (np.bincount(side, minlength=len(points)) > 0 for side in (first, second))
+    if len(first) > _DENSE_SHARE * is_left.sum() * is_right.sum():
+        products = (points[is_left] @ points[is_right].T)[is_left.cumsum()[first] - 1, is_right.cumsum()[second] - 1]
     else:
-        steps = np.array_split(np.arange(len(rows)), len(rows) // _PAIRS_PER_STEP + 1)
-        products = np.concatenate([np.einsum("ij,ij->i", left[rows[step]], right[columns[step]]) for step in steps])
-    return products / np.sqrt(np.square(left).sum(axis=1)[rows] * np.square(right).sum(axis=1)[columns])
+        steps = np.array_split(np.array([first, second]), len(first) // _PAIRS_PER_STEP + 1, axis=1)
+        products = np.concatenate([np.einsum("ij,ij->i", *points[step]) for step in steps])
+    squares = np.square(points).sum(axis=1)
+    return products / np.sqrt(squares[first] * squares[second])

@@ -63,14 +63,14 @@ def test_estimates_are_unbiased_and_their_bounds_hold(dimensions, cosine):
         for side, points in enumerate([first, turned(random, first, cosine)])
     )
     assert (left.points * right.points).sum(axis=1).mean() == pytest.approx(cosine, abs=0.004)
-    assert binary_codes.may_reach(left, right, cosine, 1.0).diagonal().mean() == pytest.approx(0.84, abs=0.03)
-    assert binary_codes.may_reach(left, right, cosine, 4.5).diagonal().all()
+    within = [np.equal(*binary_codes.may_reach(left, right, cosine, errors)).sum() / len(first) for errors in (1, 4.5)]
+    assert within == [pytest.approx(0.84, abs=0.03), 1]
 
 
 def test_bounds_spare_nearly_all_exact_cosines():
     codes = binary_codes.encode(unit(np.random.default_rng(1).standard_normal((2000, 64))))
     undecided = binary_codes.may_reach(*(binary_codes.decode(*codes, 64, side) for side in (0, 1)), 0.9, 4.5)
-    assert undecided.sum() - undecided.trace() < 10
+    assert np.not_equal(*undecided).sum() < 10
 
 
 def test_tables_for_a_billion_vectors_keep_linked_pairs_together_and_strangers_apart():
