@@ -30,6 +30,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def folder_holds(spark: SparkSession, location: str, name: str) -> bool:
+    """Whether the location is a folder with an entry of that name. Some file systems refuse to look below a file."""
+    system, path = _resolve(spark, location)
+    return system.isDirectory(path) and exists(spark, f"{location}/{name}")
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Make a folder and its parents, unless it exists."""
     system, path = _resolve(spark, location)

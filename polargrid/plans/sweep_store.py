@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import DataFrame
 
+from polargrid import filesystem
 from polargrid.functions.readings import finite_or
 from polargrid.operators.gates import distinct_rays
 from polargrid.operators.sweeps import sweep_shapes
@@ -27,6 +28,8 @@ def build_sweep_store(tables: RadarTables, output: str, rays_per_bucket: int = R
     without buckets, and Spark stays free to split that sweep.
     """
     stored, rays = RadarTables(tables.spark, checked_location(output)), distinct_rays(tables.rays)
+    if tables.folder and len({filesystem.qualified(tables.spark, side.folder) for side in (tables, stored)}) == 1:
+        raise ValueError("the store can't take the place of the tables that it is made from")
     sizes = rays.groupBy("sweep_id").count()
     n_rays, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
     wanted = max(math.ceil(n_rays / rays_per_bucket), tables.spark.sparkContext.defaultParallelism)

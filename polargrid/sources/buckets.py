@@ -30,7 +30,7 @@ def write_buckets(rows: DataFrame, location: str, n_buckets: int, order: Sequenc
 
 def read_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """The Parquet table at a location, of whose buckets Spark is told if it has any."""
-    if BUCKET_KEY not in schema or not filesystem.exists(spark, f"{location}/{MARKER_FILE}"):
+    if BUCKET_KEY not in schema or not filesystem.folder_holds(spark, location, MARKER_FILE):
         return spark.read.schema(schema).parquet(location)
     n_buckets = int(filesystem.read_text(spark, f"{location}/{MARKER_FILE}"))
     with _catalog_entry(spark) as name:

@@ -132,6 +132,8 @@ def test_a_store_in_buckets_needs_no_shuffle_by_sweep(spark, plan, odd, tmp_path
     assert not any("azimuth" in columns for columns in shuffled_columns(regridding))
     assert_same_rows(with_ranges(stored.rays, stored.sweeps), with_ranges(distinct_rays(odd.rays), odd.sweeps))
     assert not spark.catalog.listTables()
+    with pytest.raises(ValueError, match="take the place"):
+        build_sweep_store(stored, f"{tmp_path}/")
 
     with_a_hot_sweep = build_sweep_store(odd, str(tmp_path), rays_per_bucket=5)
     assert "Exchange" in plan(describe_sweeps(with_a_hot_sweep))
