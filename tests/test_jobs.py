@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from polargrid.functions.geometry import FLAT, Grid
-from polargrid.operators.regrid.fields import MAX_CELLS_PER_TASK
+from polargrid.operators.regrid.fields import CELLS_PER_BLOCK, regrid_fields
 from polargrid.plans import archive_batch, catalog, reports, scan_grids
 from polargrid.plans.daily_regrid import DailyRegrid
 from polargrid.plans.quality_records import save_quality_report
@@ -146,13 +147,14 @@ def test_rerunning_a_structured_job_replaces_its_outputs_only(spark, odd, frame,
 
 def test_a_job_is_not_affected_by_fine_grids_or_failed_saves_of_others(odd, frame, tmp_path, monkeypatch):
     job = {"submitted_at": at(0), "start_time": "2024-11-01-00:00", "end_time": "2024-11-01-01:00", "stations": "KBBB"}
-    sizes = {1: 900, 2: 30_000_000, 3: 900, 4: 60_000}
+    sizes = {1: 900, 2: 30_000_000, 3: 900, 4: 30_000}
     jobs = [job | {"job_id": job_id, "grid_size": size, "include_sweeps": "0"} for job_id, size in sizes.items()]
     alone = archive_batch.run_structured_jobs(frame("batch_requests", jobs[:1]), odd, f"{tmp_path}/alone")
+    monkeypatch.setattr(archive_batch, "regrid_fields", partial(regrid_fields, max_cells=CELLS_PER_BLOCK))
     fail_saves(monkeypatch, grids="job_id = 3", quality="true")
     together = archive_batch.run_structured_jobs(frame("batch_requests", jobs), odd, str(tmp_path), max_cells=10**8)
     assert_same_rows(together.where("job_id < 4"), alone)
-    assert together.where("job_id = 4").first().dbzh_cells > MAX_CELLS_PER_TASK
+    assert together.where("job_id = 4").first().dbzh_cells > CELLS_PER_BLOCK
     errors = {(record["job_id"], record["error_text"][:12]) for record in json_records(tmp_path / "errors")}
     assert {(2, "scan reaches"), (1, "quality not ")} < errors and len(errors) == 6
 

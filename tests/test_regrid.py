@@ -108,7 +108,7 @@ def test_a_huge_dense_sweep_with_a_hole_is_settled_in_a_few_passes(spark, frame,
 
 def test_a_sweep_that_is_large_only_by_its_copies_is_not_split(odd, monkeypatch):
     monkeypatch.delattr(fields, "regrid_in_blocks")
-    copies = odd.rays.where("sweep_id = 2 AND ray_idx = 1").selectExpr("*", "explode(sequence(1, 2000)) AS copy")
+    copies = odd.rays.where("sweep_id = 2 AND ray_idx = 1").selectExpr("*", "explode(sequence(1, 5000)) AS copy")
     rest = odd.sweeps, odd.sites, ADAPTIVE, Grid.around_site(0.2, 9)
     assert_same_rows(regrid_fields(odd.rays.union(copies.drop("copy")), *rest), regrid_fields(odd.rays, *rest))
 
