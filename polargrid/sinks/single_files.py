@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
 
 import pyarrow as pa
@@ -14,28 +14,41 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from polargrid import filesystem
 
 
+class _Vetoed(Exception):
+    """A file isn't to be written, for the reason given."""
+
+
 def write_each(
     rows: DataFrame,
     keys: Sequence[str],
     path: str,
-    finish: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]] = lambda batch: [batch],
+    finish: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
     summed: Sequence[str] = (),
+    veto: str | None = None,
 ) -> DataFrame:
-    """Write the rows of each value of ``keys`` to the qualified location in their column ``path``, unless that is null.
+    """Write the rows of each value of ``keys`` to the qualified location in their column ``path``.
 
-    The files are written when the result is computed. ``finish`` turns each batch into those to be saved, which go to
-    the file system one by one, and a file appears whole, in the place of any earlier one. The result has a row per
-    file: ``keys``, the sums of the saved batches' ``summed`` columns, and an ``error_text`` if it couldn't be saved.
+    The files are written when the result is computed. A file's batches pass through ``finish`` and go to the file
+    system one by one, and it appears whole, in the place of any earlier one. The result has a row per file: ``keys``,
+    the sums of the finished batches' ``summed`` columns, and an ``error_text`` if it couldn't be saved. If some row has
+    a reason in the column ``veto``, its file isn't written, and the result has the reason.
     """
-    schema = rows.selectExpr(*keys, *(f"0D AS {name}" for name in summed), "string(NULL) AS error_text").schema
+    reasons = (f"string(NULL) AS {name}" for name in ("error_text", veto) if name)
+    schema = rows.selectExpr(*keys, *(f"0D AS {name}" for name in summed), *reasons).schema
     arrow_schema = to_arrow_schema(schema)
 
+    def unless_vetoed(batch: pa.RecordBatch) -> pa.RecordBatch:
+        if veto and batch[veto].null_count < len(batch):
+            raise _Vetoed(batch[veto].drop_null()[0].as_py())
+        return batch
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches)
         outcome = {key: first[key][0].as_py() for key in keys} | dict.fromkeys(summed, 0)
         try:
-            if location := first[path][0].as_py():
-                outcome |= _write_file(location, chain.from_iterable(map(finish, chain([first], batches))), summed)
+            outcome |= _write_file(first[path][0].as_py(), finish(map(unless_vetoed, chain([first], batches))), summed)
+        except _Vetoed as reason:
+            outcome[veto] = str(reason)
         except OSError as error:
             outcome["error_text"] = str(error)
         yield pa.RecordBatch.from_pylist([outcome], arrow_schema)

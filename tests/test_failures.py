@@ -161,3 +161,9 @@ def test_a_stream_that_breaks_off_leaves_the_earlier_file(tmp_path):
         stream.write(b"half")
         raise KeyError
     assert [file.read_bytes() for file in tmp_path.iterdir()] == [b"earlier"]
+
+
+def test_scans_that_miss_the_grid_are_saved_without_cells(spark, odd, tmp_path):
+    records = regrid_every_scan(odd, str(tmp_path), Grid(5, 5, 10.0, 11.0, 10.0, 11.0)).where("status = 'cartesian'")
+    saved = describe_outputs(spark, str(tmp_path)).where("status = 'cartesian'").collect()
+    assert saved and [row[3:] for row in saved] == [(0, 0, None, None)] * records.count()
