@@ -142,7 +142,9 @@ def _merged_stripes(
             so_far = stripes.merged(pa.concat_batches([earlier, batch]))
         yield stripes.frequent(so_far, min_count)
 
-    buckets = texts.mapInArrow(build, stripes.BUNDLE).groupBy("bucket")
+    # Buckets are equally large and few to a task, so they are dealt in turn; a hash would fill some tasks twice over.
+    n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = texts.mapInArrow(build, stripes.BUNDLE).repartitionById(n_tasks, "bucket").groupBy("bucket")
     merged = buckets.applyInArrow(merge, "lang string, prefix binary, total long, following map<binary, long>")
     return merged.selectExpr(
         "lang", "string(prefix) AS prefix", "total", "CAST(following AS map<string, long>) AS following"

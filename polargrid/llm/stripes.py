@@ -25,7 +25,7 @@ BLANKS = b" \t"
 # The ``part`` of a stripe that isn't cut. The parts of any other count from 1.
 WHOLE = 0
 BUNDLE = """
-    bucket long, lang string, prefixes binary, parts array<long>, totals array<long>, sizes array<long>, words binary,
+    bucket int, lang string, prefixes binary, parts array<long>, totals array<long>, sizes array<long>, words binary,
     counts array<long>"""
 
 _IS_BREAK = np.isin(np.arange(256), list(BREAKS))
@@ -133,7 +133,7 @@ def bundled(stripes: Stripes, bucket: np.ndarray) -> pa.RecordBatch:
     n_entries = np.bincount(bundle[stripes.stripe], minlength=len(bucket))
     return pa.record_batch(
         {
-            "bucket": bucket,
+            "bucket": bucket.astype(np.int32),
             "lang": stripes.lang.dictionary.take(language),
             "prefixes": pc.binary_join(_lists(stripes.prefix.take(by_stripe), n_stripes), _NEWLINE),
             "parts": _lists(stripes.part[by_stripe], n_stripes),

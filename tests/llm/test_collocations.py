@@ -12,8 +12,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from polargrid.llm import queries, statements, stripes
+from polargrid.llm import collocations, queries, statements, stripes
 from polargrid.llm.collocations import cut_score, mine_collocations, top_collocations
+from polargrid.llm.corpus import store
 from polargrid.session import defaults_applied
 from tests.compare import assert_same_rows
 from tests.llm.corpora import table
@@ -101,6 +102,12 @@ def test_only_the_stripe_of_a_frequent_word_is_cut():
     assert {"lang": "en", "prefix": b"x", "total": 1000, "following": []} in rows
 
 
+def test_stripes_are_shuffled_once(spark, monkeypatch, capsys):
+    monkeypatch.setattr(collocations, "store", lambda rows: rows.explain() or store(rows))
+    mine_collocations(corpus(spark, ROWS[:5]))
+    assert len(re.findall(r"Exchange .*bucket", capsys.readouterr().out)) == 1
+
+
 def test_the_query_equals_its_sql(spark, sample_folder):
     with duckdb.connect() as connection:
         connection.register("documents", pq.read_table(f"{sample_folder}/documents.parquet"))
