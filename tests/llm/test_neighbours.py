@@ -64,10 +64,11 @@ def test_recall_in_a_full_shard_of_very_uneven_lengths(spark):
 
 
 @pytest.mark.parametrize("dimensions", [64, 384, 768])
-def test_recall_holds_for_random_directions_of_any_width(spark, dimensions):
+def test_recall_holds_for_random_directions_of_any_width(spark, tmp_path, dimensions):
     points = np.random.default_rng(0).normal(size=(8000, dimensions))
     points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
-    rows = vectors(spark, list(enumerate(points)))
+    pq.write_table(pa.table({"vec_id": np.arange(8000), "embedding": list(points)}), tmp_path / "vectors.parquet")
+    rows = spark.read.parquet(str(tmp_path))
     index = build_index(rows)
     with defaults_applied(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "150"}):
         found = search(index, rows.where("vec_id % 20 = 0"), 20).collect()
