@@ -150,7 +150,8 @@ def _serve(tables: RadarTables, options: argparse.Namespace) -> DataFrame:
 
 
 def _regrid_store(tables: RadarTables, options: argparse.Namespace) -> DataFrame:
-    return regrid_store(tables.spark, options.input, options.output, _grid(options) or MODEL_GRID, options.chunks)
+    grid, further = _grid(options) or MODEL_GRID, options.further_moments
+    return regrid_store(tables.spark, options.input, options.output, grid, options.chunks, further_moments=further)
 
 
 def _every_scan(tables: RadarTables, options: argparse.Namespace) -> DataFrame:
@@ -260,7 +261,9 @@ def _parser() -> argparse.ArgumentParser:
     serve.add_argument("--max-files", type=int, help="files per station")
     serve.add_argument("--max-stations", type=int, help="stations, if none are named")
 
-    add("regrid-store", "regrid a store of polar arrays, with its attributes", _regrid_store, "--chunks", "--grid")
+    add(
+        "regrid-store", "regrid a store of polar arrays, with its attributes", _regrid_store, "--chunks", "--grid"
+    ).add_argument("--further-moments", nargs="*", help="arrays to regrid beside the usual six; by default all")
     add("every-scan", "regrid and save every scan, whichever fail", _every_scan, "--chunks", "--grid")
     add("sweep-store", "copy the tables into buckets by sweep", _sweep_store)
     add("raw-arrays", "turn each downloaded file into a store of arrays", _raw_arrays, "--chunks", "--grid")

@@ -22,6 +22,24 @@ NO_ECHO = -33.0
 PHYSICAL_BOUNDS = {"dbzh": (-40.0, 70.0), "rhohv": (0.0, 1.0), "zdr": (-5.0, 8.0)}
 HIGH_CORRELATION = 0.9
 
+# A *further* moment is one beyond ``MOMENTS``. Its name may be any text, so its column spells the name in hexadecimal.
+_FURTHER = "further_moment_"
+
+
+def moment_column(name: str) -> str:
+    """The column for the moment that is stored under this name."""
+    return name.lower() if name in map(str.upper, MOMENTS) else _FURTHER + name.encode().hex()
+
+
+def moment_name(column: str) -> str:
+    """The name under which a column's moment is stored: upper case for the usual ones, its own for a further one."""
+    return bytes.fromhex(column.removeprefix(_FURTHER)).decode() if column.startswith(_FURTHER) else column.upper()
+
+
+def moments_among(columns: Sequence[str]) -> tuple[str, ...]:
+    """``MOMENTS``, and those of a table's columns that hold further ones."""
+    return (*MOMENTS, *(column for column in columns if column.startswith(_FURTHER)))
+
 
 def longest_list(moments: Sequence[str]) -> str:
     """The number of elements in the longest of these moments' lists, 0 if all are null."""
@@ -88,18 +106,19 @@ def has_any(moments: Sequence[str]) -> str:
     return "(" + " OR ".join(f"{moment} IS NOT NULL" for moment in moments) + ")"
 
 
-def moment_names(present: Callable[[str], str]) -> str:
-    """Upper-case names, ascending, of the moments for which ``present(moment)`` holds."""
-    names = ", ".join(f"if({present(moment)}, '{moment.upper()}', NULL)" for moment in sorted(MOMENTS))
+def moment_names(present: Callable[[str], str], moments: Sequence[str] = MOMENTS) -> str:
+    """The stored names, ascending, of the moments for which ``present(moment)`` holds."""
+    by_name = sorted(moments, key=moment_name)
+    names = ", ".join(f"if({present(moment)}, {literal(moment_name(moment))}, NULL)" for moment in by_name)
     return f"array_compact(array({names}))"
 
 
 def per_moment(moments: Sequence[str], **columns: str) -> str:
-    """A generator of one row per moment: its upper-case name as ``moment``, and the given columns.
+    """A generator of one row per moment: its stored name as ``moment``, and the given columns.
 
     In a column's expression, ``{}`` stands for the moment.
     """
     values = []
     for moment in moments:
-        values += [literal(moment.upper()), *(column.format(moment) for column in columns.values())]
+        values += [literal(moment_name(moment)), *(column.format(moment) for column in columns.values())]
     return f"stack({len(moments)}, {', '.join(values)}) AS (moment, {', '.join(columns)})"

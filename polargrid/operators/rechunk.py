@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from polargrid.functions.geometry import GRID_COLUMNS, Grid
-from polargrid.functions.readings import MOMENTS, per_moment
+from polargrid.functions.readings import moments_among, per_moment
 from polargrid.functions.sql import exprs, keep_computed
 from polargrid.operators.chunk_specs import OPTIMAL, ChunkSpec, chunk_lengths
 from polargrid.operators.gates import RAY_KEY, distinct_rays
@@ -169,7 +169,7 @@ def ray_order(rays: DataFrame) -> DataFrame:
 
 def repack_sweeps(rays: DataFrame, order: DataFrame, layout: DataFrame) -> DataFrame:
     """Each sweep's moments as azimuth-by-range blocks of raw readings, given ``ray_order`` and ``sweep_layout``."""
-    places = order.join(layout.where("max_gates > 0"), "sweep_id")
+    places, moments = order.join(layout.where("max_gates > 0"), "sweep_id"), moments_among(rays.columns)
 
     def block_row(moment: str) -> str:
         part = f"slice({moment}, first_gate + 1, width)"
@@ -183,10 +183,10 @@ def repack_sweeps(rays: DataFrame, order: DataFrame, layout: DataFrame) -> DataF
         .join(places.selectExpr("*", "int(matrix_row DIV azimuth_size) AS azimuth_chunk"), list(RAY_KEY))
         .selectExpr("*", "explode(sequence(0, int((max_gates - 1) DIV range_size))) AS range_chunk")
         .selectExpr("*", "range_chunk * range_size AS first_gate", "least(range_size, max_gates - first_gate) AS width")
-        .selectExpr(*block, "width", f"struct(ray_idx, {', '.join(map(block_row, MOMENTS))}) AS line")
+        .selectExpr(*block, "width", f"struct(ray_idx, {', '.join(map(block_row, moments))}) AS line")
         .groupBy(*block, "width")
         .agg(*exprs("sort_array(collect_list(line)) AS lines", "int(count(*)) AS n_rays"))
-        .selectExpr("*", per_moment(MOMENTS, readings="flatten(lines.{})"))
+        .selectExpr("*", per_moment(moments, readings="flatten(lines.{})"))
         .where("readings IS NOT NULL")
         .selectExpr("sweep_id", "moment", "azimuth_chunk", "range_chunk", "n_rays", "width AS n_gates", "readings")
     )

@@ -7,7 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from polargrid.functions.geometry import DEFAULT_LATITUDE, DEFAULT_LONGITUDE
-from polargrid.functions.readings import GATE_COUNT, MOMENTS, RADAR_MOMENTS, finite_or, has_any, is_finite, moment_names
+from polargrid.functions.readings import (
+    RADAR_MOMENTS,
+    finite_or,
+    has_any,
+    is_finite,
+    longest_list,
+    moment_names,
+    moments_among,
+)
 from polargrid.functions.sql import exprs, literal
 from polargrid.functions.times import HEADER_TIME, parse_time
 from polargrid.operators.catalog import current_entries
@@ -112,11 +120,12 @@ def with_route(sweeps: DataFrame, rays: DataFrame) -> DataFrame:
 
     The route is 'cartesian' if it has a gate that can be placed, 'polar' if it only has rays, else 'metadata'.
     """
+    moments = moments_among(rays.columns)
     contents = rays.groupBy("sweep_id", *exprs("station AS ray_station")).agg(
         *exprs(
-            f"max(if({is_finite('azimuth')}, {GATE_COUNT}, 0)) AS aimed_gates",
+            f"max(if({is_finite('azimuth')}, {longest_list(moments)}, 0)) AS aimed_gates",
             f"count_if({is_finite('azimuth')}) AS n_aimed",
-            f"{moment_names(lambda moment: f'count({moment}) > 0')} AS moments",
+            f"{moment_names(lambda moment: f'count({moment}) > 0', moments)} AS moments",
         )
     )
     route = f"""
@@ -170,11 +179,11 @@ def root_records(volumes: DataFrame, sites: DataFrame) -> DataFrame:
 
 def sweep_shapes(rays: DataFrame) -> DataFrame:
     """Per sweep: ``n_rays``, ``n_gates``, the longest ray as ``max_gates``, and a ``has_<moment>`` flag each."""
-    flags = [f"has_{moment}" for moment in MOMENTS]
+    moments = moments_among(rays.columns)
+    flags = [f"has_{moment}" for moment in moments]
+    present = (f"{moment} IS NOT NULL AS has_{moment}" for moment in moments)
     return (
-        rays.selectExpr(
-            "sweep_id", "ray_idx", f"{GATE_COUNT} AS gates", *(f"{m} IS NOT NULL AS has_{m}" for m in MOMENTS)
-        )
+        rays.selectExpr("sweep_id", "ray_idx", f"{longest_list(moments)} AS gates", *present)
         .dropDuplicates(["sweep_id", "ray_idx"])
         .groupBy("sweep_id")
         .agg(
