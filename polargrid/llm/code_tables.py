@@ -45,6 +45,12 @@ class CodeTables:
             keys = keys << 1 | signs[bit]
         return keys
 
+    def masks(self, tables: slice) -> list[list[int]]:
+        """For each of some tables, the bits of its key, set in the 64-bit words of a code."""
+        in_key = np.zeros((len(self.bits[tables]), n_bits(self.centres.shape[1])), bool)
+        np.put_along_axis(in_key, self.bits[tables], True, axis=1)
+        return np.packbits(in_key, axis=1).view("<i8").tolist()
+
     def cliques(self, directions: np.ndarray) -> np.ndarray:
         """For each unit vector, the number of the first centre near enough, or ``NO_CLIQUE``."""
         is_near = directions @ self.centres.T >= self.clique_cosine

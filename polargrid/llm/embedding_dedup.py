@@ -26,9 +26,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from polargrid.functions.sql import exprs
+from polargrid.functions.sql import exprs, literal
 from polargrid.llm import binary_codes
-from polargrid.llm.batches import flat_bytes, map_small_groups, opens_run
+from polargrid.llm.batches import map_small_groups, opens_run
 from polargrid.llm.code_tables import NO_CLIQUE, CodeTables, plan_tables
 from polargrid.llm.corpus import one_per_id, store
 from polargrid.llm.vectors import IS_USABLE, balanced, matrix, typed, unit
@@ -41,14 +41,16 @@ MISS_RATE = 1e-4
 SAMPLE_SIZE = 1024
 # A bucket of more vectors is cut into tiles of this size, which meet two at a time.
 TILE_SIZE = 2048
-# Tables are worked off this many at a time, which bounds the disk that their shuffle takes.
-TABLES_PER_WAVE = 16
+# Tables are worked off this many at a time. From 64 dimensions on, their shuffle then takes no more disk than about
+# twice the vectors do in single precision.
+TABLES_PER_WAVE = 6
 
 # Where more than this share of a meeting's pairs is undecided, one matrix product is quicker than picking them out.
 _DENSE_SHARE = 1 / 64
 _PAIRS_PER_STEP = 4096
 _ROWS_PER_CALL = 4096
-_CODE = "node long, dimensions int, clique long, code binary, factors array<float>"
+# A ``code`` is the 64-bit words of the left code, of which the keys are made, and then those of the right one.
+_CODE = "node long, dimensions int, clique long, code array<long>, factors array<float>"
 _CODE_COLUMNS = ("node", "dimensions", "clique", "code", "factors")
 _SEAT = "meeting long, table_no int, side int, node long"
 _SEAT_COLUMNS = ("meeting", "table_no", "side", "node")
@@ -115,8 +117,7 @@ def _links(search: _Search, codes: DataFrame, distinct: DataFrame, tile_size: in
     """Per ``node`` and meeting in which it has links: their weight ``n_links``, and an ``other`` that they lead to."""
     summoned = []
     for first in range(0, search.n_tables, TABLES_PER_WAVE):
-        wave = search.entries(slice(first, first + TABLES_PER_WAVE))
-        seats = _seats(codes.mapInArrow(wave, f"{_CODE}, table_no int, key long"), tile_size)
+        seats = _seats(_entries(codes, search.tables, slice(first, first + TABLES_PER_WAVE)), tile_size)
         summoned.append(store(map_small_groups(seats, "meeting", search.screen, _SEAT, _ROWS_PER_CALL)))
     seated = reduce(DataFrame.union, summoned).join(codes, "node").join(distinct.drop("dimensions"), "node")
     schema = "node long, other long, n_links long"
@@ -125,12 +126,22 @@ def _links(search: _Search, codes: DataFrame, distinct: DataFrame, tile_size: in
     return links
 
 
+def _entries(codes: DataFrame, tables: dict[int, CodeTables], wave: slice) -> DataFrame:
+    """Each code once for every table of the wave, with ``table_no`` and the ``bucket`` that its key there gives."""
+    by_length = ", ".join(f"{length}, {literal(own.masks(wave))}" for length, own in tables.items())
+    masks = f"CAST(map({by_length}) AS map<int, array<array<long>>>)[dimensions]"
+    return codes.selectExpr("*", f"posexplode({masks}) AS (place, mask)").selectExpr(
+        *_CODE_COLUMNS,
+        f"{wave.start} + place AS table_no",
+        "xxhash64(dimensions, table_no, transform(mask, (bits, word) -> code[word] & bits)) AS bucket",
+    )
+
+
 def _seats(entries: DataFrame, tile_size: int) -> DataFrame:
     """Each entry of a table once for every ``meeting`` of its tile with a tile of the same bucket.
 
     A bucket's largest clique has tiles of its own if it would fill one. They come last and don't meet each other.
     """
-    entries = entries.selectExpr("*", "xxhash64(dimensions, table_no, key) AS bucket")
     is_family = f"clique != {NO_CLIQUE} AND count > {tile_size}"
     crowded = store(
         entries.groupBy("bucket", "clique")
@@ -209,23 +220,10 @@ class _Search:
             for length, rows in _by_length(pa.table(batch)):
                 directions = unit(matrix(rows["embedding"]))
                 codes, factors = binary_codes.encode(directions)
-                packed = pa.array(codes.reshape(len(rows), -1).view(f"V{codes[0].size}").ravel().tolist(), pa.binary())
-                listed = pa.FixedSizeListArray.from_arrays(factors.ravel(), 2).cast(pa.list_(pa.float32()))
-                columns = [rows["node"], rows["dimensions"], self.tables[length].cliques(directions), packed, listed]
+                words, cliques = codes.reshape(len(rows), -1).view("<i8"), self.tables[length].cliques(directions)
+                columns = [rows["node"], rows["dimensions"], cliques, _lists(words), _lists(factors)]
                 yield from pa.table(columns, _CODE_COLUMNS).to_batches()
 
-    def entries(self, wave: slice):
-        """A step that repeats each code with its ``key`` in every table of the wave."""
-
-        def enter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for length, rows in _by_length(pa.table(batch)):
-                    for number, keys in enumerate(self.tables[length].keys(_codes(rows), wave), wave.start):
-                        numbered = rows.append_column("table_no", pa.array(np.full(len(rows), number, np.int32)))
-                        yield from numbered.append_column("key", pa.array(keys)).to_batches()
-
-        return enter
-
     def screen(self, seats: pa.Table) -> pa.Table:
         """The seats of the vectors that are in a pair which the codes leave undecided."""
         wanted = np.zeros(len(seats), bool)
@@ -276,7 +274,11 @@ def _meetings(seats: pa.Table) -> Iterator[slice]:
 
 
 def _codes(rows: pa.Table) -> np.ndarray:
-    return flat_bytes(rows["code"].combine_chunks())[0].reshape(len(rows), 2, -1)
+    return matrix(rows["code"]).astype("<i8").view(np.uint8).reshape(len(rows), 2, -1)
+
+
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
 
 
 def _cosines(points: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -84,6 +84,16 @@ def test_tables_for_a_billion_vectors_keep_linked_pairs_together_and_strangers_a
     assert (ours == np.roll(theirs, 1, axis=1)).mean() < 1e-4
 
 
+@pytest.mark.parametrize("dimensions", [3, 64, 300])
+def test_masked_words_agree_exactly_where_keys_do(dimensions):
+    points = unit(np.random.default_rng(3).standard_normal((200, dimensions)))
+    tables, codes = plan_tables(points, 10**5, 0.9, 0.01), binary_codes.encode(points)[0]
+    words = codes[:, binary_codes.LEFT].copy().view("<i8")
+    for keys, mask in zip(tables.keys(codes, slice(2, 6)), tables.masks(slice(2, 6)), strict=True):
+        assert ((keys[:, None] == keys) == ~((words[:, None] ^ words) & mask).any(axis=2)).all()
+    assert tables.masks(slice(len(tables.bits), None)) == []
+
+
 def test_a_crowd_becomes_a_clique_whose_members_are_all_linked():
     points = unit(clustered(64))
     cliques = plan_tables(points[:300], len(points), 0.9, 0.01).cliques(points)
