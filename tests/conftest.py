@@ -51,6 +51,21 @@ def odd(spark, odd_folder) -> RadarTables:
     return RadarTables(spark, odd_folder)
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch, capsys) -> list[str]:
+    """The physical plan of every table that is written during the test."""
+    frame_type, plans = type(spark.range(0)), []
+    writer = frame_type.write.fget
+
+    def write(rows):
+        rows.explain("formatted")
+        plans.append(capsys.readouterr().out)
+        return writer(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(write))
+    return plans
+
+
 @pytest.fixture(scope="session")
 def frame(spark):
     """Makes a DataFrame of one of the input tables from rows that may leave columns out."""
