@@ -8,6 +8,8 @@ import pytest
 
 from polargrid.operators.chunk_specs import OPTIMAL
 from polargrid.operators.gates import distinct_rays
+from polargrid.operators.sweeps import of_sweeps
+from polargrid.plans import archive_batch
 from polargrid.plans.import_arrays import load_rays
 from polargrid.sinks import arrays
 from polargrid.sinks.polar_arrays import polar_files
@@ -38,3 +40,17 @@ def test_a_listing_can_stop_above_the_chunks(spark, tmp_path):
     for key in ("top", "a/middle", "a/b/deep"):
         (tmp_path / key).touch()
     assert {row.object_key for row in list_archive(spark, str(tmp_path), levels=2).collect()} == {"top", "a/middle"}
+
+
+def test_a_scan_that_many_requests_share_is_looked_up_once(odd, tmp_path, monkeypatch, written_plans):
+    looked_up = []
+
+    def recorded(rows, sweeps):
+        looked_up.extend(row.sweep_id for row in sweeps.collect())
+        return of_sweeps(rows, sweeps)
+
+    monkeypatch.setattr(archive_batch, "of_sweeps", recorded)
+    again = odd.text_requests.selectExpr("request_id + 100000 AS request_id", "* EXCEPT (request_id)")
+    archive_batch.run_text_requests(odd.text_requests.unionByName(again), odd, str(tmp_path))
+    assert len(looked_up) == len(set(looked_up)) > 0
+    assert not {"sweep_numbers", "output_id"} & broadcast_columns(written_plans)
