@@ -11,6 +11,8 @@ from polargrid.operators.gates import distinct_rays
 from polargrid.operators.sweeps import of_sweeps
 from polargrid.plans import archive_batch
 from polargrid.plans.import_arrays import load_rays
+from polargrid.plans.store_to_store import describe_moments, regrid_store
+from polargrid.session import materialize
 from polargrid.sinks import arrays
 from polargrid.sinks.polar_arrays import polar_files
 from polargrid.sources.archive import list_archive
@@ -54,3 +56,8 @@ def test_a_scan_that_many_requests_share_is_looked_up_once(odd, tmp_path, monkey
     archive_batch.run_text_requests(odd.text_requests.unionByName(again), odd, str(tmp_path))
     assert len(looked_up) == len(set(looked_up)) > 0
     assert not {"sweep_numbers", "output_id"} & broadcast_columns(written_plans)
+
+
+def test_regridding_a_store_broadcasts_no_attributes(spark, polar_store, tmp_path, written_plans):
+    assert materialize(describe_moments(regrid_store(spark, polar_store, str(tmp_path / "gridded")))).count()
+    assert not {"attributes", "volume_attributes", "by_array", "folder"} & broadcast_columns(written_plans)
