@@ -9,11 +9,19 @@ Below the output location, a rerun replaces what belongs to its own scans only:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from polargrid import filesystem
 from polargrid.functions.geometry import GRID_COLUMNS, MODEL_GRID, Grid
-from polargrid.functions.readings import MOMENTS, is_finite, length, total
+from polargrid.functions.readings import MOMENTS
 from polargrid.functions.sql import exprs, literal
 from polargrid.functions.times import NOW, day_of
 from polargrid.operators.chunk_specs import ChunkSpec
@@ -23,11 +31,15 @@ from polargrid.plans.scan_outputs import grid_description, write_grid_files, wri
 from polargrid.session import materialize
 from polargrid.sinks.locations import checked_location
 from polargrid.sinks.output_table import OutputTable
+from polargrid.sources.archive import list_archive
 from polargrid.sources.tables import RadarTables
 
-_SAVED = f"""
-    sweep_id bigint, source_key string, coordinate_system string, regrid_error string, moment string,
-    cells array<double>, ray_idx int, {", ".join(f"{moment} array<double>" for moment in MOMENTS)}"""
+_MARKS = ("sweep_id", "source_key", "coordinate_system", "regrid_error")
+_FIGURES = """
+    sweep_id bigint, source_key string, coordinate_system string, regrid_error string,
+    n_rays bigint, n_values bigint, dbzh_values bigint, dbzh_sum double"""
+# The bands or rays of an output that are read at once.
+_ROWS_PER_PART = 256
 _STATUS = "if(regrid_error IS NULL, coordinate_system, 'failed')"
 
 
@@ -79,27 +91,50 @@ def regrid_every_scan(
 
 
 def describe_outputs(spark: SparkSession, output: str) -> DataFrame:
-    """Per output saved at a location, from its file alone: its status, rays, finite values and mean reflectivity."""
+    """Per output saved at a location, from its file alone: its status, rays, finite values and mean reflectivity.
+
+    There is a file for every scan, so tasks list and open them. Spark's own reader would keep them all on the driver.
+    """
+    folder = f"{filesystem.qualified(spark, checked_location(output))}/outputs"
+    schema = to_arrow_schema(StructType.fromDDL(_FIGURES))
 
-    def finite(values: str) -> str:
-        return f"filter({values}, value -> {is_finite('value')})"
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [part for key in batch["object_key"].to_pylist() for part in _figures(f"{folder}/{key}")]
+            yield pa.RecordBatch.from_pylist(parts, schema)
 
-    folder = f"{checked_location(output)}/outputs"
     return (
-        spark.read.schema(_SAVED)
-        .parquet(folder, recursiveFileLookup=True)
-        .selectExpr(
-            "*",
-            f"{' + '.join(length(finite(values)) for values in ('cells', *MOMENTS))} AS n_values",
-            f"""{finite("if(moment = 'DBZH', cells, dbzh)")} AS reflectivity""",
-        )
+        list_archive(spark, folder, levels=2)
+        .mapInArrow(measure, _FIGURES)
         .groupBy("sweep_id", "source_key", *exprs(f"{_STATUS} AS status", "regrid_error AS error_text"))
         .agg(
             *exprs(
-                "count(ray_idx) AS n_rays",
+                "sum(n_rays) AS n_rays",
                 "sum(n_values) AS n_values",
-                f"try_divide(sum({total('reflectivity')}), sum(array_size(reflectivity))) AS dbzh_mean",
+                "try_divide(sum(dbzh_sum), sum(dbzh_values)) AS dbzh_mean",
             )
         )
         .select("sweep_id", "source_key", "status", "n_rays", "n_values", "dbzh_mean", "error_text")
     )
+
+
+def _figures(location: str) -> Iterator[dict]:
+    """The marks and counts of an output, for a few of its bands or rays at a time."""
+
+    def finite(lists: pa.ListArray) -> np.ndarray:
+        values = lists.flatten().drop_null().to_numpy()
+        return values[np.isfinite(values)]
+
+    system, path = filesystem.open_in_task(location)
+    with system.open_input_file(path) as stream:
+        file = pq.ParquetFile(stream)
+        is_gridded = "cells" in file.schema_arrow.names
+        lists, label = (["cells"], "moment") if is_gridded else (MOMENTS, "ray_idx")
+        for part in file.iter_batches(_ROWS_PER_PART, columns=[*_MARKS, label, *lists], use_threads=False):
+            dbzh = finite(part["cells"].filter(pc.equal(part["moment"], "DBZH")) if is_gridded else part["dbzh"])
+            yield {name: part[name][0].as_py() for name in _MARKS} | {
+                "n_rays": 0 if is_gridded else len(part) - part["ray_idx"].null_count,
+                "n_values": sum(len(finite(part[name])) for name in lists),
+                "dbzh_values": len(dbzh),
+                "dbzh_sum": dbzh.sum(),
+            }

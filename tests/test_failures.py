@@ -100,6 +100,13 @@ def test_a_scan_that_fails_is_saved_unchanged_and_the_others_as_ever(spark, odd,
     assert not before
 
 
+def test_outputs_are_described_without_a_list_of_their_files_on_the_driver(spark, odd, tmp_path):
+    records = regrid_every_scan(odd, str(tmp_path))
+    described = describe_outputs(spark, str(tmp_path))
+    assert not described.inputFiles()
+    assert_same_rows(described["sweep_id", "source_key", "status"], records["sweep_id", "source_key", "status"])
+
+
 def test_the_main_job_passes_a_failed_scan_through(spark, odd, odd_rows, break_kernel, tmp_path):
     sound = {row.object_key: row for row in grid_requested_files(odd, str(tmp_path)).collect()}
     victim = sound[key("KAAA", at(1))]
