@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import dataclasses
 from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 
-from polargrid.operators.regrid import triangles
+from polargrid.operators.regrid import triangles, whole
+from polargrid.operators.regrid.methods import LINEAR
 from polargrid.operators.regrid.search import Layer, SourceIndex
 
 
@@ -25,3 +28,12 @@ def test_sweeps_share_one_search_and_keep_their_own_values(monkeypatch):
     for together, expected in zip(triangles.interpolate_all(sweeps), alone, strict=True):
         np.testing.assert_allclose(together, expected, rtol=0, atol=1e-12)
     assert triangles.settle.call_count == 1
+
+
+def test_a_refused_sweep_does_not_break_up_its_bundle(monkeypatch):
+    bundle = [whole.Sweep(pa.table({"ray_idx": range(n_rays)}), {"n_window_cells": 1}) for n_rays in (1, 2, 3)]
+    monkeypatch.setattr(whole, "grid_sweeps", Mock(side_effect=lambda sweeps, _: [{} for _ in sweeps]))
+    method = dataclasses.replace(LINEAR, check=lambda rays: 1 / (len(rays) - 2))
+    outcomes = {len(sweep.rays): columns for sweep, columns in whole._outcomes(bundle, method, tolerant=True)}
+    assert outcomes == {1: {}, 2: {"error_text": ["ZeroDivisionError: division by zero"]}, 3: {}}
+    assert whole.grid_sweeps.call_count == 1
