@@ -39,3 +39,7 @@ def test_partitions_of_sweeps_grow_in_number_unless_one_sweep_is_too_large(spark
     rays = spark.range(1000).selectExpr("id % 100 AS sweep_id")
     assert by_sweep(rays, rays_per_task=50).rdd.getNumPartitions() == 20
     assert by_sweep(rays, rays_per_task=9) is rays
+
+
+def test_nearest_gates_are_chosen_without_shuffling_cells(spark, odd_folder, written_plans):
+    assert not any("iy" in columns for columns in shuffles(spark, odd_folder, "regrid_nearest", written_plans))
