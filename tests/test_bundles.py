@@ -11,6 +11,8 @@ import pyarrow as pa
 from polargrid.operators.regrid import triangles, whole
 from polargrid.operators.regrid.methods import LINEAR
 from polargrid.operators.regrid.search import Layer, SourceIndex
+from polargrid.queries.regrid import regrid_linear
+from tests.compare import assert_same_rows
 
 
 def random_sweep(seed: int) -> tuple[SourceIndex, np.ndarray]:
@@ -37,3 +39,15 @@ def test_a_refused_sweep_does_not_break_up_its_bundle(monkeypatch):
     outcomes = {len(sweep.rays): columns for sweep, columns in whole._outcomes(bundle, method, tolerant=True)}
     assert outcomes == {1: {}, 2: {"error_text": ["ZeroDivisionError: division by zero"]}, 3: {}}
     assert whole.grid_sweeps.call_count == 1
+
+
+def test_sweeps_share_batches_and_may_span_several(spark, odd_folder, capsys):
+    cells = regrid_linear(spark, odd_folder)
+    cells.explain()
+    assert "CoGroups" not in capsys.readouterr().out
+    expected = cells.toArrow()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        assert_same_rows(regrid_linear(spark, odd_folder), expected)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
