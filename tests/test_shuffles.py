@@ -43,3 +43,7 @@ def test_partitions_of_sweeps_grow_in_number_unless_one_sweep_is_too_large(spark
 
 def test_nearest_gates_are_chosen_without_shuffling_cells(spark, odd_folder, written_plans):
     assert not any("iy" in columns for columns in shuffles(spark, odd_folder, "regrid_nearest", written_plans))
+
+
+def test_a_store_in_buckets_is_built_with_one_shuffle_of_the_rays(spark, odd_folder, written_plans):
+    assert with_readings(shuffles(spark, odd_folder, "build_sweep_store_job", written_plans)) == 1
