@@ -47,3 +47,7 @@ def test_nearest_gates_are_chosen_without_shuffling_cells(spark, odd_folder, wri
 
 def test_a_store_in_buckets_is_built_with_one_shuffle_of_the_rays(spark, odd_folder, written_plans):
     assert with_readings(shuffles(spark, odd_folder, "build_sweep_store_job", written_plans)) == 1
+
+
+def test_nearest_gate_grids_are_packed_where_they_are_made(spark, odd_folder, written_plans):
+    assert with_readings(shuffles(spark, odd_folder, "pack_tiles", written_plans)) == 1
