@@ -89,6 +89,10 @@ def test_the_rays_of_a_hot_sweep_are_split_over_tasks(spark, plan, odd, operator
     assert "skew=true" in plan(cells)
 
 
+def test_valid_readings_shuffle_no_ray_just_to_drop_its_copies(plan):
+    assert not any("first" in columns for columns in shuffled_columns(plan("valid_gates")))
+
+
 def ray_scans(plan: str) -> int:
     return len(re.findall(r"ReadSchema: .*dbzh:array", plan))
 
