@@ -23,6 +23,7 @@ from polargrid.operators.gates import RAY_KEY, aim_rays, distinct_rays, place_ga
 from polargrid.operators.hot_keys import for_skewed_join
 from polargrid.operators.rechunk import cut_blocks
 from polargrid.operators.regrid.nearest import MAX_DISTANCE, nearest_gates
+from polargrid.operators.sweeps import by_sweep
 from polargrid.operators.tiles import tile_runs
 from polargrid.session import materialize
 
@@ -114,9 +115,9 @@ def roundtrip_error(
     """
     placed = f"filter(range_m, metres -> {is_finite('metres')})"
     spans = sweeps.selectExpr("sweep_id", "range_m", f"array_min({placed}) AS near", f"array_max({placed}) AS far")
-    bare = distinct_rays(rays.selectExpr(*RAY_KEY, "station", "azimuth", "dbzh", f"{GATE_COUNT} AS n_gates"))
+    bare = distinct_rays(by_sweep(rays.selectExpr(*RAY_KEY, "station", "azimuth", "dbzh", f"{GATE_COUNT} AS n_gates")))
     gridded = materialize(aim_rays(bare, spans, sites)).selectExpr("*", *grid.columns())
-    cells = nearest_gates(gridded, MAX_DISTANCE, ["dbzh"]).where(is_valid("dbzh"))
+    cells = nearest_gates(by_sweep(gridded), MAX_DISTANCE, ["dbzh"]).where(is_valid("dbzh"))
     runs = cells.selectExpr("sweep_id", "iy", "ix", "array(dbzh) AS run", *grid.columns())
     blocks = cut_blocks(runs, ["sweep_id"], str(block_side), str(block_side), halo=1)
 

@@ -51,3 +51,8 @@ def test_a_store_in_buckets_is_built_with_one_shuffle_of_the_rays(spark, odd_fol
 
 def test_nearest_gate_grids_are_packed_where_they_are_made(spark, odd_folder, written_plans):
     assert with_readings(shuffles(spark, odd_folder, "pack_tiles", written_plans)) == 1
+
+
+def test_the_round_trip_shuffles_whole_blocks_and_no_cells(spark, odd_folder, written_plans):
+    shuffled = shuffles(spark, odd_folder, "regrid_roundtrip_error", written_plans)
+    assert not any({"iy", "buf"} & columns for columns in shuffled)
