@@ -145,6 +145,14 @@ def test_rerunning_a_structured_job_replaces_its_outputs_only(spark, odd, frame,
     assert {row.job_id for row in spark.read.parquet(str(tmp_path / "grids")).collect()} == {2}
 
 
+def test_the_grids_of_many_jobs_share_a_file(odd, frame, tmp_path):
+    job = {"submitted_at": at(0), "start_time": "2024-11-01-00:00", "end_time": "2024-11-01-01:00", "stations": "KBBB"}
+    jobs = frame("batch_requests", [job | {"job_id": job_id, "grid_size": 900} for job_id in range(8)])
+    saved = archive_batch.run_structured_jobs(jobs, odd, str(tmp_path))
+    assert {row.job_id for row in saved.where("dbzh_cells > 0").collect()} == set(range(8))
+    assert len(list((tmp_path / "grids").rglob("part-*.parquet"))) == 1
+
+
 def test_a_job_is_not_affected_by_fine_grids_or_failed_saves_of_others(odd, frame, tmp_path, monkeypatch):
     job = {"submitted_at": at(0), "start_time": "2024-11-01-00:00", "end_time": "2024-11-01-01:00", "stations": "KBBB"}
     sizes = {1: 900, 2: 30_000_000, 3: 900, 4: 30_000}
