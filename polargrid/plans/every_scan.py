@@ -13,7 +13,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -21,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from polargrid import filesystem
 from polargrid.functions.geometry import GRID_COLUMNS, MODEL_GRID, Grid
-from polargrid.functions.readings import MOMENTS
+from polargrid.functions.readings import MOMENTS, moment_name
 from polargrid.functions.sql import exprs, literal
 from polargrid.functions.times import NOW, day_of
 from polargrid.operators.chunk_specs import ChunkSpec
@@ -35,6 +34,8 @@ from polargrid.sources.archive import list_archive
 from polargrid.sources.tables import RadarTables
 
 _MARKS = ("sweep_id", "source_key", "coordinate_system", "regrid_error")
+# The columns that are read back, as far as an output has them.
+_MEASURED = (*_MARKS, "moment", "cells", "ray_idx", *MOMENTS)
 _FIGURES = """
     sweep_id bigint, source_key string, coordinate_system string, regrid_error string,
     n_rays bigint, n_values bigint, dbzh_values bigint, dbzh_sum double"""
@@ -121,20 +122,24 @@ def describe_outputs(spark: SparkSession, output: str) -> DataFrame:
 def _figures(location: str) -> Iterator[dict]:
     """The marks and counts of an output, for a few of its bands or rays at a time."""
 
-    def finite(lists: pa.ListArray) -> np.ndarray:
-        values = lists.flatten().drop_null().to_numpy()
+    def finite(readings: pa.Array) -> np.ndarray:
+        values = readings.drop_null().to_numpy()
         return values[np.isfinite(values)]
 
     system, path = filesystem.open_in_task(location)
     with system.open_input_file(path) as stream:
         file = pq.ParquetFile(stream)
-        is_gridded = "cells" in file.schema_arrow.names
-        lists, label = (["cells"], "moment") if is_gridded else (MOMENTS, "ray_idx")
-        for part in file.iter_batches(_ROWS_PER_PART, columns=[*_MARKS, label, *lists], use_threads=False):
-            dbzh = finite(part["cells"].filter(pc.equal(part["moment"], "DBZH")) if is_gridded else part["dbzh"])
+        for part in file.iter_batches(_ROWS_PER_PART, columns=_MEASURED, use_threads=False):
+            is_gridded = "cells" in part.schema.names
+            if is_gridded:
+                names, readings = part["moment"].to_pylist(), [cells.values for cells in part["cells"]]
+            else:
+                names, readings = map(moment_name, MOMENTS), [part[moment].flatten() for moment in MOMENTS]
+            values = list(map(finite, readings))
+            dbzh = [own for name, own in zip(names, values) if name == "DBZH"]
             yield {name: part[name][0].as_py() for name in _MARKS} | {
                 "n_rays": 0 if is_gridded else len(part) - part["ray_idx"].null_count,
-                "n_values": sum(len(finite(part[name])) for name in lists),
-                "dbzh_values": len(dbzh),
-                "dbzh_sum": dbzh.sum(),
+                "n_values": sum(map(len, values)),
+                "dbzh_values": sum(map(len, dbzh)),
+                "dbzh_sum": sum(own.sum() for own in dbzh),
             }
