@@ -7,9 +7,11 @@ from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
+from polargrid.functions.geometry import Grid
 from polargrid.operators.regrid import triangles, whole
-from polargrid.operators.regrid.methods import LINEAR
+from polargrid.operators.regrid.methods import ADAPTIVE, COMBINED, LINEAR
 from polargrid.operators.regrid.search import Layer, SourceIndex
 from polargrid.queries.regrid import regrid_linear
 from tests.compare import assert_same_rows
@@ -32,6 +34,27 @@ def test_sweeps_share_one_search_and_keep_their_own_values(monkeypatch):
     assert triangles.settle.call_count == 1
 
 
+@pytest.mark.parametrize("method", [LINEAR, ADAPTIVE, COMBINED], ids=lambda method: method.name)
+def test_moments_with_the_same_gates_share_a_search_and_keep_their_own_values(monkeypatch, method):
+    random, moments = np.random.default_rng(1), ("dbzh", "rhohv", "zdr", "phidp")
+    readings = np.where(random.random((20, 12)) < 0.3, np.nan, random.normal(size=(4, 20, 12)))
+    readings[1, 5] = np.nan
+    lists = dict(zip(moments, readings.tolist()))
+    # Laid end to end, these lists have the same gaps as the others, but at other gates.
+    lists["phidp"][1].insert(0, lists["phidp"][0].pop())
+    rays = pa.table({"ray_idx": range(20), "azimuth": random.uniform(0, 360, 20), **lists})
+    target = dataclasses.asdict(Grid(30, 30, 39.8, 40.2, -96.2, -95.8)) | {"site_lat": 40.0, "site_lon": -96.0}
+    target |= {"first_iy": 0, "first_ix": 0, "last_iy": 29, "last_ix": 29, "reach": 1.0}
+    sweep = whole.Sweep(rays, target | {"range_m": [None, *range(2000, 13000, 1000)]})
+
+    alone = [whole.grid_sweeps([sweep], dataclasses.replace(method, moments=(moment,)))[0] for moment in moments]
+    monkeypatch.setattr(whole, "SourceIndex", Mock(wraps=SourceIndex))
+    together = pa.table(whole.grid_sweeps([sweep], dataclasses.replace(method, moments=moments))[0])
+    for moment, cells in zip(moments, map(pa.table, alone)):
+        assert len(cells) and together.select(cells.column_names).filter(together[moment].is_valid()).equals(cells)
+    assert [len(call.args[2]) for call in whole.SourceIndex.call_args_list] == [3]
+
+
 def test_a_refused_sweep_does_not_break_up_its_bundle(monkeypatch):
     bundle = [whole.Sweep(pa.table({"ray_idx": range(n_rays)}), {"n_window_cells": 1}) for n_rays in (1, 2, 3)]
     monkeypatch.setattr(whole, "grid_sweeps", Mock(side_effect=lambda sweeps, _: [{} for _ in sweeps]))
